@@ -1,0 +1,24 @@
+"""Applying changes to a table in which the latest version of each key wins."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from halfstar.operators.ordering import last_per_key
+from halfstar.workspace import materialize
+
+
+def merge_latest(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Per key, the row of ``stored`` or ``changes`` with the greatest ``version``.
+
+    Repeated and reordered changes give the same result, provided that deletions are kept as marked
+    rows. Stored rows without a change pass by the aggregation; while the changed keys are few
+    enough for Spark to broadcast them, they are not shuffled at all.
+    """
+    changes = materialize(last_per_key(changes, keys, version))
+    changed = changes.select(*keys)
+    rivals = stored.join(changed, list(keys), "left_semi").unionByName(changes)
+    untouched = stored.join(changed, list(keys), "left_anti")
+    return untouched.unionByName(last_per_key(rivals, keys, version))

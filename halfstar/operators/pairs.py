@@ -1,0 +1,51 @@
+"""Bringing together the rows that share a key, in tiles of bounded size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.functions.numeric import ceil_quotient
+from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
+from halfstar.workspace import materialize
+
+TILE_ROWS = 512
+
+
+def tiled_pairs(
+    rows: DataFrame, keys: Sequence[str], member: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Each two rows with equal ``keys``, their other columns suffixed ``_a`` and ``_b``.
+
+    ``member`` tells a key's rows apart, and side ``a`` has the smaller one. A key with many rows is
+    hashed into strips of about ``tile_rows``, and each pair of strips meets under a join key of its
+    own, so the work of even the largest key spreads evenly. Callers prune their input first and
+    aggregate the result at once, within the tasks that produce it.
+    """
+    values = rows.drop(*keys).columns
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
+    strips = ceil_quotient(F.col("_size"), tile_rows)
+    strip = F.pmod(F.xxhash64(member), strips)
+    shared = lookup(rows, materialize(sizes), keys, count="_size").dropna(subset="_size")
+    shared = materialize(shared)
+    tile = [*keys, "_row", "_column"]
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        placed = shared.select(
+            *keys, row.alias("_row"), column.alias("_column"), *_suffixed(values, name)
+        )
+        # A fixed number, as adaptive execution would judge these partitions by their small input.
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    every_strip = F.explode(F.sequence(F.lit(0).cast("bigint"), strips - 1))
+    return (
+        side("a", strip, every_strip)
+        .join(side("b", every_strip, strip).hint("merge"), tile)
+        .where(F.col(f"{member}_a") < F.col(f"{member}_b"))
+        .drop("_row", "_column")
+    )
+
+
+def _suffixed(columns: Sequence[str], suffix: str) -> list[Column]:
+    return [F.col(column).alias(f"{column}_{suffix}") for column in columns]

@@ -1,0 +1,98 @@
+"""Parquet result tables that a streaming job fills one micro-batch at a time.
+
+Each batch has a folder of its own, which a repeated batch replaces, so a restart doubles nothing.
+A batch writes only what it changed, however large the table has become.
+"""
+
+from collections.abc import Sequence
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from halfstar.sources import folders
+from halfstar.sources.tables import literal_table
+
+# The batch id under which a job stores what it knows before the stream starts.
+BEFORE_STREAM = -1
+COMPACT_EVERY = 16
+
+_BATCH = "batch_id"
+_COMMIT_MARKER = "_COMMITTED"
+
+
+class AppendTable:
+    """The rows of all finished batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/{_BATCH}={batch_id}"
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch's rows and return them as stored."""
+        folder = self._folder(batch_id)
+        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(folder)
+        folders.write_note(self._spark, f"{folder}/{_COMMIT_MARKER}")
+        return self._spark.read.schema(self._schema).parquet(folder)
+
+    def batches(self, before: float = inf) -> list[int]:
+        """The ids of the finished batches, in order. Only the newest one can be unfinished."""
+        names = (name.partition("=") for name in folders.children(self._spark, self._path))
+        ids = sorted(int(id_) for name, _, id_ in names if name == _BATCH and int(id_) < before)
+        if ids and not folders.exists(self._spark, f"{self._folder(ids[-1])}/{_COMMIT_MARKER}"):
+            ids.pop()
+        return ids
+
+    def read_batches(self, ids: Sequence[int]) -> DataFrame:
+        """The rows of the given batches, with their ``batch_id``."""
+        schema = f"{self._schema}, {_BATCH} BIGINT"
+        if not ids:
+            return literal_table(self._spark, [], schema)
+        reader = self._spark.read.schema(schema).option("basePath", self._path)
+        return reader.parquet(*map(self._folder, ids))
+
+    def read(self, before: float = inf) -> DataFrame:
+        """The table now, or as it stood before a given batch."""
+        return self.read_batches(self.batches(before)).drop(_BATCH)
+
+
+class UpsertTable:
+    """A table in which a batch's rows replace all earlier rows with the same ``keys``.
+
+    Readers pick each key's newest rows. Now and then the whole table is written out, so that they
+    never have more than a few batches of changes to go through.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._changes = AppendTable(spark, f"{path}/changes", schema)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._keys = keys
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch's changes and return them as stored."""
+        stored = self._changes.write(rows, batch_id)
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            earlier = self.read(before=batch_id).withColumn(_BATCH, F.lit(batch_id - 1))
+            versions = earlier.unionByName(stored.withColumn(_BATCH, F.lit(batch_id)))
+            self._snapshots.write(self._newest(versions), batch_id)
+        return stored
+
+    def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
+        """The table now, or before a given batch; only the keys that match ``among``, if given."""
+        snapshot = self._snapshots.batches(before)[-1:]
+        changes = [id_ for id_ in self._changes.batches(before) if id_ > max(snapshot, default=-inf)]
+        versions = self._changes.read_batches(changes)
+        if snapshot:
+            versions = versions.unionByName(self._snapshots.read_batches(snapshot))
+        if among is not None:
+            versions = versions.join(among, among.columns, "left_semi")
+        return self._newest(versions) if len(snapshot + changes) > 1 else versions.drop(_BATCH)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
