@@ -25,6 +25,12 @@ def rmse(prediction: Column | str = "prediction") -> Column:
     return F.when(all_scored, F.sqrt(F.avg(squared_error(prediction))))
 
 
+def error_figures() -> list[Column]:
+    """The rows ``n``, those without a prediction as ``n_unscored``, and ``rmse``."""
+    unscored = F.count_if(F.col("prediction").isNull())
+    return [F.count("*").alias("n"), unscored.alias("n_unscored"), rmse().alias("rmse")]
+
+
 def mean_absolute_error(prediction: Column | str = "prediction") -> Column:
     """The mean size of the errors."""
     return F.avg(F.abs(error(prediction)))

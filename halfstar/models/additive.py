@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double
-from halfstar.operators.joins import ID_COLUMNS, lookup
+from halfstar.operators.joins import lookup
 from halfstar.sources.sinks import write_tables
-from halfstar.sources.tables import literal_table
+from halfstar.sources.tables import ID_COLUMNS, literal_table
 from halfstar.sources.versions import VersionedFolder
 
 _SUMMARY_SCHEMA = "mu DOUBLE, n BIGINT, penalty DOUBLE, keys ARRAY<ARRAY<STRING>>"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.fitting import USUAL_PENALTY, fit
 from halfstar.operators.features import count_and_total
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching
 from halfstar.operators.quality import HIGHEST_RATING
 from halfstar.workspace import materialize
 
@@ -58,33 +58,26 @@ def _raters(ratings: DataFrame, keys: list[str]) -> DataFrame:
 
 def _busy_windows(ratings: DataFrame, settings: CampaignSettings) -> DataFrame:
     """:func:`_raters` of the windows, one ``start`` per hour, that have enough pushers."""
-    hour = F.col("hour")
-    starts = F.explode(F.sequence(hour - settings.window_hours + 1, hour))
-    # Counting rows is cheap, and rules out nearly every movie before accounts are counted.
+    hour, reach = F.col("hour"), settings.window_hours - 1
+    # One hour of such a window has at least its even share of the pushes. Counting rows per hour is
+    # cheap, and rules out nearly everything before accounts are counted.
     eventful = (
         ratings.dropna(subset=["direction", "hour"])
-        .withColumn("start", starts)
-        .groupBy("movie_id", "direction", "start")
+        .groupBy("movie_id", "direction", "hour")
         .count()
-        .where(F.col("count") >= settings.min_accounts)
-        .select("movie_id", _hours_from("start", "start", settings), F.lit(True).alias("eventful"))
-        .distinct()
+        .where(F.col("count") * settings.window_hours >= settings.min_accounts)
+        .select("movie_id", F.explode(F.sequence(hour - reach, hour + reach)).alias("hour"))
     )
-    nearby = lookup(ratings, materialize(eventful), ["movie_id", "hour"]).where("eventful")
-    windows = _raters(nearby.withColumn("start", starts), ["movie_id", "start"])
+    nearby = matching(ratings, materialize(eventful.distinct()))
+    windowed = nearby.withColumn("start", F.explode(F.sequence(hour - reach, hour)))
+    windows = _raters(windowed, ["movie_id", "start"])
     return windows.where(F.col("pushers") >= settings.min_accounts)
 
 
-def _hours_from(first_start: str, last_start: str, settings: CampaignSettings) -> Column:
-    last_hour = F.col(last_start) + settings.window_hours - 1
-    return F.explode(F.sequence(first_start, last_hour)).alias("hour")
-
-
 def _suspicious_windows(ratings: DataFrame, settings: CampaignSettings) -> DataFrame:
     """The busy windows that depart from the movie's other times, with their ``surprise``."""
     windows = materialize(_busy_windows(ratings, settings))
-    concerned = windows.select("movie_id", F.lit(True).alias("concerned")).distinct()
-    overall = _raters(lookup(ratings, concerned, ["movie_id"]).where("concerned"), ["movie_id"])
+    overall = _raters(matching(ratings, windows.select("movie_id").distinct()), ["movie_id"])
     overall = overall.withColumnsRenamed({"raters": "all_raters", "pushers": "all_pushers"})
 
     pushers, others = F.col("pushers"), F.col("raters") - F.col("pushers")
@@ -108,19 +101,20 @@ def _campaign_hours(ratings: DataFrame, settings: CampaignSettings) -> DataFrame
     """Overlapping suspicious windows joined into campaigns, with one row for each of their hours."""
     in_time = Window.partitionBy("movie_id", "direction").orderBy("start")
     overlaps = F.col("start") - F.lag("start").over(in_time) < settings.window_hours
+    last_hour = F.max("start") + settings.window_hours - 1
     return (
         _suspicious_windows(ratings, settings)
         .withColumn("opening", F.when(overlaps, None).otherwise(F.col("start")))
-        .withColumn("first_start", F.max("opening").over(in_time))
-        .groupBy("movie_id", "direction", "first_start")
-        .agg(F.max("start").alias("last_start"), F.max("surprise").alias("surprise"))
+        .withColumn("first_hour", F.max("opening").over(in_time))
+        .groupBy("movie_id", "direction", "first_hour")
+        .agg(last_hour.alias("last_hour"), F.max("surprise").alias("surprise"))
         .select(
             "movie_id",
             "direction",
-            (F.col("first_start") * _SECONDS_PER_HOUR).alias("from_ts"),
-            ((F.col("last_start") + settings.window_hours) * _SECONDS_PER_HOUR).alias("until_ts"),
+            (F.col("first_hour") * _SECONDS_PER_HOUR).alias("from_ts"),
+            ((F.col("last_hour") + 1) * _SECONDS_PER_HOUR).alias("until_ts"),
             "surprise",
-            _hours_from("first_start", "last_start", settings),
+            F.explode(F.sequence("first_hour", "last_hour")).alias("hour"),
         )
     )
 

@@ -22,15 +22,6 @@ _NEGLIGIBLE_GAIN = 1e-9
 _MOST_DRAWS = 12
 
 
-def error_summary(scored: DataFrame) -> DataFrame:
-    """One row: ``n``, ``n_unscored`` and ``rmse``."""
-    return scored.agg(
-        F.count("*").alias("n"),
-        F.count_if(F.col("prediction").isNull()).alias("n_unscored"),
-        rmse().alias("rmse"),
-    )
-
-
 def split_errors(scored: DataFrame) -> DataFrame:
     """One row over both sides of a split: ``n_train``, ``n_validation``, ``train_rmse``, ``rmse``."""
 

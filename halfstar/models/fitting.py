@@ -10,6 +10,7 @@ repeats the passes nor multiplies the rows: each value carries one residual sum
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from halfstar.functions.numeric import double, sum_or_zero
 from halfstar.functions.sqltext import sql_array, sql_double
 from halfstar.models.additive import AdditiveModel, Effect, key_name
 from halfstar.operators.features import count_and_total
-from halfstar.operators.joins import ID_COLUMNS, is_broadcastable, lookup
+from halfstar.operators.joins import is_broadcastable, lookup
+from halfstar.operators.skew import aggregate_wide, hot_keys
+from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import materialize
 
 Key = str | tuple[str, ...]
@@ -31,6 +34,9 @@ GENRE_CHAIN = (*GENRE_USER, "year_release", "year_eval")
 # The penalty of the reports and services that don't tune one.
 USUAL_PENALTY = 3.0
 
+# From so many penalties on, a value's sums are clearly wider than one of its rows.
+_WIDE_FROM = 16
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -57,10 +63,14 @@ class Stage:
         """Add the columns that :meth:`effect_sql` reads."""
         return lookup(rows, self._renamed(), self.columns, count=f"n_{self.name}")
 
-    def effect_sql(self, slot: int, penalty: float) -> str:
-        """An attached row's effect when the residual in ``slot`` is shrunk by ``penalty``."""
+    def effect_sql(self, slot: int | str, penalty: float | str) -> str:
+        """An attached row's effect when the residual in ``slot`` is shrunk by ``penalty``.
+
+        Either may be a number or the name of a column.
+        """
         residual = f"`residual_{self.name}`" + ("" if self.is_first else f"[{slot}]")
-        return f"{residual} / (`n_{self.name}` + {sql_double(penalty)})"
+        penalty = penalty if isinstance(penalty, str) else sql_double(penalty)
+        return f"{residual} / (`n_{self.name}` + {penalty})"
 
     def effect(self, slot: int, penalty: float) -> Effect:
         """The same for every value, as a table."""
@@ -89,17 +99,32 @@ class PenaltyPath:
         return replace(self, stages=self.stages[:stages])
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``mu`` and every stage's sums, which :meth:`predictions_sql` reads."""
+        """Add every stage's sums, which :meth:`prediction` reads."""
         for stage in self.stages:
             rows = stage.attach(rows)
-        return rows.withColumn("mu", double(self.mu))
+        return rows
+
+    def _prediction(self, slot: int | str, penalty: float | str) -> Column:
+        effects = (F.expr(stage.effect_sql(slot, penalty)) for stage in self.stages)
+        return sum(effects, double(self.mu))
+
+    def prediction(self, penalty: float) -> Column:
+        """An attached row's prediction under one penalty; null if one of its keys is unseen."""
+        return self._prediction(self.penalties.index(penalty), penalty)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Each row once per penalty, as ``reg_param``, with its ``prediction``.
 
-    def predictions_sql(self) -> list[str]:
-        """An attached row's prediction under each penalty; null if one of its keys is unseen."""
-        return [
-            " + ".join(["mu", *(stage.effect_sql(slot, penalty) for stage in self.stages)])
-            for slot, penalty in enumerate(self.penalties)
-        ]
+        Rows multiply only after the joins, so an aggregation that follows shuffles none of them.
+        """
+        repeated = per_penalty(self.attach(rows), self.penalties)
+        return repeated.withColumn("prediction", self._prediction("slot", "reg_param"))
+
+
+def per_penalty(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Each row once per penalty, with that as ``reg_param`` and its index as ``slot``."""
+    grid = sql_array(map(sql_double, penalties))
+    return rows.select("*", F.posexplode(grid).alias("slot", "reg_param"))
 
 
 def start_path(totals: DataFrame, key: Key, penalties: Sequence[float]) -> PenaltyPath:
@@ -131,13 +156,18 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
             ]
         if key != keys[-1]:
             remaining = sorted({column for later in keys[index:] for column in later})
-            if set(remaining).isdisjoint(ID_COLUMNS):
-                cells = _sum_residuals(cells, remaining, residuals)
+            if not _has_id(remaining):
+                cells = materialize(_sum_residuals(cells, remaining, residuals))
                 residuals = [f"residual[{slot}]" for slot in range(len(residuals))]
             elif not all(is_broadcastable(stage.table) for stage in unapplied):
                 # The lookup was a shuffle join, which each later key would otherwise repeat.
                 cells = materialize(cells)
-        unapplied = [Stage(key, _sum_residuals(cells, key, residuals))]
+        sum_up = partial(_sum_residuals, columns=key, residuals=residuals)
+        if len(residuals) >= _WIDE_FROM and _has_id(key):
+            sums = aggregate_wide(cells, key, hot_keys(totals, key), sum_up)
+        else:
+            sums = sum_up(cells)
+        unapplied = [Stage(key, materialize(sums))]
         fitted += unapplied
     return replace(path, stages=tuple(fitted))
 
@@ -172,10 +202,14 @@ def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
 
 
+def _has_id(columns: Sequence[str]) -> bool:
+    return not set(columns).isdisjoint(ID_COLUMNS)
+
+
 def _centred(mu: float | None) -> Column:
     return (F.col("total") - F.col("n") * double(mu)).alias("residual")
 
 
 def _sum_residuals(cells: DataFrame, columns: Sequence[str], residuals: list[str]) -> DataFrame:
     sums = sql_array(f"sum({residual})" for residual in residuals)
-    return materialize(cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums.alias("residual")))
+    return cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums.alias("residual"))

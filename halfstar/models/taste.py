@@ -74,6 +74,8 @@ def _assign_clusters(users: DataFrame, clusters: int) -> DataFrame:
         maxIter=_KMEANS_ITERATIONS,
         tol=_KMEANS_TOLERANCE,
         seed=1,
+        # The block solver fails when there are fewer distinct users than clusters.
+        solver="row",
         predictionCol="cluster_id",
     )
     return materialize(kmeans.fit(vectors).transform(vectors).drop("features"))

@@ -1,17 +1,21 @@
 """Choosing penalties. Each search scores all its candidates in a single pass."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.metrics import error_figures, rmse
 from halfstar.functions.numeric import comparable, double
-from halfstar.functions.sqltext import sql_array
+from halfstar.functions.sqltext import sql_array, sql_double
 from halfstar.models.additive import is_covered
-from halfstar.models.fitting import MOVIE_USER, PenaltyPath, Stage, fit_path
+from halfstar.models.fitting import MOVIE_USER, PenaltyPath, Stage, fit_path, per_penalty
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import aggregate_wide, hot_keys
+from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 
 # 0, 0.25, ..., 10
@@ -19,113 +23,126 @@ PENALTY_GRID = tuple(step / 4 for step in range(41))
 FOLDS = 5
 
 
-def _squared_error_sums(predictions: Iterable[str]) -> Column:
-    sums = (f"sum(pow({prediction} - rating, 2))" for prediction in predictions)
-    return sql_array(sums).alias("squares")
-
-
-def _root_mean(squares: Column | str, n: Column | str) -> Column:
-    return F.sqrt(F.try_divide(squares, n))
-
-
-def _pick(values: Sequence, slot: Column | str) -> Column:
-    return F.get(F.lit(list(values)), slot)
-
-
 def tuning_curve(path: PenaltyPath, probe: DataFrame) -> DataFrame:
     """``n``, ``n_unscored`` and ``rmse`` per ``reg_param``, on the probe rows that training covers.
 
     Those are the rows whose user and movie both occur in training; both must be keys of the path.
     ``rmse`` is null if any of them is unscored because another of its keys is unseen.
     """
-    predictions = path.predictions_sql()
-    return (
-        path.attach(probe)
-        .where(is_covered())
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.expr(predictions[0]).isNull()).alias("n_unscored"),
-            _squared_error_sums(predictions),
-        )
-        .select("n", "n_unscored", F.posexplode("squares").alias("slot", "square"))
-        .select(
-            _pick(path.penalties, "slot").cast("double").alias("reg_param"),
-            "n",
-            "n_unscored",
-            F.when(F.col("n_unscored") == 0, _root_mean("square", "n")).alias("rmse"),
-        )
+    errors = path.transform(probe).where(is_covered()).groupBy("slot").agg(*error_figures())
+    grid = literal_table(
+        probe.sparkSession, list(enumerate(path.penalties)), "slot INT, reg_param DOUBLE"
     )
+    return grid.join(errors, "slot", "left").fillna(0, ["n", "n_unscored"]).drop("slot")
+
+
+def _lowest(candidates: DataFrame, order: Sequence[str]) -> DataFrame:
+    return candidates.dropna(subset="rmse").orderBy(comparable("rmse"), *order).limit(1)
 
 
 def best_penalty(curve: DataFrame) -> DataFrame:
     """The curve's lowest point, ties to the smaller penalty; no row if it has no error at all."""
-    scored = curve.where(F.col("rmse").isNotNull()).select("reg_param", "rmse")
-    return scored.orderBy(comparable("rmse"), "reg_param").limit(1)
+    return _lowest(curve.select("reg_param", "rmse"), ["reg_param"])
 
 
-def mark_best(candidates: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``is_best``, true only for the lowest ``rmse``; ``order`` identifies rows and breaks ties."""
-    winner = (
-        candidates.where(F.col("rmse").isNotNull())
-        .orderBy(comparable("rmse"), *order)
-        .limit(1)
-        .select(*order, F.lit(True).alias("is_best"))
-    )
-    marked = candidates.join(F.broadcast(winner), list(order), "left")
+def mark_best(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_best``, true only for the lowest ``rmse``; ties go to the smaller ``keys``."""
+    winner = _lowest(candidates, keys).select(*keys, F.lit(True).alias("is_best"))
+    marked = candidates.join(F.broadcast(winner), list(keys), "left")
     return marked.fillna(False, ["is_best"]).select(*candidates.columns, "is_best")
 
 
 def separate_penalties(train: DataFrame, probe: DataFrame, penalties: Sequence[int]) -> DataFrame:
-    """The movie and user model's ``rmse`` for every ``movie_reg`` and ``user_reg``.
+    """The movie and user model's ``rmse`` for every whole ``movie_reg`` and ``user_reg``.
 
     A user's residual sum depends on the movie penalty alone, so one path yields the whole square.
     """
     path = fit_path(train, MOVIE_USER, penalties)
     movie, user = path.stages
-    slots = list(enumerate(penalties))
-    predictions = [
-        f"mu + {movie.effect_sql(slot, movie_reg)} + {user.effect_sql(slot, user_reg)}"
-        for (slot, movie_reg), user_reg in product(slots, penalties)
-    ]
-    movie_regs, user_regs = zip(*product(penalties, penalties), strict=True)
-    grid = (
+    effects = f"{movie.effect_sql('slot', 'movie_reg')} + {user.effect_sql('slot', 'user_reg')}"
+    choices = sql_array(map(str, penalties))
+    keys = ["movie_reg", "user_reg"]
+    errors = (
         path.attach(probe)
         .where(is_covered())
-        .agg(F.count("*").alias("n"), _squared_error_sums(predictions))
-        .select("n", F.posexplode("squares").alias("slot", "square"))
-        .select(
-            _pick(movie_regs, "slot").alias("movie_reg"),
-            _pick(user_regs, "slot").alias("user_reg"),
-            _root_mean("square", "n").alias("rmse"),
-        )
+        .select("*", F.posexplode(choices).alias("slot", "movie_reg"))
+        .withColumn("user_reg", F.explode(choices))
+        .groupBy(*keys)
+        .agg(rmse(double(path.mu) + F.expr(effects)).alias("rmse"))
+    )
+    grid = literal_table(
+        train.sparkSession, list(product(penalties, repeat=2)), "movie_reg INT, user_reg INT"
     )
-    return mark_best(materialize(grid), ["movie_reg", "user_reg"])
+    return mark_best(materialize(grid.join(errors, keys, "left")), keys)
 
 
-def fold_of(folds: int = FOLDS) -> Column:
+def _fold(folds: int) -> Column:
     """A rating's fold, from its ids alone, so that a pair's repeats stay together."""
-    return F.pmod(F.col("user_id") % folds + F.col("movie_id") % folds, F.lit(folds)).cast("int")
+    return F.pmod(F.col("user_id") % folds + F.col("movie_id") % folds, folds).cast("int")
 
 
-def _movie_sums_per_fold(rows: DataFrame, folds: int) -> DataFrame:
-    """Per movie, its rows ``n`` and ``fits``: for each held-out fold, its sums in the others."""
-    totals = materialize(rows.groupBy("movie_id", "own_fold").agg(*count_and_total()))
-
-    def outside(fold: int, column: str) -> Column:
-        return F.sum(F.when(F.col("own_fold") != fold, F.col(column)))
-
-    means = totals.agg(*[outside(f, "total") / outside(f, "n") for f in range(folds)]).first()
+def _movie_fits(totals: DataFrame, folds: int) -> DataFrame:
+    """Per movie, its rows ``n_all`` and ``fits``: for each held-out fold, its sums in the others."""
+    outside = [
+        {name: F.expr(f"sum({name}) FILTER (WHERE own_fold != {fold})") for name in ("n", "total")}
+        for fold in range(folds)
+    ]
+    means = totals.agg(*[sums["total"] / sums["n"] for sums in outside]).first()
     fits = [
         F.struct(
             F.lit(fold).alias("fold"),
-            double(mu).alias("mu"),
-            outside(fold, "n").alias("n_movie_id"),
-            (outside(fold, "total") - outside(fold, "n") * double(mu)).alias("residual_movie_id"),
+            double(means[fold]).alias("mu"),
+            sums["n"].alias("n_movie_id"),
+            (sums["total"] - sums["n"] * double(means[fold])).alias("residual_movie_id"),
         )
-        for fold, mu in enumerate(means)
+        for fold, sums in enumerate(outside)
     ]
-    return materialize(
-        totals.groupBy("movie_id").agg(F.sum("n").alias("n"), F.array(*fits).alias("fits"))
+    return totals.groupBy("movie_id").agg(F.sum("n").alias("n_all"), F.array(*fits).alias("fits"))
+
+
+def _movie_squares(totals: DataFrame, movie: Stage, penalties: Sequence[float]) -> DataFrame:
+    """The held-out rows ``n`` of each movie, and their ``squares`` under its effect alone."""
+    held_out = totals.join(movie.table, "movie_id").select("*", F.inline("fits"))
+    effect = F.zeroifnull(F.expr(movie.effect_sql("slot", "reg_param")))
+    miss = F.col("total") / F.col("n") - F.col("mu") - effect
+    return per_penalty(held_out.where("fold = own_fold"), penalties).select(
+        "reg_param", "fold", "n", (F.col("n") * (F.col("variance") + miss * miss)).alias("squares")
+    )
+
+
+def _user_sums(rows: DataFrame, movie: Stage, penalties: Sequence[float]) -> DataFrame:
+    """Per user and fold, the rows ``n`` and ``residuals`` of the ``fitted`` and the ``held`` side."""
+    residuals = sql_array(
+        f"sum(rating - mu - coalesce({movie.effect_sql(slot, penalty)}, 0))"
+        for slot, penalty in enumerate(penalties)
+    )
+    return (
+        rows.select("user_id", "rating", "own_fold", F.inline("fits"))
+        .groupBy("user_id", "fold", F.expr("fold = own_fold").alias("is_held"))
+        .agg(F.struct(F.count("*").alias("n"), residuals.alias("residuals")).alias("sums"))
+        .groupBy("user_id", "fold")
+        .agg(
+            F.expr("first(sums) FILTER (WHERE NOT is_held)").alias("fitted"),
+            F.expr("first(sums) FILTER (WHERE is_held)").alias("held"),
+        )
+        .dropna(subset=["fitted", "held"])
+    )
+
+
+def _user_corrections(rows: DataFrame, movie: Stage, penalties: Sequence[float]) -> DataFrame:
+    """What each user's effect ``b`` adds to the movies' ``squares``.
+
+    That is ``b * (n * b - 2 * s)`` for their ``n`` held-out rows whose residuals sum to ``s``. So
+    the users' sums are used where they arise, and are neither stored nor joined back to the rows.
+    """
+    joined = lookup(rows, movie.table, ["movie_id"], count="n_all")
+    sum_up = partial(_user_sums, movie=movie, penalties=penalties)
+    users = aggregate_wide(joined, ["user_id"], hot_keys(rows, ["user_id"]), sum_up)
+    slots = F.arrays_zip(sql_array(map(sql_double, penalties)), "fitted.residuals", "held.residuals")
+    return (
+        users.select("*", F.inline(slots).alias("reg_param", "fitted_sum", "held_sum"))
+        .withColumn("b", F.expr("fitted_sum / (fitted.n + reg_param)"))
+        .selectExpr("reg_param", "fold", "0 AS n", "b * (held.n * b - 2 * held_sum) AS squares")
     )
 
 
@@ -134,44 +151,26 @@ def cross_validate(
 ) -> DataFrame:
     """The movie and user model's error per ``reg_param`` and ``fold``, and pooled over the folds.
 
-    All folds and penalties share three passes. A rating is joined to its movie once and only then
-    takes its part in each fold's fit. Unseen keys add nothing to a prediction.
+    All folds and penalties share two passes and one join. Unseen keys add nothing to a prediction.
     """
-    rows = ratings.select(*MOVIE_USER, "rating", fold_of(folds).alias("own_fold"))
-    movies = _movie_sums_per_fold(rows, folds)
-    rows = lookup(rows, movies, ["movie_id"], count="n")
-    movie = Stage(("movie_id",), movies, is_first=True)
-    by_movie = [
-        f"mu + coalesce({movie.effect_sql(slot, penalty)}, 0)"
-        for slot, penalty in enumerate(penalties)
-    ]
-
-    residuals = sql_array(f"sum(rating - ({prediction}))" for prediction in by_movie)
-    user_sums = (
-        rows.select("*", F.inline("fits"))
-        .where(F.col("fold") != F.col("own_fold"))
-        .groupBy("user_id", "fold")
-        .agg(F.count("*").alias("n"), residuals.alias("residual"))
+    rows = ratings.select(*MOVIE_USER, "rating", _fold(folds).alias("own_fold"))
+    totals = rows.groupBy("movie_id", "own_fold").agg(
+        *count_and_total(), F.var_pop("rating").alias("variance")
     )
-    user = Stage(("user_id", "fold"), materialize(user_sums))
-    predictions = [
-        f"{by_movie[slot]} + coalesce({user.effect_sql(slot, penalty)}, 0)"
-        for slot, penalty in enumerate(penalties)
-    ]
+    totals = materialize(totals)
+    movie = Stage(("movie_id",), materialize(_movie_fits(totals, folds)), is_first=True)
 
-    held_out = rows.withColumn("fit", F.get("fits", "own_fold")).select("user_id", "rating", "fit.*")
-    all_folds = Window.partitionBy("slot")
-    pooled = _root_mean(F.sum("square").over(all_folds), F.sum("n").over(all_folds))
+    def root_mean(squares: Column, n: Column) -> Column:
+        # Rounding can take the squares of a perfect fit just below zero.
+        return F.sqrt(F.abs(squares) / n)
+
+    pool = Window.partitionBy("reg_param")
     return (
-        user.attach(held_out)
-        .groupBy("fold")
-        .agg(F.count("*").alias("n"), _squared_error_sums(predictions))
-        .select("fold", "n", F.posexplode("squares").alias("slot", "square"))
-        .select(
-            _pick(penalties, "slot").cast("double").alias("reg_param"),
-            "fold",
-            "n",
-            _root_mean("square", "n").alias("rmse"),
-            pooled.alias("pooled_rmse"),
-        )
+        _movie_squares(totals, movie, penalties)
+        .unionByName(_user_corrections(rows, movie, penalties))
+        .groupBy("reg_param", "fold")
+        .agg(F.sum("n").alias("n"), F.sum("squares").alias("squares"))
+        .withColumn("rmse", root_mean(F.col("squares"), F.col("n")))
+        .withColumn("pooled_rmse", root_mean(F.sum("squares").over(pool), F.sum("n").over(pool)))
+        .drop("squares")
     )

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.features import KINDS, per_kind
-from halfstar.operators.joins import ID_COLUMNS, RepeatedLookup, lookup
+from halfstar.operators.joins import RepeatedLookup, lookup
+from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import LoopState, materialize
 
 OTHER_END = {"user_id": "movie_id", "movie_id": "user_id"}

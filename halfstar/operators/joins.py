@@ -5,48 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import hot_keys
+from halfstar.operators.skew import SALT, hot_keys, salt_rows, salt_table
 from halfstar.session import shuffle_partitions
+from halfstar.sources.tables import ID_COLUMNS
 
-# Columns that identify someone or something. Their values grow in number with the data, and a null
-# among them identifies nobody. In any other key column, null is a value like the rest.
-ID_COLUMNS = ("user_id", "movie_id")
+# Up to so much of a table per shuffle partition is hashed, which spares sorting the rows.
+_HASHED_BYTES = 32 * 1024**2
 
-_SALT = "_salt"
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The planner's figure: the size of the files for a stored table, else an estimate."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return _size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     twins = {key: f"_table_{key}" for key in keys}
     matches = [
         F.col(key) == F.col(twin)
-        if key in ID_COLUMNS or key == _SALT
+        if key in ID_COLUMNS or key == SALT
         else F.col(key).eqNullSafe(F.col(twin))
         for key, twin in twins.items()
     ]
     return rows.join(table.withColumnsRenamed(twins), matches, "left").drop(*twins.values())
 
 
-def _salt_rows(rows: DataFrame, hot: Column) -> DataFrame:
-    """Deal the rows of hot keys over as many salts as there are partitions.
-
-    The salt mixes a row's ids with the partition it comes from. That separates exact copies too,
-    and a task that is run again after losing its executor sends every row the same way.
-    """
-    ids = [column for column in ID_COLUMNS if column in rows.columns]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), shuffle_partitions(rows.sparkSession))
-    return rows.withColumn(_SALT, F.when(hot, salt).otherwise(0))
-
-
-def _salt_table(table: DataFrame, hot: Column) -> DataFrame:
-    """Repeat the row of each hot key once for every salt."""
-    last = F.when(hot, shuffle_partitions(table.sparkSession) - 1).otherwise(0)
-    return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last)))
+def as_build_side(table: DataFrame) -> DataFrame:
+    """Ask for the cheapest join that the table's size allows: broadcast, hash or sort-merge."""
+    if is_broadcastable(table):
+        return F.broadcast(table)
+    fits_in_memory = _size_in_bytes(table) <= _HASHED_BYTES * shuffle_partitions(table.sparkSession)
+    return table.hint("shuffle_hash" if fits_in_memory else "merge")
 
 
 def lookup(
@@ -58,12 +52,17 @@ def lookup(
     are shuffled and hot keys are salted; those are read from the table's ``count`` column if it
     has one, which saves a pass over ``rows`` and is required if they are a stream.
     """
-    if is_broadcastable(table):
-        return _left_join(rows, F.broadcast(table), keys)
-    hot = hot_keys(table, keys, count) if count else hot_keys(rows, keys)
-    if hot is None:
-        return _left_join(rows, table, keys)
-    return _left_join(_salt_rows(rows, hot), _salt_table(table, hot), [*keys, _SALT]).drop(_SALT)
+    if not is_broadcastable(table):
+        hot = hot_keys(table, keys, count) if count else hot_keys(rows, keys)
+        if hot is not None:
+            rows, table, keys = salt_rows(rows, hot), salt_table(table, hot), [*keys, SALT]
+    return _left_join(rows, as_build_side(table), keys).drop(SALT)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct ``keys``: a semi-join by way of :func:`lookup`."""
+    marked = lookup(rows, keys.withColumn("_matches", F.lit(True)), keys.columns)
+    return marked.where("_matches").drop("_matches")
 
 
 class RepeatedLookup:
@@ -85,17 +84,17 @@ class RepeatedLookup:
             return lookup(self._rows, table, [self._key])
         if self._partitioned is None:
             self._partition()
-        salted = _salt_table(table, self._hot)
-        return _left_join(self._partitioned, salted, [self._key, _SALT]).drop(_SALT)
+        salted = salt_table(table, self._hot)
+        return _left_join(self._partitioned, salted, [self._key, SALT]).drop(SALT)
 
     def _partition(self) -> None:
         hot = hot_keys(self._rows, [self._key])
         if hot is not None:
             self._hot = hot
         self._partitioned = (
-            _salt_rows(self._rows, self._hot)
-            .repartition(shuffle_partitions(self._rows.sparkSession), self._key, _SALT)
-            .sortWithinPartitions(self._key, _SALT)
+            salt_rows(self._rows, self._hot)
+            .repartition(shuffle_partitions(self._rows.sparkSession), self._key, SALT)
+            .sortWithinPartitions(self._key, SALT)
             .persist()
         )
         # The planner learns a cache's partitioning only once it is filled.

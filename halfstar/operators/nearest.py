@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import comparable
 from halfstar.functions.sqltext import dot
+from halfstar.operators.joins import as_build_side
 from halfstar.operators.ordering import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
@@ -47,7 +48,7 @@ def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) ->
     """Each query's ``k`` best members among those of its ``cell`` rows that reach its ``floor``."""
     similarity = dot("unit", "neighbour_unit", dimensions)
     candidates = (
-        queries.join(members, "cell")
+        queries.join(as_build_side(members), "cell")
         .where((F.col("id") != F.col("neighbour_id")) & (similarity >= F.col("floor")))
         .select("id", "neighbour_id", similarity.alias("similarity"))
     )

@@ -1,15 +1,18 @@
-"""Finding the keys that hold too many rows for one task.
+"""Finding and splitting the keys that hold too many rows for one task.
 
 Being hot changes only the route that a key's rows take, never a result. So an estimate is enough,
 and it does no harm if a key is mistaken for a hot one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
+from halfstar.sources.tables import ID_COLUMNS
+
+SALT = "_salt"
 
 # Session setting: keys with fewer rows than this are never worth splitting.
 HOT_KEY_ROWS = "spark.halfstar.hotKeyRows"
@@ -37,3 +40,38 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) ->
     busy = counts.where(F.col("n") >= threshold).orderBy(F.desc("n"))
     hottest = busy.take(shuffle_partitions(spark))
     return digest.isin([row.digest for row in hottest]) if hottest else None
+
+
+def salt_rows(rows: DataFrame, hot: Column) -> DataFrame:
+    """Add ``SALT``, which deals the rows of hot keys over as many values as there are partitions.
+
+    It mixes a row's ids with the partition that the row comes from. That separates exact copies too,
+    and a task that is run again after losing its executor sends every row the same way.
+    """
+    ids = [column for column in ID_COLUMNS if column in rows.columns]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(SALT, F.when(hot, salt).otherwise(0))
+
+
+def salt_table(table: DataFrame, hot: Column) -> DataFrame:
+    """Add ``SALT`` to the other side of a join, repeating a hot key's row for each of its values."""
+    last = F.when(hot, shuffle_partitions(table.sparkSession) - 1).otherwise(0)
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+
+
+def aggregate_wide(
+    rows: DataFrame,
+    keys: Sequence[str],
+    hot: Column | None,
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply an aggregation by ``keys`` whose sums are many times wider than a row.
+
+    Where a key's few rows lie in as many tasks, partial sums reduce nothing, so such rows are
+    shuffled as they are and summed afterwards. The rows of ``hot`` keys are summed where they lie.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    if hot is None:
+        return aggregate(rows.repartition(partitions, *keys))
+    ordinary = rows.where(~hot).repartition(partitions, *keys)
+    return aggregate(ordinary).unionByName(aggregate(rows.where(hot)))

@@ -3,15 +3,18 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import ceil_quotient
-from halfstar.operators.joins import ID_COLUMNS, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import with_position
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.session import concurrently
+from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import materialize
 
 HOLDOUT_SHARE = Fraction(1, 10)
@@ -88,9 +91,8 @@ def stratified_holdout(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"The held-out share must lie between 0 and 1, not {share}")
-    drawn = ratings.withColumns({"stratum": _stratum(ratings), "_lot": _lot(seed)})
-    drawn = drawn.withColumn("_bucket", F.substring("_lot", 1, _BUCKET_DIGITS))
-    drawn = materialize(drawn.drop("_lot"))
+    bucket = F.substring(_lot(seed), 1, _BUCKET_DIGITS)
+    drawn = materialize(ratings.withColumns({"stratum": _stratum(ratings), "_bucket": bucket}))
     last_bucket, remainder = _draw_limits(drawn, share)
 
     bucket = F.col("_bucket")
@@ -99,7 +101,7 @@ def stratified_holdout(
     contested = with_position(contested, ["stratum"], ["_lot", "rating"])
     contested = contested.withColumn("held", F.col("position") < remainder)
     columns = [*ratings.columns, "stratum", "held"]
-    return decided.select(*columns).unionByName(contested.select(*columns))
+    return decided.select(*columns).unionByName(materialize(contested.select(*columns)))
 
 
 def ensure_coverage(tagged: DataFrame, keys: Sequence[str] = ID_COLUMNS) -> DataFrame:
@@ -108,12 +110,15 @@ def ensure_coverage(tagged: DataFrame, keys: Sequence[str] = ID_COLUMNS) -> Data
     A held row moves back to training if one of its keys occurs in no unheld row. That is tested
     once, before any row moves. Only held rows are joined, and only to the keys that are unseen.
     """
-    tagged = materialize(tagged)
-    held = tagged.where("held")
-    for key in keys:
+
+    def unseen(key: str) -> DataFrame:
         flag = f"_unseen_{key}"
-        unseen = tagged.groupBy(key).agg(F.every("held").alias(flag)).where(flag)
-        held = lookup(held, materialize(unseen), [key])
+        return materialize(tagged.groupBy(key).agg(F.every("held").alias(flag)).where(flag))
+
+    held = tagged.where("held")
+    tables = concurrently(tagged.sparkSession, *[partial(unseen, key) for key in keys])
+    for key, table in zip(keys, tables, strict=True):
+        held = lookup(held, table, [key])
     moved_back = F.coalesce(*[f"_unseen_{key}" for key in keys], F.lit(False))
 
     columns = tagged.drop("held").columns

@@ -1,7 +1,6 @@
 """Where the additive model errs, how sure its error is, and what each of its parts is worth."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
 from halfstar.models import evaluation, experiments
@@ -41,7 +40,7 @@ def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether regularization lowers the error by more than chance, compared user by user."""
     path = fit_path(read_train(spark, data_dir), MOVIE_USER, [0, USUAL_PENALTY])
-    plain, shrunk = map(F.expr, path.predictions_sql())
+    plain, shrunk = map(path.prediction, path.penalties)
     validation = path.attach(read_probe(spark, data_dir)).where(is_covered())
     return evaluation.paired_comparison(validation, incumbent=plain, challenger=shrunk)
 

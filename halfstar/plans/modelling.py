@@ -17,7 +17,7 @@ from halfstar.jobs.refresh import RefreshableModel
 from halfstar.jobs.study import run_study
 from halfstar.models import tuning
 from halfstar.models.additive import AdditiveModel, is_covered, is_seen
-from halfstar.models.evaluation import error_summary, split_errors
+from halfstar.models.evaluation import split_errors
 from halfstar.models.fitting import (
     GENRE_CHAIN,
     MOVIE_CHAIN,
@@ -83,7 +83,7 @@ def _validation_error(spark: SparkSession, data_dir: str, keys: Sequence[str]) -
         lambda: fit(read_enriched_train(spark, data_dir), keys),
         lambda: _validation(read_enriched_probe(spark, data_dir), read_train(spark, data_dir)),
     )
-    return error_summary(model.transform(validation))
+    return model.transform(validation).agg(*metrics.error_figures())
 
 
 def model_genre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,8 @@ def model_movie_user_release_eval(spark: SparkSession, data_dir: str) -> DataFra
 def model_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the same four effects when each is shrunk by the usual penalty."""
     model = _movie_chain(spark, data_dir, USUAL_PENALTY)
-    return error_summary(model.transform(read_enriched_probe(spark, data_dir)).where(is_covered()))
+    scored = model.transform(read_enriched_probe(spark, data_dir)).where(is_covered())
+    return scored.agg(*metrics.error_figures())
 
 
 def _movie_chain(spark: SparkSession, data_dir: str, penalty: float = 0.0) -> AdditiveModel:
@@ -238,7 +239,7 @@ def write_results(spark: SparkSession, data_dir: str, output: str | None = None)
     results = {
         "effects": model.coefficients(),
         "predictions": scored.select("probe_id", "rating", "prediction"),
-        "error": error_summary(scored),
+        "error": scored.agg(*metrics.error_figures()),
     }
     sizes = [
         stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n"))

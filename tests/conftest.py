@@ -49,3 +49,11 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    """Sample, awkward and empty tables in turn; the awkward ones by the routes for large data."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("nothing_is_small")
+    return request.getfixturevalue(request.param)

@@ -3,6 +3,7 @@
 import importlib
 import io
 import math
+import re
 import warnings
 import zipfile
 from contextlib import contextmanager
@@ -69,13 +70,28 @@ def zipped(*members, compression=zipfile.ZIP_DEFLATED):
     return buffer.getvalue()
 
 
+def lines_in_one_go(archive_id, content):
+    """An archive's lines by reading each member whole."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        wanted = re.compile(r"(.*/)?(ratings|movies)\.dat", re.DOTALL)
+        members = {name: archive.read(name) for name in archive.namelist() if wanted.fullmatch(name)}
+    except Exception:
+        return []
+    return [
+        (archive_id, name, number, line.decode(errors="replace"))
+        for name, member in members.items()
+        for number, line in enumerate(member.splitlines(), start=1)
+    ]
+
+
 def duck(data_dir):
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in SCHEMAS:
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
@@ -116,3 +132,14 @@ def assert_matches_statement(result, name, data_dir):
     types = [spark_names.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(result, expected.fetchall())
+
+
+def executed_plan(rows):
+    """The physical plan as text; after an action, as adaptive execution finally ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def links_of(data_dir):
+    """The distinct pairs of user and movie among the history's finite ratings."""
+    query = "SELECT DISTINCT user_id, movie_id FROM ratings WHERE isfinite(rating)"
+    return duck(data_dir).sql(query).fetchall()
