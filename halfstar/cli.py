@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables or the query's whole result")
     run.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
 
-    study = commands.add_parser("study", help="run or resume the study from archives to leaderboard")
+    study = commands.add_parser("study", help="run or resume the whole study")
     study.set_defaults(action=_study)
     study.add_argument("source", help="Parquet table of archives, or a folder with --zip-files")
     study.add_argument("output", help="folder for the results")

@@ -28,7 +28,7 @@ from halfstar.sources.lines import (
     rejected_movie_lines,
 )
 from halfstar.sources.sinks import reconcile, write_tables
-from halfstar.workspace import materialize
+from halfstar.workspace import intermediate_tables, materialize
 
 
 def _write_split(split: DataFrame, given: DataFrame, output: str) -> DataFrame:
@@ -39,6 +39,7 @@ def _write_split(split: DataFrame, given: DataFrame, output: str) -> DataFrame:
     return rows
 
 
+@intermediate_tables()
 def prepare(
     archives: DataFrame, output: str, share: Fraction = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:

@@ -18,13 +18,14 @@ from halfstar.sources.lines import (
     status_counts,
 )
 from halfstar.sources.sinks import write_table, write_tables
-from halfstar.workspace import materialize
+from halfstar.workspace import intermediate_tables, materialize
 
 
 def latest_catalogue(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per movie of the catalogue lines. An id sent again keeps its last line by ``order``."""
+    """One row per movie in the lines. An id sent again keeps its last line by ``order``."""
     listed = parse_movies(lines).dropna(subset="movie_id")
-    return materialize(last_per_key(listed, ["movie_id"], order).select("movie_id", "title", "genres"))
+    latest = last_per_key(listed, ["movie_id"], order)
+    return materialize(latest.select("movie_id", "title", "genres"))
 
 
 def open_archives(archives: DataFrame, output: str) -> DataFrame:
@@ -44,6 +45,7 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     return write_tables(tables, output)["quarantine/rating_lines"]
 
 
+@intermediate_tables()
 def load_delivery(rating_lines: DataFrame, movie_lines: DataFrame, output: str) -> DataFrame:
     """Store the good rating lines with their movie's fields as ``ratings``, by rating year."""
     classified = materialize(classify_rating_lines(rating_lines))

@@ -9,6 +9,7 @@ from halfstar.models.leaderboard import Comparison
 from halfstar.models.tuning import PENALTY_GRID, best_penalty, tuning_curve
 from halfstar.sources.sinks import reconcile, write_delimited, write_table, write_tables
 from halfstar.sources.tables import literal_table
+from halfstar.workspace import intermediate_tables
 
 _PREDICTIONS_SCHEMA = "probe_id BIGINT, rating DOUBLE, reg_param DOUBLE, prediction DOUBLE"
 
@@ -19,6 +20,7 @@ def write_leaderboard(comparison: Comparison, output: str) -> DataFrame:
     return write_tables(tables, output)["leaderboard"]
 
 
+@intermediate_tables()
 def publish_best(train: DataFrame, probe: DataFrame, output: str) -> DataFrame:
     """Tune the movie chain, publish the winner as ``model``, and store its ``predictions``.
 

@@ -9,15 +9,16 @@ from halfstar.operators.features import counted_events, pair_totals, rated
 from halfstar.sources.sinks import write_table
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import VersionedFolder
-from halfstar.workspace import materialize
+from halfstar.workspace import intermediate_tables, materialize
 
 
 class RefreshableModel:
     """Versions of a model, each with the sums that the next one builds on.
 
     Besides the model, a version holds the running ``movie_totals``, and only its own share of the
-    ``pair_totals`` and ``event_ids``. So a refresh never rewrites the history. It does scan the pair
-    totals once, because a changed movie effect changes the effect of everyone who rated that movie.
+    ``pair_totals`` and ``event_ids``. So a refresh never rewrites the history. It does scan the
+    pair totals once, because a changed movie effect changes the effect of everyone who rated that
+    movie.
     """
 
     def __init__(self, spark: SparkSession, path: str, penalty: float = USUAL_PENALTY):
@@ -25,11 +26,13 @@ class RefreshableModel:
         self._versions = VersionedFolder(spark, path)
         self._penalty = penalty
 
+    @intermediate_tables()
     def initialize(self, history: DataFrame) -> None:
         """Store the model of the rating history, unless there is a model already."""
         if not self._versions.committed():
             self._publish(rated(history), literal_table(self._spark, [], "event_id BIGINT"))
 
+    @intermediate_tables()
     def add(self, events: DataFrame) -> None:
         """Store a version that includes these events, if any of them hasn't been counted yet."""
         events = counted_events(events.select("event_id", "user_id", "movie_id", "rating"))

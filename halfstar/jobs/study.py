@@ -28,7 +28,7 @@ from halfstar.sources import folders
 from halfstar.sources.archives import read_zip_folder
 from halfstar.sources.sinks import write_table
 from halfstar.sources.tables import SCHEMAS
-from halfstar.workspace import materialize
+from halfstar.workspace import intermediate_tables, materialize
 
 
 class Stages:
@@ -45,7 +45,8 @@ class Stages:
         if folders.read_note(self._spark, record) != self._inputs:
             # While the folder is rewritten, it is finished for no inputs at all.
             folders.write_note(self._spark, record, "")
-            write(folder)
+            with intermediate_tables():
+                write(folder)
             folders.write_note(self._spark, record, self._inputs)
         return folder
 

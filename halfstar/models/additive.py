@@ -27,7 +27,7 @@ def key_name(columns: Sequence[str]) -> str:
 
 
 def is_seen(*names: str) -> Column:
-    """After :meth:`AdditiveModel.attach`: whether training had the row's value of all these keys."""
+    """After :meth:`AdditiveModel.attach`: whether training had the row's values of these keys."""
     return reduce(and_, [F.col(f"n_{name}").isNotNull() for name in names])
 
 
@@ -100,7 +100,7 @@ class AdditiveModel:
         return self.attach(rows).select(*rows.columns, self.prediction(fallback).alias(name))
 
     def coefficients(self) -> DataFrame:
-        """The whole model as ``stage``, ``key_value``, ``n`` and ``effect``, with ``mu`` a stage."""
+        """The model as ``stage``, ``key_value``, ``n`` and ``effect``; ``mu`` is a stage too."""
         stages = [
             effect.table.select(
                 F.lit(effect.name).alias("stage"),

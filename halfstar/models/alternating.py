@@ -14,7 +14,8 @@ ROUNDS = 10
 def backfit(ratings: DataFrame, penalty: float, rounds: int = ROUNDS) -> DataFrame:
     """Movie and user effects refitted against each other, which converges to ridge regression.
 
-    Returns ``kind``, ``id``, ``n``, the ``first_effect`` that one ordered pass gives, and ``effect``.
+    Returns ``kind``, ``id``, ``n``, the ``first_effect`` that one ordered pass gives, and
+    ``effect``.
     """
     with RatingGraph(pair_totals(ratings)) as graph:
         mu = double(graph.edges.agg(F.sum("total") / F.sum("n")).first()[0])
@@ -41,9 +42,9 @@ def backfit(ratings: DataFrame, penalty: float, rounds: int = ROUNDS) -> DataFra
 def reliability(ratings: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Movie scores in which raters who disagree with everyone else weigh less.
 
-    This is iterative filtering (de Kerchove and Van Dooren, 2010). A vote is a user's mean rating of
-    a movie. Returns ``kind``, ``id``, ``n_votes`` and ``figure``: a movie's weighted mean vote, or a
-    user's weight ``1 / (1 + d)``, where ``d`` is their mean squared distance from the scores.
+    This is iterative filtering (de Kerchove and Van Dooren, 2010). A vote is a user's mean rating
+    of a movie. Returns ``kind``, ``id``, ``n_votes`` and ``figure``: a movie's weighted mean vote,
+    or a user's weight ``1 / (1 + d)``, where ``d`` is their mean squared distance from the scores.
     """
     vote, figure = F.col("vote"), F.col("figure")
     n_votes = F.count("*").alias("n_votes")

@@ -9,12 +9,13 @@ of a single ranking.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.numeric import comparable
 from halfstar.models.recommend import LIST_LENGTH, top_unrated
 from halfstar.operators.features import links
 from halfstar.operators.graph import RatingGraph
 from halfstar.workspace import LoopState
 
-AUDIENCES = 8
+AUDIENCES = 6
 ROUNDS = 6
 # The part of an audience's choices that follows overall popularity; it keeps every chance above 0.
 POPULARITY_SHARE = 0.2
@@ -60,8 +61,9 @@ def fit_audiences(
 
 
 def recommend_from_links(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``k`` likeliest new movies; ``score`` is their audience's chance of choosing it."""
+    """Each user's ``k`` likeliest new movies, scored by the log of their audience's chance."""
     users, movies = fit_audiences(ratings)
-    scores = movies.select("movie_id", F.posexplode("chances").alias("ranking", "score"))
+    scores = movies.select("movie_id", F.posexplode("chances").alias("ranking", "chance"))
+    scores = scores.select("ranking", "movie_id", comparable(F.log("chance")).alias("score"))
     lists = top_unrated(users.withColumnRenamed("audience", "ranking"), ratings, scores, k)
     return lists.select("user_id", "place", "movie_id", "score")

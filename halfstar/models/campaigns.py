@@ -1,8 +1,8 @@
 """Finding accounts that push a movie up or down together.
 
-A campaign shows as a few hours in which far more of a movie's raters give it the same extreme rating
-than do at other times. Accounts are counted rather than ratings, so one busy account is no campaign,
-and each movie is measured against itself, so neither is a movie that everyone loves.
+A campaign shows as a few hours in which far more of a movie's raters give it the same extreme
+rating than do at other times. Accounts are counted rather than ratings, so one busy account is no
+campaign, and each movie is measured against itself, so neither is a movie that everyone loves.
 """
 
 from dataclasses import dataclass
@@ -98,7 +98,7 @@ def _suspicious_windows(ratings: DataFrame, settings: CampaignSettings) -> DataF
 
 
 def _campaign_hours(ratings: DataFrame, settings: CampaignSettings) -> DataFrame:
-    """Overlapping suspicious windows joined into campaigns, with one row for each of their hours."""
+    """Overlapping suspicious windows joined into campaigns, with a row for each hour."""
     in_time = Window.partitionBy("movie_id", "direction").orderBy("start")
     overlaps = F.col("start") - F.lag("start").over(in_time) < settings.window_hours
     last_hour = F.max("start") + settings.window_hours - 1

@@ -23,7 +23,7 @@ _MOST_DRAWS = 12
 
 
 def split_errors(scored: DataFrame) -> DataFrame:
-    """One row over both sides of a split: ``n_train``, ``n_validation``, ``train_rmse``, ``rmse``."""
+    """One row for a split: ``n_train``, ``n_validation``, ``train_rmse`` and ``rmse``."""
 
     def of(side: str, figure: str) -> Column:
         return F.max(F.when(F.col("dataset") == side, F.col(figure)))
@@ -117,8 +117,8 @@ def bootstrap_interval(
 ) -> DataFrame:
     """One row: ``n``, ``rmse``, and the interval from ``rmse_low`` to ``rmse_high`` around it.
 
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): each row works out by itself how often
-    a resample draws it. Draws come from a hash of ``row_id``, so reruns agree.
+    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): each row works out by itself how
+    often a resample draws it. Draws come from a hash of ``row_id``, so reruns agree.
     """
     squares = scored.select(row_id, squared_error().alias("square"))
     squares = materialize(squares.repartition(shuffle_partitions(scored.sparkSession), row_id))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
@@ -22,8 +22,9 @@ from halfstar.workspace import materialize
 def _training_progress(model: AdditiveModel, variance: float | None) -> list[tuple]:
     """After each stage: its number of fitted values and the error on the training rows.
 
-    A value with ``n`` rows and effect ``b`` lowers the squared error by ``b * b * (n + 2 * penalty)``,
-    so the fitted tables and the variance of the ratings tell the error without scoring any row.
+    A value with ``n`` rows and effect ``b`` lowers the squared error by ``b * b * (n + 2 *
+    penalty)``, so the fitted tables and the variance of the ratings tell the error without scoring
+    any row.
     """
     if not model.n:
         return [(0, None)] * len(model.effects)
@@ -87,18 +88,17 @@ def ablation(train: DataFrame, probe: DataFrame, keys: Sequence[str], penalty: f
     return literal_table(spark, concurrently(spark, *variants), schema)
 
 
-def _years_with_a_past(totals: DataFrame) -> DataFrame:
-    """Per year but the earliest: ``n_train`` and ``mu`` of all ratings before it."""
-    per_year = totals.groupBy("year_eval").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def _years_with_a_past(totals: DataFrame) -> list[tuple[int, int, float]]:
+    """Each year but the earliest, with the number and the mean of all ratings before it."""
     years, n_train, total = [], 0, 0.0
-    for year in sorted(per_year.collect()):
+    for year, n, year_total in sorted(totals.groupBy("year_eval").sum("n", "total").collect()):
         if n_train:
-            years.append((year.year_eval, n_train, total / n_train))
-        n_train, total = n_train + year.n, total + year.total
-    return literal_table(totals.sparkSession, years, "year_eval INT, n_train BIGINT, mu DOUBLE")
+            years.append((year, n_train, total / n_train))
+        n_train, total = n_train + n, total + year_total
+    return years
 
 
-def _in_later_years(rows: DataFrame, years) -> DataFrame:
+def _in_later_years(rows: DataFrame, years: Column | str) -> DataFrame:
     """Each row once for every later year in the array, with that as its ``year_eval``."""
     return (
         rows.withColumn("_year", F.explode(years))
@@ -116,8 +116,11 @@ def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
     """
     ratings = ratings.select("user_id", "movie_id", "rating", "year_eval")
     totals = materialize(ratings.groupBy("movie_id", "year_eval").agg(*count_and_total()))
-    years = _years_with_a_past(totals)
-    all_years = F.lit([row.year_eval for row in years.collect()]).cast("array<int>")
+    calendar = _years_with_a_past(totals)
+    all_years = F.lit([year for year, *_ in calendar]).cast("array<int>")
+    schema = "year_eval INT, n_train BIGINT, mu DOUBLE"
+    # The broadcast has one row per calendar year.
+    years = F.broadcast(literal_table(ratings.sparkSession, calendar, schema))
 
     residual = F.col("total") - F.col("n") * F.col("mu")
     movies = materialize(
@@ -176,7 +179,8 @@ def rank_shift(ratings: DataFrame, penalty: float) -> DataFrame:
     columns = movies.columns
     kinds = ("raw", "shrunk")
     movies = movies.withColumns({kind: comparable(f"{kind}_effect") for kind in kinds})
-    ties = materialize(movies.unpivot([], list(kinds), "kind", "score").groupBy("kind", "score").count())
+    scores = movies.unpivot([], list(kinds), "kind", "score")
+    ties = materialize(scores.groupBy("kind", "score").count())
     places = materialize(running_sums(ties, ["kind"], [F.desc("score")], ["count"]))
     for kind in kinds:
         table = places.where(F.col("kind") == kind).select(

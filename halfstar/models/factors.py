@@ -91,8 +91,8 @@ class FactorModel:
         """The rows with their prediction, which is null if the user or the movie is unseen."""
         attached = rows
         for key, table in (("movie_id", self.movies), ("user_id", self.users)):
-            columns = [F.col(column).alias(f"{key}_{column}") for column in ("n", "bias", "factors")]
-            attached = lookup(attached, table.select(key, *columns), [key], count=f"{key}_n")
+            own = [F.col(column).alias(f"{key}_{column}") for column in ("n", "bias", "factors")]
+            attached = lookup(attached, table.select(key, *own), [key], count=f"{key}_n")
         biases = double(self.mu) + F.col("movie_id_bias") + F.col("user_id_bias")
         prediction = biases + dot("movie_id_factors", "user_id_factors", self.rank)
         return attached.select(*rows.columns, prediction.alias(name))

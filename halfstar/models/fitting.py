@@ -4,8 +4,8 @@ Keys are fitted once each, in order, on what the earlier ones left unexplained::
 
     effect(value) = sum(rating - mu - earlier effects) / (rows with that value + penalty)
 
-A penalty of 0 gives plain means; a larger one shrinks rarely seen values toward zero. A grid neither
-repeats the passes nor multiplies the rows: each value carries one residual sum per penalty.
+A penalty of 0 gives plain means; a larger one shrinks rarely seen values toward zero. A grid
+neither repeats the passes nor multiplies the rows: each value carries one residual sum per penalty.
 """
 
 from collections.abc import Sequence
@@ -42,8 +42,8 @@ _WIDE_FROM = 16
 class Stage:
     """One key's sums: per value of ``columns``, its rows ``n`` and their summed ``residual``.
 
-    ``residual`` is an array with one slot per penalty, except in the first stage: nothing was shrunk
-    before that, so a single number serves them all and keeps its joins narrow.
+    ``residual`` is an array with one slot per penalty, except in the first stage: nothing was
+    shrunk before that, so a single number serves them all and keeps its joins narrow.
     """
 
     columns: tuple[str, ...]

@@ -1,4 +1,4 @@
-"""The chance that a user likes a movie: logistic regression on the movie's and the user's effect."""
+"""The chance that a user likes a movie: logistic regression on the movie and user effects."""
 
 from dataclasses import dataclass
 

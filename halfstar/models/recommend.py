@@ -108,7 +108,7 @@ def _ranking(model: AdditiveModel, name: str, score: str) -> DataFrame:
 
 
 def recommend(model: AdditiveModel, train: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's ``k`` unrated movies with the highest ``prediction`` of a movie and user model."""
+    """Each user's ``k`` unrated movies that a movie and user model predicts highest."""
     users = model.table("user_id").select("user_id", "effect", F.lit("effect").alias("ranking"))
     prediction = double(model.mu) + F.col("score") + F.col("effect")
     return top_unrated(users, train, _ranking(model, "effect", "effect"), k).select(

@@ -82,7 +82,7 @@ def _fold(folds: int) -> Column:
 
 
 def _movie_fits(totals: DataFrame, folds: int) -> DataFrame:
-    """Per movie, its rows ``n_all`` and ``fits``: for each held-out fold, its sums in the others."""
+    """Per movie, its rows ``n_all`` and ``fits``: for each fold, its sums in the other folds."""
     outside = [
         {name: F.expr(f"sum({name}) FILTER (WHERE own_fold != {fold})") for name in ("n", "total")}
         for fold in range(folds)
@@ -111,7 +111,7 @@ def _movie_squares(totals: DataFrame, movie: Stage, penalties: Sequence[float])
 
 
 def _user_sums(rows: DataFrame, movie: Stage, penalties: Sequence[float]) -> DataFrame:
-    """Per user and fold, the rows ``n`` and ``residuals`` of the ``fitted`` and the ``held`` side."""
+    """Per user and fold, the rows ``n`` and ``residuals`` of side ``fitted`` and side ``held``."""
     residuals = sql_array(
         f"sum(rating - mu - coalesce({movie.effect_sql(slot, penalty)}, 0))"
         for slot, penalty in enumerate(penalties)
@@ -138,7 +138,8 @@ def _user_corrections(rows: DataFrame, movie: Stage, penalties: Sequence[float])
     joined = lookup(rows, movie.table, ["movie_id"], count="n_all")
     sum_up = partial(_user_sums, movie=movie, penalties=penalties)
     users = aggregate_wide(joined, ["user_id"], hot_keys(rows, ["user_id"]), sum_up)
-    slots = F.arrays_zip(sql_array(map(sql_double, penalties)), "fitted.residuals", "held.residuals")
+    grid = sql_array(map(sql_double, penalties))
+    slots = F.arrays_zip(grid, "fitted.residuals", "held.residuals")
     return (
         users.select("*", F.inline(slots).alias("reg_param", "fitted_sum", "held_sum"))
         .withColumn("b", F.expr("fitted_sum / (fitted.n + reg_param)"))

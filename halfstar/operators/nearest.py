@@ -1,93 +1,140 @@
 """Exact nearest neighbours by cosine, without comparing every vector with every other.
 
-The method is the Voronoi join of Lu, Shen, Chen and Ooi (2012). Sampled pivots divide the vectors
-into cells. A search in a vector's own cell sets a similarity that its true neighbours must reach,
-and only the cells whose border lies within that reach are searched after it.
+The method is the Voronoi join of Lu, Shen, Chen and Ooi (2012). Sampled pivots divide the distinct
+directions into small cells. A search in a direction's own cell sets a similarity that its true
+neighbours must reach, and only the cells whose border lies within that reach are searched after it.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import comparable
+from halfstar.functions.numeric import COMPARED_DECIMALS, comparable
 from halfstar.functions.sqltext import dot
-from halfstar.operators.joins import as_build_side
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
-CELL_SIZE = 100
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CELL_SIZE = 200
 # Bounds what is sent to every task. Beyond it cells grow, which costs time but no neighbour.
 MAX_PIVOTS = 50_000
 
 _SLACK = 1e-6
-_SCORES_PER_STEP = 1 << 21
+_SCORES_PER_STEP = 1 << 20
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)
+
+
+def _steps(rows: int, columns: int) -> list[slice]:
+    """Ranges of rows whose scores against so many columns fit in memory."""
+    length = max(1, _SCORES_PER_STEP // max(columns, 1))
+    return [slice(start, start + length) for start in range(0, max(rows, 1), length)]
 
 
-def _cells_within(pivots: np.ndarray, vector: str, distance: Column) -> Column:
-    """The cells that may hold a point within ``distance`` of a unit vector, its own included."""
+def _pivots(directions: DataFrame, dimensions: int, cell_size: int) -> np.ndarray:
+    """About one in ``cell_size`` of the directions, and a fixed one so that there is a cell."""
+    fraction = min(1 / cell_size, MAX_PIVOTS / max(directions.count(), 1))
+    sample = directions.sample(fraction, seed=0).take(MAX_PIVOTS)
+    return np.array([np.eye(dimensions)[0], *(row.unit for row in sample)])
+
+
+def _cells_within(pivots: np.ndarray, distance: Column) -> Column:
+    """The cells that may hold a point within ``distance`` of ``unit``, its own included."""
 
     @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array, distances: pa.Array) -> pa.Array:
-        points = vectors.flatten().to_numpy().reshape(len(vectors), pivots.shape[1])
-        reach = distances.to_numpy()[:, None]
-        found, step = [], max(1, _SCORES_PER_STEP // len(pivots))
-        for start in range(0, len(points), step):
-            scores = points[start : start + step] @ pivots.T
-            apart = np.sqrt(np.maximum(2 - 2 * pivots[scores.argmax(axis=1)] @ pivots.T, 0))
+    def cells(units: pa.Array, distances: pa.Array) -> pa.Array:
+        points, reach = _matrix(units, pivots.shape[1]), distances.to_numpy()[:, None]
+        found = []
+        for step in _steps(len(points), len(pivots)):
+            scores = points[step] @ pivots.T
+            apart = np.sqrt(np.maximum(2 - 2 * pivots[scores.argmax(axis=1)] @ pivots.T, _SLACK))
             # Dividing the left side by `apart` gives the distance to the border with each cell.
-            near = scores.max(axis=1, keepdims=True) - scores <= reach[start : start + step] * apart
-            found += [np.flatnonzero(row) for row in near]
+            near = scores.max(axis=1, keepdims=True) - scores <= reach[step] * apart
+            found += map(np.flatnonzero, near)
         return pa.array(found, pa.list_(pa.int32()))
 
-    return cells(vector, distance)
+    return cells("unit", distance)
 
 
 def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Each query's ``k`` best members among those of its ``cell`` rows that reach its ``floor``."""
-    similarity = dot("unit", "neighbour_unit", dimensions)
-    candidates = (
-        queries.join(as_build_side(members), "cell")
-        .where((F.col("id") != F.col("neighbour_id")) & (similarity >= F.col("floor")))
-        .select("id", "neighbour_id", similarity.alias("similarity"))
+    """Each query's ``k`` best members that share a ``cell`` with it and reach its ``floor``."""
+
+    def best_in_cell(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.sort_by("id")
+        candidates = _matrix(offered["unit"], dimensions).T
+        found = []
+        for step in _steps(len(asking), len(offered)):
+            some = asking[step]
+            scores = (_matrix(some["unit"], dimensions) @ candidates).round(COMPARED_DECIMALS)
+            rows, columns = np.nonzero(scores >= some["floor"].to_numpy()[:, None])
+            order = np.lexsort((-scores[rows, columns], rows))
+            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            rows, columns = rows[best], columns[best]
+            pairs = [some["id"].take(rows), offered["id"].take(columns), scores[rows, columns]]
+            found.append(pa.table(pairs, names=["id", "neighbour_id", "similarity"]))
+        return pa.concat_tables(found)
+
+    partitions = shuffle_partitions(queries.sparkSession)
+    asking, offered = (
+        rows.toDF(*rows.columns).repartition(partitions, "cell").groupBy("cell")
+        for rows in (queries, members)
     )
+    schema = "id BIGINT, neighbour_id BIGINT, similarity DOUBLE"
+    candidates = asking.cogroup(offered).applyInArrow(best_in_cell, schema)
     return top_per_group(candidates, ["id"], [F.desc("similarity"), "neighbour_id"], k)
 
 
+def _nearest_per_direction(units: DataFrame, dimensions: int, k: int, cell_size: int) -> DataFrame:
+    """For each distinct ``unit``, the array of its ``k`` ``nearest`` rows, its own among them."""
+    # Of many rows with one direction, only the first k can be among anyone's nearest.
+    members = materialize(top_per_group(units, ["unit"], ["id"], k))
+    pivots = _pivots(members.where(F.col("place") == 1), dimensions, cell_size)
+    members = materialize(members.withColumn("cell", _cells_within(pivots, F.lit(0.0))[0]))
+    directions = members.where(F.col("place") == 1).drop("place")
+
+    anything = F.lit(-1.0 - _SLACK)
+    at_home = _search(directions.withColumn("floor", anything), members, dimensions, k)
+    floors = at_home.where(F.col("place") == k).select("id", "similarity")
+    queries = (
+        directions.join(floors, "id", "left")
+        .select("id", "unit", F.coalesce(F.col("similarity") - _SLACK, anything).alias("floor"))
+        .withColumn("cell", F.explode(_cells_within(pivots, F.sqrt(2 - 2 * F.col("floor")))))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "similarity")))
+    lists = _search(queries, members, dimensions, k).groupBy("id").agg(in_order.alias("nearest"))
+    return directions.join(lists, "id").select("unit", "nearest")
+
+
 def nearest_by_cosine(
     rows: DataFrame, key: str, vector: str, dimensions: int, k: int, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """Each row's ``k`` most similar others: ``key``, ``place``, ``neighbour_id``, ``similarity``.
 
-    Ties go to the smaller id. Zero vectors have no direction and take no part.
+    Ties at nine decimals go to the smaller id. Zero vectors have no direction and take no part.
     """
     units = materialize(
         rows.withColumn("norm", F.sqrt(dot(vector, vector, dimensions)))
         .where(F.col("norm") > 0)
-        .repartition(shuffle_partitions(rows.sparkSession), key)
         .select(
-            F.col(key).alias("id"),
+            F.col(key).cast("bigint").alias("id"),
             F.transform(vector, lambda x: comparable(x / F.col("norm"))).alias("unit"),
         )
     )
-    # Of many equal directions, only the first k + 1 can be anyone's neighbour.
-    members = materialize(top_per_group(units, ["unit"], ["id"], k + 1))
-    n_pivots = min(members.count() // cell_size + 1, MAX_PIVOTS)
-    sample = members.where(F.col("place") == 1).orderBy(F.xxhash64("id")).take(n_pivots)
-    pivots = np.array([row.unit for row in sample]).reshape(-1, dimensions)
-
-    own_cell = _cells_within(pivots, "unit", F.lit(0.0))[0].alias("cell")
-    members = materialize(members.select("id", "unit", own_cell))
-    members = members.toDF("neighbour_id", "neighbour_unit", "cell")
-    anything = F.lit(-1.0) - _SLACK
-    at_home = _search(units.select("*", own_cell, anything.alias("floor")), members, dimensions, k)
-    floors = at_home.where(F.col("place") == k).select("id", "similarity")
-    queries = (
-        units.join(materialize(floors), "id", "left")
-        .select("id", "unit", F.coalesce(F.col("similarity") - _SLACK, anything).alias("floor"))
-        .withColumn("cell", F.explode(_cells_within(pivots, "unit", F.sqrt(2 - 2 * F.col("floor")))))
-    )
-    return _search(queries, members, dimensions, k).select(
-        F.col("id").alias(key), "place", "neighbour_id", "similarity"
+    lists = materialize(_nearest_per_direction(units, dimensions, k + 1, cell_size))
+    others = F.slice(F.filter("nearest", lambda near: near.neighbour_id != F.col("id")), 1, k)
+    return (
+        lookup(units, lists, ["unit"])
+        .select(F.col("id").alias(key), F.posexplode(others).alias("index", "near"))
+        .select(key, (F.col("index") + 1).alias("place"), "near.neighbour_id", "near.similarity")
     )

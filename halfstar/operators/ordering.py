@@ -43,7 +43,7 @@ def _with_carry(sliced: DataFrame, group: Sequence[str], values: Sequence[str])
             *[F.sum(value).over(whole).alias(f"_whole_{value}") for value in values],
         )
     )
-    # A piece starts with a hot group or with a slice, and there is at most one of each per shuffle
+    # A piece starts with a slice or with a hot group, which makes at most three pieces per shuffle
     # partition. So the broadcast doesn't grow with the data.
     return sliced.join(F.broadcast(carry), piece == F.col("_piece"), "left")
 

@@ -24,29 +24,31 @@ _SAMPLE_HITS = 100
 def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
     """A predicate that holds for the hot values of ``keys``, or None if there are none.
 
-    If ``count`` names a column, ``rows`` has one row per key with that count. Otherwise counts are
-    estimated from a sample. At most one key per shuffle partition is hot, which bounds what is
-    collected and leaves every other key with fewer rows than an average partition.
+    A key is hot if it has half as many rows as an average shuffle partition. So at most two keys
+    per partition are collected, however large the data. If ``count`` names a column, ``rows`` has
+    one row per key with that count; otherwise counts are estimated from a sample.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    # The casts make the predicate agree on a table whose keys have narrower or wider types.
+    typed = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+    digest = f"xxhash64({', '.join(typed)})"
     if count:
-        counts = rows.select(digest.alias("digest"), F.col(count).alias("n"))
+        counts = rows.selectExpr(f"{digest} AS digest", f"`{count}` AS n")
     else:
-        fraction = min(1.0, _SAMPLE_HITS / threshold)
-        sample = rows.select(*keys).sample(fraction, seed=0)
-        counts = sample.groupBy(digest.alias("digest")).agg((F.count("*") / fraction).alias("n"))
-    busy = counts.where(F.col("n") >= threshold).orderBy(F.desc("n"))
-    hottest = busy.take(shuffle_partitions(spark))
-    return digest.isin([row.digest for row in hottest]) if hottest else None
+        fraction = min(1.0, _SAMPLE_HITS / least_rows)
+        sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{digest} AS digest")
+        counts = sample.groupBy("digest").agg((F.count("*") / fraction).alias("n"))
+    half_a_partition = counts.agg(F.sum("n") / (2 * shuffle_partitions(spark))).scalar()
+    hot = counts.where((F.col("n") >= least_rows) & (F.col("n") >= half_a_partition)).collect()
+    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
 
 
 def salt_rows(rows: DataFrame, hot: Column) -> DataFrame:
     """Add ``SALT``, which deals the rows of hot keys over as many values as there are partitions.
 
-    It mixes a row's ids with the partition that the row comes from. That separates exact copies too,
-    and a task that is run again after losing its executor sends every row the same way.
+    It mixes a row's ids with the partition that the row comes from. That separates exact copies
+    too, and a task that is run again after losing its executor sends every row the same way.
     """
     ids = [column for column in ID_COLUMNS if column in rows.columns]
     salt = F.pmod(F.hash(F.spark_partition_id(), *ids), shuffle_partitions(rows.sparkSession))
@@ -54,7 +56,7 @@ def salt_rows(rows: DataFrame, hot: Column) -> DataFrame:
 
 
 def salt_table(table: DataFrame, hot: Column) -> DataFrame:
-    """Add ``SALT`` to the other side of a join, repeating a hot key's row for each of its values."""
+    """Add ``SALT`` to the other side of a join, repeating a hot key's row for every salt."""
     last = F.when(hot, shuffle_partitions(table.sparkSession) - 1).otherwise(0)
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 

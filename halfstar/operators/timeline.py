@@ -9,6 +9,7 @@ from halfstar.functions.numeric import whole_quotient
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_sums
+from halfstar.operators.skew import hot_keys
 from halfstar.workspace import materialize
 
 
@@ -18,8 +19,7 @@ def _period(seconds: int) -> Column:
     return whole_quotient(ts, seconds) - (ts % seconds < 0).cast("int")
 
 
-def with_prior_mean(ratings: DataFrame, key: str) -> DataFrame:
-    """Add ``n_prior`` and ``prior_mean`` over the key's ratings with a strictly smaller ``ts``."""
+def _prior_mean_in_slices(ratings: DataFrame, key: str) -> DataFrame:
     seconds = materialize(ratings.groupBy(key, "ts").agg(*count_and_total()))
     history = running_sums(seconds, [key], ["ts"], ["n", "total"]).select(
         key,
@@ -30,6 +30,22 @@ def with_prior_mean(ratings: DataFrame, key: str) -> DataFrame:
     return lookup(ratings, history, [key, "ts"])
 
 
+def with_prior_mean(ratings: DataFrame, key: str) -> DataFrame:
+    """Add ``n_prior`` and ``prior_mean`` over the key's ratings with a strictly smaller ``ts``.
+
+    Ordinary keys take one window. Hot keys are reduced to a row per second and summed in slices.
+    """
+    # The frame subtracts 1, which the smallest 64-bit integer wouldn't survive.
+    in_time = Window.partitionBy(key).orderBy(F.greatest("ts", F.lit(1 - 2**63)))
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    prior = {"n_prior": F.count("*").over(earlier), "prior_mean": F.avg("rating").over(earlier)}
+    hot = hot_keys(ratings, [key])
+    if hot is None:
+        return ratings.withColumns(prior)
+    ordinary = ratings.where(~hot).withColumns(prior)
+    return ordinary.unionByName(_prior_mean_in_slices(ratings.where(hot), key))
+
+
 def session_parts(events: DataFrame, gap: int) -> DataFrame:
     """Reduce rating events, batch or streaming, to the parts that sessions are made of.
 

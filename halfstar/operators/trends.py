@@ -85,6 +85,7 @@ def long_tail(ratings: DataFrame) -> DataFrame:
         runs.withColumn("end", F.sum("length").over(kind.orderBy(F.desc("count"))))
         .withColumns({"start": end - F.col("length"), "ids": F.sum("length").over(kind)})
         .withColumn("tenth", F.explode(spanned))
+        .where(overlap > 0)
         .groupBy("kind", (tenth + 1).cast("int").alias("decile"))
         .agg(
             F.sum(overlap).alias("n_ids"),

@@ -40,8 +40,8 @@ PAIRED_MODEL_COMPARISON = statement(
         SELECT avg((prediction - rating) ^ 2) FILTER (reg = 0)
                - avg((prediction - rating) ^ 2) FILTER (reg = 3) AS gain
         FROM m_validation_2 GROUP BY user_id)""",
-    """SELECT count(*) AS n_users, count(*) FILTER (gain > 1e-9) AS n_better, avg(gain) AS mean_gain,
-              stddev_samp(gain) / sqrt(count(*)) AS std_error,
+    """SELECT count(*) AS n_users, count(*) FILTER (gain > 1e-9) AS n_better,
+              avg(gain) AS mean_gain, stddev_samp(gain) / sqrt(count(*)) AS std_error,
               mean_gain / nullif(std_error, 0) AS t_value
        FROM gains""",
 )

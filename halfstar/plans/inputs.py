@@ -1,4 +1,4 @@
-"""The usual views of the tables. Models train on ``ratings`` and are judged on ``probe_ratings``."""
+"""The usual inputs. Models train on ``ratings`` and are judged on ``probe_ratings``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,7 +1,7 @@
 """Building blocks of the DuckDB statements that the tests hold the queries to.
 
-The statements say what each result is in the most direct way, with no regard for scale, so that they
-share as little as possible with the Spark code.
+The statements say what each result is in the most direct way, with no regard for scale, so that
+they share as little as possible with the Spark code.
 """
 
 from collections.abc import Sequence
@@ -58,7 +58,7 @@ def _matches(key: str) -> str:
 def fitted(
     model: str, keys: Sequence[str], penalties: Sequence[float] = (3,), rows: str = "train"
 ) -> str:
-    """Named queries ``<model>_mu`` and ``<model>_1``, ``_2``, ...: the effects per penalty ``reg``."""
+    """Named queries ``<model>_mu`` and ``<model>_1``, ``_2``, ...: effects per penalty ``reg``."""
     parts = [
         f"""{model}_mu AS (
             SELECT unnest({list(penalties)})::DOUBLE AS reg, mu, n

@@ -28,8 +28,8 @@ STREAM_RATING_SESSIONS = statement(
 )
 
 STREAM_CURRENT_RATINGS = """
-SELECT movie_id, count(*) FILTER (isfinite(rating)) AS n_current, count(*) - n_current AS n_withdrawn,
-       avg(rating) FILTER (isfinite(rating)) AS mean_rating
+SELECT movie_id, count(*) FILTER (isfinite(rating)) AS n_current,
+       count(*) - n_current AS n_withdrawn, avg(rating) FILTER (isfinite(rating)) AS mean_rating
 FROM (SELECT * FROM rating_feed
       QUALIFY row_number() OVER (
           PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, event_id DESC) = 1)

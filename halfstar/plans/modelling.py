@@ -39,7 +39,7 @@ from halfstar.plans.inputs import (
 from halfstar.session import concurrently
 from halfstar.sources.sinks import write_tables
 from halfstar.sources.tables import literal_table, read_table, table_path
-from halfstar.workspace import output_folder
+from halfstar.workspace import intermediate_tables, output_folder
 
 
 def run_full_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,6 +47,7 @@ def run_full_study(spark: SparkSession, data_dir: str, output: str | None = None
     return run_study(spark, table_path(data_dir, "rating_archives"), output_folder(spark, output))
 
 
+@intermediate_tables()
 def rmse_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored leaderboard of all ten additive models."""
     train, probe = read_enriched_train(spark, data_dir), read_enriched_probe(spark, data_dir)
@@ -222,6 +223,7 @@ def publish_best_model(spark: SparkSession, data_dir: str, output: str | None =
     return publishing.publish_best(train, probe, output_folder(spark, output))
 
 
+@intermediate_tables()
 def write_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A prediction for every requested pair of user and movie, delivered as text files."""
     requests = read_table(spark, data_dir, "score_requests")
@@ -232,6 +234,7 @@ def write_submission(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+@intermediate_tables()
 def write_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The regularized model's effects, predictions and error as tables; returns their sizes."""
     model = _movie_chain(spark, data_dir, USUAL_PENALTY)

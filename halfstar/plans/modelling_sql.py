@@ -8,14 +8,15 @@ from halfstar.plans.inputs_sql import ROOT_MEAN_SQUARE, fitted, scored, statemen
 from halfstar.plans.splitting_sql import SPLIT
 
 _GRID = [quarters / 4 for quarters in range(41)]
-_ERROR = f"""count(*) AS n, count(*) - count(prediction) AS n_unscored, {ROOT_MEAN_SQUARE} AS rmse"""
+_ERROR = f"count(*) AS n, count(*) - count(prediction) AS n_unscored, {ROOT_MEAN_SQUARE} AS rmse"
 
 _TUNED = f"""
 {fitted("tuned", MOVIE_CHAIN, _GRID)},
 {scored("tuned", MOVIE_CHAIN, "validation")},
 curve AS (
     SELECT reg AS reg_param, coalesce(e.n, 0) AS n, coalesce(n_unscored, 0) AS n_unscored, rmse
-    FROM tuned_mu LEFT JOIN (SELECT reg, {_ERROR} FROM tuned_validation_4 GROUP BY reg) e USING (reg)),
+    FROM tuned_mu
+    LEFT JOIN (SELECT reg, {_ERROR} FROM tuned_validation_4 GROUP BY reg) e USING (reg)),
 best AS (
     SELECT reg_param, rmse FROM curve WHERE rmse IS NOT NULL
     ORDER BY round(rmse, 9), reg_param LIMIT 1)"""
@@ -40,7 +41,10 @@ def _coefficients(keys: Sequence[str]) -> str:
     )
 
 
-_NESTED_MODELS = [f"g_validation_{n}" for n in range(5)] + [f"m_validation_{n}" for n in range(1, 5)]
+_NESTED_MODELS = [
+    *[f"g_validation_{step}" for step in range(5)],
+    *[f"m_validation_{step}" for step in range(1, 5)],
+]
 
 RMSE_REPORT = statement(
     fitted("g", GENRE_CHAIN, [0]),

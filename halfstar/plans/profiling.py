@@ -10,7 +10,7 @@ from halfstar.operators.split import both_sides
 from halfstar.plans.inputs import read_catalogue, read_train
 from halfstar.sources.sinks import write_table
 from halfstar.sources.tables import read_table
-from halfstar.workspace import output_folder
+from halfstar.workspace import intermediate_tables, output_folder
 
 HEAVY_SHARE = 0.005
 PERCENTS = (1, 25, 50, 75, 99)
@@ -27,6 +27,7 @@ def _counts_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rating_value_counts(rows, movies, TRAINING_COLUMNS, by=["dataset"])
 
 
+@intermediate_tables()
 def profile_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored exploration: summaries, distinct counts, five histograms and six top lists."""
     stored = report.write_report(_counts_by_dataset(spark, data_dir), output_folder(spark, output))

@@ -25,7 +25,8 @@ def _histogram(measure: str, values: str) -> str:
     return f"""SELECT * FROM (
     WITH xs AS (SELECT x::DOUBLE AS x FROM ({values}) AS given(x) WHERE isfinite(x::DOUBLE)),
     grid AS (SELECT (max(x) - min(x)) / 29 AS w,
-                    CASE WHEN w > 0 THEN w / 2 + floor((min(x) - w / 2) / w) * w ELSE min(x) END AS o
+                    CASE WHEN w > 0 THEN w / 2 + floor((min(x) - w / 2) / w) * w
+                         ELSE min(x) END AS o
              FROM xs HAVING count(*) > 0),
     binned AS (SELECT CASE WHEN w > 0 THEN greatest(0, ceil((x - o) / w - 1e-8) - 1) ELSE 0 END AS b
                FROM xs, grid)
@@ -43,7 +44,7 @@ def _top(column: str, kind: str) -> str:
 
 def _top_list(column: str, kind: str) -> str:
     homes = {"BIGINT": "int_value", "DOUBLE": "rating_value", "VARCHAR": "text_value"}
-    values = [f"{column if own == kind else 'NULL'}::{own} AS {home}" for own, home in homes.items()]
+    values = [f"{column if own == kind else 'NULL'}::{own} AS {homes[own]}" for own in homes]
     return f"""SELECT '{column}' AS dimension, place, {", ".join(values)}, n
                FROM ({_top(column, kind)})"""
 
@@ -132,7 +133,8 @@ LONG_TAIL_SHARES = statement(
 
 SINGLE_GENRE_TRENDS = statement(
     """dated AS (
-        SELECT *, count(*) OVER (PARTITION BY year_eval) AS n_year FROM train WHERE ts IS NOT NULL)""",
+        SELECT *, count(*) OVER (PARTITION BY year_eval) AS n_year
+        FROM train WHERE ts IS NOT NULL)""",
     """SELECT genre, year_eval, count(*) AS n, count(DISTINCT user_id) AS n_users,
               avg(rating) AS mean_rating, count(*) / n_year AS share
        FROM dated JOIN movie_genres USING (movie_id) GROUP BY genre, year_eval, n_year""",

@@ -26,8 +26,8 @@ RECOMMEND_TOP_MOVIES = statement(
 BEST_MOVIES_PER_GENRE = statement(
     BASELINE,
     """SELECT genre,
-              row_number() OVER (PARTITION BY genre ORDER BY round(mu + effect, 9) DESC, movie_id)::INT
-                  AS place,
+              row_number() OVER (
+                  PARTITION BY genre ORDER BY round(mu + effect, 9) DESC, movie_id)::INT AS place,
               movie_id, title, base_1.n, mu + effect AS score
        FROM base_1 JOIN movies USING (movie_id) JOIN movie_genres USING (movie_id), base_mu
        QUALIFY place <= 10""",
@@ -38,8 +38,8 @@ def _quality(ranker: str, order: str) -> str:
     return f"""
     SELECT '{ranker}' AS ranker, count(*) AS n_users, avg(hits / 10) AS precision_at_10,
            avg(hits / wanted) AS recall_at_10,
-           avg(gain / (SELECT sum(1 / log2(i + 1)) FROM range(1, 11) AS places(i) WHERE i <= wanted))
-               AS ndcg_at_10
+           avg(gain / (SELECT sum(1 / log2(i + 1)) FROM range(1, 11) AS places(i)
+                       WHERE i <= wanted)) AS ndcg_at_10
     FROM (SELECT count(*) AS wanted, count(place) AS hits,
                  coalesce(sum(1 / log2(place + 1)), 0) AS gain
           FROM relevant LEFT JOIN ({_top_ten("relevant", order)}) USING (user_id, movie_id)
@@ -48,7 +48,8 @@ def _quality(ranker: str, order: str) -> str:
 
 RANKING_QUALITY = statement(
     BASELINE,
-    "relevant AS (SELECT user_id, movie_id FROM probe WHERE rating >= 4 EXCEPT SELECT * FROM links)",
+    """relevant AS (
+        SELECT user_id, movie_id FROM probe WHERE rating >= 4 EXCEPT SELECT * FROM links)""",
     union(_quality("effect", _BY_EFFECT), _quality("popularity", "n DESC, movie_id")),
 )
 
@@ -64,7 +65,8 @@ similarities AS (
 neighbours AS (
     SELECT movie_id,
            row_number() OVER (
-               PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS place,
+               PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, neighbour_id
+           )::INT AS place,
            neighbour_id, n_common, similarity
     FROM similarities QUALIFY place <= 10)"""
 

@@ -48,7 +48,8 @@ COVERAGE_SPLIT = statement(
 LATEST_RATING_HOLDOUT = statement(
     """numbered AS (
         SELECT *, count(*) OVER (PARTITION BY user_id) AS n,
-               row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, movie_id, rating) AS i
+               row_number() OVER (
+                   PARTITION BY user_id ORDER BY ts NULLS FIRST, movie_id, rating) AS i
         FROM train)""",
     f"""SELECT user_id, movie_id, rating, ts, {_dataset("n >= 2 AND i > n - (n + 9) // 10")}
         FROM numbered""",
@@ -67,7 +68,8 @@ RESTORE_REJECTED = statement(
 
 REPAIR_PROBE_COVERAGE = statement(
     _MARKED,
-    f"SELECT probe_id, user_known, movie_known, {_dataset('user_known AND movie_known')} FROM marked",
+    f"""SELECT probe_id, user_known, movie_known, {_dataset("user_known AND movie_known")}
+        FROM marked""",
 )
 
 

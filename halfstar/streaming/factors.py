@@ -11,15 +11,16 @@ from halfstar.operators.graph import OTHER_END
 from halfstar.operators.joins import lookup
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.tables import BEFORE_STREAM, UpsertTable
-from halfstar.workspace import LoopState
+from halfstar.workspace import materialize
 
 
 class OnlineFactorStream(StreamJob):
     """Folds each batch of ratings into the factors of the users and movies that it mentions.
 
-    Every user and movie keeps the sums of its normal equations. A batch adds to them and solves them
-    again, users first, so it never reads the history and a new user has factors after one batch.
-    Older sums reflect the other side as it stood then, so an occasional full refit is still due.
+    Every user and movie keeps the sums of its normal equations. A batch adds to them and solves
+    them again, users first, so it never reads the history and a new user has factors after one
+    batch. Older sums reflect the other side as it stood then, so an occasional full refit is still
+    due.
     """
 
     output_mode = "append"
@@ -40,7 +41,6 @@ class OnlineFactorStream(StreamJob):
             key: UpsertTable(spark, f"{output}/{kind}s", f"{key} BIGINT, {state}", keys=[key])
             for key, kind in KINDS.items()
         }
-        self._pairs = LoopState()
         start = AdditiveModel.load_or_publish(
             spark, f"{output}/start", lambda: self._fit_history(rated(history))
         )
@@ -58,7 +58,7 @@ class OnlineFactorStream(StreamJob):
         return counted_events(stream.drop("ts", "logged_at"))
 
     def _known(self, key: str, pairs: DataFrame, batch_id: int) -> DataFrame:
-        return self._tables[key].read(before=batch_id, among=pairs.select(key).distinct())
+        return self._tables[key].read(before=batch_id, among=pairs.select(key))
 
     def _update(self, key: str, pairs: DataFrame, others: DataFrame, batch_id: int) -> DataFrame:
         settings, other_key = self._settings, OTHER_END[key]
@@ -72,7 +72,7 @@ class OnlineFactorStream(StreamJob):
         return self._tables[key].write(settings.solve(settings.add_up(equations, key)), batch_id)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = self._pairs.advance(pair_totals(batch))
+        pairs = materialize(pair_totals(batch))
         users = self._update("user_id", pairs, self._known("movie_id", pairs, batch_id), batch_id)
         self._update("movie_id", pairs, users, batch_id)
 

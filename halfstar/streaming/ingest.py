@@ -17,7 +17,7 @@ from halfstar.sources.lines import (
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.tables import AppendTable, UpsertTable
-from halfstar.workspace import LoopState
+from halfstar.workspace import materialize
 
 SESSION_GAP_SECONDS = 1800
 
@@ -41,13 +41,12 @@ class RatingFileStream(StreamJob):
             "file_name STRING, n_good BIGINT, n_blank BIGINT, n_rejected BIGINT, "
             "n_rated BIGINT, total DOUBLE",
         )
-        self._parsed = LoopState()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return classify_rating_lines(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = self._parsed.advance(batch)
+        lines = materialize(batch)
         rating = F.when(F.col("status") == "good", finite_or_null("rating"))
         counts = lines.groupBy("file_name").agg(
             *status_counts(), F.count(rating).alias("n_rated"), F.sum(rating).alias("total")
@@ -73,7 +72,6 @@ class TrainingRowStream(StreamJob):
     def __init__(self, spark: SparkSession, output: str, movies: DataFrame):
         super().__init__(spark, output)
         self._movies = movies
-        self._events = LoopState()
         self._training = AppendTable(
             spark,
             f"{output}/training",
@@ -85,7 +83,7 @@ class TrainingRowStream(StreamJob):
         return counted_events(stream.drop("logged_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._training.write(enrich(self._events.advance(batch), self._movies), batch_id)
+        self._training.write(enrich(materialize(batch), self._movies), batch_id)
 
     def result(self) -> DataFrame:
         return self._training.read()
@@ -120,7 +118,7 @@ class SessionStream(StreamJob):
         return session_parts(counted_events(stream.dropna(subset="ts")), self._gap)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        users = self._parts.write(batch, batch_id).select("user_id").distinct()
+        users = self._parts.write(batch, batch_id).select("user_id")
         self._sessions.write(sessions(self._parts.read(among=users), self._gap), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """What all streaming jobs share.
 
-The feed is delivered at least once, and an event may be weeks late. So no job sets a watermark: each
-event counts once however late it is, and results are corrected when it arrives. The price is state
-that grows with the stream, which is why it is kept in RocksDB rather than on the heap.
+The feed is delivered at least once, and an event may be weeks late. So no job sets a watermark:
+each event counts once however late it is, and results are corrected when it arrives. The price is
+state that grows with the stream, which is why it is kept in RocksDB rather than on the heap.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.workspace import intermediate_tables
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,7 +68,7 @@ class StreamJob(ABC):
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.output}/checkpoint")
-                .foreachBatch(self.write_batch)
+                .foreachBatch(intermediate_tables()(self.write_batch))
                 .trigger(**trigger)
                 .start()
             )

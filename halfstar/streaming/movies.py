@@ -12,7 +12,7 @@ from halfstar.operators.ordering import last_per_key, top_per_group
 from halfstar.sources.versions import VersionedTable
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.tables import UpsertTable
-from halfstar.workspace import LoopState
+from halfstar.workspace import materialize
 
 _TOTALS = "n BIGINT, total DOUBLE"
 
@@ -60,7 +60,7 @@ class CurrentRatingStream(StreamJob):
         new = self._pairs.write(batch, batch_id)
         old = self._pairs.read(before=batch_id, among=new.drop("rating"))
         terms = (
-            self._movies.read(before=batch_id, among=new.select("movie_id").distinct())
+            self._movies.read(before=batch_id, among=new.select("movie_id"))
             .unionByName(self._contributions(new, +1))
             .unionByName(self._contributions(old, -1))
         )
@@ -84,7 +84,9 @@ class MovieEffectStream(StreamJob):
     ):
         super().__init__(spark, output)
         self._penalty = penalty
-        self._live = UpsertTable(spark, f"{output}/live", f"movie_id BIGINT, {_TOTALS}", ["movie_id"])
+        self._live = UpsertTable(
+            spark, f"{output}/live", f"movie_id BIGINT, {_TOTALS}", keys=["movie_id"]
+        )
         self._history = VersionedTable(spark, f"{output}/history")
         if not self._history.committed():
             self._history.write(rated(history).groupBy("movie_id").agg(*count_and_total()))
@@ -125,7 +127,6 @@ class TrendingStream(StreamJob):
             f"window_start DATE, place INT, movie_id BIGINT, {_TOTALS}",
             keys=["window_start"],
         )
-        self._challengers = LoopState()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -139,7 +140,7 @@ class TrendingStream(StreamJob):
         return top_per_group(counts, ["window_start"], [F.desc("n"), "movie_id"], self._k)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        challengers = self._challengers.advance(self._top(batch))
+        challengers = materialize(self._top(batch))
         leaders = self._leaders.read(before=batch_id, among=challengers.select("window_start"))
         latest = last_per_key(leaders.unionByName(challengers), ["window_start", "movie_id"], ["n"])
         self._leaders.write(self._top(latest), batch_id)

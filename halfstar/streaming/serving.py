@@ -10,6 +10,7 @@ from halfstar.functions.metrics import mean_error, rmse
 from halfstar.models.additive import AdditiveModel, is_covered, is_seen
 from halfstar.models.fitting import GENRE_USER, USUAL_PENALTY, fit, fit_baseline
 from halfstar.operators.features import counted_events, enrich, rated, training_rows
+from halfstar.operators.joins import matching
 from halfstar.operators.timeline import with_next_event
 from halfstar.session import concurrently
 from halfstar.streaming.job import StreamJob
@@ -36,7 +37,9 @@ class ScoringStream(StreamJob):
         ]
         self._movie_model, self._genre_model = concurrently(spark, *loads)
         self._predictions = AppendTable(
-            spark, f"{output}/predictions", "request_id BIGINT, model_used STRING, prediction DOUBLE"
+            spark,
+            f"{output}/predictions",
+            "request_id BIGINT, model_used STRING, prediction DOUBLE",
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +75,7 @@ class DailyErrorStream(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Decimals keep the microseconds, and can't overflow on a wild `ts`.
-        delay = F.col("logged_at").cast("decimal(19, 6)") - F.col("ts")
+        delay = F.unix_micros("logged_at").cast("decimal(19, 0)") / 1_000_000 - F.col("ts")
         return (
             self._model.transform(counted_events(stream), fallback=True)
             .groupBy(utc_date("ts").alias("rating_day"))
@@ -101,9 +104,9 @@ def requests_and_events(requests: DataFrame, feed: DataFrame) -> DataFrame:
 class OutcomeStream(StreamJob):
     """Each request with the first rating that its user gave the movie within ``horizon`` seconds.
 
-    A stream-to-stream join would pair every request of a busy account with every one of its ratings,
-    and can't report unanswered requests without a watermark. Instead both streams are logged, and a
-    batch matches anew the requests of the pairs that it touched.
+    A stream-to-stream join would pair every request of a busy account with every one of its
+    ratings, and can't report unanswered requests without a watermark. Instead both streams are
+    logged, and a batch matches anew the requests of the pairs that it touched.
     """
 
     output_mode = "append"
@@ -122,8 +125,8 @@ class OutcomeStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         pair = ["user_id", "movie_id"]
         new = self._arrivals.write(batch, batch_id)
-        touched = new.select(*pair).distinct()
-        rows = self._arrivals.read(before=batch_id).join(touched, pair, "left_semi").unionByName(new)
+        earlier = matching(self._arrivals.read(before=batch_id), new.select(*pair).distinct())
+        rows = earlier.unionByName(new)
         requests = rows.dropna(subset="request_id").select("request_id", *pair, "ts")
         events = rows.dropna(subset="event_id").select(*pair, "ts", "event_id", "rating")
         outcomes = with_next_event(requests, events, pair, self._horizon).select(

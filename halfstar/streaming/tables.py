@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.operators.joins import matching
 from halfstar.sources import folders
 from halfstar.sources.tables import literal_table
 
@@ -85,12 +86,13 @@ class UpsertTable:
     def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
         """The table now, or before a given batch; only the keys that match ``among``, if given."""
         snapshot = self._snapshots.batches(before)[-1:]
-        changes = [id_ for id_ in self._changes.batches(before) if id_ > max(snapshot, default=-inf)]
+        covered = max(snapshot, default=-inf)
+        changes = [id_ for id_ in self._changes.batches(before) if id_ > covered]
         versions = self._changes.read_batches(changes)
         if snapshot:
             versions = versions.unionByName(self._snapshots.read_batches(snapshot))
         if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
+            versions = matching(versions, among.distinct())
         return self._newest(versions) if len(snapshot + changes) > 1 else versions.drop(_BATCH)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

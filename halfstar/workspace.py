@@ -7,12 +7,17 @@ which the choice between a broadcast and a shuffle join rests.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.folders import TemporaryFolder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("intermediate_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -31,15 +36,31 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/halfstar-output/{uuid4().hex}"
 
 
+@contextmanager
+def intermediate_tables() -> Iterator[None]:
+    """A block, or as a decorator a function, whose materialized tables are removed at its end.
+
+    Its results must have been stored or collected by then.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def _store(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     spark = rows.sparkSession
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/halfstar-scratch")
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts until the application ends."""
+    """Compute ``rows`` once and return them as a stored table.
+
+    It lasts to the end of the enclosing :func:`intermediate_tables`, or else of the application.
+    """
     return _store(rows)[0]
 
 

@@ -46,6 +46,13 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def tiny_dir(tmp_path_factory):
+    """Fewer users and movies than there are deciles, folds or places in a list."""
+    rows = {name: rows[:5] for name, rows in awkward_tables.build().items()}
+    return write_tables(tmp_path_factory.mktemp("tiny"), **rows)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

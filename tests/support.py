@@ -75,7 +75,8 @@ def lines_in_one_go(archive_id, content):
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         wanted = re.compile(r"(.*/)?(ratings|movies)\.dat", re.DOTALL)
-        members = {name: archive.read(name) for name in archive.namelist() if wanted.fullmatch(name)}
+        names = filter(wanted.fullmatch, archive.namelist())
+        members = {name: archive.read(name) for name in names}
     except Exception:
         return []
     return [

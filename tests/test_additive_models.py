@@ -61,7 +61,8 @@ def test_effects_are_the_shrunk_means_of_what_earlier_keys_left(path, penalty):
 
 
 def test_the_leaderboard(spark):
-    board = compare_models(enriched(spark, TRAIN), enriched(spark, VALIDATION)).leaderboard.collect()
+    comparison = compare_models(enriched(spark, TRAIN), enriched(spark, VALIDATION))
+    board = comparison.leaderboard.collect()
     by_genre = [0.288675, 0.790569, 0.748262, 0.988212]
     by_movie = [0.456435, 0.586302, 0.624479, 0.616082]
     assert [round(row.rmse, 6) for row in board] == [0.645497, *by_genre, *by_movie, 0.176254]

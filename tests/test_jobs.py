@@ -108,7 +108,7 @@ def test_the_study_starts_over_when_a_zip_file_is_added(spark, tmp_path):
     for deliveries in (1, 2):
         (source / f"{deliveries}.zip").write_bytes(zipped(("ratings.dat", "1::1::4::0\n" * 10)))
         board = study.run_study(spark, str(source), f"{tmp_path}/out", True, share=Fraction(1, 5))
-        assert (board.first().n_train, board.first().n_validation) == (8 * deliveries, 2 * deliveries)
+        assert board.select("n_train", "n_validation").first() == (8 * deliveries, 2 * deliveries)
 
 
 def test_a_split_that_loses_rows_is_not_accepted(spark, awkward_dir, monkeypatch):

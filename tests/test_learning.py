@@ -1,7 +1,6 @@
-"""Learned models: exact where there is one right answer, else by their accuracy on held-out rows."""
+"""Learned models: exact where there is one right answer, else by held-out accuracy."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from halfstar.models.content import predict_from_content
@@ -82,13 +81,15 @@ def test_liking_is_a_probability_and_beats_the_base_rate_on_real_tastes(spark, a
 
 @pytest.mark.parametrize("rating, probability", [(1.0, 0.0), (5.0, 1.0)])
 def test_liking_when_all_ratings_agree(spark, tmp_path, rating, probability):
-    data_dir = write_tables(tmp_path, ratings=[(1, 1, rating, 0)], probe_ratings=[(7, 1, 2, 3.0, 0)])
+    probe = [(7, 1, 2, 3.0, 0)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, rating, 0)], probe_ratings=probe)
     assert_same_rows(learning.liked_probability(spark, data_dir), [(7, False, probability)])
 
 
 def test_clusters_report_true_distances_and_are_tight_on_real_tastes(spark, any_dir, medium_dir):
     shares = statement(
-        "sizes AS (SELECT user_id, count(*) AS n_movies FROM links GROUP BY ALL HAVING n_movies >= 10)",
+        """sizes AS (
+            SELECT user_id, count(*) AS n_movies FROM links GROUP BY ALL HAVING n_movies >= 10)""",
         """SELECT user_id, n_movies, coalesce(genre, '') AS genre, count(genre) / n_movies AS share
            FROM links JOIN sizes USING (user_id) LEFT JOIN movie_genres USING (movie_id)
            GROUP BY user_id, n_movies, movie_genres.genre""",
@@ -101,7 +102,7 @@ def test_clusters_report_true_distances_and_are_tight_on_real_tastes(spark, any_
     if result.empty:
         return
     centres = vectors.groupby(result.cluster_id).mean()
-    distances = pd.DataFrame({at: ((vectors - mean) ** 2).sum(axis=1) for at, mean in centres.iterrows()})
+    distances = centres.apply(lambda centre: ((vectors - centre) ** 2).sum(axis=1), axis=1).T
     own = [distances.at[user, cluster] for user, cluster in result.cluster_id.items()]
     assert np.allclose(result.distance, own, rtol=0, atol=1e-9)
     assert (result.distance <= distances.min(axis=1) + 1e-9).mean() >= 0.95

@@ -62,7 +62,8 @@ def test_null_is_a_key_but_not_an_id(spark, key, matched):
 
 def test_running_sums_cross_slices(spark, nothing_is_small):
     rng = random.Random(0)
-    rows = [(rng.choice([None, 1, 1, rng.randrange(40)]), at, rng.randrange(9)) for at in range(500)]
+    groups = [rng.choice([None, 1, 1, rng.randrange(40)]) for _ in range(500)]
+    rows = [(group, at, rng.randrange(9)) for at, group in enumerate(groups)]
     totals, so_far, expected = Counter(), Counter(), []
     for group, _, value in rows:
         totals[group] += value
@@ -131,7 +132,7 @@ def test_tiles_hold_every_pair_once(spark, nothing_is_small):
     groups = {1: range(40), 2: [5, 6], 3: [9]}
     rows = [(key, member) for key, members in groups.items() for member in members]
     pairs = tiled_pairs(literal_table(spark, rows, "key INT, m INT"), ["key"], "m", tile_rows=4)
-    expected = [(key, *pair) for key, members in groups.items() for pair in combinations(members, 2)]
+    expected = [(key, *pair) for key in groups for pair in combinations(groups[key], 2)]
     assert_same_rows(pairs, expected)
 
 

@@ -1,4 +1,4 @@
-"""Top lists, neighbours and campaigns, with attention to the accounts that rate nearly everything."""
+"""Top lists, neighbours and campaigns, also for accounts that rate nearly everything."""
 
 import random
 from collections import Counter, defaultdict
@@ -36,7 +36,7 @@ def test_users_who_rated_the_best_movies_still_get_full_lists(spark):
 def test_keeping_prolific_raters_out_of_the_pairing_changes_nothing(spark, small_dir):
     train = read_train(spark, small_dir)
     residuals = neighbours.residuals(train, fit_baseline(train))
-    result = neighbours.similar_movies(residuals, prolific_movies=1)
+    result = neighbours.similar_movies(residuals, prolific_share=0)
     assert_matches_statement(result, "similar_movies", small_dir)
 
 
@@ -61,7 +61,8 @@ def test_link_recommendations_are_new_and_beat_popularity(spark, any_dir, medium
 
     if any_dir == medium_dir:
         active = [user for user in seen if len(seen[user]) >= 20]
-        by_popularity = [(u, m) for u in active for m in [m for m in popular if m not in seen[u]][:10]]
+        new = {user: [movie for movie in popular if movie not in seen[user]] for user in active}
+        by_popularity = [(user, movie) for user in active for movie in new[user][:10]]
         hits = sum(row.is_hit for user in active for row in lists[user])
         assert hits > 1.2 * len(watched.intersection(by_popularity))
 
@@ -74,7 +75,7 @@ def test_every_rated_movie_gets_factor_neighbours(spark, any_dir):
 
 
 def test_factors_link_movies_of_one_taste_that_share_no_rater(spark, tmp_path):
-    # Even users love even movies and odd users odd ones. Nobody rates two of the movies from 100 on.
+    # Even users love even movies and odd users odd ones. Nobody rates two movies from 100 on.
     ratings = [
         (user, movie, 5.0 if (user + movie) % 2 == 0 else 1.0, 0)
         for user in range(480)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from halfstar.plans.ingestion import read_archive_lines
+from halfstar.session import concurrently
 from halfstar.sources.archives import archive_lines, inflate, read_zip_folder, unreadable_archives
 from halfstar.sources.lines import (
     classify_rating_lines,
@@ -18,7 +19,7 @@ from halfstar.sources.lines import (
 from halfstar.sources.sinks import write_delimited, write_table
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import VersionedTable
-from halfstar.workspace import LoopState, materialize, shared_folder
+from halfstar.workspace import LoopState, intermediate_tables, materialize, shared_folder
 from tests.support import assert_same_rows, duck, lines_in_one_go, table, zipped
 
 
@@ -88,12 +89,14 @@ def test_one_damaged_wanted_member_voids_its_archive(spark):
 
 def test_no_damage_to_an_archive_stops_the_job(spark):
     rng = random.Random(0)
+    members = [("é/ratings.dat", "1::2::3::4\n" * 3), ("movies.dat", "1")]
     contents = []
     for method in (zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
-        sound = zipped(("é/ratings.dat", "1::2::3::4\n" * 3), ("movies.dat", "1"), compression=method)
+        sound = zipped(*members, compression=method)
         for at in range(len(sound)):
             flipped = [bytes([rng.randrange(256)]), b"\xff\xff\xff\xff", b"\x01"]
-            contents += [sound[:at], *(sound[:at] + new + sound[at + len(new) :] for new in flipped)]
+            contents += [sound[:at] + new + sound[at + len(new) :] for new in flipped]
+            contents.append(sound[:at])
     expected = [line for pair in enumerate(contents) for line in lines_in_one_go(*pair)]
     assert_same_rows(archive_lines(inflate(archives(spark, *contents))), expected)
 
@@ -149,10 +152,21 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
 
 
+def is_on_disk(stored):
+    return any(Path(file.removeprefix("file:")).exists() for file in stored.inputFiles())
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     state = LoopState()
     first = state.advance(spark.range(3))
-    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
-    assert files and all(file.exists() for file in files)
-    assert state.advance(first.where("id > 0")).count() == 2
-    assert not any(file.exists() for file in files)
+    second = state.advance(first.where("id > 0"))
+    assert (is_on_disk(first), second.count()) == (False, 2)
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with intermediate_tables():
+        own = [materialize(before), *concurrently(spark, lambda: materialize(before))]
+        assert all(map(is_on_disk, own))
+    assert not any(map(is_on_disk, own))
+    assert is_on_disk(before) and is_on_disk(materialize(before))

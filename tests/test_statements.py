@@ -1,23 +1,39 @@
 """Every query that has a DuckDB statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from halfstar.plans.registry import QUERIES
-from tests.support import assert_matches_statement, statement_of
-
-stated_queries = pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
-
-
-@stated_queries
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_statement(QUERIES[name](spark, small_dir), name, small_dir)
-
-
-@stated_queries
-def test_on_awkward_tables_by_the_routes_for_large_data(spark, awkward_dir, nothing_is_small, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_dir), name, awkward_dir)
-
-
-@stated_queries
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_statement(QUERIES[name](spark, empty_dir), name, empty_dir)
+from tests.support import NOTHING_IS_SMALL, assert_matches_statement, settings, statement_of
+
+STATED = list(filter(statement_of, QUERIES))
+# The tables to compare on, and the session settings to do so with.
+CASES = {"small_dir": {}, "awkward_dir": NOTHING_IS_SMALL, "tiny_dir": {}, "empty_dir": {}}
+
+
+def compare(spark, name, data_dir, values):
+    session = spark.newSession()
+    with settings(session, values):
+        assert_matches_statement(QUERIES[name](session, data_dir), name, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because small queries mostly wait."""
+    tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [(test.callspec.params["tables"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (tables, name): pool.submit(
+            compare, spark, name, request.getfixturevalue(tables), CASES[tables]
+        )
+        for tables, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", CASES)
+def test_a_query_equals_its_statement(comparisons, tables, name):
+    comparisons[tables, name].result()

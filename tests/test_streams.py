@@ -1,6 +1,7 @@
 """Streaming results don't depend on how the input is cut into batches or on restarts."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,15 +38,19 @@ def deliver(data_dir, name, rows):
     pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
-def crash_after_writing(monkeypatch):
-    """Make every job fail once its tables are written but before Spark records the batch."""
-    for job in StreamJob.__subclasses__():
+@contextmanager
+def crash_after_writing():
+    """Make a job fail once its tables are written but before Spark records the batch."""
+    with pytest.MonkeyPatch.context() as patch:
+        for job in StreamJob.__subclasses__():
 
-        def write_and_crash(self, batch, batch_id, write=job.write_batch):
-            write(self, batch, batch_id)
-            raise RuntimeError("crash made up for the test")
+            def write_and_crash(self, batch, batch_id, write=job.write_batch):
+                write(self, batch, batch_id)
+                raise RuntimeError("made up for the test")
 
-        monkeypatch.setattr(job, "write_batch", write_and_crash)
+            patch.setattr(job, "write_batch", write_and_crash)
+        with pytest.raises(StreamingQueryException, match="made up for the test"):
+            yield
 
 
 @pytest.mark.parametrize("name", STATED_STREAMS)
@@ -57,8 +62,7 @@ def test_three_deliveries_and_a_crash_give_the_batch_result(spark, tmp_path, mon
             if table_name in ARRIVING or delivery == 0:
                 deliver(data_dir, table_name, rows[delivery::3] if table_name in ARRIVING else rows)
         if delivery == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-                crash_after_writing(patch)
+            with crash_after_writing():
                 QUERIES[name](spark, data_dir, output)
         else:
             assert_matches_statement(QUERIES[name](spark, data_dir, output), name, data_dir)
@@ -119,14 +123,11 @@ def test_online_factors_predict_unseen_live_ratings_better(spark, medium_dir, tm
 
 
 @pytest.mark.parametrize("with_history", [True, False])
-def test_online_factors_count_each_event_once_across_a_crash(
-    spark, tmp_path, monkeypatch, with_history
-):
+def test_online_factors_count_each_event_once_across_a_crash(spark, tmp_path, with_history):
     rows = awkward_tables.build()
     deliver(tmp_path, "ratings", rows["ratings"] if with_history else [])
     deliver(tmp_path, "rating_feed", rows["rating_feed"][:300])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        crash_after_writing(patch)
+    with crash_after_writing():
         QUERIES["stream_online_factors"](spark, str(tmp_path), f"{tmp_path}/output")
     deliver(tmp_path, "rating_feed", rows["rating_feed"][200:])
     result = QUERIES["stream_online_factors"](spark, str(tmp_path), f"{tmp_path}/output")
