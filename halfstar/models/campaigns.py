@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.stars import HIGHEST_RATING
 from halfstar.models.fitting import USUAL_PENALTY, fit
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import lookup, matching
-from halfstar.operators.quality import HIGHEST_RATING
 from halfstar.workspace import materialize
 
 DIRECTIONS = ("up", "down")

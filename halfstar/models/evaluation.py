@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import mean_absolute_error, mean_error, rmse, squared_error
 from halfstar.functions.numeric import double
-from halfstar.operators.quality import HIGHEST_RATING, LOWEST_RATING
+from halfstar.functions.stars import clipped
 from halfstar.operators.split import TRAIN, VALIDATION
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
@@ -73,7 +73,6 @@ def error_by_segment(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 def calibration(scored: DataFrame) -> DataFrame:
     """Predicted against actual ratings per half star, and the error if predictions were clipped."""
     prediction = F.col("prediction")
-    clipped = F.least(F.greatest(prediction, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     return (
         _predicted(scored)
         .groupBy(F.floor(2 * prediction + 0.5).alias("half_stars"))
@@ -82,7 +81,7 @@ def calibration(scored: DataFrame) -> DataFrame:
             F.avg(prediction).alias("mean_prediction"),
             F.avg("rating").alias("mean_rating"),
             rmse().alias("rmse"),
-            rmse(clipped).alias("clipped_rmse"),
+            rmse(clipped(prediction)).alias("clipped_rmse"),
         )
     )
 

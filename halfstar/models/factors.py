@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.linalg import solve_ridge
 from halfstar.functions.numeric import double
 from halfstar.functions.sqltext import dot, sql_array
-from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import USUAL_PENALTY
-from halfstar.operators.features import pair_totals
+from halfstar.models.fitting import USUAL_PENALTY, fit
+from halfstar.operators.features import pair_totals, within_scale
 from halfstar.operators.graph import OTHER_END, RatingGraph
 from halfstar.operators.joins import lookup
 from halfstar.workspace import LoopState
@@ -104,15 +103,14 @@ def parameters(table: DataFrame, key: str) -> DataFrame:
 
 
 def fit_factors(
-    train: DataFrame,
-    start: AdditiveModel,
-    settings: FactorSettings = FactorSettings(),
-    keep_equations: bool = False,
+    train: DataFrame, settings: FactorSettings = FactorSettings(), keep_equations: bool = False
 ) -> FactorModel:
-    """Fit on ``train``, starting from the mean and movie effects of an additive model of it.
+    """Fit on ratings limited to the scale, starting from the plain movie effects.
 
     With ``keep_equations`` the tables also have the last round's ``gram`` and ``moment``.
     """
+    train = within_scale(train)
+    start = fit(train, ["movie_id"], settings.bias_penalty)
     movies = start.table("movie_id").withColumns(
         {"bias": F.col("effect"), "factors": settings.starting_factors("movie_id")}
     )

@@ -10,12 +10,12 @@ neither repeats the passes nor multiplies the rows: each value carries one resid
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.numeric import double, sum_or_zero
+from halfstar.functions.numeric import double, finite_or_null, sum_or_zero
 from halfstar.functions.sqltext import sql_array, sql_double
 from halfstar.models.additive import AdditiveModel, Effect, key_name
 from halfstar.operators.features import count_and_total
@@ -136,6 +136,38 @@ def start_path(totals: DataFrame, key: Key, penalties: Sequence[float]) -> Penal
     return PenaltyPath(mu, n, tuple(penalties), (Stage(_columns(key), table, is_first=True),))
 
 
+@dataclass(frozen=True)
+class _Unexplained:
+    """Training ``cells`` of ``n`` rows each, and per penalty the SQL for what is left of a cell."""
+
+    cells: DataFrame
+    penalties: tuple[float, ...]
+    residuals: list[str]
+
+    def minus(self, stage: Stage) -> "_Unexplained":
+        residuals = [
+            f"{self.residuals[slot]} - n * {stage.effect_sql(slot, penalty)}"
+            for slot, penalty in enumerate(self.penalties)
+        ]
+        return replace(self, cells=stage.attach(self.cells), residuals=residuals)
+
+    def sum_by(self, columns: Sequence[str], training: DataFrame) -> DataFrame:
+        """The stored sums per value of ``columns``, whose hot values ``training`` shows."""
+        sums = sql_array(f"sum({residual})" for residual in self.residuals)
+
+        def aggregate(cells: DataFrame) -> DataFrame:
+            return cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums.alias("residual"))
+
+        if len(self.penalties) < _WIDE_FROM or not _has_id(columns):
+            return materialize(aggregate(self.cells))
+        hot = hot_keys(training, columns)
+        return materialize(aggregate_wide(self.cells, columns, hot, aggregate))
+
+    def rolled_up(self, columns: Sequence[str], training: DataFrame) -> "_Unexplained":
+        slots = [f"residual[{slot}]" for slot in range(len(self.penalties))]
+        return replace(self, cells=self.sum_by(columns, training), residuals=slots)
+
+
 def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> PenaltyPath:
     """Fit further keys on what ``path`` leaves unexplained.
 
@@ -143,48 +175,37 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
     than the keys. Once no id is left among the keys, it is rolled up to the few combinations of the
     remaining ones, which are then all fitted without another pass over the data.
     """
-    keys = [_columns(key) for key in keys]
-    cells = totals.withColumn("residual", _centred(path.mu))
-    residuals = ["residual"] * len(path.penalties)
-    fitted, unapplied = list(path.stages), list(path.stages)
+    centred = totals.withColumn("residual", _centred(path.mu))
+    left = _Unexplained(centred, path.penalties, ["residual"] * len(path.penalties))
+    stages, unapplied = list(path.stages), path.stages
     for index, key in enumerate(keys):
-        for stage in unapplied:
-            cells = stage.attach(cells)
-            residuals = [
-                f"{residual} - n * {stage.effect_sql(slot, path.penalties[slot])}"
-                for slot, residual in enumerate(residuals)
-            ]
-        if key != keys[-1]:
-            remaining = sorted({column for later in keys[index:] for column in later})
+        left = reduce(_Unexplained.minus, unapplied, left)
+        if index < len(keys) - 1:
+            remaining = _all_columns(keys[index:])
             if not _has_id(remaining):
-                cells = materialize(_sum_residuals(cells, remaining, residuals))
-                residuals = [f"residual[{slot}]" for slot in range(len(residuals))]
+                left = left.rolled_up(remaining, totals)
             elif not all(is_broadcastable(stage.table) for stage in unapplied):
                 # The lookup was a shuffle join, which each later key would otherwise repeat.
-                cells = materialize(cells)
-        sum_up = partial(_sum_residuals, columns=key, residuals=residuals)
-        if len(residuals) >= _WIDE_FROM and _has_id(key):
-            sums = aggregate_wide(cells, key, hot_keys(totals, key), sum_up)
-        else:
-            sums = sum_up(cells)
-        unapplied = [Stage(key, materialize(sums))]
-        fitted += unapplied
-    return replace(path, stages=tuple(fitted))
+                left = replace(left, cells=materialize(left.cells))
+        unapplied = [Stage(_columns(key), left.sum_by(_columns(key), totals))]
+        stages += unapplied
+    return replace(path, stages=tuple(stages))
 
 
 def row_totals(train: DataFrame, keys: Sequence[Key]) -> DataFrame:
     """Training rows in the form that :func:`extend_path` takes."""
-    columns = sorted({column for key in keys for column in _columns(key)})
-    return train.select(*columns, F.lit(1).alias("n"), F.col("rating").alias("total"))
+    return train.select(*_all_columns(keys), F.lit(1).alias("n"), F.col("rating").alias("total"))
 
 
 def fit_path(train: DataFrame, keys: Sequence[Key], penalties: Sequence[float]) -> PenaltyPath:
     """Fit ``keys`` in order under every penalty. A key is a column or a tuple of columns.
 
-    All ratings must be finite: see :func:`halfstar.operators.features.rated`.
+    A rating that isn't finite fails the fit; :func:`~halfstar.operators.features.rated` drops them.
     """
     first, *later = keys
-    totals = materialize(train.groupBy(*_columns(first)).agg(*count_and_total()))
+    refusal = F.raise_error("A training row has no finite rating")
+    checked = train.withColumn("rating", F.coalesce(finite_or_null("rating"), refusal))
+    totals = materialize(checked.groupBy(*_columns(first)).agg(*count_and_total()))
     return extend_path(start_path(totals, first, penalties), row_totals(train, keys), later)
 
 
@@ -202,14 +223,13 @@ def _columns(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
 
 
+def _all_columns(keys: Sequence[Key]) -> list[str]:
+    return sorted({column for key in keys for column in _columns(key)})
+
+
 def _has_id(columns: Sequence[str]) -> bool:
     return not set(columns).isdisjoint(ID_COLUMNS)
 
 
 def _centred(mu: float | None) -> Column:
     return (F.col("total") - F.col("n") * double(mu)).alias("residual")
-
-
-def _sum_residuals(cells: DataFrame, columns: Sequence[str], residuals: list[str]) -> DataFrame:
-    sums = sql_array(f"sum({residual})" for residual in residuals)
-    return cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums.alias("residual"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double
+from halfstar.functions.stars import is_liked
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import fit_baseline
-from halfstar.models.recommend import LIKED_FROM
+from halfstar.operators.features import within_scale
 from halfstar.workspace import materialize
 
 # Effects are rounded to this many steps per star, which turns any number of training rows into a
@@ -20,11 +21,6 @@ _STEPS_PER_STAR = 50
 _RIDGE = 1e-4
 
 
-def is_liked() -> Column:
-    """Whether the rating counts as liking the movie."""
-    return F.col("rating") >= LIKED_FROM
-
-
 @dataclass(frozen=True)
 class LikingModel:
     """Log-odds that are linear in the effects of ``baseline``; unseen keys add nothing."""
@@ -54,6 +50,7 @@ def _without_own_row(key: str, residual: Column, penalty: float) -> Column:
 
 def fit_liking(train: DataFrame) -> LikingModel:
     """Learn from ratings how the two effects translate into the chance of liking."""
+    train = within_scale(train)
     baseline = fit_baseline(train)
     if not baseline.n:
         return LikingModel(baseline, intercept=None)

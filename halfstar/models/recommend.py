@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalogue import single_genres
 from halfstar.functions.numeric import comparable, double
+from halfstar.functions.stars import is_liked
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group, with_position
@@ -19,7 +20,6 @@ from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 
 LIST_LENGTH = 10
-LIKED_FROM = 4.0
 # So many movies from the start of each ranking are broadcast. They fill nearly every list.
 HEAD_LENGTH = 200
 
@@ -54,6 +54,25 @@ def _from_whole_ranking(users: DataFrame, seen: DataFrame, scores: DataFrame, k:
     return top_per_group(candidates, ["user_id", "ranking"], ["position"], k)
 
 
+def _pick_from_head(users: DataFrame, seen: DataFrame, head: DataFrame, k: int) -> DataFrame:
+    """Add the ``head`` of the user's ranking as an array, and its first ``k`` unseen ``picks``."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
+    heads = head.groupBy("ranking").agg(in_order.alias("movies"))
+    by_ranking = heads.agg(F.map_from_entries(F.collect_list(F.struct(*heads.columns)))).scalar()
+    seen_in_head = (
+        seen.join(F.broadcast(head), "movie_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.collect_set("movie_id").alias("seen"))
+    )
+    skipped = F.coalesce("seen", F.array().cast("array<bigint>"))
+    unseen = F.array_except(F.slice("head", 1, F.size(skipped) + k), skipped)
+    return (
+        users.join(seen_in_head, "user_id", "left")
+        .withColumn("head", F.try_element_at(by_ranking, "ranking"))
+        .withColumn("picks", F.slice(unseen, 1, k))
+    )
+
+
 def top_unrated(
     users: DataFrame,
     ratings: DataFrame,
@@ -69,22 +88,9 @@ def top_unrated(
     head_length = max(head_length, k)
     seen = ratings.select("user_id", "movie_id")
     head = materialize(top_per_group(scores, ["ranking"], _best_first(), head_length))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
-    heads = head.groupBy("ranking").agg(in_order.alias("head"))
-    seen_in_head = (
-        seen.join(F.broadcast(head), "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_set("movie_id").alias("seen"))
-    )
-    skipped = F.coalesce("seen", F.array().cast("array<bigint>"))
-    picks = F.slice(F.array_except(F.slice("head", 1, F.size(skipped) + k), skipped), 1, k)
-    runs_out = (F.size("picks") < k) & (F.size("head") == head_length)
-    picked = materialize(
-        users.join(seen_in_head, "user_id", "left")
-        .join(F.broadcast(heads), "ranking")
-        .withColumn("picks", picks)
-        .select(*users.columns, "picks", runs_out.alias("runs_out"))
-    )
+    runs_out = ((F.size("picks") < k) & (F.size("head") == head_length)).alias("runs_out")
+    picked = _pick_from_head(users, seen, head, k)
+    picked = materialize(picked.select(*users.columns, "picks", runs_out))
 
     columns = [*users.columns, "place", "movie_id", "score"]
     lists = (
@@ -137,7 +143,7 @@ def ranking_quality(
     A user's relevant movies are those that they liked in ``probe`` and never rated in ``train``.
     """
     pair = ["user_id", "movie_id"]
-    liked = probe.where(F.col("rating") >= LIKED_FROM).select(*pair).distinct()
+    liked = probe.where(is_liked()).select(*pair).distinct()
     relevant = materialize(liked.join(train.select(*pair).distinct(), pair, "left_anti"))
 
     rankers = {"effect": "effect", "popularity": "n"}

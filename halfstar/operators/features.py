@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import release_year, single_genres
 from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import is_finite
+from halfstar.functions.stars import clipped
 from halfstar.operators.joins import is_broadcastable, lookup
 from halfstar.workspace import materialize
 
@@ -18,6 +19,11 @@ def rated(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite("rating"))
 
 
+def within_scale(ratings: DataFrame) -> DataFrame:
+    """Finite ratings limited to the scale, for learners that one absurd value would derail."""
+    return ratings.withColumn("rating", clipped("rating"))
+
+
 def counted_events(feed: DataFrame) -> DataFrame:
     """The events of a batch or streaming feed that have a finite rating, each once."""
     return rated(feed).dropDuplicates(["event_id"])

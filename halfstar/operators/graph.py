@@ -25,8 +25,8 @@ class RatingGraph:
     """
 
     def __init__(self, edges: DataFrame):
-        # In this order a task sees whole users, so their partial sums reduce to one row each. Ranges
-        # still cut a prolific user's edges.
+        # In this order a task sees whole users, so their partial sums reduce to one row each.
+        # Ranges still cut a prolific user's edges.
         by_user = edges.repartitionByRange(shuffle_partitions(edges.sparkSession), *ID_COLUMNS)
         self.edges = materialize(by_user.sortWithinPartitions(*ID_COLUMNS))
         self._lookups = {key: RepeatedLookup(self.edges, key) for key in ID_COLUMNS}

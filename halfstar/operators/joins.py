@@ -49,8 +49,9 @@ def lookup(
     """Add to each row the other columns of its key's row in ``table``, or nulls.
 
     ``table`` has at most one row per key. It is broadcast if its size allows. Otherwise both sides
-    are shuffled and hot keys are salted; those are read from the table's ``count`` column if it
-    has one, which saves a pass over ``rows`` and is required if they are a stream.
+    are shuffled and hot keys are salted. If ``count`` names a column with each key's usual number
+    of rows, hot keys are read from that. It saves a pass over ``rows`` and is required if they are
+    a stream; a key that turns out hot in ``rows`` alone is left to Spark's adaptive skew join.
     """
     if not is_broadcastable(table):
         hot = hot_keys(table, keys, count) if count else hot_keys(rows, keys)

@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import release_year
 from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import is_finite, sum_or_zero
-
-LOWEST_RATING = 0.5
-HIGHEST_RATING = 5.0
-RATING_SCALE = [half_stars / 2 for half_stars in range(1, 11)]
+from halfstar.functions.stars import RATING_SCALE
 
 
 def _as_checks(counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ MinHash banding (Broder, 1997) proposes pairs, and each proposal is then counted
 with the very same set are searched for only once.
 """
 
-from math import ceil, log
+from math import ceil, log, log10
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,27 +14,33 @@ from halfstar.operators.pairs import tiled_pairs
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
-HASHES_PER_BAND = 5
 # The chance of missing a pair that only just reaches the threshold; closer pairs fare far better.
 MISS_RATE = 0.005
 
+_FEWEST_HASHES_PER_BAND = 5
 # So many minima per aggregated row stay within what Spark generates code for.
-_BANDS_PER_ROW = 12
+_HASHES_PER_ROW = 60
 
 
-def _bands_needed(threshold: float) -> int:
-    agreement = threshold**HASHES_PER_BAND
-    return 1 if agreement >= 1 else ceil(log(MISS_RATE) / log(1 - agreement))
+def banding(n_sets: int, threshold: float) -> tuple[int, int]:
+    """The hashes per band and the number of bands for searching so many sets.
+
+    Unrelated users agree on less than a tenth of the hashes. One more hash per tenfold of the sets
+    therefore keeps their chance meetings in proportion to the sets, rather than to their square.
+    """
+    hashes = max(_FEWEST_HASHES_PER_BAND, ceil(log10(n_sets + 1)))
+    agreement = threshold**hashes
+    return hashes, 1 if agreement >= 1 else ceil(log(MISS_RATE) / log(1 - agreement))
 
 
-def _buckets(links: DataFrame, threshold: float) -> DataFrame:
+def _buckets(links: DataFrame, hashes: int, bands: int) -> DataFrame:
     """Each user's ``bucket`` in every band: a digest of that band's minimal hashes."""
     buckets = []
-    for band in range(_BANDS_PER_ROW):
-        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+    for band in range(_HASHES_PER_ROW // hashes):
+        seeds = range(band * hashes, (band + 1) * hashes)
         minima = ", ".join(f"min(xxhash64(digest, {seed}))" for seed in seeds)
         buckets.append(F.expr(f"xxhash64({minima})"))
-    rows_per_user = ceil(_bands_needed(threshold) / _BANDS_PER_ROW)
+    rows_per_user = ceil(bands / len(buckets))
     return (
         links.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(rows_per_user))))
         .withColumn("digest", F.xxhash64("part", "movie_id"))
@@ -62,7 +68,8 @@ def _twins(links: DataFrame, min_movies: int) -> DataFrame:
 
 def _matches(links: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
     """The proposed pairs that do reach the threshold, as ``twin_a`` and ``twin_b``."""
-    buckets = materialize(_buckets(links, threshold).join(sizes, "user_id"))
+    buckets = _buckets(links, *banding(sizes.count(), threshold))
+    buckets = materialize(buckets.join(sizes, "user_id"))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     proposals = (
         tiled_pairs(buckets, ["bucket"], "user_id")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.stars import is_liked
 from halfstar.models import alternating, taste
 from halfstar.models.blend import blend
 from halfstar.models.content import predict_from_content
 from halfstar.models.factors import fit_factors
 from halfstar.models.fitting import GENRE_USER, USUAL_PENALTY, fit, fit_baseline
-from halfstar.models.liking import fit_liking, is_liked
+from halfstar.models.liking import fit_liking
 from halfstar.operators.features import links
 from halfstar.plans.inputs import (
     read_catalogue,
@@ -43,8 +44,8 @@ def rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe predictions from learned user and movie factors, or the baseline for unseen ones."""
     train = read_train(spark, data_dir)
-    baseline = fit_baseline(train)
-    scored = fit_factors(train, baseline).predict(read_probe(spark, data_dir), "learned")
+    baseline, model = concurrently(spark, lambda: fit_baseline(train), lambda: fit_factors(train))
+    scored = model.predict(read_probe(spark, data_dir), "learned")
     prediction = F.coalesce("learned", "baseline").alias("prediction")
     return (
         baseline.predict(scored, "baseline")

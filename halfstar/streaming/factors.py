@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.additive import AdditiveModel
+from halfstar.functions.stars import HIGHEST_RATING, LOWEST_RATING
 from halfstar.models.factors import FactorModel, FactorSettings, fit_factors, parameters
-from halfstar.models.fitting import fit
-from halfstar.operators.features import KINDS, counted_events, pair_totals, rated, stack_kinds
+from halfstar.operators.features import (
+    KINDS,
+    counted_events,
+    pair_totals,
+    rated,
+    stack_kinds,
+    within_scale,
+)
 from halfstar.operators.graph import OTHER_END
 from halfstar.operators.joins import lookup
+from halfstar.sources.tables import literal_table
+from halfstar.sources.versions import VersionedTable
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.tables import BEFORE_STREAM, UpsertTable
 from halfstar.workspace import materialize
@@ -41,18 +49,13 @@ class OnlineFactorStream(StreamJob):
             key: UpsertTable(spark, f"{output}/{kind}s", f"{key} BIGINT, {state}", keys=[key])
             for key, kind in KINDS.items()
         }
-        start = AdditiveModel.load_or_publish(
-            spark, f"{output}/start", lambda: self._fit_history(rated(history))
-        )
-        # Without any history, the biases have to carry the mean.
-        self._mu = start.mu or 0.0
-
-    def _fit_history(self, history: DataFrame) -> AdditiveModel:
-        start = fit(history, ["movie_id"], self._settings.bias_penalty)
-        model = fit_factors(history, start, self._settings, keep_equations=True)
-        self._tables["user_id"].write(model.users, BEFORE_STREAM)
-        self._tables["movie_id"].write(model.movies, BEFORE_STREAM)
-        return start
+        mean = VersionedTable(spark, f"{output}/mean")
+        if not mean.committed():
+            model = fit_factors(rated(history), settings, keep_equations=True)
+            self._tables["user_id"].write(model.users, BEFORE_STREAM)
+            self._tables["movie_id"].write(model.movies, BEFORE_STREAM)
+            mean.write(literal_table(spark, [[model.mu]], "mu DOUBLE"))
+        self._mu = mean.read().first().mu or (LOWEST_RATING + HIGHEST_RATING) / 2
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return counted_events(stream.drop("ts", "logged_at"))
@@ -72,7 +75,7 @@ class OnlineFactorStream(StreamJob):
         return self._tables[key].write(settings.solve(settings.add_up(equations, key)), batch_id)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = materialize(pair_totals(batch))
+        pairs = materialize(pair_totals(within_scale(batch)))
         users = self._update("user_id", pairs, self._known("movie_id", pairs, batch_id), batch_id)
         self._update("movie_id", pairs, users, batch_id)
 

@@ -107,6 +107,12 @@ def test_a_negative_penalty_is_refused(spark):
         fit(enriched(spark, TRAIN), ["movie_id"], -1)
 
 
+@pytest.mark.parametrize("rating", [None, float("nan")])
+def test_a_training_row_without_a_rating_is_refused(spark, rating):
+    with pytest.raises(Exception, match="no finite rating"):
+        fit(enriched(spark, [*TRAIN, (1, 1, rating, 0)]), ["movie_id"])
+
+
 def test_the_latest_saved_model_is_loaded_whole(spark, path, tmp_path):
     path.at(0).save(str(tmp_path))
     path.at(1).save(str(tmp_path))

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 
 from halfstar.models.content import predict_from_content
+from halfstar.models.factors import fit_factors
+from halfstar.models.liking import fit_liking
 from halfstar.plans import learning
 from halfstar.plans.inputs import read_catalogue, read_train
 from halfstar.plans.inputs_sql import BASELINE, statement
-from tests.support import assert_same_rows, duck, write_tables
+from tests.support import assert_same_rows, duck, table, write_tables
 
 
 def ridge_on_every_rating(data_dir):
@@ -66,6 +68,13 @@ def test_factors_fall_back_on_the_baseline_and_beat_it_on_real_tastes(spark, any
         assert root_mean_square(rows.prediction - rows.rating) < limit
 
 
+def test_absurd_ratings_do_not_derail_the_learners(spark):
+    absurd = [(1, 1, 1e30, 0), (2, 1, 1.7e308, 0), (2, 2, 1.7e308, 0), (1, 2, -1e18, 0)]
+    ratings = table(spark, "ratings", absurd)
+    assert all(0 < row.prediction < 6 for row in fit_factors(ratings).predict(ratings).collect())
+    assert all(0 <= row.probability <= 1 for row in fit_liking(ratings).predict(ratings).collect())
+
+
 def test_liking_is_a_probability_and_beats_the_base_rate_on_real_tastes(spark, any_dir, medium_dir):
     tables = duck(any_dir)
     result = learning.liked_probability(spark, any_dir)

@@ -45,6 +45,19 @@ def test_a_lookup_spreads_a_hot_key_over_the_partitions(spark, lopsided, nothing
     assert max(Counter(row.task for row in rows).values()) < 30_000 / 4
 
 
+def test_a_key_that_is_hot_against_expectation_is_still_split(spark, lopsided, nothing_is_small):
+    usual = spark.range(30_000).select(F.col("id").alias("movie_id"), F.lit(1).alias("n"))
+    sensitive = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, sensitive):
+        joined = lookup(lopsided.withColumn("x", F.rand(0)), usual, ["movie_id"], count="n")
+        assert len(joined.collect()) == 30_000
+    assert "skew=true" in executed_plan(joined)
+
+
 def test_repeated_lookups_shuffle_only_the_table(spark, lopsided, nothing_is_small):
     repeated = RepeatedLookup(lopsided, "movie_id")
     joined = repeated.attach(spark.range(10).select(F.col("id").alias("movie_id"), "id"))
