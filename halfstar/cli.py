@@ -1,14 +1,17 @@
-"""The command line: ``python -m halfstar list | run | study``."""
+"""The command line: ``python -m halfstar list | run | load | study``."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from fractions import Fraction
 
+from halfstar.jobs.ingest import load_delivery
 from halfstar.jobs.study import run_study
 from halfstar.operators.split import HOLDOUT_SHARE, SEED
 from halfstar.plans.registry import QUERIES
 from halfstar.session import build_session
+from halfstar.sources.lines import read_text_lines
 from halfstar.sources.sinks import write_table
 
 
@@ -27,6 +30,13 @@ def _run(options: argparse.Namespace) -> None:
     result.show(options.rows, truncate=80)
 
 
+def _load(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    ratings, movies = (read_text_lines(spark, path) for path in (options.ratings, options.movies))
+    stored = load_delivery(ratings, movies, options.output)
+    print(f"Stored {stored.count()} ratings in {options.output}/ratings")
+
+
 def _study(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     leaderboard = run_study(
@@ -49,6 +59,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the job's tables or the query's whole result")
     run.add_argument("--rows", type=int, default=20, help="rows to show (default: %(default)s)")
 
+    load = commands.add_parser("load", help="join plain text files into a table by rating year")
+    load.set_defaults(action=_load)
+    load.add_argument("ratings", help="file or folder with lines of user::movie::rating::time")
+    load.add_argument("movies", help="file or folder with lines of movie::title::genres")
+    load.add_argument("output", help="folder for the table and the quarantine")
+
     study = commands.add_parser("study", help="run or resume the whole study")
     study.set_defaults(action=_study)
     study.add_argument("source", help="Parquet table of archives, or a folder with --zip-files")
@@ -64,4 +80,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
     options.action(options)

@@ -47,10 +47,14 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
 
 @intermediate_tables()
 def load_delivery(rating_lines: DataFrame, movie_lines: DataFrame, output: str) -> DataFrame:
-    """Store the good rating lines with their movie's fields as ``ratings``, by rating year."""
+    """Store the good rating lines with their movie's fields as ``ratings``, by rating year.
+
+    The lines may come from the tables or from :func:`~halfstar.sources.lines.read_text_lines`.
+    """
     classified = materialize(classify_rating_lines(rating_lines))
     write_table(rejected_lines(classified), f"{output}/quarantine/rating_lines")
-    catalogue = latest_catalogue(movie_lines, ["line_id"])
+    order = [column for column in ("file_name", "line_id") if column in movie_lines.columns]
+    catalogue = latest_catalogue(movie_lines, order)
     joined = lookup(good_rows(classified).drop("file_name"), catalogue, ["movie_id"])
     return write_table(with_rating_year(joined), f"{output}/ratings", partition_by="year_eval")
 

@@ -8,6 +8,7 @@ The output folder receives::
     leaderboard/    the ten models, with the best one marked
 """
 
+import logging
 from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
@@ -30,6 +31,8 @@ from halfstar.sources.sinks import write_table
 from halfstar.sources.tables import SCHEMAS
 from halfstar.workspace import intermediate_tables, materialize
 
+log = logging.getLogger(__name__)
+
 
 class Stages:
     """Runs each named stage unless it has already finished for the same ``inputs``."""
@@ -42,12 +45,14 @@ class Stages:
     def run(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill the stage's folder if need be, and return that folder."""
         folder, record = f"{self._output}/{name}", f"{self._output}/_finished/{name}"
-        if folders.read_note(self._spark, record) != self._inputs:
-            # While the folder is rewritten, it is finished for no inputs at all.
-            folders.write_note(self._spark, record, "")
-            with intermediate_tables():
-                write(folder)
-            folders.write_note(self._spark, record, self._inputs)
+        if folders.read_note(self._spark, record) == self._inputs:
+            log.info("Keeping the finished stage in %s", folder)
+            return folder
+        # While the folder is rewritten, it is finished for no inputs at all.
+        folders.write_note(self._spark, record, "")
+        with intermediate_tables():
+            write(folder)
+        folders.write_note(self._spark, record, self._inputs)
         return folder
 
 

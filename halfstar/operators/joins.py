@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from halfstar.operators.skew import SALT, hot_keys, salt_rows, salt_table
@@ -66,6 +66,16 @@ def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return marked.where("_matches").drop("_matches")
 
 
+def cogroup(left: DataFrame, right: DataFrame, number: str, partitions: int) -> PandasCogroupedOps:
+    """Both sides' rows per group, with the groups dealt over the partitions by their ``number``."""
+    # Naming the columns anew keeps Spark from confusing two sides that derive from one table.
+    first, second = (
+        side.toDF(*side.columns).repartitionById(partitions, number).groupBy(number)
+        for side in (left, right)
+    )
+    return first.cogroup(second)
+
+
 class RepeatedLookup:
     """Lookups of ever new tables for the same stored rows, as an iteration makes them.
 

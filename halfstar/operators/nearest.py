@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import COMPARED_DECIMALS, comparable
 from halfstar.functions.sqltext import dot
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import cogroup, lookup
 from halfstar.operators.ordering import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
@@ -85,13 +85,9 @@ def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) ->
             found.append(pa.table(pairs, names=["id", "neighbour_id", "similarity"]))
         return pa.concat_tables(found)
 
-    partitions = shuffle_partitions(queries.sparkSession)
-    asking, offered = (
-        rows.toDF(*rows.columns).repartition(partitions, "cell").groupBy("cell")
-        for rows in (queries, members)
-    )
+    cells = cogroup(queries, members, "cell", shuffle_partitions(queries.sparkSession))
     schema = "id BIGINT, neighbour_id BIGINT, similarity DOUBLE"
-    candidates = asking.cogroup(offered).applyInArrow(best_in_cell, schema)
+    candidates = cells.applyInArrow(best_in_cell, schema)
     return top_per_group(candidates, ["id"], [F.desc("similarity"), "neighbour_id"], k)
 
 

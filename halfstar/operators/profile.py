@@ -1,12 +1,13 @@
 """Summaries, distinct counts and top lists.
 
-All of them are read from one table of *value counts*, so a whole profile costs a single pass over
-the ratings, reduced before it is shuffled. That table has one row per ``dimension`` (a column's
-name) and value, with the number of rows ``n``. The value stands in ``int_value``, ``rating_value``
-or ``text_value`` according to its type, and null is a value like any other.
+All of them are read from one table of *value counts*, so a whole profile scans each column of the
+ratings once, and reduces it before the shuffle. That table has one row per ``dimension`` (a
+column's name) and value, with the number of rows ``n``. The value stands in ``int_value``,
+``rating_value`` or ``text_value`` according to its type, and null is a value like any other.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,31 +25,32 @@ CATALOGUE_DIMENSIONS = ("genres", "year_release")
 SUMMARY_FIGURES = ("n", "n_missing", "minimum", "q1", "median", "mean", "q3", "maximum")
 
 
-def _entry(field: StructField) -> Column:
-    """One column's value, labelled and put in the value column that fits its type."""
+def _typed_values(field: StructField) -> list[Column]:
+    """The value columns, with the field in the one that fits its type and nulls in the others."""
     if isinstance(field.dataType, IntegralType):
         home = "int_value"
     elif isinstance(field.dataType, FractionalType):
         home = "rating_value"
     else:
         home = "text_value"
-    values = [
+    return [
         (F.col(field.name) if name == home else F.lit(None)).cast(kind).alias(name)
         for name, kind in VALUE_COLUMNS.items()
     ]
-    return F.struct(F.lit(field.name).alias("dimension"), *values)
 
 
 def value_counts(
     rows: DataFrame, dimensions: Sequence[str], by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """The value counts of the given columns, apart for each value of ``by``."""
-    entries = F.array(*[_entry(rows.schema[name]) for name in dimensions])
-    return (
-        rows.select(*by, F.inline(entries), (F.col(weight) if weight else F.lit(1)).alias("n"))
-        .groupBy(*by, "dimension", *VALUE_COLUMNS)
-        .agg(F.sum("n").alias("n"))
-    )
+    """The value counts of a stored table's columns, apart for each value of ``by``."""
+    n = (F.sum(weight) if weight else F.count("*")).alias("n")
+    counts = [
+        rows.groupBy(*by, name)
+        .agg(n)
+        .select(*by, F.lit(name).alias("dimension"), *_typed_values(rows.schema[name]), "n")
+        for name in dimensions
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def rating_value_counts(
@@ -60,7 +62,7 @@ def rating_value_counts(
     per movie instead of to every rating.
     """
     derived = [name for name in dimensions if name in CATALOGUE_DIMENSIONS]
-    direct = sorted({"movie_id", *dimensions}.difference(derived))
+    direct = sorted({"movie_id" if name in derived else name for name in dimensions})
     counts = materialize(value_counts(with_rating_year(ratings), direct, by))
     if derived:
         per_movie = counts.where(F.col("dimension") == "movie_id").select(

@@ -4,54 +4,60 @@ MinHash banding (Broder, 1997) proposes pairs, and each proposal is then counted
 with the very same set are searched for only once.
 """
 
-from math import ceil, log, log10
+from itertools import count
+from math import ceil, comb, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.cooccurrence import co_occurrences
 from halfstar.operators.joins import lookup
-from halfstar.operators.pairs import tiled_pairs
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
 # The chance of missing a pair that only just reaches the threshold; closer pairs fare far better.
 MISS_RATE = 0.005
 
-_FEWEST_HASHES_PER_BAND = 5
-# So many minima per aggregated row stay within what Spark generates code for.
-_HASHES_PER_ROW = 60
+# Two users are proposed if they meet in so many bands. Most single meetings are chance.
+_MEETINGS = 2
+_FEWEST_HASHES_PER_BAND = 4
+
+
+def miss_chance(similarity: float, hashes: int, bands: int) -> float:
+    """The chance that two users of this similarity are not proposed."""
+    agree = similarity**hashes
+    return sum(comb(bands, n) * agree**n * (1 - agree) ** (bands - n) for n in range(_MEETINGS))
 
 
 def banding(n_sets: int, threshold: float) -> tuple[int, int]:
     """The hashes per band and the number of bands for searching so many sets.
 
-    Unrelated users agree on less than a tenth of the hashes. One more hash per tenfold of the sets
+    Unrelated users agree on about one hash in twenty. One more hash per twentyfold of the sets
     therefore keeps their chance meetings in proportion to the sets, rather than to their square.
     """
-    hashes = max(_FEWEST_HASHES_PER_BAND, ceil(log10(n_sets + 1)))
-    agreement = threshold**hashes
-    return hashes, 1 if agreement >= 1 else ceil(log(MISS_RATE) / log(1 - agreement))
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}")
+    hashes = max(_FEWEST_HASHES_PER_BAND, ceil(log(n_sets + 1, 20)))
+    enough = (n for n in count(_MEETINGS) if miss_chance(threshold, hashes, n) <= MISS_RATE)
+    return hashes, next(enough)
 
 
 def _buckets(links: DataFrame, hashes: int, bands: int) -> DataFrame:
     """Each user's ``bucket`` in every band: a digest of that band's minimal hashes."""
-    buckets = []
-    for band in range(_HASHES_PER_ROW // hashes):
-        seeds = range(band * hashes, (band + 1) * hashes)
-        minima = ", ".join(f"min(xxhash64(digest, {seed}))" for seed in seeds)
-        buckets.append(F.expr(f"xxhash64({minima})"))
-    rows_per_user = ceil(bands / len(buckets))
+    minima = [F.min(F.xxhash64("digest", F.lit(seed))) for seed in range(hashes)]
     return (
-        links.withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(rows_per_user))))
-        .withColumn("digest", F.xxhash64("part", "movie_id"))
-        .groupBy("user_id", "part")
-        .agg(F.array(*buckets).alias("buckets"))
-        .select("user_id", F.explode("buckets").alias("bucket"))
+        links.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("digest", F.xxhash64("band", "movie_id"))
+        .groupBy("user_id", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
     )
 
 
 def _twins(links: DataFrame, min_movies: int) -> DataFrame:
-    """Per user with enough movies: their number ``size``, and the lowest ``twin`` with that set."""
+    """Per user with enough movies: their number ``size``, and the lowest ``twin`` with that set.
+
+    The ``n`` accounts that share a set are spread over ``sqrt(n)`` values of ``page``.
+    """
     fingerprint = ["size", "low", "high"]
     sets = materialize(
         links.groupBy("user_id")
@@ -62,21 +68,22 @@ def _twins(links: DataFrame, min_movies: int) -> DataFrame:
         )
         .where(F.col("size") >= min_movies)
     )
-    firsts = sets.groupBy(*fingerprint).agg(F.min("user_id").alias("twin"))
-    return materialize(lookup(sets, firsts, fingerprint).select("user_id", "size", "twin"))
+    groups = sets.groupBy(*fingerprint).agg(F.min("user_id").alias("twin"), F.count("*").alias("n"))
+    page = F.pmod(F.xxhash64("user_id"), F.floor(F.sqrt("n"))).alias("page")
+    return materialize(lookup(sets, groups, fingerprint).select("user_id", "size", "twin", page))
 
 
 def _matches(links: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
     """The proposed pairs that do reach the threshold, as ``twin_a`` and ``twin_b``."""
-    buckets = _buckets(links, *banding(sizes.count(), threshold))
-    buckets = materialize(buckets.join(sizes, "user_id"))
+    buckets = materialize(_buckets(links, *banding(sizes.count(), threshold)))
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    proposals = (
-        tiled_pairs(buckets, ["bucket"], "user_id")
+    proposals = materialize(
+        co_occurrences(buckets.select("bucket", "user_id", F.lit(1.0)), _MEETINGS)
+        .join(sizes.toDF("item_a", "size_a"), "item_a")
+        .join(sizes.toDF("item_b", "size_b"), "item_b")
         .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
-        .select("user_id_a", "user_id_b", size_a + size_b)
+        .select("item_a", "item_b", size_a + size_b)
         .toDF("twin_a", "twin_b", "sizes")
-        .distinct()
     )
     return (
         proposals.join(links.withColumnRenamed("user_id", "twin_a"), "twin_a")
@@ -88,6 +95,15 @@ def _matches(links: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _with_accounts(matches: DataFrame, users: DataFrame, end: str) -> DataFrame:
+    """Each match once per account that has the set at that ``end``, joined page by page."""
+    twin = f"twin_{end}"
+    accounts = users.select(F.col("twin").alias(twin), "page", F.col("user_id").alias(end))
+    paged = matches.join(accounts.select(twin, "page").distinct(), twin)
+    paged = paged.repartition(shuffle_partitions(users.sparkSession), twin, "page")
+    return paged.join(accounts, [twin, "page"]).drop("page")
+
+
 def similar_users(links: DataFrame, min_movies: int, threshold: float) -> DataFrame:
     """``user_a``, ``user_b``, ``n_common`` and ``jaccard`` of the pairs that reach ``threshold``.
 
@@ -97,18 +113,23 @@ def similar_users(links: DataFrame, min_movies: int, threshold: float) -> DataFr
     links = materialize(links)
     users = _twins(links, min_movies)
     originals = users.where(F.col("user_id") == F.col("twin")).select("user_id", "size")
+    # In this order a task sees whole users, so their minima are reduced before the shuffle.
     searched = (
         lookup(links, originals, ["user_id"], count="size")
         .dropna(subset="size")
         .drop("size")
         .repartitionByRange(shuffle_partitions(links.sparkSession), "user_id", "movie_id")
+        .sortWithinPartitions("user_id")
     )
-    near = _matches(materialize(searched), originals, threshold)
+    matches = _matches(materialize(searched), originals, threshold).drop("sizes")
+    # A set also matches itself, which pairs up the accounts that share it.
+    shared = users.where(F.col("user_id") != F.col("twin")).select("twin", "size").distinct()
+    matches = matches.union(shared.select("twin", "twin", "size", F.lit(1.0)))
     for end in "ab":
-        accounts = users.select(F.col("twin").alias(f"twin_{end}"), F.col("user_id").alias(end))
-        near = near.join(accounts, f"twin_{end}")
-    near = near.select(F.least("a", "b"), F.greatest("a", "b"), "n_common", "jaccard")
-    same = tiled_pairs(users, ["twin"], "user_id").select(
-        "user_id_a", "user_id_b", "size_a", F.lit(1.0)
+        matches = _with_accounts(matches, users, end)
+    return matches.where((F.col("twin_a") != F.col("twin_b")) | (F.col("a") < F.col("b"))).select(
+        F.least("a", "b").alias("user_a"),
+        F.greatest("a", "b").alias("user_b"),
+        "n_common",
+        "jaccard",
     )
-    return near.union(same).toDF("user_a", "user_b", "n_common", "jaccard")

@@ -3,7 +3,6 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,8 @@ from halfstar.functions.numeric import ceil_quotient
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import with_position
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
-from halfstar.session import concurrently
 from halfstar.sources.tables import ID_COLUMNS
-from halfstar.workspace import materialize
+from halfstar.workspace import materialize, materialize_all
 
 HOLDOUT_SHARE = Fraction(1, 10)
 SEED = 1
@@ -110,16 +108,15 @@ def ensure_coverage(tagged: DataFrame, keys: Sequence[str] = ID_COLUMNS) -> Data
     A held row moves back to training if one of its keys occurs in no unheld row. That is tested
     once, before any row moves. Only held rows are joined, and only to the keys that are unseen.
     """
-
-    def unseen(key: str) -> DataFrame:
-        flag = f"_unseen_{key}"
-        return materialize(tagged.groupBy(key).agg(F.every("held").alias(flag)).where(flag))
-
+    flags = {key: f"_unseen_{key}" for key in keys}
+    unseen = [
+        tagged.groupBy(key).agg(F.every("held").alias(flag)).where(flag)
+        for key, flag in flags.items()
+    ]
     held = tagged.where("held")
-    tables = concurrently(tagged.sparkSession, *[partial(unseen, key) for key in keys])
-    for key, table in zip(keys, tables, strict=True):
+    for key, table in zip(keys, materialize_all(unseen), strict=True):
         held = lookup(held, table, [key])
-    moved_back = F.coalesce(*[f"_unseen_{key}" for key in keys], F.lit(False))
+    moved_back = F.coalesce(*flags.values(), F.lit(False))
 
     columns = tagged.drop("held").columns
     held = held.select(
@@ -143,8 +140,9 @@ def mark_known(probe: DataFrame, train: DataFrame) -> DataFrame:
 
     A row is fit for validation if training has its user and its movie, together or not.
     """
-    for key, flag in (("user_id", "user_known"), ("movie_id", "movie_known")):
-        seen = materialize(train.groupBy(key).agg(F.count("*").alias(flag)))
+    flags = {"user_id": "user_known", "movie_id": "movie_known"}
+    counts = [train.groupBy(key).agg(F.count("*").alias(flag)) for key, flag in flags.items()]
+    for (key, flag), seen in zip(flags.items(), materialize_all(counts), strict=True):
         probe = lookup(probe, seen, [key], count=flag).withColumn(flag, F.col(flag).isNotNull())
     return probe.withColumn("dataset", dataset(F.col("user_known") & F.col("movie_known")))
 

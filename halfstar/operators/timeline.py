@@ -13,7 +13,7 @@ from halfstar.operators.skew import hot_keys
 from halfstar.workspace import materialize
 
 
-def _period(seconds: int) -> Column:
+def period_of(seconds: int) -> Column:
     """The number of the period of that length in which ``ts`` lies."""
     ts = F.col("ts")
     return whole_quotient(ts, seconds) - (ts % seconds < 0).cast("int")
@@ -52,7 +52,7 @@ def session_parts(events: DataFrame, gap: int) -> DataFrame:
     A part is a user's ratings of one movie in one period of ``gap`` seconds. No pause inside a
     period exceeds the gap, so each period belongs to a single session.
     """
-    return events.groupBy("user_id", _period(gap).alias("period"), "movie_id").agg(
+    return events.groupBy("user_id", period_of(gap).alias("period"), "movie_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *count_and_total()
     )
 
@@ -94,7 +94,7 @@ def with_next_event(
     ``horizon`` seconds with one entry per second, and each also gets the next period's events.
     """
     event = F.struct("ts", *events.drop("ts", *keys).columns).alias("event")
-    period = _period(horizon)
+    period = period_of(horizon)
     happenings = events.select(
         *keys, "ts", F.explode(F.array(period, period - 1)).alias("period"), event
     )

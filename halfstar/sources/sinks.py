@@ -1,5 +1,6 @@
 """Sinks for results. Each returns what it stored, read back, and replaces an earlier run."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from halfstar.session import concurrently
 
+log = logging.getLogger(__name__)
+
 
 class ReconciliationError(RuntimeError):
     """What a job stored doesn't add up to what it was given."""
@@ -26,6 +29,7 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     else:
         writer = rows.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    log.info("Stored %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -39,4 +43,5 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def write_delimited(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as comma-separated text files, each with a header."""
     rows.write.mode("overwrite").csv(path, header=True)
+    log.info("Stored %s", path)
     return rows.sparkSession.read.csv(path, schema=rows.schema, header=True, mode="FAILFAST")

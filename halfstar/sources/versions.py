@@ -1,5 +1,6 @@
 """Results that are replaced as a whole while others may be reading them."""
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources import folders
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
 _COMMIT_MARKER = "_COMMITTED"
 
@@ -45,6 +48,7 @@ class VersionedFolder:
         path = f"{self.path}/v{number:08d}"
         yield path
         folders.write_note(self.spark, f"{path}/{_COMMIT_MARKER}")
+        log.info("Published %s", path)
 
 
 class VersionedTable(VersionedFolder):

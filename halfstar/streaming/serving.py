@@ -11,13 +11,15 @@ from halfstar.models.additive import AdditiveModel, is_covered, is_seen
 from halfstar.models.fitting import GENRE_USER, USUAL_PENALTY, fit, fit_baseline
 from halfstar.operators.features import counted_events, enrich, rated, training_rows
 from halfstar.operators.joins import matching
-from halfstar.operators.timeline import with_next_event
+from halfstar.operators.timeline import period_of, with_next_event
 from halfstar.session import concurrently
 from halfstar.streaming.job import StreamJob
 from halfstar.streaming.tables import AppendTable, UpsertTable
 
 LATE_AFTER_SECONDS = 3600
 
+_PAIR = ("user_id", "movie_id")
+
 
 class ScoringStream(StreamJob):
     """Answers each request with the movie model, or the genre model if the movie has no history."""
@@ -106,7 +108,7 @@ class OutcomeStream(StreamJob):
 
     A stream-to-stream join would pair every request of a busy account with every one of its
     ratings, and can't report unanswered requests without a watermark. Instead both streams are
-    logged, and a batch matches anew the requests of the pairs that it touched.
+    logged, and a batch matches anew only the requests that it can affect.
     """
 
     output_mode = "append"
@@ -122,14 +124,23 @@ class OutcomeStream(StreamJob):
             spark, f"{output}/outcomes", f"{match}, wait_seconds BIGINT", keys=["request_id"]
         )
 
+    def _around(self, new: DataFrame, batch_id: int, id_column: str, ahead: int) -> DataFrame:
+        """The new rows of one stream, and its earlier ones of the same pair and about that time.
+
+        That is from one period of ``horizon`` seconds before a new row to ``ahead`` periods after.
+        """
+        period = period_of(self._horizon)
+        periods = F.explode(F.sequence(period - 1, period + ahead)).alias("period")
+        earlier = self._arrivals.read(before=batch_id).dropna(subset=id_column)
+        touched = new.select(*_PAIR, periods).distinct()
+        near = matching(earlier.withColumn("period", period), touched)
+        return near.drop("period").unionByName(new.dropna(subset=id_column))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pair = ["user_id", "movie_id"]
         new = self._arrivals.write(batch, batch_id)
-        earlier = matching(self._arrivals.read(before=batch_id), new.select(*pair).distinct())
-        rows = earlier.unionByName(new)
-        requests = rows.dropna(subset="request_id").select("request_id", *pair, "ts")
-        events = rows.dropna(subset="event_id").select(*pair, "ts", "event_id", "rating")
-        outcomes = with_next_event(requests, events, pair, self._horizon).select(
+        requests = self._around(new, batch_id, "request_id", ahead=0)
+        events = self._around(new, batch_id, "event_id", ahead=1).drop("request_id")
+        outcomes = with_next_event(requests, events, _PAIR, self._horizon).select(
             "request_id",
             "next_event.event_id",
             "next_event.rating",

@@ -7,13 +7,15 @@ which the choice between a broadcast and a shuffle join rests.
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.session import concurrently
 from halfstar.sources.folders import TemporaryFolder
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("intermediate_tables", default=None)
@@ -64,6 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows)[0]
 
 
+def materialize_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """:func:`materialize` several independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *[partial(materialize, rows) for rows in tables])
+
+
 class LoopState:
     """Materializes the successive states of an iteration, keeping only the newest on disk."""
 

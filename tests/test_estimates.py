@@ -8,7 +8,7 @@ from math import ceil
 import numpy as np
 import pytest
 
-from halfstar.operators.similar_users import MISS_RATE, banding, similar_users
+from halfstar.operators.similar_users import MISS_RATE, banding, miss_chance, similar_users
 from halfstar.operators.sketches import audience_rollup
 from halfstar.plans.diagnostics import bootstrap_rmse_interval
 from halfstar.plans.inputs_sql import BASELINE, statement
@@ -87,8 +87,8 @@ def assert_finds_matching_users(found, links):
 
 def test_bands_get_stricter_for_more_users_without_missing_more_pairs():
     layouts = [banding(n_sets, 0.6) for n_sets in (0, 10**7, 10**10)]
-    assert [hashes for hashes, _ in layouts] == [5, 8, 11]
-    assert all((1 - 0.6**hashes) ** bands <= MISS_RATE for hashes, bands in layouts)
+    assert [hashes for hashes, _ in layouts] == [4, 6, 8]
+    assert all(miss_chance(0.6, *layout) <= MISS_RATE for layout in layouts)
 
 
 def test_similar_users_in_the_tables(spark, any_dir):

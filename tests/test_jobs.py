@@ -205,3 +205,14 @@ def test_the_command_line_stores_and_shows_a_result(spark, awkward_dir, tmp_path
         main(["run", name, "--data", awkward_dir, "--output", str(tmp_path)])
     assert "exact_repeat" in capsys.readouterr().out
     assert (len(stored(tmp_path / "top_users")), len(stored(tmp_path / "faults"))) == (5, 9)
+
+
+def test_the_command_line_loads_text_files_and_the_later_catalogue_wins(spark, tmp_path):
+    (tmp_path / "movies").mkdir()
+    (tmp_path / "movies/1.dat").write_text("2::Old::Drama\n")
+    (tmp_path / "movies/2.dat").write_text("2::Renamed at Greater Length (1999)::Drama\n")
+    (tmp_path / "ratings.dat").write_text("user::movie::rating::time\n1::2::3.5::946684800\n")
+    main(["load", f"{tmp_path}/ratings.dat", f"{tmp_path}/movies", f"{tmp_path}/out"])
+    [row] = stored(tmp_path / "out/ratings")
+    assert (row["title"], row["year_eval"]) == ("Renamed at Greater Length (1999)", 2000)
+    assert len(stored(tmp_path / "out/quarantine/rating_lines")) == 1

@@ -1,7 +1,7 @@
 """The skew-proof building blocks give what their naive versions give, and do spread the work."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.operators.cooccurrence import BLOCK_WORK, co_occurrences
 from halfstar.operators.histogram import histogram
 from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.operators.nearest import nearest_by_cosine
 from halfstar.operators.ordering import running_sums, with_position
-from halfstar.operators.pairs import tiled_pairs
 from halfstar.operators.profile import top_values, value_counts
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.operators.skew import hot_keys
@@ -141,12 +141,18 @@ def test_coverage_is_tested_once_and_per_key(spark):
     assert sorted(row[:2] for row in split if row.moved_back) == [(1, 3), (3, 1), (3, 2)]
 
 
-def test_tiles_hold_every_pair_once(spark, nothing_is_small):
-    groups = {1: range(40), 2: [5, 6], 3: [9]}
-    rows = [(key, member) for key, members in groups.items() for member in members]
-    pairs = tiled_pairs(literal_table(spark, rows, "key INT, m INT"), ["key"], "m", tile_rows=4)
-    expected = [(key, *pair) for key in groups for pair in combinations(groups[key], 2)]
-    assert_same_rows(pairs, expected)
+@pytest.mark.parametrize("min_common, block_work", [(1, BLOCK_WORK), (3, BLOCK_WORK), (2, 16)])
+def test_co_occurrences_equal_a_self_join(spark, nothing_is_small, min_common, block_work):
+    rng = random.Random(0)
+    lists = [range(-8, 9), [2**63 - 1], *({0, *rng.sample(range(5), 2)} for _ in range(12))]
+    cells = [(key, item, rng.random()) for key, items in enumerate(lists) for item in items]
+    sums = defaultdict(lambda: np.zeros(4))
+    for (key, a, x), (other_key, b, y) in combinations(sorted(cells), 2):
+        if key == other_key:
+            sums[a, b] += (1, x * y, x * x, y * y)
+    expected = [(*pair, int(n), *rest) for pair, (n, *rest) in sums.items() if n >= min_common]
+    given = literal_table(spark, cells, "user_id BIGINT, movie_id BIGINT, x DOUBLE")
+    assert_same_rows(co_occurrences(given, min_common, block_work), expected)
 
 
 def test_nearest_by_cosine_equals_comparing_all_pairs(spark):

@@ -33,7 +33,7 @@ def test_users_who_rated_the_best_movies_still_get_full_lists(spark):
     assert_same_rows(lists, [(u, *entry) for u in expected for entry in enumerate(expected[u], 1)])
 
 
-def test_keeping_prolific_raters_out_of_the_pairing_changes_nothing(spark, small_dir):
+def test_keeping_prolific_raters_out_of_the_search_changes_nothing(spark, small_dir):
     train = read_train(spark, small_dir)
     residuals = neighbours.residuals(train, fit_baseline(train))
     result = neighbours.similar_movies(residuals, prolific_share=0)

@@ -80,6 +80,20 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path):
     assert_same_rows(after(0, 1800), [(1, -1800, 1800, 3, 1, 4.0), apart[2]])
 
 
+def test_requests_and_events_meet_across_batches_up_to_a_day_apart(spark, tmp_path):
+    def after(requests, events):
+        deliver(tmp_path, "score_requests", requests)
+        deliver(tmp_path, "rating_feed", [(*event, 0) for event in events])
+        return QUERIES["stream_request_outcomes"](spark, str(tmp_path), f"{tmp_path}/output")
+
+    early_events = [(20, 2, 7, 2.0, 86_399), (30, 3, 7, 3.0, 86_400)]
+    assert_same_rows(after([(1, 1, 7, -1)], early_events), [(1, None, None, None)])
+    assert_same_rows(
+        after([(2, 2, 7, -1), (3, 3, 7, -1), (4, None, 7, -1)], [(10, 1, 7, 1.0, 86_399)]),
+        [(1, 10, 1.0, 86_400), (2, 20, 2.0, 86_400), (3, None, None, None), (4, None, None, None)],
+    )
+
+
 def test_an_upsert_table_can_be_read_as_of_any_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
     schema = "key INT, x INT"
