@@ -45,7 +45,8 @@ class Stages:
     def run(self, name: str, write: Callable[[str], object]) -> str:
         """Have ``write`` fill the stage's folder if need be, and return that folder."""
         folder, record = f"{self._output}/{name}", f"{self._output}/_finished/{name}"
-        if folders.read_note(self._spark, record) == self._inputs:
+        is_recorded = folders.read_note(self._spark, record) == self._inputs
+        if is_recorded and folders.exists(self._spark, folder):
             log.info("Keeping the finished stage in %s", folder)
             return folder
         # While the folder is rewritten, it is finished for no inputs at all.

@@ -60,10 +60,18 @@ def lookup(
     return _left_join(rows, as_build_side(table), keys).drop(SALT)
 
 
+def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys.withColumn("_mark", F.lit(True)), keys.columns)
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of the distinct ``keys``: a semi-join by way of :func:`lookup`."""
-    marked = lookup(rows, keys.withColumn("_matches", F.lit(True)), keys.columns)
-    return marked.where("_matches").drop("_matches")
+    return _marked(rows, keys).where(F.col("_mark").isNotNull()).drop("_mark")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The other rows: an anti-join by way of :func:`lookup`."""
+    return _marked(rows, keys).where(F.col("_mark").isNull()).drop("_mark")
 
 
 def cogroup(left: DataFrame, right: DataFrame, number: str, partitions: int) -> PandasCogroupedOps:

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import hot_keys
-from halfstar.session import shuffle_partitions
+from halfstar.operators.skew import hot_keys, pieces
 from halfstar.workspace import materialize
 
 _SLICE = "_slice"
@@ -20,7 +19,7 @@ _WHOLE_TABLE = "_whole_table"
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number consecutive ranges of the sorted rows. Stored, since range bounds are sampled."""
-    slices = shuffle_partitions(rows.sparkSession)
+    slices = pieces(rows.sparkSession)
     return materialize(
         # Ties are ordered by their source partition, so a flood of equal rows is cut as well.
         rows.withColumn(_SLICE, F.spark_partition_id())
@@ -43,8 +42,8 @@ def _with_carry(sliced: DataFrame, group: Sequence[str], values: Sequence[str])
             *[F.sum(value).over(whole).alias(f"_whole_{value}") for value in values],
         )
     )
-    # A piece starts with a slice or with a hot group, which makes at most three pieces per shuffle
-    # partition. So the broadcast doesn't grow with the data.
+    # A piece starts with a slice or with a hot group, and the number of shuffle partitions bounds
+    # both. So the broadcast doesn't grow with the data.
     return sliced.join(F.broadcast(carry), piece == F.col("_piece"), "left")
 
 

@@ -6,7 +6,7 @@ and it does no harm if a key is mistaken for a hot one.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
@@ -44,20 +44,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) ->
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
 
 
+def pieces(spark: SparkSession) -> int:
+    """Into how many pieces hot rows are cut: enough for hashing to deal them out evenly."""
+    return 4 * shuffle_partitions(spark)
+
+
 def salt_rows(rows: DataFrame, hot: Column) -> DataFrame:
-    """Add ``SALT``, which deals the rows of hot keys over as many values as there are partitions.
+    """Add ``SALT``, which deals the rows of hot keys over :func:`pieces` values.
 
     It mixes a row's ids with the partition that the row comes from. That separates exact copies
     too, and a task that is run again after losing its executor sends every row the same way.
     """
     ids = [column for column in ID_COLUMNS if column in rows.columns]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), shuffle_partitions(rows.sparkSession))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), pieces(rows.sparkSession))
     return rows.withColumn(SALT, F.when(hot, salt).otherwise(0))
 
 
 def salt_table(table: DataFrame, hot: Column) -> DataFrame:
     """Add ``SALT`` to the other side of a join, repeating a hot key's row for every salt."""
-    last = F.when(hot, shuffle_partitions(table.sparkSession) - 1).otherwise(0)
+    last = F.when(hot, pieces(table.sparkSession) - 1).otherwise(0)
     return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 

@@ -41,6 +41,13 @@ def both_sides(train: DataFrame, validation: DataFrame) -> DataFrame:
     )
 
 
+def _exact(share: Fraction | float) -> Fraction:
+    """The share as it is written. In floating point, 0.07 of 100 rows would round up to 8."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"The held-out share must lie between 0 and 1, not {share}")
+    return Fraction(share).limit_denominator()
+
+
 def _stratum(ratings: DataFrame) -> Column:
     """The number of a rating's right-closed interval between the distinct quartiles."""
     counts = ratings.groupBy(F.lit("rating").alias("column"), F.col("rating").alias("value"))
@@ -79,7 +86,7 @@ def _draw_limits(drawn: DataFrame, share: Fraction) -> tuple[Column, Column]:
 
 
 def stratified_holdout(
-    ratings: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = SEED
+    ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``stratum`` and ``held``, true for exactly ``share`` of each stratum, rounded up.
 
@@ -87,8 +94,7 @@ def stratified_holdout(
     Counting lots per bucket decides all buckets but one per stratum, so only about one row in 4096
     is ever sorted and the table itself is not shuffled.
     """
-    if not 0 <= share <= 1:
-        raise ValueError(f"The held-out share must lie between 0 and 1, not {share}")
+    share = _exact(share)
     bucket = F.substring(_lot(seed), 1, _BUCKET_DIGITS)
     drawn = materialize(ratings.withColumns({"stratum": _stratum(ratings), "_bucket": bucket}))
     last_bucket, remainder = _draw_limits(drawn, share)
@@ -129,7 +135,7 @@ def ensure_coverage(tagged: DataFrame, keys: Sequence[str] = ID_COLUMNS) -> Data
 
 
 def coverage_split(
-    ratings: DataFrame, share: Fraction = HOLDOUT_SHARE, seed: int = SEED
+    ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """A stratified holdout in which every validation user and movie also occurs in training."""
     return ensure_coverage(stratified_holdout(ratings, share, seed).drop("stratum"))
@@ -152,11 +158,12 @@ def with_rejected(train: DataFrame, marked: DataFrame) -> DataFrame:
     return train.unionByName(side(marked, TRAIN).select(*train.columns))
 
 
-def latest_holdout(ratings: DataFrame, share: Fraction = HOLDOUT_SHARE) -> DataFrame:
+def latest_holdout(ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE) -> DataFrame:
     """Add ``dataset``, holding out the latest ``share`` of each user's ratings, rounded up.
 
     A user's earliest rating always trains, so every validation user is known.
     """
+    share = _exact(share)
     placed = with_position(ratings, ["user_id"], ["ts", "movie_id", "rating"])
     size = F.col("group_size")
     n_train = F.greatest(size - ceil_quotient(size * share.numerator, share.denominator), F.lit(1))

@@ -1,4 +1,4 @@
-"""Parquet result tables that a streaming job fills one micro-batch at a time.
+"""Parquet tables that a stream or a recurring merge fills one numbered batch at a time.
 
 Each batch has a folder of its own, which a repeated batch replaces, so a restart doubles nothing.
 A batch writes only what it changed, however large the table has become.
@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import matching
+from halfstar.operators.joins import matching, not_matching
 from halfstar.sources import folders
 from halfstar.sources.tables import literal_table
 
-# The batch id under which a job stores what it knows before the stream starts.
-BEFORE_STREAM = -1
 COMPACT_EVERY = 16
 
+_BEFORE_FIRST_BATCH = -1
 _BATCH = "batch_id"
 _COMMIT_MARKER = "_COMMITTED"
 
@@ -42,10 +41,10 @@ class AppendTable:
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def batches(self, before: float = inf) -> list[int]:
-        """The ids of the finished batches, in order. Only the newest one can be unfinished."""
+        """The batch ids in order, up to the last one that finished."""
         names = (name.partition("=") for name in folders.children(self._spark, self._path))
         ids = sorted(int(id_) for name, _, id_ in names if name == _BATCH and int(id_) < before)
-        if ids and not folders.exists(self._spark, f"{self._folder(ids[-1])}/{_COMMIT_MARKER}"):
+        while ids and not folders.exists(self._spark, f"{self._folder(ids[-1])}/{_COMMIT_MARKER}"):
             ids.pop()
         return ids
 
@@ -65,36 +64,52 @@ class AppendTable:
 class UpsertTable:
     """A table in which a batch's rows replace all earlier rows with the same ``keys``.
 
-    Readers pick each key's newest rows. Now and then the whole table is written out, so that they
-    never have more than a few batches of changes to go through.
+    It consists of a snapshot and the changes since. Every ``COMPACT_EVERY`` batches a new snapshot
+    is written, so that readers never have many batches of changes to go through.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self.keys = list(keys)
         self._changes = AppendTable(spark, f"{path}/changes", schema)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._keys = keys
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Store the rows that the table has before its first batch. By default it has none."""
+        self._snapshots.write(rows, _BEFORE_FIRST_BATCH)
+
+    def is_initialized(self) -> bool:
+        """Whether the table has a snapshot to start from."""
+        return bool(self._snapshots.batches())
+
+    def next_batch_id(self) -> int:
+        """The id after the last finished batch, for writers that don't bring their own."""
+        return max(self._changes.batches(), default=_BEFORE_FIRST_BATCH) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's changes and return them as stored."""
         stored = self._changes.write(rows, batch_id)
         if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            earlier = self.read(before=batch_id).withColumn(_BATCH, F.lit(batch_id - 1))
-            versions = earlier.unionByName(stored.withColumn(_BATCH, F.lit(batch_id)))
-            self._snapshots.write(self._newest(versions), batch_id)
+            whole = self._combine(self._snapshots.batches(batch_id), self._changes.batches())
+            self._snapshots.write(whole, batch_id)
         return stored
 
     def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
-        """The table now, or before a given batch; only the keys that match ``among``, if given."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        covered = max(snapshot, default=-inf)
-        changes = [id_ for id_ in self._changes.batches(before) if id_ > covered]
-        versions = self._changes.read_batches(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read_batches(snapshot))
+        """The table now, or before a given batch; only the rows that match ``among``, if given."""
+        return self._combine(self._snapshots.batches(before), self._changes.batches(before), among)
+
+    def _combine(
+        self, snapshots: list[int], changes: list[int], among: DataFrame | None = None
+    ) -> DataFrame:
+        """The last of the snapshots, with the later ones of the changes applied."""
+        changes = [id_ for id_ in changes if id_ > max(snapshots, default=-inf)]
+        kept = self._snapshots.read_batches(snapshots[-1:])
+        changed = self._changes.read_batches(changes)
+        changed_keys = changed.select(*self.keys).distinct()
         if among is not None:
-            versions = matching(versions, among.distinct())
-        return self._newest(versions) if len(snapshot + changes) > 1 else versions.drop(_BATCH)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _BATCH)
+            kept, changed = (matching(rows, among.distinct()) for rows in (kept, changed))
+        if snapshots and changes:
+            kept = not_matching(kept, changed_keys)
+        if len(changes) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
+            changed = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return kept.unionByName(changed).drop(_BATCH)

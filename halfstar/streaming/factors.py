@@ -15,10 +15,10 @@ from halfstar.operators.features import (
 )
 from halfstar.operators.graph import OTHER_END
 from halfstar.operators.joins import lookup
+from halfstar.sources.batches import UpsertTable
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import VersionedTable
 from halfstar.streaming.job import StreamJob
-from halfstar.streaming.tables import BEFORE_STREAM, UpsertTable
 from halfstar.workspace import materialize
 
 
@@ -52,8 +52,8 @@ class OnlineFactorStream(StreamJob):
         mean = VersionedTable(spark, f"{output}/mean")
         if not mean.committed():
             model = fit_factors(rated(history), settings, keep_equations=True)
-            self._tables["user_id"].write(model.users, BEFORE_STREAM)
-            self._tables["movie_id"].write(model.movies, BEFORE_STREAM)
+            self._tables["user_id"].initialize(model.users)
+            self._tables["movie_id"].initialize(model.movies)
             mean.write(literal_table(spark, [[model.mu]], "mu DOUBLE"))
         self._mu = mean.read().first().mu or (LOWEST_RATING + HIGHEST_RATING) / 2
 

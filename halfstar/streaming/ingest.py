@@ -7,6 +7,7 @@ from halfstar.functions.numeric import finite_or_null
 from halfstar.operators.features import counted_events, enrich
 from halfstar.operators.timeline import session_parts, sessions
 from halfstar.session import concurrently
+from halfstar.sources.batches import AppendTable, UpsertTable
 from halfstar.sources.lines import (
     STATUSES,
     classify_rating_lines,
@@ -16,7 +17,6 @@ from halfstar.sources.lines import (
 )
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming.job import StreamJob
-from halfstar.streaming.tables import AppendTable, UpsertTable
 from halfstar.workspace import materialize
 
 SESSION_GAP_SECONDS = 1800

@@ -9,9 +9,9 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import USUAL_PENALTY, fit
 from halfstar.operators.features import count_and_total, counted_events, rated
 from halfstar.operators.ordering import last_per_key, top_per_group
+from halfstar.sources.batches import UpsertTable
 from halfstar.sources.versions import VersionedTable
 from halfstar.streaming.job import StreamJob
-from halfstar.streaming.tables import UpsertTable
 from halfstar.workspace import materialize
 
 _TOTALS = "n BIGINT, total DOUBLE"

@@ -13,8 +13,8 @@ from halfstar.operators.features import counted_events, enrich, rated, training_
 from halfstar.operators.joins import matching
 from halfstar.operators.timeline import period_of, with_next_event
 from halfstar.session import concurrently
+from halfstar.sources.batches import AppendTable, UpsertTable
 from halfstar.streaming.job import StreamJob
-from halfstar.streaming.tables import AppendTable, UpsertTable
 
 LATE_AFTER_SECONDS = 3600
 

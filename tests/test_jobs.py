@@ -154,6 +154,10 @@ def test_the_feed_may_be_merged_in_any_batches_and_order(spark, awkward_dir, tmp
         current.apply(feed.where(batch))
     assert_matches_statement(current.read(), "merge_rating_feed", awkward_dir)
 
+    before = file_times(tmp_path)
+    current.apply(feed)
+    assert file_times(tmp_path) == before
+
 
 def test_an_older_change_does_not_bring_back_a_removed_movie(spark, awkward_dir, tmp_path):
     catalogue, movies = Catalogue(spark, str(tmp_path)), read_table(spark, awkward_dir, "movies")
@@ -167,11 +171,15 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, awkward_dir, tmp_path,
     current = CurrentRatings(spark, str(tmp_path))
     current.initialize(read_table(spark, awkward_dir, "ratings"))
     earlier = current.read().collect()
-    monkeypatch.setattr("halfstar.sources.folders.write_note", stop)
-    with pytest.raises(KeyboardInterrupt):
-        current.apply(read_table(spark, awkward_dir, "rating_feed"))
+    feed = read_table(spark, awkward_dir, "rating_feed")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr("halfstar.sources.folders.write_note", stop)
+        current.apply(feed)
     assert_same_rows(current.read(), earlier)
 
+    current.apply(feed)
+    assert_matches_statement(current.read(), "merge_rating_feed", awkward_dir)
+
 
 def test_refreshes_count_each_event_once(spark, awkward_dir, tmp_path, monkeypatch):
     model = RefreshableModel(spark, str(tmp_path))

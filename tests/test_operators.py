@@ -17,7 +17,7 @@ from halfstar.operators.ordering import running_sums, with_position
 from halfstar.operators.profile import top_values, value_counts
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.operators.skew import hot_keys
-from halfstar.operators.split import ensure_coverage, stratified_holdout
+from halfstar.operators.split import ensure_coverage, latest_holdout, side, stratified_holdout
 from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 from tests.support import assert_same_rows, executed_plan, settings, table
@@ -122,6 +122,12 @@ def test_a_stratum_holds_out_its_share_rounded_up_even_among_copies(spark):
     assert_same_rows(held, [(0, True, 2), (0, False, 9)])
 
 
+def test_a_share_given_as_a_float_is_taken_as_written(spark):
+    ratings = table(spark, "ratings", [(1, 1, 3.0, ts) for ts in range(100)])
+    assert stratified_holdout(ratings, share=0.07).where("held").count() == 7
+    assert side(latest_holdout(ratings, share=0.07), "validation").agg(F.min("ts")).first() == (93,)
+
+
 def test_the_holdout_follows_the_seed_and_not_the_partitioning(spark):
     rows = [(user, user % 7, 1.0 + user % 4, user) for user in range(200)] + [(1, 1, 1e30, None)]
     ratings = table(spark, "ratings", rows)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import rmse
 from halfstar.plans.inputs import read_train
 from halfstar.plans.registry import QUERIES
+from halfstar.sources.batches import UpsertTable
 from halfstar.sources.tables import literal_table, stream_table
-from halfstar.streaming import tables
 from halfstar.streaming.factors import OnlineFactorStream
 from halfstar.streaming.ingest import SessionStream
 from halfstar.streaming.job import StreamJob
@@ -56,7 +56,7 @@ def crash_after_writing():
 @pytest.mark.parametrize("name", STATED_STREAMS)
 def test_three_deliveries_and_a_crash_give_the_batch_result(spark, tmp_path, monkeypatch, name):
     data_dir, output = f"{tmp_path}/data", f"{tmp_path}/output"
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr("halfstar.sources.batches.COMPACT_EVERY", 2)
     for delivery in range(3):
         for table_name, rows in awkward_tables.build().items():
             if table_name in ARRIVING or delivery == 0:
@@ -95,13 +95,14 @@ def test_requests_and_events_meet_across_batches_up_to_a_day_apart(spark, tmp_pa
 
 
 def test_an_upsert_table_can_be_read_as_of_any_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr("halfstar.sources.batches.COMPACT_EVERY", 2)
     schema = "key INT, x INT"
-    upserts = tables.UpsertTable(spark, str(tmp_path), schema, ["key"])
+    upserts = UpsertTable(spark, str(tmp_path), schema, ["key"])
     batches = [[(1, 0), (1, 1), (None, 0)], [(2, 1)], [(None, 2)], [(1, 3)]]
     for batch_id, rows in enumerate(batches):
         upserts.write(literal_table(spark, rows, schema), batch_id)
-    literal_table(spark, [(1, 4)], schema).write.parquet(f"{tmp_path}/changes/batch_id=4")
+    for unfinished in ("changes/batch_id=4", "snapshots/batch_id=4", "snapshots/batch_id=6"):
+        literal_table(spark, [(1, 4)], schema).write.parquet(f"{tmp_path}/{unfinished}")
 
     assert_same_rows(upserts.read(before=0), [])
     assert_same_rows(upserts.read(before=2), batches[0] + batches[1])
