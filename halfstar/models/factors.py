@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.linalg import solve_ridge
 from halfstar.functions.numeric import double
-from halfstar.functions.sqltext import dot, sql_array
+from halfstar.functions.sqltext import dot, sql_array, sql_double
 from halfstar.models.fitting import USUAL_PENALTY, fit
 from halfstar.operators.features import pair_totals, within_scale
 from halfstar.operators.graph import OTHER_END, RatingGraph
@@ -27,8 +27,11 @@ _NOISE_STEPS = 1 << 20
 class FactorSettings:
     """The size of the model, and the least-squares steps that follow from it."""
 
-    rank: int = 6
-    factor_penalty: float = 25.0
+    rank: int = 4
+    factor_penalty: float = 5.0
+    # Added to the factor penalty for each of an id's ratings (Zhou et al., 2008). Without it, the
+    # larger the data, the more of the factors go to memorizing the few most-rated movies.
+    penalty_per_rating: float = 0.05
     bias_penalty: float = USUAL_PENALTY
     rounds: int = 4
 
@@ -45,13 +48,17 @@ class FactorSettings:
         An edge has its ratings' ``n`` and ``total``, and the other end's ``bias`` and ``factors``.
         """
         features = ["1D", *(f"factors[{slot}]" for slot in range(self.rank))]
-        products = combinations_with_replacement(features, 2)
+        ridge = sql_double(self.penalty_per_rating)
+        products = [
+            f"{x} * {y} + {ridge}" if x == y != features[0] else f"{x} * {y}"
+            for x, y in combinations_with_replacement(features, 2)
+        ]
         return (
             edges.withColumn("target", F.col("total") - F.col("n") * (double(mu) + F.col("bias")))
             .groupBy(key)
             .agg(
                 F.sum("n").alias("n"),
-                sql_array(f"sum(n * {x} * {y})" for x, y in products).alias("gram"),
+                sql_array(f"sum(n * ({product}))" for product in products).alias("gram"),
                 sql_array(f"sum(target * {x})" for x in features).alias("moment"),
             )
         )

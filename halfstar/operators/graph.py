@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.features import KINDS, per_kind
 from halfstar.operators.joins import RepeatedLookup, lookup
-from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import LoopState, materialize
 
@@ -27,8 +26,8 @@ class RatingGraph:
     def __init__(self, edges: DataFrame):
         # In this order a task sees whole users, so their partial sums reduce to one row each.
         # Ranges still cut a prolific user's edges.
-        by_user = edges.repartitionByRange(shuffle_partitions(edges.sparkSession), *ID_COLUMNS)
-        self.edges = materialize(by_user.sortWithinPartitions(*ID_COLUMNS))
+        by_user = edges.repartitionByRange(*ID_COLUMNS).sortWithinPartitions(*ID_COLUMNS)
+        self.edges = materialize(by_user)
         self._lookups = {key: RepeatedLookup(self.edges, key) for key in ID_COLUMNS}
 
     def attach(self, nodes: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import hot_keys, pieces
+from halfstar.operators.skew import hot_keys, least_hot_rows, pieces
+from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
 _SLICE = "_slice"
@@ -19,7 +20,8 @@ _WHOLE_TABLE = "_whole_table"
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number consecutive ranges of the sorted rows. Stored, since range bounds are sampled."""
-    slices = pieces(rows.sparkSession)
+    spark = rows.sparkSession
+    slices = min(pieces(spark), 4 * rows.count() // least_hot_rows(spark) + 1)
     return materialize(
         # Ties are ordered by their source partition, so a flood of equal rows is cut as well.
         rows.withColumn(_SLICE, F.spark_partition_id())
@@ -70,6 +72,8 @@ def running_sums(
         sliced = _slice(rows.where(hot), group, order)
         unsliced = rows.where(~hot).withColumn(_SLICE, F.lit(_UNSLICED))
         rows = _with_carry(sliced, group, values).unionByName(unsliced, allowMissingColumns=True)
+        # A fixed number, or adaptive execution would reunite slices that compress well.
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), *group, _SLICE)
         piece = Window.partitionBy(*group, _SLICE)
     earlier = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -21,6 +21,11 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLE_HITS = 100
 
 
+def least_hot_rows(spark: SparkSession) -> int:
+    """The session's value of ``HOT_KEY_ROWS``."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
     """A predicate that holds for the hot values of ``keys``, or None if there are none.
 
@@ -29,7 +34,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) ->
     one row per key with that count; otherwise counts are estimated from a sample.
     """
     spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    least_rows = least_hot_rows(spark)
     # The casts make the predicate agree on a table whose keys have narrower or wider types.
     typed = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     digest = f"xxhash64({', '.join(typed)})"

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from halfstar.plans.ingestion import read_archive_lines
+from halfstar.plans.registry import QUERIES
 from halfstar.session import concurrently
 from halfstar.sources.archives import archive_lines, inflate, read_zip_folder, unreadable_archives
 from halfstar.sources.lines import (
@@ -20,7 +21,15 @@ from halfstar.sources.sinks import write_delimited, write_table
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import VersionedTable
 from halfstar.workspace import LoopState, intermediate_tables, materialize, shared_folder
-from tests.support import assert_same_rows, duck, lines_in_one_go, table, zipped
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    duck,
+    lines_in_one_go,
+    table,
+    write_tables,
+    zipped,
+)
 
 
 def lines(spark, *texts):
@@ -53,6 +62,22 @@ def test_movie_lines_keep_quotes_and_extra_separators(spark):
     assert_same_rows(parsed.drop("line_id"), expected)
 
 
+@pytest.mark.parametrize("name", ["read_ratings", "quarantine_rating_lines", "read_movies"])
+def test_randomly_damaged_lines_are_read_as_the_statements_read_them(spark, tmp_path, name):
+    rng = random.Random(0)
+    scraps = ["", ":", "::", " ", "\t", "-", ".", "NA", "0", "9" * 18, '"', "é", "\r", "\x00", "e5"]
+    texts = []
+    for _ in range(3000):
+        text = "12::34::4.5::678"
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(scraps) + text[at + rng.randrange(4) :]
+        texts.append(text)
+    rating_lines = [(line_id, "a.dat", text) for line_id, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, rating_lines=rating_lines, movie_lines=list(enumerate(texts)))
+    assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
+
+
 def test_a_folder_of_text_files_is_parsed_like_the_table(spark, tmp_path):
     (tmp_path / "a.dat").write_bytes(b"1::2::3::4\r\nbad\r\n")
     (tmp_path / "b.dat").write_bytes(b"5::6::NA::7")
