@@ -17,6 +17,7 @@ from halfstar.operators.joins import lookup
 from halfstar.sources.sinks import write_tables
 from halfstar.sources.tables import ID_COLUMNS, literal_table
 from halfstar.sources.versions import VersionedFolder
+from halfstar.workspace import intermediate_tables
 
 _SUMMARY_SCHEMA = "mu DOUBLE, n BIGINT, penalty DOUBLE, keys ARRAY<ARRAY<STRING>>"
 
@@ -154,7 +155,8 @@ class AdditiveModel:
     ) -> "AdditiveModel":
         """The model at ``path``, fitted only the first time, so that a restart keeps it fixed."""
         if not VersionedFolder(spark, path).committed():
-            fit().save(path)
+            with intermediate_tables():
+                fit().save(path)
         return cls.load(spark, path)
 
 

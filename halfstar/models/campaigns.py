@@ -142,7 +142,7 @@ def find_campaigns(
     the account's pushes in it. ``n_campaigns`` counts all that the account was seen in, which tells
     a hired account from a bystander who happened to agree.
     """
-    hour = F.floor(F.col("ts") / _SECONDS_PER_HOUR)
+    hour = F.when(F.col("ts") > 0, F.floor(F.col("ts") / _SECONDS_PER_HOUR))
     ratings = ratings.withColumns({"hour": hour, "direction": _direction()})
     campaign = ["movie_id", "direction", "from_ts", "until_ts", "surprise"]
     hours = materialize(_campaign_hours(ratings, settings))

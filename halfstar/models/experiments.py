@@ -73,7 +73,7 @@ def ablation(train: DataFrame, probe: DataFrame, keys: Sequence[str], penalty: f
         spark, lambda: fit_path(train, keys, [penalty]), lambda: _variance(train)
     )
 
-    def judge(index: int, left_out: str) -> tuple:
+    def measure(index: int, left_out: str) -> tuple:
         later = keys[index + 1 :]
         if index:
             path = extend_path(full.truncated(index), row_totals(train, keys), later)
@@ -83,7 +83,7 @@ def ablation(train: DataFrame, probe: DataFrame, keys: Sequence[str], penalty: f
         _, train_rmse = _training_progress(model, variance)[-1]
         return left_out, train_rmse, model.transform(probe, fallback=True).agg(rmse()).first()[0]
 
-    variants = [partial(judge, index, name) for index, name in enumerate([*keys, "none"])]
+    variants = [partial(measure, index, name) for index, name in enumerate([*keys, "none"])]
     schema = "left_out STRING, train_rmse DOUBLE, probe_rmse DOUBLE"
     return literal_table(spark, concurrently(spark, *variants), schema)
 

@@ -46,7 +46,7 @@ def _nested_errors(genre: AdditiveModel, movie: AdditiveModel, probe: DataFrame)
 
 
 def compare_models(train: DataFrame, probe: DataFrame) -> Comparison:
-    """Fit and judge all ten models on enriched rows.
+    """Fit and score all ten models on enriched rows.
 
     Two fits suffice: the models of a chain share their earlier effects, and the unregularized movie
     chain is the tuned one at penalty 0. The penalty is tuned on the rows that it is judged on, so

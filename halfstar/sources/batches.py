@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from halfstar.operators.joins import matching, not_matching
 from halfstar.sources import folders
 from halfstar.sources.tables import literal_table
+from halfstar.workspace import materialize
 
 COMPACT_EVERY = 16
 
@@ -93,6 +94,13 @@ class UpsertTable:
             self._snapshots.write(whole, batch_id)
         return stored
 
+    def add(self, increments: DataFrame, batch_id: int) -> None:
+        """Store a batch that adds its rows, column by column, to their keys' earlier values."""
+        sums = [F.sum(name).alias(name) for name in increments.drop(*self.keys).columns]
+        increments = materialize(increments.groupBy(*self.keys).agg(*sums))
+        earlier = self.read(before=batch_id, among=increments.select(*self.keys))
+        self.write(earlier.unionByName(increments).groupBy(*self.keys).agg(*sums), batch_id)
+
     def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
         """The table now, or before a given batch; only the rows that match ``among``, if given."""
         return self._combine(self._snapshots.batches(before), self._changes.batches(before), among)

@@ -19,7 +19,7 @@ from halfstar.sources.batches import UpsertTable
 from halfstar.sources.tables import literal_table
 from halfstar.sources.versions import VersionedTable
 from halfstar.streaming.job import StreamJob
-from halfstar.workspace import materialize
+from halfstar.workspace import intermediate_tables
 
 
 class OnlineFactorStream(StreamJob):
@@ -51,12 +51,17 @@ class OnlineFactorStream(StreamJob):
         }
         mean = VersionedTable(spark, f"{output}/mean")
         if not mean.committed():
-            model = fit_factors(rated(history), settings, keep_equations=True)
-            self._tables["user_id"].initialize(model.users)
-            self._tables["movie_id"].initialize(model.movies)
-            mean.write(literal_table(spark, [[model.mu]], "mu DOUBLE"))
+            mean.write(literal_table(spark, [[self._fit_history(history)]], "mu DOUBLE"))
         self._mu = mean.read().first().mu or (LOWEST_RATING + HIGHEST_RATING) / 2
 
+    @intermediate_tables()
+    def _fit_history(self, history: DataFrame) -> float | None:
+        """Fill both tables from a full fit, and return its mean."""
+        model = fit_factors(rated(history), self._settings, keep_equations=True)
+        self._tables["user_id"].initialize(model.users)
+        self._tables["movie_id"].initialize(model.movies)
+        return model.mu
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return counted_events(stream.drop("ts", "logged_at"))
 
@@ -75,7 +80,7 @@ class OnlineFactorStream(StreamJob):
         return self._tables[key].write(settings.solve(settings.add_up(equations, key)), batch_id)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = materialize(pair_totals(within_scale(batch)))
+        pairs = self.staged(pair_totals(within_scale(batch)))
         users = self._update("user_id", pairs, self._known("movie_id", pairs, batch_id), batch_id)
         self._update("movie_id", pairs, users, batch_id)
 

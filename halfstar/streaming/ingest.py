@@ -17,7 +17,6 @@ from halfstar.sources.lines import (
 )
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming.job import StreamJob
-from halfstar.workspace import materialize
 
 SESSION_GAP_SECONDS = 1800
 
@@ -46,7 +45,7 @@ class RatingFileStream(StreamJob):
         return classify_rating_lines(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch)
+        lines = self.staged(batch)
         rating = F.when(F.col("status") == "good", finite_or_null("rating"))
         counts = lines.groupBy("file_name").agg(
             *status_counts(), F.count(rating).alias("n_rated"), F.sum(rating).alias("total")
@@ -83,7 +82,7 @@ class TrainingRowStream(StreamJob):
         return counted_events(stream.drop("logged_at"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._training.write(enrich(materialize(batch), self._movies), batch_id)
+        self._training.write(enrich(self.staged(batch), self._movies), batch_id)
 
     def result(self) -> DataFrame:
         return self._training.read()

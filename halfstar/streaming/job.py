@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.workspace import intermediate_tables
+from halfstar.workspace import intermediate_tables, materialize
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,6 +61,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch. It can be read while the job runs."""
 
+    def staged(self, batch: DataFrame) -> DataFrame:
+        """The batch as a stored table of the job's own session.
+
+        It can then be read twice without running the stateful operators again, and its joins get
+        adaptive execution with its handling of skew, which a stateful stream's session turns off.
+        """
+        return materialize(batch, self.spark)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="1 minute"``."""
         with _state_defaults(self.spark):

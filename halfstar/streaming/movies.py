@@ -12,7 +12,6 @@ from halfstar.operators.ordering import last_per_key, top_per_group
 from halfstar.sources.batches import UpsertTable
 from halfstar.sources.versions import VersionedTable
 from halfstar.streaming.job import StreamJob
-from halfstar.workspace import materialize
 
 _TOTALS = "n BIGINT, total DOUBLE"
 
@@ -59,13 +58,8 @@ class CurrentRatingStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = self._pairs.write(batch, batch_id)
         old = self._pairs.read(before=batch_id, among=new.drop("rating"))
-        terms = (
-            self._movies.read(before=batch_id, among=new.select("movie_id"))
-            .unionByName(self._contributions(new, +1))
-            .unionByName(self._contributions(old, -1))
-        )
-        sums = [F.sum(name).alias(name) for name in terms.drop("movie_id").columns]
-        self._movies.write(terms.groupBy("movie_id").agg(*sums), batch_id)
+        increments = self._contributions(new, +1).unionByName(self._contributions(old, -1))
+        self._movies.add(increments, batch_id)
 
     def result(self) -> DataFrame:
         mean = F.try_divide("total", "n_current").alias("mean_rating")
@@ -140,7 +134,7 @@ class TrendingStream(StreamJob):
         return top_per_group(counts, ["window_start"], [F.desc("n"), "movie_id"], self._k)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        challengers = materialize(self._top(batch))
+        challengers = self.staged(self._top(batch))
         leaders = self._leaders.read(before=batch_id, among=challengers.select("window_start"))
         latest = last_per_key(leaders.unionByName(challengers), ["window_start", "movie_id"], ["n"])
         self._leaders.write(self._top(latest), batch_id)

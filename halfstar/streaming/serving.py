@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date
-from halfstar.functions.metrics import mean_error, rmse
+from halfstar.functions.metrics import error, squared_error
 from halfstar.models.additive import AdditiveModel, is_covered, is_seen
 from halfstar.models.fitting import GENRE_USER, USUAL_PENALTY, fit, fit_baseline
 from halfstar.operators.features import counted_events, enrich, rated, training_rows
@@ -62,6 +62,8 @@ class ScoringStream(StreamJob):
 class DailyErrorStream(StreamJob):
     """A fixed model's error on each day's live ratings. Late events correct their own day."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, output: str, history: DataFrame):
         super().__init__(spark, output)
         self._model = AdditiveModel.load_or_publish(
@@ -70,31 +72,31 @@ class DailyErrorStream(StreamJob):
         self._days = UpsertTable(
             spark,
             f"{output}/days",
-            "rating_day DATE, n BIGINT, n_cold BIGINT, n_late BIGINT, rmse DOUBLE, "
-            "mean_error DOUBLE",
+            "rating_day DATE, n BIGINT, n_cold BIGINT, n_late BIGINT, squares DOUBLE, lean DOUBLE",
             keys=["rating_day"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        return counted_events(stream)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Decimals keep the microseconds, and can't overflow on a wild `ts`.
         delay = F.unix_micros("logged_at").cast("decimal(19, 0)") / 1_000_000 - F.col("ts")
-        return (
-            self._model.transform(counted_events(stream), fallback=True)
-            .groupBy(utc_date("ts").alias("rating_day"))
-            .agg(
-                F.count("*").alias("n"),
-                F.count_if(~is_covered()).alias("n_cold"),
-                F.count_if(delay > LATE_AFTER_SECONDS).alias("n_late"),
-                rmse().alias("rmse"),
-                mean_error().alias("mean_error"),
-            )
+        events = self.staged(batch).withColumn("rating_day", utc_date("ts"))
+        increments = self._model.transform(events, fallback=True).select(
+            "rating_day",
+            F.lit(1).alias("n"),
+            F.when(is_covered(), 0).otherwise(1).alias("n_cold"),
+            F.when(delay > LATE_AFTER_SECONDS, 1).otherwise(0).alias("n_late"),
+            squared_error().alias("squares"),
+            error().alias("lean"),
         )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.write(batch, batch_id)
+        self._days.add(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self._days.read()
+        n = F.col("n")
+        means = {"rmse": F.sqrt(F.col("squares") / n), "mean_error": F.col("lean") / n}
+        return self._days.read().withColumns(means).drop("squares", "lean")
 
 
 def requests_and_events(requests: DataFrame, feed: DataFrame) -> DataFrame:

@@ -49,8 +49,7 @@ def intermediate_tables() -> Iterator[None]:
         yield
 
 
-def _store(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
-    spark = rows.sparkSession
+def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/halfstar-scratch")
     if scope := _SCOPE.get():
         scope.callback(folder.remove)
@@ -58,12 +57,12 @@ def _store(rows: DataFrame) -> tuple[DataFrame, TemporaryFolder]:
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a stored table of their own or the given session.
 
     It lasts to the end of the enclosing :func:`intermediate_tables`, or else of the application.
     """
-    return _store(rows)[0]
+    return _store(rows, session or rows.sparkSession)[0]
 
 
 def materialize_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
@@ -79,7 +78,7 @@ class LoopState:
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store the next state. The one returned before must not be read again."""
-        stored, folder = _store(rows)
+        stored, folder = _store(rows, rows.sparkSession)
         if self._folder:
             self._folder.remove()
         self._folder = folder

@@ -1,11 +1,15 @@
 """Lines, archives and stored results. Damaged lines and archives are made up for the tests."""
 
+import pickle
 import random
+import subprocess
+import sys
 import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from halfstar.plans.ingestion import read_archive_lines
 from halfstar.plans.registry import QUERIES
@@ -139,6 +143,23 @@ def test_zip_files_are_numbered_in_path_order(spark, tmp_path):
     assert_same_rows(found.select("archive_id", "line"), [(1, "a.zip"), (2, "b.zip")])
 
 
+def test_executors_need_no_copy_of_the_package(spark, awkward_dir, monkeypatch):
+    shipped, dumps = [], CloudPickleSerializer.dumps
+
+    def record(serializer, command):
+        shipped.append(dumps(serializer, command))
+        return shipped[-1]
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", record)
+    for name in ("read_archive_lines", "similar_movies", "factor_movie_neighbours"):
+        QUERIES[name](spark, awkward_dir)
+    without_package = (
+        "import pickle, sys; sys.modules['halfstar'] = None; "
+        "assert [pickle.loads(command) for command in pickle.load(sys.stdin.buffer)]"
+    )
+    subprocess.run([sys.executable, "-c", without_package], input=pickle.dumps(shipped), check=True)
+
+
 def test_delimited_files_keep_every_digit_and_null(spark, tmp_path):
     rows = [(2**63 - 1, 0.1 + 0.2), (1, None), (2, 1e-300)]
     stored = write_delimited(literal_table(spark, rows, "id BIGINT, x DOUBLE"), f"{tmp_path}/out")

@@ -125,14 +125,14 @@ def test_online_factors_predict_unseen_live_ratings_better(spark, medium_dir, tm
     deliver(tmp_path, "rating_feed", events[2::3])
     job = OnlineFactorStream(spark, f"{tmp_path}/output", read_train(spark, medium_dir))
 
-    def judge():
+    def measure():
         model = job.model()
         figures = [F.count("prediction"), rmse(F.coalesce("prediction", F.lit(model.mu)))]
         return model.predict(held_out).agg(*figures).first()
 
-    personal_before, error_before = judge()
+    personal_before, error_before = measure()
     job.catch_up(stream_table(spark, str(tmp_path), "rating_feed", bytes_per_batch=1))
-    personal_after, error_after = judge()
+    personal_after, error_after = measure()
     assert personal_after > personal_before
     assert error_after < 0.95 * error_before
 
