@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.sources import folders
+
 SCHEMAS = {
     "ratings": "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts BIGINT",
     "movies": "movie_id BIGINT, title STRING, genres STRING",
@@ -46,6 +48,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The table as a stream of the files that it has now and that are added later."""
+    if not folders.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # A file stream takes a folder or a pattern. This pattern matches a single file as well.
     pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)

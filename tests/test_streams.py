@@ -110,6 +110,11 @@ def test_an_upsert_table_can_be_read_as_of_any_batch(spark, tmp_path, monkeypatc
     assert_same_rows(upserts.read(), [(1, 3), (2, 1), (None, 2)])
 
 
+def test_a_missing_table_is_not_taken_for_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="rating_feed"):
+        stream_table(spark, str(tmp_path), "rating_feed")
+
+
 def test_a_job_leaves_the_session_settings_alone(spark, empty_dir):
     before = spark.conf.getAll
     QUERIES["stream_enrich_ratings"](spark, empty_dir)
