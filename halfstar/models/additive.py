@@ -48,11 +48,14 @@ class Effect:
     def name(self) -> str:
         return key_name(self.columns)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``b_<name>`` and ``n_<name>``, both null for a value that training lacks."""
+    def attach(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Add ``b_<name>`` and ``n_<name>``, both null for a value that training lacks.
+
+        Hot values are those of the rows, or of ``like``; for a stream, those of the training data.
+        """
         count = f"n_{self.name}"
         table = self.table.withColumnsRenamed({"n": count, "effect": f"b_{self.name}"})
-        return lookup(rows, table, self.columns, count=count)
+        return lookup(rows, table, self.columns, count if rows.isStreaming else None, like)
 
 
 @dataclass(frozen=True)
@@ -74,9 +77,10 @@ class AdditiveModel:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add every key's effect and training count to batch or streaming rows."""
+        attached = rows
         for effect in self.effects:
-            rows = effect.attach(rows)
-        return rows
+            attached = effect.attach(attached, like=rows)
+        return attached
 
     def prediction(self, fallback: bool = False) -> Column:
         """The predicted rating of an attached row, neither clipped nor rounded.

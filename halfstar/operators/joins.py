@@ -1,27 +1,22 @@
 """Many-to-one lookups that hold up when the table is large and one key dominates the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from halfstar.operators.skew import SALT, hot_keys, salt_rows, salt_table
+from halfstar.operators.skew import SALT, pieces, salt_counts, salt_rows, salt_table
 from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import ID_COLUMNS
 
-# Up to so much of a table per shuffle partition is hashed, which spares sorting the rows.
-_HASHED_BYTES = 32 * 1024**2
-
-
-def _size_in_bytes(table: DataFrame) -> int:
-    """The planner's figure: the size of the files for a stored table, else an estimate."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
 
 def is_broadcastable(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark will find the table within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return _size_in_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= settings.autoBroadcastJoinThreshold()
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,29 +30,31 @@ def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(table.withColumnsRenamed(twins), matches, "left").drop(*twins.values())
 
 
-def as_build_side(table: DataFrame) -> DataFrame:
-    """Ask for the cheapest join that the table's size allows: broadcast, hash or sort-merge."""
-    if is_broadcastable(table):
-        return F.broadcast(table)
-    fits_in_memory = _size_in_bytes(table) <= _HASHED_BYTES * shuffle_partitions(table.sparkSession)
-    return table.hint("shuffle_hash" if fits_in_memory else "merge")
-
-
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], count: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    count: str | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of its key's row in ``table``, or nulls.
 
-    ``table`` has at most one row per key. It is broadcast if its size allows. Otherwise both sides
-    are shuffled and hot keys are salted. If ``count`` names a column with each key's usual number
-    of rows, hot keys are read from that. It saves a pass over ``rows`` and is required if they are
-    a stream; a key that turns out hot in ``rows`` alone is left to Spark's adaptive skew join.
+    ``table`` has at most one row per key. Spark chooses the join; where that will be a shuffle, hot
+    keys are salted. They are found in a sample of ``rows``, or of ``like``, a table with the same
+    keys that is cheaper to read. If instead ``count`` names a column of ``table`` with each key's
+    usual number of rows, they are read from that, as they must be for a stream. Null ids, which no
+    table counts and which match nothing, are then spread as well.
     """
-    if not is_broadcastable(table):
-        hot = hot_keys(table, keys, count) if count else hot_keys(rows, keys)
-        if hot is not None:
-            rows, table, keys = salt_rows(rows, hot), salt_table(table, hot), [*keys, SALT]
-    return _left_join(rows, as_build_side(table), keys).drop(SALT)
+    if is_broadcastable(table):
+        return _left_join(rows, table, keys)
+    salts = salt_counts(table, keys, count) if count else salt_counts(like or rows, keys)
+    uncounted = [F.col(key).isNull() for key in keys if count and key in ID_COLUMNS]
+    if salts is None and not uncounted:
+        return _left_join(rows, table, keys)
+    salts = F.lit(1) if salts is None else salts
+    spread = F.when(reduce(or_, uncounted, F.lit(False)), pieces(rows.sparkSession))
+    rows, table = salt_rows(rows, spread.otherwise(salts)), salt_table(table, salts)
+    return _left_join(rows, table, [*keys, SALT]).drop(SALT)
 
 
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -94,7 +91,7 @@ class RepeatedLookup:
     def __init__(self, rows: DataFrame, key: str):
         self._rows = rows
         self._key = key
-        self._hot = F.lit(False)
+        self._salts = F.lit(1)
         self._partitioned: DataFrame | None = None
 
     def attach(self, table: DataFrame) -> DataFrame:
@@ -103,15 +100,15 @@ class RepeatedLookup:
             return lookup(self._rows, table, [self._key])
         if self._partitioned is None:
             self._partition()
-        salted = salt_table(table, self._hot)
+        salted = salt_table(table, self._salts)
         return _left_join(self._partitioned, salted, [self._key, SALT]).drop(SALT)
 
     def _partition(self) -> None:
-        hot = hot_keys(self._rows, [self._key])
-        if hot is not None:
-            self._hot = hot
+        salts = salt_counts(self._rows, [self._key])
+        if salts is not None:
+            self._salts = salts
         self._partitioned = (
-            salt_rows(self._rows, self._hot)
+            salt_rows(self._rows, self._salts)
             .repartition(shuffle_partitions(self._rows.sparkSession), self._key, SALT)
             .sortWithinPartitions(self._key, SALT)
             .persist()

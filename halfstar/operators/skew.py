@@ -4,7 +4,9 @@ Being hot changes only the route that a key's rows take, never a result. So an e
 and it does no harm if a key is mistaken for a hot one.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +28,22 @@ def least_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
-    """A predicate that holds for the hot values of ``keys``, or None if there are none.
+def pieces(spark: SparkSession) -> int:
+    """Into how many pieces a whole table is cut: enough for hashing to deal them out evenly."""
+    return 4 * shuffle_partitions(spark)
+
+
+def salt_counts(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
+    """How many salts each value of ``keys`` needs, or None if no value needs more than one.
 
     A key is hot if it has half as many rows as an average shuffle partition. So at most two keys
-    per partition are collected, however large the data. If ``count`` names a column, ``rows`` has
-    one row per key with that count; otherwise counts are estimated from a sample.
+    per partition are collected, however large the data. Each gets its own share of :func:`pieces`,
+    rounded up to a power of two. If ``count`` names a column, ``rows`` has one row per key with
+    that count; otherwise counts are estimated from a sample.
     """
     spark = rows.sparkSession
     least_rows = least_hot_rows(spark)
-    # The casts make the predicate agree on a table whose keys have narrower or wider types.
+    # The casts make the digest agree on a table whose keys have narrower or wider types.
     typed = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     digest = f"xxhash64({', '.join(typed)})"
     if count:
@@ -44,31 +52,35 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) ->
         fraction = min(1.0, _SAMPLE_HITS / least_rows)
         sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{digest} AS digest")
         counts = sample.groupBy("digest").agg((F.count("*") / fraction).alias("n"))
-    half_a_partition = counts.agg(F.sum("n") / (2 * shuffle_partitions(spark))).scalar()
-    hot = counts.where((F.col("n") >= least_rows) & (F.col("n") >= half_a_partition)).collect()
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in hot)})") if hot else None
+    share = F.try_divide("n", counts.agg(F.sum("n")).scalar())
+    large = counts.where(F.col("n") >= least_rows).withColumn("pieces", share * pieces(spark))
 
+    digests = defaultdict(list)
+    for key in large.where(F.col("pieces") >= 2).collect():
+        digests[2 ** ceil(log2(key.pieces))].append(f"{key.digest}L")
+    cases = [f"WHEN {digest} IN ({', '.join(hot)}) THEN {n}" for n, hot in digests.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
-def pieces(spark: SparkSession) -> int:
-    """Into how many pieces hot rows are cut: enough for hashing to deal them out evenly."""
-    return 4 * shuffle_partitions(spark)
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
+    """A predicate that holds for the values that :func:`salt_counts` would split, or None."""
+    salts = salt_counts(rows, keys, count)
+    return None if salts is None else salts > 1
 
 
-def salt_rows(rows: DataFrame, hot: Column) -> DataFrame:
-    """Add ``SALT``, which deals the rows of hot keys over :func:`pieces` values.
+def salt_rows(rows: DataFrame, salts: Column) -> DataFrame:
+    """Add ``SALT``, which deals a key's rows over as many values as ``salts`` says.
 
     It mixes a row's ids with the partition that the row comes from. That separates exact copies
     too, and a task that is run again after losing its executor sends every row the same way.
     """
     ids = [column for column in ID_COLUMNS if column in rows.columns]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *ids), pieces(rows.sparkSession))
-    return rows.withColumn(SALT, F.when(hot, salt).otherwise(0))
+    return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *ids), salts))
 
 
-def salt_table(table: DataFrame, hot: Column) -> DataFrame:
-    """Add ``SALT`` to the other side of a join, repeating a hot key's row for every salt."""
-    last = F.when(hot, pieces(table.sparkSession) - 1).otherwise(0)
-    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+def salt_table(table: DataFrame, salts: Column) -> DataFrame:
+    """Add ``SALT`` to the other side of a join, repeating a key's row for each of its salts."""
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def aggregate_wide(

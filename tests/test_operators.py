@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.models.additive import AdditiveModel, Effect
 from halfstar.operators.cooccurrence import BLOCK_WORK, co_occurrences
 from halfstar.operators.histogram import histogram
 from halfstar.operators.joins import RepeatedLookup, lookup
@@ -16,7 +17,7 @@ from halfstar.operators.nearest import nearest_by_cosine
 from halfstar.operators.ordering import running_sums, with_position
 from halfstar.operators.profile import top_values, value_counts
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
-from halfstar.operators.skew import hot_keys
+from halfstar.operators.skew import hot_keys, salt_counts, salt_table
 from halfstar.operators.split import ensure_coverage, latest_holdout, side, stratified_holdout
 from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
@@ -45,6 +46,34 @@ def test_a_lookup_spreads_a_hot_key_over_the_partitions(spark, lopsided, nothing
     assert max(Counter(row.task for row in rows).values()) < 30_000 / 4
 
 
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark, nothing_is_small):
+    counts = [(1, 500), (2, 70), *[(movie, 10) for movie in range(3, 46)]]
+    counts = literal_table(spark, counts, "movie_id BIGINT, n BIGINT")
+    salted = salt_table(counts, salt_counts(counts, ["movie_id"], "n"))
+    copies = Counter(row.movie_id for row in salted.collect())
+    assert copies == {1: 16, 2: 4, **dict.fromkeys(range(3, 46), 1)}
+
+
+def _rows_in_the_largest_task(spark, join):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row[0] for row in join().select(F.spark_partition_id(), "*").collect())
+    assert tasks.total() == 30_000
+    return max(tasks.values())
+
+
+def test_null_ids_are_spread_although_no_table_counts_them(spark, lopsided, nothing_is_small):
+    visitors = lopsided.select(F.nullifzero("movie_id").alias("user_id"))
+    usual = spark.range(30_000).select(F.col("id").alias("user_id"), F.lit(1).alias("n"))
+    largest = _rows_in_the_largest_task(spark, lambda: lookup(visitors, usual, ["user_id"], "n"))
+    assert largest < 30_000 / 4
+
+
+def test_a_key_that_is_hot_only_among_the_scored_rows_is_salted(spark, lopsided, nothing_is_small):
+    movies = spark.range(30_000).selectExpr("id AS movie_id", "1L AS n", "0.5D AS effect")
+    model = AdditiveModel(3.0, 30_000, 0.0, (Effect(("movie_id",), movies),))
+    assert _rows_in_the_largest_task(spark, lambda: model.transform(lopsided)) < 30_000 / 4
+
+
 def test_a_key_that_is_hot_against_expectation_is_still_split(spark, lopsided, nothing_is_small):
     usual = spark.range(30_000).select(F.col("id").alias("movie_id"), F.lit(1).alias("n"))
     sensitive = {
