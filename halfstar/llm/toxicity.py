@@ -31,7 +31,7 @@ from halfstar.llm.texts import (
 )
 from halfstar.workspace import materialize
 
-NGRAM_SIZES = (3, 4, 5)
+NGRAM_SIZES = (4, 5, 6)
 THRESHOLD = 0.3
 
 # An n-gram is known by the upper bits of its hash; the lower ones number a chunk's texts.
@@ -75,14 +75,12 @@ class ToxicityModel:
         Null and empty texts get the intercept's score. Columns of those two names are replaced.
         There is no shuffle: the model, whose size ``max_features`` bounds, goes to the texts.
         """
-        used = self.weights != 0
-        ngrams, effects = self.ngrams[used], (self.ratios * self.weights)[used]
-        sizes, intercept = self.sizes, self.intercept
+        effects = self.ratios * self.weights
 
         def score(texts: pa.Array) -> list[np.ndarray]:
-            found, text = _occurrences(texts, sizes, ngrams)
-            margins = np.bincount(text, effects[np.searchsorted(ngrams, found)], len(texts))
-            return [np.exp(-np.logaddexp(0, -(intercept + margins)))]
+            found, text = _occurrences(texts, self.sizes, self.ngrams)
+            margins = np.bincount(text, effects[np.searchsorted(self.ngrams, found)], len(texts))
+            return [np.exp(-np.logaddexp(0, -(self.intercept + margins)))]
 
         scored = with_computed(docs, valid_text_bytes(), "score DOUBLE", lambda: score)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -157,16 +155,16 @@ def _scaled_features(
 def fit_toxicity(
     labelled: DataFrame,
     sizes: Sequence[int] = NGRAM_SIZES,
-    smoothing: float = 2.0,
+    smoothing: float = 0.5,
     min_evidence: float = 10.0,
     max_features: int = 65_536,
-    penalty: float = 2.0,
+    penalty: float = 5.0,
     max_iterations: int = 60,
 ) -> ToxicityModel:
     """Learn from every row of ``text`` and ``toxic`` (0 or 1) whose label isn't null.
 
     The regression is given the ``max_features`` n-grams with the most evidence, and at least
-    ``min_evidence``, of depending on the label. ``penalty`` is an elastic net on the summed loss.
+    ``min_evidence``, of depending on the label. ``penalty`` is a ridge on the summed loss.
     Repeated rows all count and a null text is empty. Without rows, without both labels or without
     a telling n-gram, every text scores the share of toxic examples, smoothed toward a tenth.
     """
@@ -183,11 +181,8 @@ def fit_toxicity(
             return ToxicityModel(sizes, ngrams, ratios, np.zeros(len(ngrams)), prior)
 
         features = _scaled_features(examples, sizes, ngrams, ratios)
+        # Standardizing would undo the scaling.
         fitted = LogisticRegression(
-            regParam=penalty / n,
-            elasticNetParam=0.5,
-            # Standardizing would undo the scaling.
-            standardization=False,
-            maxIter=max_iterations,
+            regParam=penalty / n, standardization=False, maxIter=max_iterations
         ).fit(materialize(features).coalesce(n // _EXAMPLES_PER_TASK + 1))
     return ToxicityModel(sizes, ngrams, ratios, fitted.coefficients.toArray(), fitted.intercept)
