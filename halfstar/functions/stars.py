@@ -9,10 +9,14 @@ LOWEST_RATING = RATING_SCALE[0]
 HIGHEST_RATING = RATING_SCALE[-1]
 LIKED_FROM = 4.0
 
+# The lowest and the highest rating that a learner trains on, or None to take all as they are.
+RatingRange = tuple[float, float] | None
+WHOLE_SCALE = (LOWEST_RATING, HIGHEST_RATING)
 
-def clipped(stars: Column | str) -> Column:
+
+def clipped(stars: Column | str, ends: tuple[float, float] = WHOLE_SCALE) -> Column:
     """A finite rating or prediction, limited to the ends of the scale."""
-    return F.least(F.greatest(stars, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
+    return F.least(F.greatest(stars, F.lit(ends[0])), F.lit(ends[1]))
 
 
 def is_liked() -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.linalg import solve_ridge
 from halfstar.functions.numeric import double
 from halfstar.functions.sqltext import dot, sql_array, sql_double
+from halfstar.functions.stars import WHOLE_SCALE, RatingRange
 from halfstar.models.fitting import USUAL_PENALTY, fit
-from halfstar.operators.features import pair_totals, within_scale
+from halfstar.operators.features import pair_totals, within_range
 from halfstar.operators.graph import OTHER_END, RatingGraph
 from halfstar.operators.joins import lookup
 from halfstar.workspace import LoopState
@@ -34,6 +35,7 @@ class FactorSettings:
     penalty_per_rating: float = 0.05
     bias_penalty: float = USUAL_PENALTY
     rounds: int = 4
+    rating_range: RatingRange = WHOLE_SCALE
 
     def starting_factors(self, key: str) -> Column:
         """Noise between -0.5 and 0.5 that depends on the id alone, so that fits are repeatable."""
@@ -112,11 +114,11 @@ def parameters(table: DataFrame, key: str) -> DataFrame:
 def fit_factors(
     train: DataFrame, settings: FactorSettings = FactorSettings(), keep_equations: bool = False
 ) -> FactorModel:
-    """Fit on ratings limited to the scale, starting from the plain movie effects.
+    """Fit on ratings limited to the settings' range, starting from the plain movie effects.
 
     With ``keep_equations`` the tables also have the last round's ``gram`` and ``moment``.
     """
-    train = within_scale(train)
+    train = within_range(train, settings.rating_range)
     start = fit(train, ["movie_id"], settings.bias_penalty)
     movies = start.table("movie_id").withColumns(
         {"bias": F.col("effect"), "factors": settings.starting_factors("movie_id")}

@@ -1,5 +1,6 @@
-"""The chance that a user likes a movie: logistic regression on the movie and user effects."""
+"""The chance that a user likes a movie: logistic regression on the effects of an additive model."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -8,61 +9,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import double
-from halfstar.functions.stars import is_liked
+from halfstar.functions.stars import WHOLE_SCALE, RatingRange, is_liked
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import fit_baseline
-from halfstar.operators.features import within_scale
+from halfstar.models.fitting import USUAL_PENALTY, fit
+from halfstar.operators.features import within_range
 from halfstar.workspace import materialize
 
-# Effects are rounded to this many steps per star, which turns any number of training rows into a
-# small weighted table for the regression's many passes.
-_STEPS_PER_STAR = 50
+# The catalogue's fields come before the movie, so that they still tell unrated movies apart.
+LIKING_CHAIN = ("genres", "year_release", "year_eval", "movie_id", "user_id")
+
 # Keeps the weights finite when the effects separate liked from other ratings perfectly.
 _RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
 class LikingModel:
-    """Log-odds that are linear in the effects of ``baseline``; unseen keys add nothing."""
+    """Log-odds with one weight for each effect of ``baseline``; unseen keys add nothing."""
 
     baseline: AdditiveModel
     intercept: float | None
-    movie_weight: float = 0.0
-    user_weight: float = 0.0
+    weights: Sequence[float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """The rows with their ``probability``, which is null only if nothing was trained on."""
-        log_odds = (
-            double(self.intercept)
-            + self.movie_weight * F.zeroifnull("b_movie_id")
-            + self.user_weight * F.zeroifnull("b_user_id")
-        )
-        probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
-        return self.baseline.attach(rows).select(*rows.columns, probability)
-
-
-def _without_own_row(key: str, residual: Column, penalty: float) -> Column:
-    """The key's effect had this row been left out, so that it doesn't give the answer away."""
-    weight = F.col(f"n_{key}") + penalty
-    effect = (F.col(f"b_{key}") * weight - residual) / (weight - 1)
-    return F.rint(effect * _STEPS_PER_STAR) / _STEPS_PER_STAR
-
-
-def fit_liking(train: DataFrame) -> LikingModel:
-    """Learn from ratings how the two effects translate into the chance of liking."""
-    train = within_scale(train)
-    baseline = fit_baseline(train)
+        """Enriched rows with their ``probability``, null only if nothing was trained on."""
+        effects = [F.zeroifnull(f"b_{effect.name}") for effect in self.baseline.effects]
+        terms = (weight * effect for weight, effect in zip(self.weights, effects, strict=True))
+        probability = 1 / (1 + F.exp(-sum(terms, double(self.intercept))))
+        return self.baseline.attach(rows).select(*rows.columns, probability.alias("probability"))
+
+
+def _effects_without_own_row(model: AdditiveModel) -> list[Column]:
+    """Each effect had this row been left out, so that it doesn't give the answer away."""
+    effects, residual = [], F.col("rating") - model.mu
+    for name in (effect.name for effect in model.effects):
+        effect, weight = F.col(f"b_{name}"), F.col(f"n_{name}") + model.penalty
+        effects.append((effect * weight - residual) / (weight - 1))
+        residual -= effect
+    return effects
+
+
+def fit_liking(train: DataFrame, rating_range: RatingRange = WHOLE_SCALE) -> LikingModel:
+    """Learn from every enriched rating how the effects translate into the chance of liking."""
+    train = within_range(train.withColumn("label", is_liked().cast("double")), rating_range)
+    baseline = fit(train, LIKING_CHAIN, USUAL_PENALTY)
     if not baseline.n:
-        return LikingModel(baseline, intercept=None)
-    centred = F.col("rating") - baseline.mu
-    movie = _without_own_row("movie_id", centred, baseline.penalty)
-    user = _without_own_row("user_id", centred - F.col("b_movie_id"), baseline.penalty)
-    cells = (
-        baseline.attach(train)
-        .groupBy(movie.alias("movie"), user.alias("user"), is_liked().cast("double").alias("label"))
-        .count()
-        .withColumn("features", array_to_vector(F.array("movie", "user")))
-    )
-    regression = LogisticRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-4)
-    fitted = regression.fit(materialize(cells))
-    return LikingModel(baseline, fitted.intercept, *fitted.coefficients.toArray().tolist())
+        return LikingModel(baseline, None, [0.0] * len(LIKING_CHAIN))
+    features = array_to_vector(F.array(*_effects_without_own_row(baseline))).alias("features")
+    examples = materialize(baseline.attach(train).select("label", features))
+    fitted = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
+    return LikingModel(baseline, fitted.intercept, fitted.coefficients.toArray().tolist())

@@ -1,17 +1,17 @@
 """What users think of single genres: as a term of the prediction, and as a way to group them."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.models.additive import AdditiveModel
 from halfstar.operators.features import with_single_genres
 from halfstar.operators.joins import lookup
+from halfstar.operators.ordering import with_position
 from halfstar.workspace import materialize
 
-# K-means looks at so many of the commonest genres. The reported distances cover all of them.
-CLUSTERED_GENRES = 256
 _KMEANS_ITERATIONS = 30
 _KMEANS_TOLERANCE = 1e-3
 
@@ -59,16 +59,33 @@ def genre_shares(links: DataFrame, movies: DataFrame, min_movies: int) -> DataFr
     )
 
 
+def _with_vectors(users: DataFrame, genres: DataFrame) -> DataFrame:
+    """Add the shares as sparse ``features``, with a dimension for every one of the ``genres``."""
+    dimensions = materialize(with_position(genres, [], ["genre"]))
+    shares = users.select("user_id", F.explode("shares").alias("genre", "share"))
+    entries = (
+        lookup(shares, dimensions, ["genre"], count="count")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "share"))).alias("entries"))
+    )
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(genres.count()).alias("size"),
+        F.coalesce("entries.position", F.array()).alias("indices"),
+        F.coalesce("entries.share", F.array()).alias("values"),
+    )
+    # Short of a Python function, JSON is the only way from these fields to an MLlib vector.
+    text = F.to_json(F.struct(vector.alias("features")))
+    features = F.from_json(text, StructType().add("features", VectorUDT()))["features"]
+    return users.join(entries, "user_id", "left").withColumn("features", features).drop("entries")
+
+
 def _assign_clusters(users: DataFrame, clusters: int) -> DataFrame:
     genres = users.select(F.explode(F.map_keys("shares")).alias("genre")).groupBy("genre").count()
-    commonest = genres.orderBy(F.desc("count"), "genre").take(CLUSTERED_GENRES)
-    if not commonest:
+    genres = materialize(genres)
+    if genres.isEmpty():
         return users.withColumn("cluster_id", F.lit(0))
-    shares = F.transform(
-        F.lit([row.genre for row in commonest]),
-        lambda genre: F.coalesce(F.try_element_at("shares", genre), F.lit(0.0)),
-    )
-    vectors = materialize(users.withColumn("features", array_to_vector(shares)))
+    vectors = materialize(_with_vectors(users, genres))
     kmeans = KMeans(
         k=clusters,
         maxIter=_KMEANS_ITERATIONS,

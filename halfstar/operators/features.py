@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalogue import release_year, single_genres
 from halfstar.functions.dates import utc_year
 from halfstar.functions.numeric import is_finite
-from halfstar.functions.stars import clipped
+from halfstar.functions.stars import RatingRange, clipped
 from halfstar.operators.joins import is_broadcastable, lookup
 from halfstar.workspace import materialize
 
@@ -19,9 +19,11 @@ def rated(rows: DataFrame) -> DataFrame:
     return rows.where(is_finite("rating"))
 
 
-def within_scale(ratings: DataFrame) -> DataFrame:
-    """Finite ratings limited to the scale, for learners that one absurd value would derail."""
-    return ratings.withColumn("rating", clipped("rating"))
+def within_range(ratings: DataFrame, rating_range: RatingRange) -> DataFrame:
+    """Finite ratings limited to a range, for learners that one absurd value would derail."""
+    if rating_range is None:
+        return ratings
+    return ratings.withColumn("rating", clipped("rating", rating_range))
 
 
 def counted_events(feed: DataFrame) -> DataFrame:

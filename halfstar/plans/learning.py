@@ -62,8 +62,8 @@ def content_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liked_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each probe row, the chance that the user gives the movie four stars or more."""
-    scored = fit_liking(read_train(spark, data_dir)).predict(read_probe(spark, data_dir))
-    predicted = scored.dropna(subset="probability")
+    model = fit_liking(read_enriched_train(spark, data_dir))
+    predicted = model.predict(read_enriched_probe(spark, data_dir)).dropna(subset="probability")
     return predicted.select("probe_id", is_liked().alias("liked"), "probability")
 
 

@@ -11,7 +11,7 @@ from halfstar.operators.features import (
     pair_totals,
     rated,
     stack_kinds,
-    within_scale,
+    within_range,
 )
 from halfstar.operators.graph import OTHER_END
 from halfstar.operators.joins import lookup
@@ -80,7 +80,7 @@ class OnlineFactorStream(StreamJob):
         return self._tables[key].write(settings.solve(settings.add_up(equations, key)), batch_id)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = self.staged(pair_totals(within_scale(batch)))
+        pairs = self.staged(pair_totals(within_range(batch, self._settings.rating_range)))
         users = self._update("user_id", pairs, self._known("movie_id", pairs, batch_id), batch_id)
         self._update("movie_id", pairs, users, batch_id)
 

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from halfstar.models.content import predict_from_content
-from halfstar.models.factors import fit_factors
+from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.liking import fit_liking
+from halfstar.operators.features import enrich
 from halfstar.plans import learning
 from halfstar.plans.inputs import read_catalogue, read_train
 from halfstar.plans.inputs_sql import BASELINE, statement
@@ -72,7 +73,30 @@ def test_absurd_ratings_do_not_derail_the_learners(spark):
     absurd = [(1, 1, 1e30, 0), (2, 1, 1.7e308, 0), (2, 2, 1.7e308, 0), (1, 2, -1e18, 0)]
     ratings = table(spark, "ratings", absurd)
     assert all(0 < row.prediction < 6 for row in fit_factors(ratings).predict(ratings).collect())
-    assert all(0 <= row.probability <= 1 for row in fit_liking(ratings).predict(ratings).collect())
+    rows = enrich(ratings, table(spark, "movies", []))
+    assert all(0 <= row.probability <= 1 for row in fit_liking(rows).predict(rows).collect())
+
+
+def test_another_scale_can_be_learned_as_it_is(spark):
+    ratings = table(spark, "ratings", [(1, 1, 80.0, 0), (2, 1, 80.0, 0)])
+    model = fit_factors(ratings, FactorSettings(rounds=1, rating_range=None))
+    assert model.predict(ratings).first().prediction == pytest.approx(80)
+
+
+def test_unrated_movies_are_liked_according_to_their_genre_and_years(spark, tmp_path):
+    in_1970, in_2001 = 0, 10**9
+    movies = [(m, f"M ({1990 + m % 2})", ["Drama", "Horror"][m // 2 % 2]) for m in range(44)]
+    ratings = [
+        (user, m, 5 - m % 2 / 2 - m // 2 % 2 - user % 3 / 2 - (ts > 0) / 2, ts)
+        for user in range(9)
+        for m in range(4, 44)
+        for ts in (in_1970, in_2001)
+    ]
+    probe = [(m, 1, m, 3.0, in_1970) for m in range(3)] + [(3, 1, 0, 3.0, in_2001)]
+    data_dir = write_tables(tmp_path, movies=movies, ratings=ratings, probe_ratings=probe)
+    rows = sorted(learning.liked_probability(spark, data_dir).collect())
+    best, newer, horror, later = (row.probability for row in rows)
+    assert best > newer > horror and best > later > horror
 
 
 def test_liking_is_a_probability_and_beats_the_base_rate_on_real_tastes(spark, any_dir, medium_dir):
@@ -118,3 +142,14 @@ def test_clusters_report_true_distances_and_are_tight_on_real_tastes(spark, any_
     if any_dir == medium_dir:
         assert list(centres.index) == list(range(6))
         assert result.distance.sum() < 0.6 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
+
+
+def test_audiences_that_differ_only_in_rare_genres_are_told_apart(spark, tmp_path):
+    everything = (-1, "All", "|".join(f"Common {number}" for number in range(256)))
+    movies = [everything, *[(movie, "Niche", f"Rare {movie // 10}") for movie in range(60)]]
+    watched = {user: [-1, *range(user // 10 * 10, user // 10 * 10 + 10)] for user in range(60)}
+    ratings = [(user, movie, 3.0, 0) for user in watched for movie in watched[user]]
+    data_dir = write_tables(tmp_path, movies=movies, ratings=ratings)
+    rows = learning.user_taste_clusters(spark, data_dir).collect()
+    assert len({row.cluster_id for row in rows}) == 6
+    assert sum(row.distance for row in rows) == pytest.approx(0, abs=1e-9)
