@@ -1,25 +1,16 @@
 """Reports on scored rows, which have a ``rating`` and a ``prediction``."""
 
 from collections.abc import Sequence
-from itertools import accumulate
-from math import exp, factorial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import mean_absolute_error, mean_error, rmse, squared_error
-from halfstar.functions.numeric import double
 from halfstar.functions.stars import clipped
 from halfstar.operators.split import TRAIN, VALIDATION
-from halfstar.session import shuffle_partitions
-from halfstar.workspace import materialize
-
-RESAMPLES = 500
 
 # A difference in squared error below this is rounding, not an improvement.
 _NEGLIGIBLE_GAIN = 1e-9
-# Fewer than one row in a billion is drawn more often than this in a resample.
-_MOST_DRAWS = 12
 
 
 def split_errors(scored: DataFrame) -> DataFrame:
@@ -103,36 +94,3 @@ def paired_comparison(scored: DataFrame, incumbent: Column, challenger: Column)
         )
         .withColumn("t_value", F.try_divide("mean_gain", "std_error"))
     )
-
-
-def _poisson_draws(digest: Column) -> Column:
-    """A Poisson count with mean 1, from a uniformly distributed 64-bit integer."""
-    cumulative = accumulate(exp(-1) / factorial(draws) for draws in range(_MOST_DRAWS))
-    return sum((digest >= int((share - 0.5) * 2**64)).cast("int") for share in cumulative)
-
-
-def bootstrap_interval(
-    scored: DataFrame, row_id: str, resamples: int = RESAMPLES, level: float = 0.95
-) -> DataFrame:
-    """One row: ``n``, ``rmse``, and the interval from ``rmse_low`` to ``rmse_high`` around it.
-
-    This is the Poisson bootstrap (Hanley and MacGibbon, 2006): each row works out by itself how
-    often a resample draws it. Draws come from a hash of ``row_id``, so reruns agree.
-    """
-    squares = scored.select(row_id, squared_error().alias("square"))
-    squares = materialize(squares.repartition(shuffle_partitions(scored.sparkSession), row_id))
-    n, error = squares.agg(F.count("*"), F.sqrt(F.avg("square"))).first()
-    draws = F.col("draws")
-    return (
-        squares.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("digest", F.xxhash64(row_id, "resample"))
-        .withColumn("draws", _poisson_draws(F.col("digest")))
-        .groupBy("resample")
-        .agg(F.sqrt(F.try_divide(F.sum(draws * F.col("square")), F.sum(draws))).alias("resampled"))
-        .agg(
-            F.lit(n).cast("bigint").alias("n"),
-            double(error).alias("rmse"),
-            F.percentile("resampled", (1 - level) / 2).alias("rmse_low"),
-            F.percentile("resampled", (1 + level) / 2).alias("rmse_high"),
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.dates import utc_date
-from halfstar.models import evaluation, experiments
+from halfstar.models import bootstrap, evaluation, experiments
 from halfstar.models.additive import is_covered
 from halfstar.models.fitting import MOVIE_CHAIN, MOVIE_USER, USUAL_PENALTY, fit_baseline, fit_path
 from halfstar.operators.features import with_rating_year
@@ -34,7 +34,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_rmse_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval around the validation error."""
     scored = _scored(spark, data_dir, read_probe(spark, data_dir))
-    return evaluation.bootstrap_interval(scored.where(is_covered()), "probe_id")
+    return bootstrap.rmse_interval(scored.where(is_covered()), "probe_id")
 
 
 def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from math import ceil
 import numpy as np
 import pytest
 
+from halfstar.models.bootstrap import resampled_means, rmse_interval
 from halfstar.operators.similar_users import MISS_RATE, banding, miss_chance, similar_users
 from halfstar.operators.sketches import audience_rollup
 from halfstar.plans.diagnostics import bootstrap_rmse_interval
@@ -55,6 +56,19 @@ def test_percentile_estimates(spark, any_dir):
             assert estimate is None
 
 
+def test_every_resample_has_exactly_all_the_rows_across_blocks(spark):
+    values = literal_table(spark, [(i, float(i)) for i in range(100)], "id BIGINT, value DOUBLE")
+    resamples = resampled_means(values, block_rows=3).collect()
+    assert [row.n for row in resamples] == [100] * 500
+    assert np.std([row.mean for row in resamples]) == pytest.approx(np.std(range(100)) / 10, 0.1)
+
+
+def test_the_interval_of_four_errors_is_that_of_true_resampling(spark):
+    rows = [(error, 0.0, float(error)) for error in range(4)]
+    scored = literal_table(spark, rows, "id BIGINT, rating DOUBLE, prediction DOUBLE")
+    assert rmse_interval(scored, "id", 20_000).first()[2:] == pytest.approx([0.5**0.5, 7**0.5])
+
+
 def test_the_bootstrap_interval_is_close_to_the_normal_one(spark, any_dir):
     exact = statement(
         BASELINE,
