@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from halfstar.jobs.ingest import load_delivery
-from halfstar.jobs.study import run_study
+from halfstar.jobs.study import SOURCE_FORMATS, run_study
 from halfstar.operators.split import HOLDOUT_SHARE, SEED
 from halfstar.plans.registry import QUERIES
 from halfstar.session import build_session
@@ -40,7 +40,7 @@ def _load(options: argparse.Namespace) -> None:
 def _study(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     leaderboard = run_study(
-        spark, options.source, options.output, options.zip_files, options.share, options.seed
+        spark, options.source, options.output, options.format, options.share, options.seed
     )
     leaderboard.orderBy("step").show(truncate=False)
 
@@ -67,9 +67,9 @@ def _parser() -> argparse.ArgumentParser:
 
     study = commands.add_parser("study", help="run or resume the whole study")
     study.set_defaults(action=_study)
-    study.add_argument("source", help="Parquet table of archives, or a folder with --zip-files")
+    study.add_argument("source", help="Parquet table of archives, or folder of zip or text files")
     study.add_argument("output", help="folder for the results")
-    study.add_argument("--zip-files", action="store_true", help="the source holds zip files")
+    study.add_argument("--format", choices=SOURCE_FORMATS, default="table", help="of the source")
     study.add_argument(
         "--share", type=Fraction, default=HOLDOUT_SHARE, help="part held out (default: %(default)s)"
     )

@@ -1,5 +1,6 @@
 """Jobs that store a ``train`` and a ``validation`` table and check that no row went astray."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -48,8 +49,21 @@ def prepare(
     All archives form one data set, so a rating's movie may be listed in any of them.
     """
     blocks = open_archives(archives, output)
-    movie_lines = member_lines(blocks, MOVIES_MEMBER)
-    classified = materialize(classify_rating_lines(member_lines(blocks, RATINGS_MEMBER)))
+    lines = [member_lines(blocks, name) for name in (RATINGS_MEMBER, MOVIES_MEMBER)]
+    return prepare_lines(*lines, LINE_ORDER, output, share, seed)
+
+
+@intermediate_tables()
+def prepare_lines(
+    rating_lines: DataFrame,
+    movie_lines: DataFrame,
+    order: Sequence[str],
+    output: str,
+    share: Fraction = HOLDOUT_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """The same from unparsed lines. Of a movie's lines the last by ``order`` counts."""
+    classified = materialize(classify_rating_lines(rating_lines))
     parsed = good_rows(classified)
     accepted = rated(parsed).select(*RATING_FIELDS)
     quarantine = {
@@ -58,9 +72,9 @@ def prepare(
         "unrated": parsed.where(~is_finite("rating")),
     }
     split, catalogue, _ = concurrently(
-        archives.sparkSession,
+        classified.sparkSession,
         lambda: coverage_split(accepted, share, seed),
-        lambda: latest_catalogue(movie_lines, LINE_ORDER),
+        lambda: latest_catalogue(movie_lines, order),
         lambda: write_tables(quarantine, f"{output}/quarantine"),
     )
     prepared = enrich(split, catalogue).select(*TRAINING_COLUMNS, "dataset")

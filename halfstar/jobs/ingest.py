@@ -11,6 +11,7 @@ from halfstar.operators.ordering import last_per_key
 from halfstar.operators.quality import count_faults
 from halfstar.sources.archives import inflate, unreadable_archives
 from halfstar.sources.lines import (
+    TEXT_ORDER,
     classify_rating_lines,
     good_rows,
     parse_movies,
@@ -30,7 +31,7 @@ def latest_catalogue(lines: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def open_archives(archives: DataFrame, output: str) -> DataFrame:
     """Inflate every archive once, list the unreadable ones, and return the blocks of lines."""
-    blocks = materialize(inflate(archives))
+    blocks = inflate(archives)
     write_table(unreadable_archives(blocks), f"{output}/quarantine/archives")
     return blocks
 
@@ -53,7 +54,7 @@ def load_delivery(rating_lines: DataFrame, movie_lines: DataFrame, output: str)
     """
     classified = materialize(classify_rating_lines(rating_lines))
     write_table(rejected_lines(classified), f"{output}/quarantine/rating_lines")
-    order = [column for column in ("file_name", "line_id") if column in movie_lines.columns]
+    order = [column for column in TEXT_ORDER if column in movie_lines.columns]
     catalogue = latest_catalogue(movie_lines, order)
     joined = lookup(good_rows(classified).drop("file_name"), catalogue, ["movie_id"])
     return write_table(with_rating_year(joined), f"{output}/ratings", partition_by="year_eval")

@@ -1,4 +1,4 @@
-"""The whole study, from zipped deliveries to a leaderboard, in stages that survive a stop.
+"""The whole study, from a delivery to a leaderboard, in stages that survive a stop.
 
 The output folder receives::
 
@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.jobs.datasets import prepare
+from halfstar.jobs.datasets import prepare, prepare_lines
 from halfstar.jobs.publishing import write_leaderboard
 from halfstar.jobs.report import write_report
 from halfstar.models.leaderboard import compare_models
@@ -26,13 +26,16 @@ from halfstar.operators.profile import value_counts
 from halfstar.operators.split import HOLDOUT_SHARE, SEED, TRAIN, VALIDATION, both_sides
 from halfstar.session import concurrently
 from halfstar.sources import folders
-from halfstar.sources.archives import read_zip_folder
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_zip_folder
+from halfstar.sources.lines import TEXT_ORDER, read_text_lines
 from halfstar.sources.sinks import write_table
 from halfstar.sources.tables import SCHEMAS
 from halfstar.workspace import intermediate_tables, materialize
 
 log = logging.getLogger(__name__)
 
+SOURCE_FORMATS = ("table", "zip", "text")
+
 
 class Stages:
     """Runs each named stage unless it has already finished for the same ``inputs``."""
@@ -85,23 +88,30 @@ def run_study(
     spark: SparkSession,
     source: str,
     output: str,
-    zip_files: bool = False,
+    source_format: str = "table",
     share: Fraction = HOLDOUT_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
     """Run or resume the study and return its stored leaderboard.
 
-    ``source`` is a Parquet table of archives or, with ``zip_files``, a folder of zip files. Stages
-    that finished in ``output`` are kept unless the input files or the split's settings changed.
+    By ``source_format``, ``source`` is a Parquet ``table`` of archives, a folder of ``zip`` files,
+    or a folder with the ``text`` files ``ratings.dat`` and ``movies.dat`` at any depth. Stages that
+    finished in ``output`` are kept unless the input files or the settings changed.
     """
-    stages = Stages(spark, output, f"{_fingerprint(spark, source)} {share} {seed}")
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"Expected one of {SOURCE_FORMATS}, not {source_format!r}")
+    stages = Stages(spark, output, f"{_fingerprint(spark, source)} {source_format} {share} {seed}")
 
     def write_datasets(folder: str) -> None:
-        if zip_files:
-            archives = read_zip_folder(spark, source)
+        if source_format == "text":
+            names = (RATINGS_MEMBER, MOVIES_MEMBER)
+            lines = [read_text_lines(spark, source, name) for name in names]
+            prepare_lines(*lines, TEXT_ORDER, folder, share, seed)
+        elif source_format == "zip":
+            prepare(read_zip_folder(spark, source), folder, share, seed)
         else:
             archives = spark.read.schema(SCHEMAS["rating_archives"]).parquet(source)
-        prepare(archives, folder, share, seed)
+            prepare(archives, folder, share, seed)
 
     datasets = stages.run("datasets", write_datasets)
     split = [spark.read.parquet(f"{datasets}/{name}") for name in (TRAIN, VALIDATION)]

@@ -17,8 +17,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import not_matching
 from halfstar.operators.ordering import with_position
 from halfstar.session import shuffle_partitions
+from halfstar.sources.folders import plain_path
+from halfstar.sources.tables import literal_table
+from halfstar.workspace import materialize
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +31,8 @@ RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 LINE_ORDER = ("archive_id", "member_name", "line_no")
 BLOCK_CHARACTERS = 1 << 18
+# Spark can hold at most 2 GiB in one row, together with its other columns.
+MAX_ZIP_BYTES = 2_000_000_000
 
 _BATCH_CHARACTERS = 1 << 23
 _BLOCK_COLUMNS = (
@@ -56,60 +62,71 @@ _ZIP_ERRORS = (
 )
 
 
-def read_zip_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of zip files as an archive table; ``archive_id`` follows the order of the paths."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
-    numbered = with_position(files.select("path"), group=[], order=["path"])
-    return files.join(numbered, "path").select(
-        (F.col("position") + 1).alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("zip_bytes"),
+def read_zip_folder(spark: SparkSession, path: str, max_bytes: int = MAX_ZIP_BYTES) -> DataFrame:
+    """The ``.zip`` files below a folder, in any case, as an archive table numbered by their paths.
+
+    A file that is empty or has over ``max_bytes`` isn't opened. It gets a ``fault`` instead.
+    """
+    options = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": True}
+    files = spark.read.load(path, "binaryFile", **options)
+    # A scan passes over empty files, which only the listing has.
+    listed = literal_table(spark, [[uri] for uri in files.inputFiles()], "uri STRING")
+    numbered = with_position(listed.select(plain_path(F.col("uri")).alias("path")), [], ["path"])
+    scanned, length = plain_path(F.col("_metadata.file_path")).alias("path"), F.col("length")
+    fault = F.when(length.isNull(), "empty file").when(length > max_bytes, "too large")
+    return (
+        numbered.join(files.select(scanned, length), "path", "left")
+        .join(files.where(length <= max_bytes).select(scanned, "content"), "path", "left")
+        .select(
+            (F.col("position") + 1).alias("archive_id"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("content").alias("zip_bytes"),
+            fault.alias("fault"),
+        )
     )
 
 
-def _sound_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
-    """The last entry of each wanted name, after reading each through to its checksum."""
+def _wanted_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+    """The last entry of each wanted name."""
     wanted = {
         member.filename: member
         for member in archive.infolist()
         if member.filename.rpartition("/")[2] in (RATINGS_MEMBER, MOVIES_MEMBER)
     }
-    for member in wanted.values():
-        with archive.open(member) as content:
-            while content.read(_BATCH_CHARACTERS):
-                pass
     return list(wanted.values())
 
 
-def _blocks(zip_bytes: bytes | None, block_characters: int) -> Iterator[dict]:
-    """One archive's blocks of lines, or the single record of why it can't be read."""
+def _blocks(zip_bytes: bytes | None, fault: str | None, block_characters: int) -> Iterator[dict]:
+    """One archive's blocks of lines as far as they can be read, and then any fault."""
     if zip_bytes is None:
-        yield {"fault": "no content"}
+        yield {"fault": fault or "no content"}
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
-        members = _sound_members(archive)
+        for member in _wanted_members(archive):
+            line_no = 1
+            with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as content:
+                while block := content.read(block_characters) + content.readline():
+                    text = block.removesuffix("\n")
+                    yield {"member_name": member.filename, "first_line_no": line_no, "text": text}
+                    line_no += text.count("\n") + 1
     except _ZIP_ERRORS as problem:
         yield {"fault": repr(problem)}
-        return
-    for member in members:
-        line_no = 1
-        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as content:
-            while block := content.read(block_characters) + content.readline():
-                text = block.removesuffix("\n")
-                yield {"member_name": member.filename, "first_line_no": line_no, "text": text}
-                line_no += text.count("\n") + 1
 
 
 def inflate(archives: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """Blocks of lines for :func:`archive_lines` and faults for :func:`unreadable_archives`."""
+    """Stored blocks for :func:`archive_lines` and faults for :func:`unreadable_archives`.
+
+    Each member is inflated once. A bad checksum shows only at its end, so the blocks that a faulty
+    archive gave until then are set aside afterwards.
+    """
 
     def inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending, characters = [], 0
-            for archive_id, file_name, zip_bytes in zip(*batch.columns, strict=True):
+            for archive_id, file_name, zip_bytes, fault in zip(*batch.columns, strict=True):
                 source = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-                for block in _blocks(zip_bytes.as_py(), block_characters):
+                for block in _blocks(zip_bytes.as_py(), fault.as_py(), block_characters):
                     pending.append(source | block)
                     characters += len(block.get("text", ""))
                     if characters >= _BATCH_CHARACTERS:
@@ -118,11 +135,17 @@ def inflate(archives: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Da
             yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
 
     partitions = shuffle_partitions(archives.sparkSession)
-    return (
-        archives.select("archive_id", "file_name", "zip_bytes")
-        .mapInArrow(inflate_batches, _BLOCK_COLUMNS)
-        .repartition(partitions, "archive_id", "member_name", "first_line_no")
+    known_fault = "fault" if "fault" in archives.columns else F.lit(None).cast("string")
+    archives = archives.select("archive_id", "file_name", "zip_bytes", known_fault)
+    if len(archives.inputFiles()) < partitions:
+        archives = archives.repartition(partitions, "archive_id")
+    blocks = materialize(
+        archives.mapInArrow(inflate_batches, _BLOCK_COLUMNS).repartition(
+            partitions, "archive_id", "member_name", "first_line_no"
+        )
     )
+    faults = blocks.where(F.col("fault").isNotNull())
+    return not_matching(blocks, faults.select("archive_id").distinct()).unionByName(faults)
 
 
 def archive_lines(blocks: DataFrame) -> DataFrame:

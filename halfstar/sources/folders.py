@@ -3,7 +3,8 @@
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -11,6 +12,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's URI without its scheme, host and escapes."""
+    path = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in the form that :func:`plain_path` gives."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

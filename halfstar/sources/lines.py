@@ -8,21 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.fields import as_decimal, as_integer, unpadded
+from halfstar.sources.folders import absolute, plain_path
 
 SEPARATOR = "::"
 MISSING = "NA"
+TEXT_ORDER = ("file_name", "line_id")
 RATING_FIELDS = ("user_id", "movie_id", "rating", "ts")
 STATUSES = ("good", "blank", "rejected")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of plain text files, as ``line_id``, ``file_name`` and ``line``.
+def read_text_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The lines of a text file, or of those at any depth of a folder whose names match.
 
-    ``line_id`` is unique and grows within each block of a file, but has gaps.
+    ``file_name`` is the path within the folder. ``line_id`` is unique and grows within each block
+    of a file, but has gaps.
     """
-    return spark.read.text(path).select(
+    folder = f"{absolute(spark, path).rstrip('/')}/"
+    file = plain_path(F.col("_metadata.file_path"))
+    within = F.when(file.startswith(folder), F.substr(file, F.lit(len(folder) + 1)))
+    return spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        within.otherwise(F.col("_metadata.file_name")).alias("file_name"),
         F.col("value").alias("line"),
     )
 

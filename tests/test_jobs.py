@@ -107,10 +107,51 @@ def test_the_study_starts_over_when_a_zip_file_is_added(spark, tmp_path):
     source.mkdir()
     for deliveries in (1, 2):
         (source / f"{deliveries}.zip").write_bytes(zipped(("ratings.dat", "1::1::4::0\n" * 10)))
-        board = study.run_study(spark, str(source), f"{tmp_path}/out", True, share=Fraction(1, 5))
+        board = study.run_study(spark, str(source), f"{tmp_path}/out", "zip", share=Fraction(1, 5))
         assert board.select("n_train", "n_validation").first() == (8 * deliveries, 2 * deliveries)
 
 
+def test_a_text_delivery_gives_the_leaderboard_of_its_zip(spark, small_dir, tmp_path):
+    members = {
+        f"{kind}s.dat": "\n".join(line for (line,) in duck(small_dir).sql(query).fetchall())
+        for kind in ("rating", "movie")
+        for query in [f"SELECT line FROM {kind}_lines WHERE line IS NOT NULL ORDER BY line_id"]
+    }
+    (tmp_path / "in/below").mkdir(parents=True)
+    (tmp_path / "in/all.zip").write_bytes(zipped(*members.items()))
+    for name, content in members.items():
+        (tmp_path / "in/below" / name).write_text(content)
+    from_zip, from_text = (
+        study.run_study(spark, f"{tmp_path}/in", f"{tmp_path}/{form}", form).collect()
+        for form in ("zip", "text")
+    )
+    assert from_text[0].n_validation > 0
+    assert_same_rows(from_text, from_zip)
+
+
+def test_the_repaired_split_is_stored_as_two_tables(spark, tmp_path):
+    history = [(1, 1, 4.0, 0), (2, 2, 3.0, 0)]
+    probe = [(7, 1, 2, 5.0, 1), (8, 3, 2, 2.0, 1), (9, 1, 1, None, 1)]
+    data_dir = write_tables(tmp_path / "in", ratings=history, probe_ratings=probe)
+    splitting.repair_probe_coverage(spark, data_dir, f"{tmp_path}/out")
+    train, validation = (
+        spark.read.parquet(f"{tmp_path}/out/{name}").select("user_id", "movie_id", "rating", "ts")
+        for name in ("train", "validation")
+    )
+    assert_same_rows(train, [*history, (3, 2, 2.0, 1)])
+    assert_same_rows(validation, [(1, 2, 5.0, 1)])
+
+
+def test_the_written_results_hold_the_model_and_its_predictions(spark, tmp_path):
+    history, probe = [(1, 1, 5.0, 0), (1, 2, 1.0, 0)], [(7, 1, 1, 4.0, 0), (8, 1, 3, 4.0, 0)]
+    data_dir = write_tables(tmp_path / "in", ratings=history, probe_ratings=probe)
+    modelling.write_results(spark, data_dir, f"{tmp_path}/out")
+    effects = {tuple(row.values()) for row in stored(tmp_path / "out/effects") if row["effect"]}
+    assert effects == {("mu", None, 2, 3.0), ("movie_id", "1", 1, 0.5), ("movie_id", "2", 1, -0.5)}
+    assert stored(tmp_path / "out/predictions") == [{"probe_id": 7, "rating": 4, "prediction": 3.5}]
+    assert [(row["n"], row["rmse"]) for row in stored(tmp_path / "out/error")] == [(1, 0.5)]
+
+
 def test_a_split_that_loses_rows_is_not_accepted(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(datasets, "side", lambda rows, _: rows.drop("dataset").limit(1))
     with pytest.raises(ReconciliationError):

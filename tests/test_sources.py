@@ -10,11 +10,18 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql import functions as F
 
 from halfstar.plans.ingestion import read_archive_lines
 from halfstar.plans.registry import QUERIES
 from halfstar.session import concurrently
-from halfstar.sources.archives import archive_lines, inflate, read_zip_folder, unreadable_archives
+from halfstar.sources.archives import (
+    _blocks,
+    archive_lines,
+    inflate,
+    read_zip_folder,
+    unreadable_archives,
+)
 from halfstar.sources.lines import (
     classify_rating_lines,
     parse_movies,
@@ -84,10 +91,12 @@ def test_randomly_damaged_lines_are_read_as_the_statements_read_them(spark, tmp_
 
 def test_a_folder_of_text_files_is_parsed_like_the_table(spark, tmp_path):
     (tmp_path / "a.dat").write_bytes(b"1::2::3::4\r\nbad\r\n")
-    (tmp_path / "b.dat").write_bytes(b"5::6::NA::7")
+    (tmp_path / "b c+").mkdir()
+    (tmp_path / "b c+/a.dat").write_bytes(b"5::6::NA::7")
     parsed = parse_ratings(read_text_lines(spark, str(tmp_path)))
     assert parsed.select("line_id").distinct().count() == 2
-    assert_same_rows(parsed.drop("line_id"), [("a.dat", 1, 2, 3.0, 4), ("b.dat", 5, 6, None, 7)])
+    expected = [("a.dat", 1, 2, 3.0, 4), ("b c+/a.dat", 5, 6, None, 7)]
+    assert_same_rows(parsed.drop("line_id"), expected)
 
 
 @pytest.mark.parametrize("block_characters", [1, 3, 1000])
@@ -143,6 +152,44 @@ def test_zip_files_are_numbered_in_path_order(spark, tmp_path):
     assert_same_rows(found.select("archive_id", "line"), [(1, "a.zip"), (2, "b.zip")])
 
 
+def test_every_zip_file_is_read_or_listed_as_unreadable(spark, tmp_path):
+    sound = zipped(("movies.dat", "line"))
+    files = {"B 1+%.ZIP": sound, "cut.zip": sound[:-9], "empty.zip": b"", "huge.zip": sound * 9}
+    (tmp_path / "below").mkdir()
+    for name, content in {**files, "below/a.zip": sound}.items():
+        (tmp_path / name).write_bytes(content)
+    blocks = inflate(read_zip_folder(spark, str(tmp_path), max_bytes=len(sound)))
+    assert_same_rows(archive_lines(blocks).select("archive_id", "line"), [(1, "line"), (2, "line")])
+    faults = dict(unreadable_archives(blocks).drop("archive_id").collect())
+    assert faults.pop("cut.zip") and faults == {"empty.zip": "empty file", "huge.zip": "too large"}
+
+
+def test_each_member_is_inflated_once(monkeypatch):
+    content = zipped(("ratings.dat", "a\nb"), ("movies.dat", "c"))
+    opened, open_member = [], zipfile.ZipFile.open
+
+    def record(archive, member):
+        opened.append(member.filename)
+        return open_member(archive, member)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", record)
+    assert [block["text"] for block in _blocks(content, None, 1)] == ["a", "b", "c"]
+    assert opened == ["ratings.dat", "movies.dat"]
+
+
+def test_the_archives_of_a_single_file_are_inflated_by_many_tasks(spark, medium_dir, monkeypatch):
+    frame, tasks = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def record(rows, *arguments):
+        tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", record)
+    read_archive_lines(spark, medium_dir)
+    assert tasks == [8]
+
+
 def test_executors_need_no_copy_of_the_package(spark, awkward_dir, monkeypatch):
     shipped, dumps = [], CloudPickleSerializer.dumps
 
@@ -151,7 +198,8 @@ def test_executors_need_no_copy_of_the_package(spark, awkward_dir, monkeypatch):
         return shipped[-1]
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", record)
-    for name in ("read_archive_lines", "similar_movies", "factor_movie_neighbours"):
+    searches = ("similar_movies", "factor_movie_neighbours", "dense_core")
+    for name in ("read_archive_lines", "bootstrap_rmse_interval", *searches):
         QUERIES[name](spark, awkward_dir)
     without_package = (
         "import pickle, sys; sys.modules['halfstar'] = None; "
