@@ -1,11 +1,13 @@
 """Exact nearest neighbours by cosine, without comparing every vector with every other.
 
-The method is the Voronoi join of Lu, Shen, Chen and Ooi (2012). Sampled pivots divide the distinct
-directions into small cells. A search in a direction's own cell sets a similarity that its true
-neighbours must reach, and only the cells whose border lies within that reach are searched after it.
+The method is the Voronoi join of Lu, Shen, Chen and Ooi (2012), on several levels. A few pivots
+divide the distinct directions into cells, and each large cell is divided again; the pivots of a
+level are a table. A search in a direction's own cell sets a similarity that its true neighbours
+must reach. It then descends only into the cells whose border lies within that reach.
 """
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import COMPARED_DECIMALS, comparable
 from halfstar.functions.sqltext import dot
-from halfstar.operators.joins import cogroup, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
@@ -24,10 +26,10 @@ from halfstar.workspace import materialize
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_SIZE = 200
-# Bounds what is sent to every task. Beyond it cells grow, which costs time but no neighbour.
-MAX_PIVOTS = 50_000
+CELL_SIZE = 512
 
+_FAN_OUT = 16
+_LEAF = ["level", "cell"]
 _SLACK = 1e-6
 _SCORES_PER_STEP = 1 << 20
 
@@ -42,33 +44,75 @@ def _steps(rows: int, columns: int) -> list[slice]:
     return [slice(start, start + length) for start in range(0, max(rows, 1), length)]
 
 
-def _pivots(directions: DataFrame, dimensions: int, cell_size: int) -> np.ndarray:
-    """About one in ``cell_size`` of the directions, and a fixed one so that there is a cell."""
-    fraction = min(1 / cell_size, MAX_PIVOTS / max(directions.count(), 1))
-    sample = directions.sample(fraction, seed=0).take(MAX_PIVOTS)
-    return np.array([np.eye(dimensions)[0], *(row.unit for row in sample)])
-
+def _parts_within(distance: Column, dimensions: int) -> Column:
+    """The ``pivots`` whose part of the cell may hold a point within ``distance`` of ``unit``."""
+
+    @F.arrow_udf("array<bigint>")
+    def parts(units: pa.Array, pivots: pa.Array, distances: pa.Array) -> pa.Array:
+        row = pc.list_parent_indices(pivots).to_numpy()
+        firsts = np.searchsorted(row, np.arange(len(units) + 1))
+        ids, centres = pivots.flatten().flatten()
+        centres = _matrix(centres, dimensions)
+        squares = np.square(centres - _matrix(units, dimensions)[row]).sum(axis=1)
+        excess = squares - np.minimum.reduceat(squares, firsts[:-1])[row]
+        nearest = np.flatnonzero(excess == 0)
+        nearest = nearest[np.searchsorted(nearest, firsts[:-1])]
+        apart = np.linalg.norm(centres - centres[nearest][row], axis=1)
+        # Dividing the excess by twice `apart` gives the distance to the border with each part.
+        near = np.flatnonzero(excess <= 2 * apart * distances.to_numpy()[row])
+        return pa.ListArray.from_arrays(np.searchsorted(near, firsts), ids.take(near))
+
+    return parts("unit", "pivots", distance)
+
+
+def _divide(rows: DataFrame, dimensions: int, cell_size: int) -> tuple[list[DataFrame], DataFrame]:
+    """Per level, the ``pivots`` of each divided ``cell``; and the rows with their ``_LEAF``."""
+    levels, leaves = [], []
+    rows = rows.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")})
+    while True:
+        directions = rows.where(F.col("place") == 1).select("cell", "id", "unit")
+        large = directions.groupBy("cell").count().where(F.col("count") > cell_size)
+        lot = F.xxhash64("id", F.lit(len(levels)))
+        pivots = materialize(
+            top_per_group(directions, ["cell"], [lot], _FAN_OUT)
+            .join(large, "cell")
+            .where(F.col("place") <= 3 * F.col("count") / cell_size)
+            .groupBy("cell", "count")
+            .agg(F.sort_array(F.collect_list(F.struct("id", "unit"))).alias("pivots"))
+        )
+        if pivots.isEmpty():
+            return levels, reduce(DataFrame.unionByName, leaves, rows)
+        levels.append(pivots)
+        rows = _step_down(rows, pivots, F.slice(_parts_within(F.lit(0.0), dimensions), 1, 1))
+        leaves.append(rows.where(F.col("level") < len(levels)))
+        rows = rows.where(F.col("level") == len(levels))
+
+
+def _step_down(rows: DataFrame, pivots: DataFrame, parts: Column) -> DataFrame:
+    """Move the rows of divided cells into each of their ``parts``, a level further down."""
+    offered = lookup(rows, pivots, ["cell"], count="count")
+    is_divided = F.col("pivots").isNotNull()
+    deeper = (
+        offered.where(is_divided)
+        .withColumn("cell", F.explode_outer(parts))
+        .withColumn("level", F.col("level") + 1)
+    )
+    return materialize(deeper.unionByName(offered.where(~is_divided)).select(*rows.columns))
 
-def _cells_within(pivots: np.ndarray, distance: Column) -> Column:
-    """The cells that may hold a point within ``distance`` of ``unit``, its own included."""
 
-    @F.arrow_udf("array<int>")
-    def cells(units: pa.Array, distances: pa.Array) -> pa.Array:
-        points, reach = _matrix(units, pivots.shape[1]), distances.to_numpy()[:, None]
-        found = []
-        for step in _steps(len(points), len(pivots)):
-            scores = points[step] @ pivots.T
-            apart = np.sqrt(np.maximum(2 - 2 * pivots[scores.argmax(axis=1)] @ pivots.T, _SLACK))
-            # Dividing the left side by `apart` gives the distance to the border with each cell.
-            near = scores.max(axis=1, keepdims=True) - scores <= reach[step] * apart
-            found += map(np.flatnonzero, near)
-        return pa.array(found, pa.list_(pa.int32()))
-
-    return cells("unit", distance)
+def _visit(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+    """Each query once for every ``_LEAF`` that may hold a direction which reaches its ``floor``."""
+    parts, leaves = _parts_within(F.sqrt(2 - 2 * F.col("floor")), dimensions), []
+    queries = queries.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")})
+    for level, pivots in enumerate(levels):
+        queries = _step_down(queries, pivots, parts)
+        leaves.append(queries.where(F.col("level") == level))
+        queries = queries.where(F.col("level") > level)
+    return reduce(DataFrame.unionByName, leaves, queries)
 
 
 def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) -> DataFrame:
-    """Each query's ``k`` best members that share a ``cell`` with it and reach its ``floor``."""
+    """Each query's ``k`` best members that share a ``_LEAF`` with it and reach its ``floor``."""
 
     def best_in_cell(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("id")
@@ -85,9 +129,14 @@ def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) ->
             found.append(pa.table(pairs, names=["id", "neighbour_id", "similarity"]))
         return pa.concat_tables(found)
 
-    cells = cogroup(queries, members, "cell", shuffle_partitions(queries.sparkSession))
+    partitions = shuffle_partitions(queries.sparkSession)
+    # Naming the columns anew keeps Spark from confusing two sides that derive from one table.
+    asking, offered = (
+        side.toDF(*side.columns).repartition(partitions, *_LEAF).groupBy(*_LEAF)
+        for side in (queries, members)
+    )
     schema = "id BIGINT, neighbour_id BIGINT, similarity DOUBLE"
-    candidates = cells.applyInArrow(best_in_cell, schema)
+    candidates = asking.cogroup(offered).applyInArrow(best_in_cell, schema)
     return top_per_group(candidates, ["id"], [F.desc("similarity"), "neighbour_id"], k)
 
 
@@ -95,18 +144,15 @@ def _nearest_per_direction(units: DataFrame, dimensions: int, k: int, cell_size:
     """For each distinct ``unit``, the array of its ``k`` ``nearest`` rows, its own among them."""
     # Of many rows with one direction, only the first k can be among anyone's nearest.
     members = materialize(top_per_group(units, ["unit"], ["id"], k))
-    pivots = _pivots(members.where(F.col("place") == 1), dimensions, cell_size)
-    members = materialize(members.withColumn("cell", _cells_within(pivots, F.lit(0.0))[0]))
+    levels, members = _divide(members, dimensions, cell_size)
     directions = members.where(F.col("place") == 1).drop("place")
 
     anything = F.lit(-1.0 - _SLACK)
     at_home = _search(directions.withColumn("floor", anything), members, dimensions, k)
     floors = at_home.where(F.col("place") == k).select("id", "similarity")
-    queries = (
-        directions.join(floors, "id", "left")
-        .select("id", "unit", F.coalesce(F.col("similarity") - _SLACK, anything).alias("floor"))
-        .withColumn("cell", F.explode(_cells_within(pivots, F.sqrt(2 - 2 * F.col("floor")))))
-    )
+    floor = F.coalesce(F.col("similarity") - _SLACK, anything).alias("floor")
+    queries = materialize(directions.join(floors, "id", "left").select("id", "unit", floor))
+    queries = _visit(queries, levels, dimensions)
     in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "similarity")))
     lists = _search(queries, members, dimensions, k).groupBy("id").agg(in_order.alias("nearest"))
     return directions.join(lists, "id").select("unit", "nearest")

@@ -3,14 +3,20 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import AdditiveModel, Effect
-from halfstar.operators.cooccurrence import BLOCK_WORK, co_occurrences
+from halfstar.operators.cooccurrence import (
+    TILE_WORK,
+    Ranking,
+    co_occurrences,
+    most_similar,
+    tile_pairs,
+)
 from halfstar.operators.histogram import histogram
 from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.operators.nearest import nearest_by_cosine
@@ -23,6 +29,8 @@ from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 from tests.support import assert_same_rows, executed_plan, settings, table
 
+CELL = "user_id BIGINT, movie_id BIGINT, x DOUBLE"
+
 
 @pytest.fixture
 def lopsided(spark):
@@ -176,8 +184,8 @@ def test_coverage_is_tested_once_and_per_key(spark):
     assert sorted(row[:2] for row in split if row.moved_back) == [(1, 3), (3, 1), (3, 2)]
 
 
-@pytest.mark.parametrize("min_common, block_work", [(1, BLOCK_WORK), (3, BLOCK_WORK), (2, 16)])
-def test_co_occurrences_equal_a_self_join(spark, nothing_is_small, min_common, block_work):
+@pytest.mark.parametrize("min_common, tile_work", [(1, TILE_WORK), (3, TILE_WORK), (2, 16)])
+def test_co_occurrences_equal_a_self_join(spark, nothing_is_small, min_common, tile_work):
     rng = random.Random(0)
     lists = [range(-8, 9), [2**63 - 1], *({0, *rng.sample(range(5), 2)} for _ in range(12))]
     cells = [(key, item, rng.random()) for key, items in enumerate(lists) for item in items]
@@ -186,8 +194,38 @@ def test_co_occurrences_equal_a_self_join(spark, nothing_is_small, min_common, b
         if key == other_key:
             sums[a, b] += (1, x * y, x * x, y * y)
     expected = [(*pair, int(n), *rest) for pair, (n, *rest) in sums.items() if n >= min_common]
-    given = literal_table(spark, cells, "user_id BIGINT, movie_id BIGINT, x DOUBLE")
-    assert_same_rows(co_occurrences(given, min_common, block_work), expected)
+    given = literal_table(spark, cells, CELL)
+    assert_same_rows(co_occurrences(given, min_common, tile_work), expected)
+
+
+@pytest.mark.parametrize("prolific, min_common", [(0, 1), (4, 5), (8, 5)])
+def test_most_similar_items_equal_those_of_a_self_join(spark, prolific, min_common, request):
+    request.getfixturevalue("nothing_is_small")
+    rng = random.Random(0)
+    lists = [range(-30, 30)] * prolific + [[2**63 - 1]]
+    lists += [{0, 1, *rng.sample(range(25), 4)} for _ in range(600)]
+    lists = [[(item, rng.gauss(0.3, 1)) for item in items] for items in lists]
+    sums, ranked = defaultdict(lambda: np.zeros(4)), defaultdict(list)
+    for (a, x), (b, y) in (pair for entries in lists for pair in permutations(entries, 2)):
+        sums[a, b] += (1, x * y, x * x, y * y)
+    for (a, b), (n, xy, xx, yy) in sums.items():
+        if n >= min_common and xy > 0:
+            ranked[a].append((-round(xy / np.sqrt(xx * yy) * n / (n + 10), 9), b, int(n)))
+    expected = [
+        (item, place, other, n, -similarity)
+        for item in ranked
+        for place, (similarity, other, n) in enumerate(sorted(ranked[item])[:3], start=1)
+    ]
+    cells = [(key, *entry) for key, entries in enumerate(lists) for entry in entries]
+    found = most_similar(literal_table(spark, cells, CELL), Ranking(3, min_common, 10), 100)
+    assert_same_rows(found, expected)
+
+
+def test_no_more_than_ten_rows_per_item_leave_a_tile(spark):
+    cells = [(key, item, 1.0 + key * item % 7) for key in range(8) for item in range(500)]
+    leaving = tile_pairs(literal_table(spark, cells, CELL), 5, Ranking(10, 5, 100))
+    bands = 4
+    assert_same_rows(leaving.groupBy("item").count(), [(item, 10 * bands) for item in range(500)])
 
 
 def test_nearest_by_cosine_equals_comparing_all_pairs(spark):

@@ -3,21 +3,12 @@
 import random
 from collections import Counter, defaultdict
 
-from halfstar.models import neighbours
 from halfstar.models.campaigns import find_campaigns, without_campaigns
 from halfstar.models.fitting import fit_baseline
 from halfstar.models.recommend import top_unrated
 from halfstar.plans import recommending
-from halfstar.plans.inputs import read_train
 from halfstar.sources.tables import literal_table
-from tests.support import (
-    assert_matches_statement,
-    assert_same_rows,
-    duck,
-    links_of,
-    table,
-    write_tables,
-)
+from tests.support import assert_same_rows, duck, links_of, table, write_tables
 
 
 def test_users_who_rated_the_best_movies_still_get_full_lists(spark):
@@ -33,13 +24,6 @@ def test_users_who_rated_the_best_movies_still_get_full_lists(spark):
     assert_same_rows(lists, [(u, *entry) for u in expected for entry in enumerate(expected[u], 1)])
 
 
-def test_keeping_prolific_raters_out_of_the_search_changes_nothing(spark, small_dir):
-    train = read_train(spark, small_dir)
-    residuals = neighbours.residuals(train, fit_baseline(train))
-    result = neighbours.similar_movies(residuals, prolific_share=0)
-    assert_matches_statement(result, "similar_movies", small_dir)
-
-
 def test_link_recommendations_are_new_and_beat_popularity(spark, any_dir, medium_dir):
     links = links_of(any_dir)
     seen, lists = defaultdict(set), defaultdict(list)
