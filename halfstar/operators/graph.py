@@ -9,7 +9,6 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.features import KINDS, per_kind
 from halfstar.operators.joins import RepeatedLookup, lookup
 from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import LoopState, materialize
@@ -42,39 +41,6 @@ class RatingGraph:
             repeated.close()
 
 
-def _links_lost(graph: RatingGraph, leaving: DataFrame) -> DataFrame:
-    """One row for each link that a node has to one of the ``leaving`` nodes."""
-    movie_ends, user_ends = (
-        graph.attach(leaving.where(F.col("kind") == kind).withColumnRenamed("id", key), key)
-        .where(F.col("kind").isNotNull())
-        .select(F.lit(KINDS[OTHER_END[key]]).alias("kind"), F.col(OTHER_END[key]).alias("id"))
-        for key, kind in KINDS.items()
-    )
-    return movie_ends.unionByName(user_ends)
-
-
-def dense_core(links: DataFrame, min_links: int) -> DataFrame:
-    """The largest set of users and movies that all have ``min_links`` links within the set.
-
-    Returns ``kind``, ``id`` and ``n_links``. Sparser nodes leave in rounds until none is left. The
-    links are never rewritten: a round only lowers the counts of the leavers' neighbours.
-    """
-    is_sparse = F.col("n_links") < min_links
-    state = LoopState()
-    with RatingGraph(links) as graph:
-        degrees = per_kind(graph.edges).groupBy("kind", "id").agg(F.count("*").alias("n_links"))
-        nodes = state.advance(degrees)
-        leavers = LoopState()
-        while not (leaving := leavers.advance(nodes.where(is_sparse))).isEmpty():
-            lost = _links_lost(graph, leaving).groupBy("kind", "id").count()
-            nodes = state.advance(
-                nodes.where(~is_sparse)
-                .join(lost, ["kind", "id"], "left")
-                .select("kind", "id", (F.col("n_links") - F.zeroifnull("count")).alias("n_links"))
-            )
-    return nodes
-
-
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes once."""
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]

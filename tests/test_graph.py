@@ -1,11 +1,14 @@
 """The graph algorithms against plain Python, also on graphs that take many rounds."""
 
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
-from halfstar.operators import graph
+import pytest
+
+from halfstar.operators import core, graph
 from halfstar.plans.recommending import dense_core, rating_graph_components
 from halfstar.sources.tables import literal_table
+from halfstar.workspace import LoopState
 from tests.support import assert_same_rows, links_of
 
 LINK_SCHEMA = "user_id BIGINT, movie_id BIGINT"
@@ -43,10 +46,21 @@ def test_the_core_of_the_tables(spark, any_dir):
     assert_same_rows(dense_core(spark, any_dir), peeled(links_of(any_dir), 5))
 
 
-def test_a_chain_unravels_all_the_way_to_the_core(spark):
-    links = chain(10) + list(product([-1, -2], [0, -1]))
-    core = graph.dense_core(literal_table(spark, links, LINK_SCHEMA), 2)
-    assert_same_rows(core, [("user", -1, 2), ("user", -2, 2), ("movie", 0, 2), ("movie", -1, 2)])
+@pytest.mark.parametrize("block_links, most_rounds", [(core.BLOCK_LINKS, 1), (1500, 8)])
+def test_a_long_chain_unravels_in_few_shrinking_rounds(spark, monkeypatch, block_links, most_rounds):
+    sizes, advance = [], LoopState.advance
+
+    def advance_and_count(state, rows):
+        stored = advance(state, rows)
+        if stored.columns == ["user_id", "movie_id"]:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(LoopState, "advance", advance_and_count)
+    links = chain(1000) + list(product([-1, -2], [0, -1]))
+    found = core.dense_core(literal_table(spark, links, LINK_SCHEMA), 2, block_links)
+    assert_same_rows(found, [("user", -1, 2), ("user", -2, 2), ("movie", 0, 2), ("movie", -1, 2)])
+    assert len(sizes) <= most_rounds + 1 and all(a > b for a, b in pairwise(sizes))
 
 
 def test_the_components_of_the_tables(spark, any_dir):
