@@ -13,9 +13,9 @@ from halfstar.operators.skew import hot_keys
 from halfstar.workspace import materialize
 
 
-def period_of(seconds: int) -> Column:
-    """The number of the period of that length in which ``ts`` lies."""
-    ts = F.col("ts")
+def period_of(seconds: int, time: str = "ts") -> Column:
+    """The number of the period of that length in which the time lies."""
+    ts = F.col(time)
     return whole_quotient(ts, seconds) - (ts % seconds < 0).cast("int")
 
 

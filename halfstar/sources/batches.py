@@ -1,13 +1,14 @@
 """Parquet tables that a stream or a recurring merge fills one numbered batch at a time.
 
 Each batch has a folder of its own, which a repeated batch replaces, so a restart doubles nothing.
-A batch writes only what it changed, however large the table has become.
+A batch writes only what it changed, however large the table has become. A table that names its
+rows' ``day`` is also divided by that, and a lookup reads only the days that it asks for.
 """
 
 from collections.abc import Sequence
 from math import inf
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +18,23 @@ from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 
 COMPACT_EVERY = 16
+# Days this far apart share a folder, so that wild times can't make endless folders.
+DAY_SLOTS = 512
 
 _BEFORE_FIRST_BATCH = -1
 _BATCH = "batch_id"
+_SLOT = "day_slot"
 _COMMIT_MARKER = "_COMMITTED"
 
 
 class AppendTable:
     """The rows of all finished batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column | None = None):
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._slot = None if day is None else F.pmod(day, F.lit(DAY_SLOTS)).cast("int")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/{_BATCH}={batch_id}"
@@ -37,9 +42,21 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows and return them as stored."""
         folder = self._folder(batch_id)
-        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(folder)
+        rows = rows.to(StructType.fromDDL(self._schema))
+        if self._slot is None:
+            writer = rows.write
+        else:
+            slotted = rows.withColumn(_SLOT, F.zeroifnull(self._slot))
+            writer = slotted.hint("rebalance", _SLOT).write.partitionBy(_SLOT)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         folders.write_note(self._spark, f"{folder}/{_COMMIT_MARKER}")
-        return self._spark.read.schema(self._schema).parquet(folder)
+        return self.read_batches([batch_id]).drop(_BATCH)
+
+    def slots_of(self, rows: DataFrame | None) -> list[int] | None:
+        """The folders that hold these rows' days; None for all."""
+        if rows is None or self._slot is None:
+            return None
+        return [slot for (slot,) in rows.select(F.zeroifnull(self._slot)).distinct().collect()]
 
     def batches(self, before: float = inf) -> list[int]:
         """The batch ids in order, up to the last one that finished."""
@@ -49,13 +66,14 @@ class AppendTable:
             ids.pop()
         return ids
 
-    def read_batches(self, ids: Sequence[int]) -> DataFrame:
-        """The rows of the given batches, with their ``batch_id``."""
-        schema = f"{self._schema}, {_BATCH} BIGINT"
+    def read_batches(self, ids: Sequence[int], slots: list[int] | None = None) -> DataFrame:
+        """The rows of the given batches, with their ``batch_id``; maybe only of some days."""
+        schema = f"{self._schema}, {_BATCH} BIGINT, {_SLOT} INT"
         if not ids:
-            return literal_table(self._spark, [], schema)
+            return literal_table(self._spark, [], schema).drop(_SLOT)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, ids))
+        rows = reader.parquet(*map(self._folder, ids))
+        return (rows if slots is None else rows.where(F.col(_SLOT).isin(slots))).drop(_SLOT)
 
     def read(self, before: float = inf) -> DataFrame:
         """The table now, or as it stood before a given batch."""
@@ -66,13 +84,21 @@ class UpsertTable:
     """A table in which a batch's rows replace all earlier rows with the same ``keys``.
 
     It consists of a snapshot and the changes since. Every ``COMPACT_EVERY`` batches a new snapshot
-    is written, so that readers never have many batches of changes to go through.
+    is written, so that readers never have many batches of changes to go through. A key keeps its
+    ``day``, if the table has one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        day: Column | None = None,
+    ):
         self.keys = list(keys)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._changes = AppendTable(spark, f"{path}/changes", schema, day)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, day)
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table has before its first batch. By default it has none."""
@@ -110,8 +136,11 @@ class UpsertTable:
     ) -> DataFrame:
         """The last of the snapshots, with the later ones of the changes applied."""
         changes = [id_ for id_ in changes if id_ > max(snapshots, default=-inf)]
-        kept = self._snapshots.read_batches(snapshots[-1:])
-        changed = self._changes.read_batches(changes)
+        if not (snapshots or changes):
+            return self._changes.read_batches([]).drop(_BATCH)
+        slots = self._changes.slots_of(among)
+        kept = self._snapshots.read_batches(snapshots[-1:], slots)
+        changed = self._changes.read_batches(changes, slots)
         changed_keys = changed.select(*self.keys).distinct()
         if among is not None:
             kept, changed = (matching(rows, among.distinct()) for rows in (kept, changed))

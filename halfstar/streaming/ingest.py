@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.dates import SECONDS_PER_DAY
 from halfstar.functions.numeric import finite_or_null
 from halfstar.operators.features import counted_events, enrich
-from halfstar.operators.timeline import session_parts, sessions
+from halfstar.operators.timeline import period_of, session_parts, sessions
 from halfstar.session import concurrently
 from halfstar.sources.batches import AppendTable, UpsertTable
 from halfstar.sources.lines import (
@@ -92,33 +93,47 @@ class SessionStream(StreamJob):
     """Groups each user's ratings into sittings.
 
     Spark's session windows need a watermark and hold a user's events in one task. Here the stream
-    keeps small mergeable parts, and a batch redraws the sessions of just the users that it touched,
-    so a late event can extend a session or join two.
+    keeps small mergeable parts, and a batch redraws just the sessions in and next to the periods
+    that it touched, so a late event can extend a session or join two. A session is stored under
+    each of its periods. Sessions only grow, so a new one overwrites all that it absorbs.
     """
 
     def __init__(self, spark: SparkSession, output: str, gap: int = SESSION_GAP_SECONDS):
         super().__init__(spark, output)
         self._gap = gap
+        day = period_of(max(SECONDS_PER_DAY // gap, 1), "period")
         span = "first_ts BIGINT, last_ts BIGINT, n BIGINT"
         self._parts = UpsertTable(
             spark,
             f"{output}/parts",
             f"user_id BIGINT, period BIGINT, movie_id BIGINT, {span}, total DOUBLE",
             keys=["user_id", "period", "movie_id"],
+            day=day,
         )
         self._sessions = UpsertTable(
             spark,
             f"{output}/sessions",
-            f"user_id BIGINT, {span}, n_movies BIGINT, mean_rating DOUBLE",
-            keys=["user_id"],
+            f"user_id BIGINT, period BIGINT, {span}, n_movies BIGINT, mean_rating DOUBLE",
+            keys=["user_id", "period"],
+            day=day,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return session_parts(counted_events(stream.dropna(subset="ts")), self._gap)
 
+    def _per_period(self, rows: DataFrame) -> DataFrame:
+        ends = (period_of(self._gap, time) for time in ("first_ts", "last_ts"))
+        return rows.withColumn("period", F.explode(F.sequence(*ends)))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        users = self._parts.write(batch, batch_id).select("user_id")
-        self._sessions.write(sessions(self._parts.read(among=users), self._gap), batch_id)
+        key, period = self._sessions.keys, F.col("period")
+        changed = self._parts.write(self.staged(batch), batch_id).select(*key)
+        around = changed.withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+        affected = self._sessions.read(before=batch_id, among=around).drop("period").distinct()
+        periods = self.staged(self._per_period(affected).select(*key).union(changed).distinct())
+        redrawn = sessions(self.staged(self._parts.read(among=periods)), self._gap)
+        self._sessions.write(self._per_period(redrawn), batch_id)
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        is_first = F.col("period") == period_of(self._gap, "first_ts")
+        return self._sessions.read().where(is_first).drop("period")

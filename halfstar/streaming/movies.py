@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
-from halfstar.functions.numeric import comparable, double, finite_or_null, is_finite
+from halfstar.functions.numeric import comparable, double, finite_or_null, sum_or_zero
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import USUAL_PENALTY, fit
 from halfstar.operators.features import count_and_total, counted_events, rated
@@ -24,7 +24,8 @@ class CurrentRatingStream(StreamJob):
     """Each movie's count and mean of current ratings, as revisions and withdrawals come in.
 
     The stream keeps each pair's winning event, which a repeated delivery can't change. A batch then
-    moves the movies' totals by the difference between its pairs' old and new winners.
+    moves its pairs from their old to their new rating in a table of counts per movie and rating.
+    Counts are exact, so a replaced rating leaves no rounding error behind in the mean.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -35,10 +36,16 @@ class CurrentRatingStream(StreamJob):
             "user_id BIGINT, movie_id BIGINT, rating DOUBLE",
             keys=["user_id", "movie_id"],
         )
+        self._counts = UpsertTable(
+            spark,
+            f"{output}/counts",
+            "movie_id BIGINT, rating DOUBLE, n BIGINT",
+            keys=["movie_id", "rating"],
+        )
         self._movies = UpsertTable(
             spark,
             f"{output}/movies",
-            "movie_id BIGINT, n_current BIGINT, n_withdrawn BIGINT, total DOUBLE",
+            "movie_id BIGINT, n_current BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE",
             keys=["movie_id"],
         )
 
@@ -46,24 +53,27 @@ class CurrentRatingStream(StreamJob):
         events = stream.select("user_id", "movie_id", "ts", "event_id", "rating")
         return last_per_key(events, ["user_id", "movie_id"], ["ts", "event_id"])
 
-    @staticmethod
-    def _contributions(pairs: DataFrame, sign: int) -> DataFrame:
-        return pairs.select(
-            "movie_id",
-            (sign * is_finite("rating").cast("int")).alias("n_current"),
-            (sign * (~is_finite("rating")).cast("int")).alias("n_withdrawn"),
-            (sign * finite_or_null("rating")).alias("total"),
-        )
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._pairs.write(batch, batch_id)
+        new = self._pairs.write(batch.withColumn("rating", finite_or_null("rating")), batch_id)
         old = self._pairs.read(before=batch_id, among=new.drop("rating"))
-        increments = self._contributions(new, +1).unionByName(self._contributions(old, -1))
-        self._movies.add(increments, batch_id)
+        moves = new.withColumn("n", F.lit(1)).unionByName(old.withColumn("n", F.lit(-1)))
+        self._counts.add(moves.drop("user_id"), batch_id)
+
+        n, rating = F.col("n"), F.col("rating")
+        n_current = sum_or_zero(F.when(rating.isNotNull(), n))
+        movies = (
+            self._counts.read(among=new.select("movie_id"))
+            .groupBy("movie_id")
+            .agg(
+                n_current.alias("n_current"),
+                (F.sum(n) - n_current).alias("n_withdrawn"),
+                F.try_divide(F.sum(n * rating), n_current).alias("mean_rating"),
+            )
+        )
+        self._movies.write(movies, batch_id)
 
     def result(self) -> DataFrame:
-        mean = F.try_divide("total", "n_current").alias("mean_rating")
-        return self._movies.read().select("movie_id", "n_current", "n_withdrawn", mean)
+        return self._movies.read()
 
 
 class MovieEffectStream(StreamJob):

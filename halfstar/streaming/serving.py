@@ -110,7 +110,7 @@ class OutcomeStream(StreamJob):
 
     A stream-to-stream join would pair every request of a busy account with every one of its
     ratings, and can't report unanswered requests without a watermark. Instead both streams are
-    logged, and a batch matches anew only the requests that it can affect.
+    logged by period, and a batch reads and matches anew only the requests that it can affect.
     """
 
     output_mode = "append"
@@ -119,29 +119,33 @@ class OutcomeStream(StreamJob):
         super().__init__(spark, output)
         self._horizon = horizon
         match = "request_id BIGINT, event_id BIGINT, rating DOUBLE"
-        self._arrivals = AppendTable(
-            spark, f"{output}/arrivals", f"user_id BIGINT, movie_id BIGINT, ts BIGINT, {match}"
+        self._arrivals = UpsertTable(
+            spark,
+            f"{output}/arrivals",
+            f"user_id BIGINT, movie_id BIGINT, ts BIGINT, period BIGINT, {match}",
+            keys=["request_id", "event_id"],
+            day=F.col("period"),
         )
         self._outcomes = UpsertTable(
             spark, f"{output}/outcomes", f"{match}, wait_seconds BIGINT", keys=["request_id"]
         )
 
-    def _around(self, new: DataFrame, batch_id: int, id_column: str, ahead: int) -> DataFrame:
-        """The new rows of one stream, and its earlier ones of the same pair and about that time.
-
-        That is from one period of ``horizon`` seconds before a new row to ``ahead`` periods after.
-        """
-        period = period_of(self._horizon)
-        periods = F.explode(F.sequence(period - 1, period + ahead)).alias("period")
-        earlier = self._arrivals.read(before=batch_id).dropna(subset=id_column)
-        touched = new.select(*_PAIR, periods).distinct()
-        near = matching(earlier.withColumn("period", period), touched)
-        return near.drop("period").unionByName(new.dropna(subset=id_column))
+    def _earlier_nearby(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The logged rows of the new rows' pairs, from the period before them to the one after."""
+        period = F.col("period")
+        around = new.select(*_PAIR, F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        return self.staged(self._arrivals.read(before=batch_id, among=around))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = self._arrivals.write(batch, batch_id)
-        requests = self._around(new, batch_id, "request_id", ahead=0)
-        events = self._around(new, batch_id, "event_id", ahead=1).drop("request_id")
+        period = F.col("period")
+        new = self.staged(batch.withColumn("period", period_of(self._horizon)))
+        self._arrivals.write(new, batch_id)
+        earlier = self._earlier_nearby(new, batch_id)
+        # Only for these earlier requests are both periods in which an answer can lie at hand.
+        affected = new.select(*_PAIR, F.explode(F.array(period - 1, period)).alias("period"))
+        reopened = matching(earlier, affected.distinct())
+        requests = new.unionByName(reopened).dropna(subset="request_id").drop("period")
+        events = new.unionByName(earlier).dropna(subset="event_id").drop("request_id", "period")
         outcomes = with_next_event(requests, events, _PAIR, self._horizon).select(
             "request_id",
             "next_event.event_id",

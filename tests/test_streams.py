@@ -15,7 +15,7 @@ from halfstar.plans.registry import QUERIES
 from halfstar.sources.batches import UpsertTable
 from halfstar.sources.tables import literal_table, stream_table
 from halfstar.streaming.factors import OnlineFactorStream
-from halfstar.streaming.ingest import SessionStream
+from halfstar.streaming.ingest import RatingFileStream, SessionStream
 from halfstar.streaming.job import StreamJob
 from tests import awkward_tables
 from tests.support import (
@@ -94,6 +94,47 @@ def test_requests_and_events_meet_across_batches_up_to_a_day_apart(spark, tmp_pa
     )
 
 
+@pytest.mark.parametrize("name", ["stream_rating_sessions", "stream_request_outcomes"])
+def test_a_small_late_batch_reads_only_the_days_around_it(spark, tmp_path, name):
+    def at_noon(day):
+        return day * 86_400 + 43_200
+
+    for unused in ("ratings", "movies", "probe_ratings"):
+        deliver(tmp_path, unused, [])
+    deliver(tmp_path, "score_requests", [(day, 1, 7, at_noon(day) - 90) for day in range(9)])
+    deliver(tmp_path, "rating_feed", [(day, 1, 7, 4.0, at_noon(day), 0) for day in range(9)])
+    QUERIES[name](spark, str(tmp_path), f"{tmp_path}/output")
+
+    # The files of the other days are made unreadable for as long as the late batch takes.
+    other_days = {path: path.read_bytes() for path in tmp_path.rglob("day_slot=[!345]/*.parquet")}
+    for path, content in other_days.items():
+        path.write_bytes(bytes(len(content)))
+    deliver(tmp_path, "rating_feed", [(99, 1, 7, 1.0, at_noon(4) - 60, 0)])
+    result = QUERIES[name](spark, str(tmp_path), f"{tmp_path}/output")
+    for path, content in other_days.items():
+        path.write_bytes(content)
+    assert len(other_days) >= 6
+    assert_matches_statement(result, name, tmp_path)
+
+
+@pytest.mark.parametrize("cut", [2, 3])
+def test_a_revised_huge_rating_leaves_no_trace_in_the_mean(spark, tmp_path, cut):
+    events = [(1, 1, 7, 1e18, 1, 0), (2, 2, 7, 4.0, 1, 0), (3, 1, 7, 3.0, 2, 0)]
+    for batch in filter(None, (events[:cut], events[cut:])):
+        deliver(tmp_path, "rating_feed", batch)
+        result = QUERIES["stream_current_ratings"](spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(result, [(7, 2, 0, 3.5)])
+
+
+def test_arriving_lines_are_stored_as_ratings_or_set_aside(spark, tmp_path):
+    job = RatingFileStream(spark, f"{tmp_path}/output")
+    for lines in ([(1, "a", "1::2::3::4"), (2, "a", "1,2")], [(3, "b", "5::6::NA::7"), (4, "b", "")]):
+        deliver(tmp_path, "rating_lines", lines)
+        job.catch_up(stream_table(spark, str(tmp_path), "rating_lines"))
+    assert_same_rows(job.ratings.read(), [(1, "a", 1, 2, 3.0, 4), (3, "b", 5, 6, None, 7)])
+    assert_same_rows(job.quarantine.read(), [(2, "a", "1,2", "field_count")])
+
+
 def test_an_upsert_table_can_be_read_as_of_any_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("halfstar.sources.batches.COMPACT_EVERY", 2)
     schema = "key INT, x INT"
