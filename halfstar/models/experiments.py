@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
@@ -14,6 +14,7 @@ from halfstar.models.fitting import Key, extend_path, fit, fit_path, row_totals
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_sums
+from halfstar.operators.skew import SALT, salt_counts, salt_rows, salt_table
 from halfstar.session import concurrently
 from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
@@ -88,23 +89,26 @@ def ablation(train: DataFrame, probe: DataFrame, keys: Sequence[str], penalty: f
     return literal_table(spark, concurrently(spark, *variants), schema)
 
 
-def _years_with_a_past(totals: DataFrame) -> list[tuple[int, int, float]]:
-    """Each year but the earliest, with the number and the mean of all ratings before it."""
-    years, n_train, total = [], 0, 0.0
-    for year, n, year_total in sorted(totals.groupBy("year_eval").sum("n", "total").collect()):
-        if n_train:
-            years.append((year, n_train, total / n_train))
-        n_train, total = n_train + n, total + year_total
-    return years
+def _earlier_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each of a key's years in ``totals``: the ``n`` and ``total`` before it, if there is any."""
+    sums = [F.sum(name).alias(name) for name in ("n", "total")]
+    yearly = materialize(totals.groupBy(*keys, "year_eval").agg(*sums))
+    running = running_sums(yearly, keys, ["year_eval"], ["n", "total"]).where("n_before > 0")
+    return running.selectExpr(*keys, "year_eval", "n_before AS n", "total_before AS total")
 
 
-def _in_later_years(rows: DataFrame, years: Column | str) -> DataFrame:
-    """Each row once for every later year in the array, with that as its ``year_eval``."""
+def _pasts(ratings: DataFrame) -> DataFrame:
+    """For each year in which a user rates, their earlier ``n`` and ``total`` per movie."""
+    salts = salt_counts(ratings, ["user_id"])
+    salts = F.lit(1) if salts is None else salts
+    years = salt_table(ratings.select("user_id", "year_eval").distinct(), salts)
     return (
-        rows.withColumn("_year", F.explode(years))
-        .where(F.col("_year") > F.col("year_eval"))
-        .drop("year_eval")
-        .withColumnRenamed("_year", "year_eval")
+        salt_rows(ratings.withColumnRenamed("year_eval", "rated_in"), salts)
+        .join(years, ["user_id", SALT])
+        .where(F.col("rated_in") < F.col("year_eval"))
+        .groupBy("user_id", SALT, "year_eval", "movie_id")
+        .agg(*count_and_total())
+        .drop(SALT)
     )
 
 
@@ -112,50 +116,36 @@ def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
     """Per ``year_eval``, the error of the movie and user model fitted on the years before it.
 
     All years are fitted at once. A user's effect is worked out only for the years in which they
-    rate again, so most ratings take part in one or two of the fits rather than in all later ones.
+    rate again, and a movie's, from its running sums, only for the years in which it is rated or
+    one of its raters returns. So stray years don't multiply the other users and movies.
     """
     ratings = ratings.select("user_id", "movie_id", "rating", "year_eval")
     totals = materialize(ratings.groupBy("movie_id", "year_eval").agg(*count_and_total()))
-    calendar = _years_with_a_past(totals)
-    all_years = F.lit([year for year, *_ in calendar]).cast("array<int>")
-    schema = "year_eval INT, n_train BIGINT, mu DOUBLE"
-    # The broadcast has one row per calendar year.
-    years = F.broadcast(literal_table(ratings.sparkSession, calendar, schema))
+    years = _earlier_totals(totals, []).selectExpr("year_eval", "n AS n_train", "total / n AS mu")
+    years, pasts = materialize(years), materialize(_pasts(ratings))
 
-    residual = F.col("total") - F.col("n") * F.col("mu")
+    n, centred = F.col("n"), F.col("total") - F.col("n") * F.col("mu")
+    asked = totals.unionByName(pasts.select("movie_id", "year_eval"), allowMissingColumns=True)
     movies = materialize(
-        _in_later_years(totals, all_years)
-        .join(years, "year_eval")
-        .groupBy("movie_id", "year_eval")
-        .agg(
-            F.sum("n").alias("n_movie"),
-            (F.sum(residual) / (F.sum("n") + penalty)).alias("b_movie"),
+        lookup(_earlier_totals(asked, ["movie_id"]), years, ["year_eval"], like=asked).select(
+            "movie_id", "year_eval", n.alias("n_movie"), (centred / (n + penalty)).alias("b_movie")
         )
     )
 
     def with_movie_effect(rows: DataFrame) -> DataFrame:
-        rows = rows.join(years, "year_eval")
-        return lookup(rows, movies, ["movie_id", "year_eval"], count="n_movie")
+        dated = lookup(rows, years, ["year_eval"]).dropna(subset="n_train")
+        return lookup(dated, movies, ["movie_id", "year_eval"], like=rows)
 
-    active = materialize(
-        ratings.groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.collect_set("year_eval").alias("years"))
-        .where(F.size("years") > 1)
-    )
-    past = _in_later_years(lookup(ratings, active, ["user_id"], count="n"), "years")
-    residual = F.col("rating") - F.col("mu") - F.col("b_movie")
+    residual = F.sum(centred - n * F.col("b_movie"))
     users = materialize(
-        with_movie_effect(past)
+        with_movie_effect(pasts)
         .groupBy("user_id", "year_eval")
-        .agg(
-            F.count("*").alias("n_user"),
-            (F.sum(residual) / (F.count("*") + penalty)).alias("b_user"),
-        )
+        .agg(F.sum(n).alias("n_user"), (residual / (F.sum(n) + penalty)).alias("b_user"))
     )
 
     prediction = F.col("mu") + F.zeroifnull("b_movie") + F.zeroifnull("b_user")
     return (
-        lookup(with_movie_effect(ratings), users, ["user_id", "year_eval"], count="n_user")
+        lookup(with_movie_effect(ratings), users, ["user_id", "year_eval"], like=ratings)
         .groupBy("year_eval", "n_train")
         .agg(
             F.count("*").alias("n"),

@@ -120,6 +120,19 @@ def top_values(counts: DataFrame, k: int = 5) -> DataFrame:
     return top.select("dimension", "place", *VALUE_COLUMNS, "n")
 
 
+def commonest(ratings: DataFrame, movies: DataFrame, column: str, k: int = 5) -> DataFrame:
+    """The :func:`top_values` of one column of the enriched ratings, with no counts stored."""
+    rows = with_rating_year(ratings).withColumn("count", F.lit(1))
+    if column in CATALOGUE_DIMENSIONS:
+        rows = ratings.groupBy("movie_id").count().join(movie_features(movies), "movie_id", "left")
+    is_integer = isinstance(rows.schema[column].dataType, IntegralType)
+    value = F.col(column).cast("bigint").alias(column) if is_integer else column
+    order = [F.desc("n"), F.asc_nulls_last(column)]
+    top = rows.groupBy(value).agg(F.sum("count").alias("n")).orderBy(*order).limit(k)
+    placed = top_per_group(top.withColumn("dimension", F.lit(column)), ["dimension"], order, k)
+    return placed.select("place", column, "n")
+
+
 def movie_activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per rated movie: its title, rows, distinct raters and mean rating."""
     activity = ratings.groupBy("movie_id").agg(

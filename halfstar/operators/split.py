@@ -92,34 +92,49 @@ def stratified_holdout(
 
     Strata are the ranges between the rating quartiles, and the rows with the lowest lots are held.
     Counting lots per bucket decides all buckets but one per stratum, so only about one row in 4096
-    is ever sorted and the table itself is not shuffled.
+    is ever sorted. The table is neither shuffled nor copied: only the buckets with held rows are
+    stored, and the others are read from ``ratings`` again, so pass a stored table or a cheap view.
     """
     share = _exact(share)
     bucket = F.substring(_lot(seed), 1, _BUCKET_DIGITS)
-    drawn = materialize(ratings.withColumns({"stratum": _stratum(ratings), "_bucket": bucket}))
+    drawn = ratings.withColumns({"stratum": _stratum(ratings), "_bucket": bucket})
     last_bucket, remainder = _draw_limits(drawn, share)
 
     bucket = F.col("_bucket")
-    decided = drawn.where(bucket != last_bucket).withColumn("held", bucket < last_bucket)
-    contested = drawn.where(bucket == last_bucket).withColumn("_lot", _lot(seed))
+    low = materialize(drawn.where(bucket <= last_bucket))
+    contested = low.where(bucket == last_bucket).withColumn("_lot", _lot(seed))
     contested = with_position(contested, ["stratum"], ["_lot", "rating"])
-    contested = contested.withColumn("held", F.col("position") < remainder)
-    columns = [*ratings.columns, "stratum", "held"]
-    return decided.select(*columns).unionByName(materialize(contested.select(*columns)))
 
+    def tagged(rows: DataFrame, held: Column) -> DataFrame:
+        return rows.select(*ratings.columns, "stratum", held.alias("held"))
 
-def ensure_coverage(tagged: DataFrame, keys: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    return (
+        tagged(drawn.where(bucket > last_bucket), F.lit(False))
+        .unionByName(tagged(low.where(bucket < last_bucket), F.lit(True)))
+        .unionByName(materialize(tagged(contested, F.col("position") < remainder)))
+    )
+
+
+def ensure_coverage(
+    tagged: DataFrame, keys: Sequence[str] = ID_COLUMNS, untagged: DataFrame | None = None
+) -> DataFrame:
     """Turn ``held`` into ``dataset`` and ``moved_back``, leaving no unseen key in validation.
 
     A held row moves back to training if one of its keys occurs in no unheld row. That is tested
     once, before any row moves. Only held rows are joined, and only to the keys that are unseen.
+    Keys are counted in ``untagged``, if given: the same rows, cheaper to read without their tag.
     """
     flags = {key: f"_unseen_{key}" for key in keys}
+    held = tagged.where("held")
     unseen = [
-        tagged.groupBy(key).agg(F.every("held").alias(flag)).where(flag)
+        (untagged or tagged)
+        .select(key, F.lit(1).alias("unheld"))
+        .union(held.select(key, F.lit(-1)))
+        .groupBy(key)
+        .agg((F.sum("unheld") == 0).alias(flag))
+        .where(flag)
         for key, flag in flags.items()
     ]
-    held = tagged.where("held")
     for key, table in zip(keys, materialize_all(unseen), strict=True):
         held = lookup(held, table, [key])
     moved_back = F.coalesce(*flags.values(), F.lit(False))
@@ -138,7 +153,8 @@ def coverage_split(
     ratings: DataFrame, share: Fraction | float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
     """A stratified holdout in which every validation user and movie also occurs in training."""
-    return ensure_coverage(stratified_holdout(ratings, share, seed).drop("stratum"))
+    tagged = stratified_holdout(ratings, share, seed).drop("stratum")
+    return ensure_coverage(tagged, untagged=ratings)
 
 
 def mark_known(probe: DataFrame, train: DataFrame) -> DataFrame:

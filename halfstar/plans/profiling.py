@@ -104,39 +104,39 @@ def top_five_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.top_values(_counts(spark, data_dir, *TRAINING_COLUMNS))
 
 
-def _top_five(spark: SparkSession, data_dir: str, column: str, value: str) -> DataFrame:
-    top = profile.top_values(_counts(spark, data_dir, column))
-    return top.select("place", F.col(value).alias(column), "n")
+def _top_five(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    ratings = read_table(spark, data_dir, "ratings")
+    return profile.commonest(ratings, read_catalogue(spark, data_dir), column)
 
 
 def top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most-rated movies."""
-    return _top_five(spark, data_dir, "movie_id", "int_value")
+    return _top_five(spark, data_dir, "movie_id")
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active users."""
-    return _top_five(spark, data_dir, "user_id", "int_value")
+    return _top_five(spark, data_dir, "user_id")
 
 
 def top_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest rating values."""
-    return _top_five(spark, data_dir, "rating", "rating_value")
+    return _top_five(spark, data_dir, "rating")
 
 
 def top_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five release years with the most ratings, which needn't have the most movies."""
-    return _top_five(spark, data_dir, "year_release", "int_value")
+    return _top_five(spark, data_dir, "year_release")
 
 
 def top_rating_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five years in which the most ratings were given."""
-    return _top_five(spark, data_dir, "year_eval", "int_value")
+    return _top_five(spark, data_dir, "year_eval")
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most-rated genre combinations."""
-    return _top_five(spark, data_dir, "genres", "text_value")
+    return _top_five(spark, data_dir, "genres")
 
 
 def release_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from halfstar.plans import ingestion, modelling, profiling, splitting
+from halfstar.plans import diagnostics, ingestion, modelling, profiling, splitting
 from halfstar.plans.registry import QUERIES
-from tests.support import executed_plan
+from tests.support import executed_plan, write_tables
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
@@ -28,6 +28,19 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def written_rows(monkeypatch):
+    """The number of rows in every table that is written during the test."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        sizes.append(writer._spark.read.schema(writer._df.schema).parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return sizes
+
+
 def test_no_query_has_a_cross_join_a_row_udf_or_a_sort_in_one_task(spark, small_dir, written_plans):
     def final_plan(query):
         return executed_plan(query(spark.newSession(), small_dir))
@@ -66,3 +79,15 @@ def test_the_whole_penalty_grid_takes_three_passes(spark, small_dir, written_pla
     modelling.lambda_sweep(spark, small_dir)
     scans_ratings = re.compile(r"ReadSchema: struct<[^>]*rating:double")
     assert len(list(filter(scans_ratings.search, written_plans))) == 3
+
+
+def test_the_split_stores_little_more_than_its_held_rows(spark, small_dir, written_rows):
+    n = splitting.coverage_split(spark, small_dir).count()
+    assert max(written_rows) < 0.11 * n
+
+
+def test_times_in_milliseconds_do_not_multiply_movies_by_years(spark, tmp_path, written_rows):
+    ratings = [(movie, movie, 3.0, 10**9) for movie in range(300)]
+    ratings += [(1000 + stray, 0, 3.0, 10**12 + stray * 10**8) for stray in range(100)]
+    assert diagnostics.yearly_backtest(spark, write_tables(tmp_path, ratings=ratings)).count() == 100
+    assert max(written_rows) <= len(ratings)
