@@ -20,7 +20,7 @@ from halfstar.llm.arrays import enumerate_pieces, offsets_of, slices_by_size
 from halfstar.llm.components import stars, with_components
 from halfstar.llm.scratch import stored_result
 from halfstar.llm.texts import TEXT_KEY, text_bytes, text_key, with_computed
-from halfstar.operators.joins import lookup, matching
+from halfstar.operators.joins import lookup, not_matching
 from halfstar.operators.ordering import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
@@ -167,10 +167,9 @@ def drop_near_duplicates(
     """
     key = ["doc_id", TEXT_KEY]
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    firsts = materialize(firsts.groupBy(*key).count())
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     rows = docs.select("doc_id", text_key(), F.struct("*").alias("row"))
-    kept = matching(rows, firsts.drop("count"))
-    if not firsts.where("count > 1").isEmpty():
+    kept = not_matching(rows, materialize(groups.where(~is_first).select(*key).distinct()))
+    if not groups.where(is_first).groupBy(*key).count().where("count > 1").isEmpty():
         kept = top_per_group(kept, key, [F.xxhash64(F.to_json("row"))], 1)
     return kept.select("row.*")

@@ -86,9 +86,10 @@ def test_tables_without_a_window(spark):
 
 
 def test_the_sample_documents(spark, small_dir):
+    rows = rows_of(small_dir, "documents", "doc_id", "text")
     expected = [
         (doc_id, len(kept) + cut, cut, len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, kept, runs in plain_removal(rows_of(small_dir, "documents", "doc_id", "text"), 50)
+        for doc_id, kept, runs in plain_removal(rows, 50)
         for cut in [sum(end - start for start, end in runs)]
     ]
     assert_same_rows(repeated_passages(spark, small_dir), expected)
