@@ -90,7 +90,7 @@ def ablation(train: DataFrame, probe: DataFrame, keys: Sequence[str], penalty: f
 
 
 def _earlier_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each of a key's years in ``totals``: the ``n`` and ``total`` before it, if there is any."""
+    """For each of a key's years in ``totals``: the ``n`` and ``total`` before it, if any."""
     sums = [F.sum(name).alias(name) for name in ("n", "total")]
     yearly = materialize(totals.groupBy(*keys, "year_eval").agg(*sums))
     running = running_sums(yearly, keys, ["year_eval"], ["n", "total"]).where("n_before > 0")

@@ -47,7 +47,7 @@ def test_the_core_of_the_tables(spark, any_dir):
 
 
 @pytest.mark.parametrize("block_links, most_rounds", [(core.BLOCK_LINKS, 1), (1500, 8)])
-def test_a_long_chain_unravels_in_few_shrinking_rounds(spark, monkeypatch, block_links, most_rounds):
+def test_a_chain_unravels_in_few_shrinking_rounds(spark, monkeypatch, block_links, most_rounds):
     sizes, advance = [], LoopState.advance
 
     def advance_and_count(state, rows):

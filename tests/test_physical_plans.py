@@ -89,5 +89,5 @@ def test_the_split_stores_little_more_than_its_held_rows(spark, small_dir, writt
 def test_times_in_milliseconds_do_not_multiply_movies_by_years(spark, tmp_path, written_rows):
     ratings = [(movie, movie, 3.0, 10**9) for movie in range(300)]
     ratings += [(1000 + stray, 0, 3.0, 10**12 + stray * 10**8) for stray in range(100)]
-    assert diagnostics.yearly_backtest(spark, write_tables(tmp_path, ratings=ratings)).count() == 100
-    assert max(written_rows) <= len(ratings)
+    years = diagnostics.yearly_backtest(spark, write_tables(tmp_path, ratings=ratings))
+    assert years.count() == 100 and max(written_rows) <= len(ratings)

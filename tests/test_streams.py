@@ -128,8 +128,9 @@ def test_a_revised_huge_rating_leaves_no_trace_in_the_mean(spark, tmp_path, cut)
 
 def test_arriving_lines_are_stored_as_ratings_or_set_aside(spark, tmp_path):
     job = RatingFileStream(spark, f"{tmp_path}/output")
-    for lines in ([(1, "a", "1::2::3::4"), (2, "a", "1,2")], [(3, "b", "5::6::NA::7"), (4, "b", "")]):
-        deliver(tmp_path, "rating_lines", lines)
+    lines = [(1, "a", "1::2::3::4"), (2, "a", "1,2"), (3, "b", "5::6::NA::7"), (4, "b", "")]
+    for batch in (lines[:2], lines[2:]):
+        deliver(tmp_path, "rating_lines", batch)
         job.catch_up(stream_table(spark, str(tmp_path), "rating_lines"))
     assert_same_rows(job.ratings.read(), [(1, "a", 1, 2, 3.0, 4), (3, "b", 5, 6, None, 7)])
     assert_same_rows(job.quarantine.read(), [(2, "a", "1,2", "field_count")])

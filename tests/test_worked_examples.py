@@ -65,7 +65,7 @@ def test_reliability(run):
 def test_blend(run):
     # For a new user the genre model says 3.5, 2.5 and 3.5, and the movie model 3.5, 2.5 and 3.
     probe = [(1, 9, 1, 4.5, 0), (2, 9, 2, 1.5, 0), (3, 9, 3, 3.5, 0)]
-    (row,) = run("blend_model_chains", ratings=OPPOSITES, movies=MOVIES, probe_ratings=probe).head(2)
+    row = run("blend_model_chains", ratings=OPPOSITES, movies=MOVIES, probe_ratings=probe).first()
     assert tuple(row) == pytest.approx((3, -6, 1, 2, sqrt(2 / 3), sqrt(0.75), 0), abs=1e-6)
 
 
