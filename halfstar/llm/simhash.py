@@ -22,7 +22,6 @@ from halfstar.llm.scratch import stored_result
 from halfstar.llm.texts import TEXT_KEY, text_bytes, text_key, with_computed
 from halfstar.operators.joins import lookup, not_matching
 from halfstar.operators.ordering import top_per_group
-from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -70,17 +69,18 @@ def _segment_masks(max_distance: int) -> list[int]:
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
-    """The fingerprints with a ``value`` under a segment's ``mask``, in cells of bounded size."""
+    """The fingerprints with a ``value`` under a segment's ``mask``, in bounded ``n_cells``."""
     masks = F.array(*[F.lit(mask).cast("long") for mask in _segment_masks(max_distance)])
     segments = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
         "value", F.col("fingerprint").bitwiseAND(F.col("mask"))
     )
     n_cells = ceil_quotient(F.count("*"), cell_size).alias("n_cells")
     crowded = materialize(segments.groupBy("mask", "value").agg(n_cells).where("n_cells > 1"))
-    cell = F.pmod(F.xxhash64("fingerprint"), F.coalesce("n_cells", F.lit(1))).alias("cell")
+    cell = F.pmod(F.xxhash64("fingerprint"), F.col("n_cells")).alias("cell")
     return materialize(
         lookup(segments, crowded, ["mask", "value"])
-        .groupBy("mask", "value", cell)
+        .fillna({"n_cells": 1})
+        .groupBy("mask", "value", "n_cells", cell)
         .agg(F.collect_list("fingerprint").alias("members"))
     )
 
@@ -91,10 +91,12 @@ def _values_one_bit_apart(values: DataFrame) -> DataFrame:
     value, wildcard = F.col("value"), F.col("wildcard")
     variants = values.withColumn("wildcard", F.explode(bits)).where("(mask & wildcard) != 0")
     signature = ["mask", "wildcard", value.bitwiseAND(F.bitwise_not(wildcard)).alias("value")]
-    with_zero = variants.where(value.bitwiseAND(wildcard) == 0).select(*signature)
-    with_one = variants.where(value.bitwiseAND(wildcard) != 0).select(*signature)
-    both = with_zero.join(with_one, with_zero.columns)
-    return both.select("mask", "value", value.bitwiseOR(wildcard).alias("other"))
+    has_one = value.bitwiseAND(wildcard) != 0
+    with_zero = variants.where(~has_one).select(*signature, "n_cells")
+    with_one = variants.where(has_one).select(*signature, F.col("n_cells").alias("other_cells"))
+    return with_zero.join(with_one, ["mask", "wildcard", "value"]).select(
+        "mask", "value", "n_cells", value.bitwiseOR(wildcard).alias("other"), "other_cells"
+    )
 
 
 def _verify(tiles: DataFrame, max_distance: int) -> DataFrame:
@@ -125,15 +127,17 @@ def fingerprint_links(
     if not 0 <= max_distance < 64:
         raise ValueError(f"Expected a distance from 0 to 63 bits, not {max_distance}")
     cells = _cells(fingerprints, max_distance, cell_size)
-    shared = cells.where((F.size("members") > 1) | (F.col("cell") > 0))
-    equal = shared.select("mask", "value", F.col("value").alias("other")).distinct()
+    values = cells.select("mask", "value", "n_cells").distinct()
+    shared = cells.where("size(members) > 1 OR n_cells > 1").select(*values.columns).distinct()
+    cells = cells.drop("n_cells")
     tiles = (
-        _values_one_bit_apart(cells.select("mask", "value").distinct())
-        .unionByName(equal)
-        .join(cells, ["mask", "value"])
-        .join(cells.toDF("mask", "other", "other_cell", "others"), ["mask", "other"])
+        _values_one_bit_apart(values)
+        .union(shared.select("*", "value", "n_cells"))
+        .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
+        .join(cells, ["mask", "value", "cell"])
+        .withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("other_cells") - 1)))
         .where((F.col("value") != F.col("other")) | (F.col("cell") <= F.col("other_cell")))
-        .repartition(shuffle_partitions(cells.sparkSession), "value", "cell", "other", "other_cell")
+        .join(cells.toDF("mask", "other", "other_cell", "others"), ["mask", "other", "other_cell"])
     )
     return _verify(tiles, max_distance)
 
