@@ -179,3 +179,12 @@ def assign_shards(
     placed = materialize(rows.where(is_placed).unionByName(fillers))
     slot = F.col("position").cast("long").alias("slot")
     return with_position(placed, ["shard"], ["ticket"]).select("row.*", "shard", slot)
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Store rows with a ``shard`` and ``slot`` in a new folder, with a subfolder for each shard.
+
+    Many tasks share a shard. Its Parquet files hold the slots in order when read by their names.
+    """
+    in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)

@@ -4,13 +4,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm.queries import document_shards
-from halfstar.llm.sharding import assign_shards, group_links, move_quotas
+from halfstar.llm.sharding import assign_shards, group_links, move_quotas, write_shards
 from halfstar.sources.tables import literal_table
 from tests.llm.support import ODD_DOCUMENTS, documents, rows_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 LINK = "a BIGINT, b BIGINT"
 
@@ -67,6 +68,15 @@ def test_fewer_rows_than_shards(spark, n):
     assert_even_and_gapless(rows, 16)
 
 
+def test_a_shard_is_written_by_several_tasks_in_the_order_of_its_slots(spark, tmp_path):
+    placed = spark.range(200).selectExpr("int(id % 2) AS shard", "id DIV 2 * 37 % 100 AS slot")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert len(files) > 1 and slots == list(range(100))
+
+
 def test_equal_sample_texts_share_a_shard(spark, medium_dir):
     texts = {i: text.encode() for i, text in rows_of(medium_dir, "documents", "doc_id", "text")}
     rows = document_shards(spark, medium_dir).collect()
