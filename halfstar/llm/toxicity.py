@@ -166,7 +166,8 @@ def fit_toxicity(
     The regression is given the ``max_features`` n-grams with the most evidence, and at least
     ``min_evidence``, of depending on the label. ``penalty`` is a ridge on the summed loss.
     Repeated rows all count and a null text is empty. Without rows, without both labels or without
-    a telling n-gram, every text scores the share of toxic examples, smoothed toward a tenth.
+    a telling n-gram, every text scores the smoothed share of toxic examples, but at most a tenth,
+    so that none is rejected without evidence.
     """
     sizes = tuple(sizes)
     label = F.col("toxic").cast("boolean").cast("int").alias("label")
@@ -177,7 +178,7 @@ def fit_toxicity(
         counts = _count_ngrams(examples, sizes)
         ngrams, ratios = _log_count_ratios(counts, smoothing, min_evidence, max_features)
         if not (0 < n_toxic < n and len(ngrams)):
-            prior = log((n_toxic + 0.1) / (n - n_toxic + 0.9))
+            prior = log(min((n_toxic + 0.1) / (n - n_toxic + 0.9), 1 / 9))
             return ToxicityModel(sizes, ngrams, ratios, np.zeros(len(ngrams)), prior)
 
         features = _scaled_features(examples, sizes, ngrams, ratios)

@@ -40,8 +40,10 @@ def test_odd_documents_are_scored_and_left_alone(spark, model):
     assert model.transform(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("rows, score", [([], 0.1), ([("fine", 0)] * 9, 0.01)])
-def test_without_both_labels_every_text_gets_the_base_rate(spark, rows, score):
+@pytest.mark.parametrize(
+    "rows, score", [([], 0.1), ([("fine", 0)] * 9, 0.01), ([("fine", 0), ("fine", 1)], 0.1)]
+)
+def test_without_evidence_every_text_gets_a_low_base_rate(spark, rows, score):
     fitted = fit_toxicity(documents(spark, rows, LABELLED))
     assert fitted.transform(documents(spark, [(1, "fine")])).first().score == pytest.approx(score)
 
