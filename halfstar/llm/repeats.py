@@ -16,6 +16,7 @@ Hashes only route the windows. Whether two are equal is decided on their bytes.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -58,6 +59,8 @@ PART_BYTES = 1024**2
 CROWDED_FRAGMENTS = 4096
 
 _MAX_STRETCH = 1024
+# Fragments are shuffled in this many portions, each of which frees its disk space for the next.
+_PORTIONS = 3
 _ANCHORS_PER_BUCKET = 500_000
 _SIGHTING = np.dtype([("anchor", "<u4"), ("start", "<i4"), ("doc_id", "<i8")])
 _SPAN_COLUMNS = ["doc_id", TEXT_KEY, "start", "length"]
@@ -212,14 +215,12 @@ def _fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(docs.mapInArrow(cut, _FRAGMENT_SCHEMA))
 
 
-def _spread_crowded_anchors(fragments: DataFrame, min_bytes: int, limit: int) -> DataFrame:
-    """Cut the fragments of anchors that have over ``limit`` into windows, each its own anchor."""
+def _spread_crowded_anchors(fragments: DataFrame, anchors: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut the fragments of the given anchors into single windows, each its own anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_crowded = batch["variety"].is_valid()
-            yield batch.filter(pc.invert(is_crowded)).drop_columns("variety")
-            crowded = batch.filter(is_crowded).rename_columns({"fragment": "text"})
+            crowded = batch.rename_columns({"fragment": "text"})
             n_windows = crowded["length"].to_numpy() - min_bytes + 1
             for part in slices_by_size(n_windows * min_bytes, CHUNK_BYTES):
                 data, offsets = flatten(crowded["text"][part])
@@ -228,11 +229,11 @@ def _spread_crowded_anchors(fragments: DataFrame, min_bytes: int, limit: int) ->
                 windows = _Stretches(text, starts, np.full(len(text), min_bytes), anchors)
                 yield _cut_fragments(crowded[part], windows)
 
-    variety = F.approx_count_distinct("fragment", rsd=0.25).alias("variety")
-    crowded = materialize(fragments.groupBy("anchor").agg(variety).where(F.col("variety") > limit))
-    if crowded.isEmpty():
+    if anchors.isEmpty():
         return fragments
-    return lookup(fragments, crowded, ["anchor"]).mapInArrow(cut, _FRAGMENT_SCHEMA)
+    marked = lookup(fragments, anchors, ["anchor"])
+    windows = marked.where("variety IS NOT NULL").mapInArrow(cut, _FRAGMENT_SCHEMA)
+    return marked.where("variety IS NULL").drop("variety").unionByName(windows)
 
 
 def _repeats_in_part(part: pa.Table, min_bytes: int) -> pa.Table:
@@ -241,7 +242,8 @@ def _repeats_in_part(part: pa.Table, min_bytes: int) -> pa.Table:
     repeats, part = [part.filter(pc.invert(is_open))], part.filter(is_open)
     is_copy = _has_earlier_copy(part["fragment"].combine_chunks(), part["doc_id"].to_numpy())
     repeats.append(part.filter(is_copy))
-    part = part.filter(~is_copy)
+    part = part.filter(~is_copy).sort_by("anchor")
+    part = part.filter(~is_alone(run_starts(part["anchor"].to_numpy())))
 
     data, offsets = flatten(part["fragment"].combine_chunks())
     doc_ids, keys, bases, lengths = (part[name].to_numpy() for name in _SPAN_COLUMNS)
@@ -259,26 +261,40 @@ def _repeats_in_part(part: pa.Table, min_bytes: int) -> pa.Table:
     return pa.concat_tables(table.select(_SPAN_COLUMNS) for table in repeats)
 
 
-@stored_result
-def _repeated_spans(texts: DataFrame, min_bytes: int, part_bytes: int, crowded: int) -> DataFrame:
-    """Per text that has repeats: overlapping ``spans``, as start times 2**32 plus length."""
-    fragments = _fragments(texts, min_bytes)
-    n_bytes = fragments.agg(F.sum("length")).first()[0] or 0
-    parts = max(n_bytes // part_bytes, pieces(texts.sparkSession))
-    is_open = F.col("fragment").isNotNull()
-    # Windows that turn out to be repeats while they are spread may pass through any part.
-    route = F.when(is_open, F.col("anchor")).otherwise(F.xxhash64("doc_id", "start"))
-    found = (
-        _spread_crowded_anchors(fragments.where(is_open), min_bytes, crowded)
-        .select(*_SPAN_COLUMNS, "fragment", F.pmod(route, F.lit(parts)).alias("part"))
+def _spans_per_text(spans: DataFrame) -> DataFrame:
+    """Each text's ``spans``, which may overlap, as start times 2**32 plus length."""
+    packed = F.collect_set(F.shiftleft("start", 32) + F.col("length")).alias("spans")
+    return spans.groupBy("doc_id", TEXT_KEY).agg(packed)
+
+
+def _sort_in_parts(fragments: DataFrame, parts: int, min_bytes: int) -> DataFrame:
+    # Windows that turned out to be repeats while they were spread may pass through any part.
+    route = F.hash("anchor", F.when(F.col("fragment").isNull(), F.col("doc_id")))
+    return (
+        fragments.withColumn("part", F.pmod(route, F.lit(parts)))
+        .withColumn("anchor", F.shiftrightunsigned("anchor", 40))
         .groupBy("part")
         .applyInArrow(lambda part: _repeats_in_part(part, min_bytes), _SPAN_SCHEMA)
     )
-    return (
-        found.unionByName(fragments.where(~is_open).select(*_SPAN_COLUMNS))
-        .groupBy("doc_id", TEXT_KEY)
-        .agg(F.collect_set(F.shiftleft("start", 32) + F.col("length")).alias("spans"))
-    )
+
+
+@stored_result
+def _repeated_spans(texts: DataFrame, min_bytes: int, part_bytes: int, limit: int) -> DataFrame:
+    """The :func:`_spans_per_text` of all repeats."""
+    fragments = _fragments(texts, min_bytes)
+    is_open = F.col("fragment").isNotNull()
+    n_bytes = fragments.agg(F.sum("length")).first()[0] or 0
+    parts = max(n_bytes // (part_bytes * _PORTIONS), pieces(texts.sparkSession))
+    variety = F.approx_count_distinct("fragment", rsd=0.25).alias("variety")
+    crowded = materialize(fragments.groupBy("anchor").agg(variety).where(F.col("variety") > limit))
+
+    found = [_spans_per_text(fragments.where(~is_open))]
+    for number in range(_PORTIONS):
+        portion = fragments.where(is_open & (F.pmod("anchor", F.lit(_PORTIONS)) == number))
+        portion = _spread_crowded_anchors(portion, crowded, min_bytes)
+        found.append(materialize(_spans_per_text(_sort_in_parts(portion, parts, min_bytes))))
+    all_spans = F.flatten(F.collect_list("spans")).alias("spans")
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id", TEXT_KEY).agg(all_spans)
 
 
 def _cut_out(text: bytes, spans: np.ndarray, whole_characters: bool) -> tuple[bytes, list]:
