@@ -13,7 +13,7 @@ from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.tables import is_held_out, read_table
 from halfstar.llm.texts import text_bytes
 from halfstar.llm.tokenizer import read_tokenizer
-from halfstar.llm.toxicity import ToxicityModel, fit_toxicity
+from halfstar.llm.toxicity import ToxicityModel, fit_toxicity, labelled_texts
 from halfstar.workspace import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -21,11 +21,9 @@ SHARDS = 16
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier of the labelled documents that aren't held out. Any toxic label counts."""
-    labels = read_table(spark, data_dir, "labels")
-    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    docs = read_table(spark, data_dir, "documents").where(~is_held_out())
-    return fit_toxicity(docs.join(verdicts, "doc_id"))
+    """The classifier of the labelled documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(labelled_texts(read_table(spark, data_dir, "documents"), labels))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from halfstar.workspace import materialize
 
 NGRAM_SIZES = (4, 5, 6)
 THRESHOLD = 0.3
+MAX_LABELS = 1_000_000
 
 # An n-gram is known by the upper bits of its hash; the lower ones number a chunk's texts.
 _TEXT_BITS = np.uint64(21)
@@ -152,6 +153,23 @@ def _scaled_features(
     return examples.mapInArrow(vectorize, schema)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
+    """The ``text`` and ``toxic`` label of up to ``max_labels`` ids, picked by a hash of the id.
+
+    That bound lets the labels go to the documents, so finding the few labelled ones shuffles no
+    text. Null ids and labels are skipped, and an id with several labels is toxic if any says so.
+    """
+    verdicts = (
+        labels.select("doc_id", "toxic")
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(max_labels)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(verdicts), "doc_id")
+
+
 def fit_toxicity(
     labelled: DataFrame,
     sizes: Sequence[int] = NGRAM_SIZES,

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from halfstar.llm.queries import toxicity_scores
-from halfstar.llm.toxicity import fit_toxicity
+from halfstar.llm.toxicity import fit_toxicity, labelled_texts
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, rows_of
+from tests.support import assert_same_rows
 
 LABELLED = "text STRING, toxic INT"
 
@@ -20,6 +21,14 @@ def model(spark):
     return fit_toxicity(documents(spark, rows + odd, LABELLED))
 
 
+def test_odd_labels_are_settled_and_their_number_is_bounded(spark):
+    docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (None, "e")])
+    labels = [(1, 0), (1, 1), (2, 0), (2, None), (3, None), (None, 1)]
+    labels = documents(spark, labels, "doc_id BIGINT, toxic INT")
+    assert_same_rows(labelled_texts(docs, labels), [(1, "a", 1), (2, "b", 0)])
+    assert labelled_texts(docs, labels, max_labels=1).count() == 1
+
+
 def test_features_are_scaled_by_their_log_count_ratios(spark):
     rows = [("ab", 1)] * 30 + [("ab", 0)] * 2 + [("cd", 0)] * 28
     fitted = fit_toxicity(documents(spark, rows, LABELLED), sizes=[2], smoothing=2)
