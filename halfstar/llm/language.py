@@ -23,6 +23,7 @@ from halfstar.llm.texts import (
     Computation,
     chunks,
     code_points,
+    use_small_batches,
     valid_text_bytes,
     with_computed,
     word_ngrams,
@@ -37,7 +38,7 @@ _BUCKETS = 1 << _BUCKET_BITS
 # The share of a language's n-gram distribution that is even, so that no n-gram is impossible.
 _SMOOTHING = 0.01
 # Bytes of text times languages that are decoded together.
-_TRELLIS_SIZE = 24 * 1024**2
+_TRELLIS_SIZE = 36 * 1024**2
 _RESULT_SCHEMA = (
     "lang_pred STRING, score DOUBLE, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, lang: STRING>>"
 )
@@ -185,6 +186,7 @@ def _count_features(examples: DataFrame, languages: list[str]) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
+    use_small_batches(examples.sparkSession)
     partial_counts = examples.mapInArrow(count, "cell BIGINT, n DOUBLE")
     summed = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(shape)

@@ -7,6 +7,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.llm.texts import use_small_batches
 from halfstar.workspace import intermediate_tables, materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,6 +16,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """A block whose tables go at its end, and whose shuffle files go after each action."""
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -23,9 +23,20 @@ TEXT_KEY = "text_key"
 # The code of whatever separates words.
 BREAK = 0
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Computation = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 8 MB at a time from now on, unless it sets a size itself.
+
+    A task holds a batch several times over outside the heap, and the default size is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def text_bytes() -> Column:
     """The column ``text`` as bytes, with null as the empty text."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -69,6 +80,7 @@ def with_computed(
 
     Each task calls ``start`` once. It returns the function from a chunk of texts to those columns.
     """
+    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 
