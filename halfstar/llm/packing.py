@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import enumerate_pieces, offsets_of, unflatten
-from halfstar.llm.texts import chunks, text_bytes, valid_text_bytes
-from halfstar.llm.tokenizer import CHUNK_BYTES, ID_TYPE, Encoder
+from halfstar.llm.texts import chunks, text_bytes, use_small_batches, valid_text_bytes
+from halfstar.llm.tokenizer import ID_TYPE, Encoder
 
 CAPACITY = 2048
 END_ID = 1
@@ -79,9 +79,10 @@ def cut_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(tokenizer)
-            for chunk in chunks(batch["text"], CHUNK_BYTES):
+            for chunk in chunks(batch["text"]):
                 yield cut(encoder, batch[chunk])
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text_bytes().alias("text"))
     return texts.mapInArrow(cut_all, _PIECE_SCHEMA)
 
@@ -106,8 +107,10 @@ def place_pieces(
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
 
     def pack(group: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(group.sort_by("ticket")["piece"])
-        bins, offsets = first_fit_decreasing(rows["length"].to_pylist(), capacity).T
+        rows = pa.Table.from_struct_array(group["piece"])
+        by_ticket = np.argsort(group["ticket"].to_numpy())
+        places = first_fit_decreasing(rows["length"].take(by_ticket).to_pylist(), capacity)
+        bins, offsets = places[np.argsort(by_ticket)].T
         sequences = (group["group"][0].as_py() << 32) + bins
         return rows.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 

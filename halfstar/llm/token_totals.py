@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.scratch import scratch_space
 from halfstar.llm.texts import Computation, valid_text_bytes, with_computed
-from halfstar.llm.tokenizer import CHUNK_BYTES, Encoder
+from halfstar.llm.tokenizer import Encoder
 from halfstar.operators.ordering import last_per_key
 from halfstar.sources.batches import UpsertTable
 from halfstar.workspace import materialize
@@ -23,7 +23,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = Encoder(tokenizer)
         return lambda texts: [np.diff(encoder.encode(texts)[1])]
 
-    return with_computed(docs, valid_text_bytes(), "n_tokens BIGINT", start, CHUNK_BYTES)
+    return with_computed(docs, valid_text_bytes(), "n_tokens BIGINT", start)
 
 
 def signed_deltas(entering: DataFrame, leaving: DataFrame) -> DataFrame:

@@ -18,10 +18,7 @@ from halfstar.llm.arrays import flatten, offsets_of, unflatten
 
 ID_TYPE = np.dtype("<u4")
 
-# Larger chunks than usual, since the work on a chunk follows its number of distinct words.
-CHUNK_BYTES = 4 * 1024**2
-
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 200_000
 _WORDS_PER_CALL = 256
 _STOPS = b".,;:!?"
 # The bytes with which a white-space character can begin in UTF-8.
