@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even when the next operator has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash rather than sort the side of a join whose partitions turn out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Fits and iterations run the same stages again and again; these keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Above 2000 partitions Spark reports average block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a Python call site for every expression makes plans slow to build.
