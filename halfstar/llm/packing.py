@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import enumerate_pieces, offsets_of, unflatten
-from halfstar.llm.texts import chunks, text_bytes, use_small_batches, valid_text_bytes
+from halfstar.llm.texts import (
+    chunks,
+    release_memory,
+    text_bytes,
+    use_small_batches,
+    valid_text_bytes,
+)
 from halfstar.llm.tokenizer import ID_TYPE, Encoder
 
 CAPACITY = 2048
@@ -76,6 +82,7 @@ def cut_pieces(
         return pa.record_batch(columns, names)
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(tokenizer)
@@ -107,6 +114,7 @@ def place_pieces(
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
 
     def pack(group: pa.Table) -> pa.Table:
+        release_memory()
         rows = pa.Table.from_struct_array(group["piece"])
         by_ticket = np.argsort(group["ticket"].to_numpy())
         places = first_fit_decreasing(rows["length"].take(by_ticket).to_pylist(), capacity)

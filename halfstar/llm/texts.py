@@ -37,6 +37,12 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks have freed. A reused worker's allocators would each keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_bytes() -> Column:
     """The column ``text`` as bytes, with null as the empty text."""
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -85,6 +91,7 @@ def with_computed(
     kind = to_arrow_type(struct)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         compute = None
         for texts in batches:
             compute = compute or start()

@@ -25,6 +25,7 @@ from halfstar.llm.texts import (
     BREAK,
     chunks,
     code_points,
+    release_memory,
     valid_text_bytes,
     with_computed,
     word_ngrams,
@@ -39,6 +40,8 @@ MAX_LABELS = 1_000_000
 _TEXT_BITS = np.uint64(21)
 _TEXT_MASK = np.uint64(2**21 - 1)
 _EXAMPLES_PER_TASK = 100_000
+# Smaller chunks than usual, since every character has a hash for each size of n-gram.
+_CHUNK_BYTES = 512 * 1024
 
 
 def _occurrences(
@@ -83,7 +86,8 @@ class ToxicityModel:
             margins = np.bincount(text, effects[np.searchsorted(self.ngrams, found)], len(texts))
             return [np.exp(-np.logaddexp(0, -(self.intercept + margins)))]
 
-        scored = with_computed(docs, valid_text_bytes(), "score DOUBLE", lambda: score)
+        text = valid_text_bytes()
+        scored = with_computed(docs, text, "score DOUBLE", lambda: score, _CHUNK_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -91,8 +95,9 @@ def _count_ngrams(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per ``ngram``, how many ``toxic`` and how many ``clean`` texts have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], _CHUNK_BYTES):
                 ngrams, text = _occurrences(batch["text"][chunk], sizes)
                 is_new = run_starts(ngrams)
                 cell = 2 * (np.cumsum(is_new) - 1) + batch["label"][chunk].to_numpy()[text]
@@ -136,7 +141,7 @@ def _scaled_features(
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch[chunk] for chunk in chunks(batch["text"])):
+            for part in (batch[chunk] for chunk in chunks(batch["text"], _CHUNK_BYTES)):
                 found, text = _occurrences(part["text"], sizes, ngrams)
                 by_text = np.argsort(text, kind="stable")
                 indices = np.searchsorted(ngrams, found[by_text]).astype(np.int32)
