@@ -19,6 +19,8 @@ DIRECT_FEATURES = 500
 
 _INTERCEPT = "intercept"
 _TOLERANCE = 1e-11
+# Exact arithmetic needs at most one step per feature; the rest allows for rounding.
+_STEPS_PER_FEATURE = 10
 
 
 def _features() -> Column:
@@ -54,7 +56,10 @@ def _solve_directly(profiles: DataFrame, terms: list) -> DataFrame:
 
 
 def _solve_by_descent(profiles: DataFrame, terms: DataFrame) -> DataFrame:
-    """Conjugate gradients with a diagonal preconditioner; every vector stays a table."""
+    """Conjugate gradients with a diagonal preconditioner; every vector stays a table.
+
+    A descent that stalls or overflows raises an error rather than return unfinished weights.
+    """
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("n") + F.col("penalty"))
     image = F.col("product") + F.col("penalty") * direction
@@ -62,8 +67,12 @@ def _solve_by_descent(profiles: DataFrame, terms: DataFrame) -> DataFrame:
     terms = terms.withColumn("direction", scaled)
 
     state = LoopState()
-    gap = first_gap = terms.agg(F.sum(residual * scaled)).first()[0]
-    while gap > first_gap * _TOLERANCE**2:
+    gap, n_features = terms.agg(F.sum(residual * scaled), F.count("*")).first()
+    target, steps_left = gap * _TOLERANCE**2, _STEPS_PER_FEATURE * n_features
+    while not (np.isfinite(gap) and gap <= target):
+        if not (np.isfinite(gap) and steps_left):
+            raise ArithmeticError(f"The regression stalled at a squared residual of {gap:g}")
+        steps_left -= 1
         products = (
             _entries(_predict(profiles, terms.select("feature", direction.alias("weight"))))
             .groupBy("feature")

@@ -47,6 +47,15 @@ def test_the_content_model_for_many_features_is_the_same(spark, awkward_dir):
     assert_same_rows(predictions, ridge_on_every_rating(awkward_dir))
 
 
+@pytest.mark.parametrize("rating, steps", [(3.0, 0), (1e200, 10)])
+def test_a_descent_that_stalls_or_overflows_fails(spark, tmp_path, monkeypatch, rating, steps):
+    monkeypatch.setattr("halfstar.models.content._STEPS_PER_FEATURE", steps)
+    data_dir = write_tables(tmp_path, ratings=[(1, 1, rating, 0)], movies=[(1, "A", "Drama")])
+    train, movies = read_train(spark, data_dir), read_catalogue(spark, data_dir)
+    with pytest.raises(ArithmeticError, match="stalled"):
+        predict_from_content(train, movies, 3.0, direct_features=0)
+
+
 def test_the_content_model_predicts_nothing_without_ratings(spark, tmp_path):
     data_dir = write_tables(tmp_path, movies=[(1, "A (1995)", "Drama")])
     assert_same_rows(learning.content_rating_model(spark, data_dir), [(1, 0, None)])
