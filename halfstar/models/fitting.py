@@ -144,28 +144,73 @@ class _Unexplained:
     penalties: tuple[float, ...]
     residuals: list[str]
 
-    def minus(self, stage: Stage) -> "_Unexplained":
+    def _explained(self, stage: Stage) -> list[str]:
+        """Per penalty, the SQL for what an attached stage explains of a cell."""
+        return [f"n * {stage.effect_sql(*choice)}" for choice in enumerate(self.penalties)]
+
+    def minus(self, stage: Stage, is_partial: bool = False) -> "_Unexplained":
+        """What ``stage`` leaves. A partial one leaves the cells of other values as they are."""
         residuals = [
-            f"{self.residuals[slot]} - n * {stage.effect_sql(slot, penalty)}"
-            for slot, penalty in enumerate(self.penalties)
+            f"{residual} - zeroifnull({explained})" if is_partial else f"{residual} - {explained}"
+            for residual, explained in zip(self.residuals, self._explained(stage), strict=True)
         ]
         return replace(self, cells=stage.attach(self.cells), residuals=residuals)
 
-    def sum_by(self, columns: Sequence[str], training: DataFrame) -> DataFrame:
-        """The stored sums per value of ``columns``, whose hot values ``training`` shows."""
-        sums = sql_array(f"sum({residual})" for residual in self.residuals)
+    def _sums(self, columns: Sequence[str], *more: Column) -> DataFrame:
+        sums = sql_array(f"sum({residual})" for residual in self.residuals).alias("residual")
+        return self.cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums, *more)
 
+    def _wide_sums(self, columns: Sequence[str], hot: Column | None, *more: Column) -> DataFrame:
         def aggregate(cells: DataFrame) -> DataFrame:
-            return cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums.alias("residual"))
+            return replace(self, cells=cells)._sums(columns, *more)
 
-        if len(self.penalties) < _WIDE_FROM or not _has_id(columns):
-            return materialize(aggregate(self.cells))
-        hot = hot_keys(training, columns)
-        return materialize(aggregate_wide(self.cells, columns, hot, aggregate))
+        return aggregate_wide(self.cells, columns, hot, aggregate)
 
-    def rolled_up(self, columns: Sequence[str], training: DataFrame) -> "_Unexplained":
+    def _of_sums(self, sums: DataFrame) -> "_Unexplained":
         slots = [f"residual[{slot}]" for slot in range(len(self.penalties))]
-        return replace(self, cells=self.sum_by(columns, training), residuals=slots)
+        return replace(self, cells=materialize(sums), residuals=slots)
+
+    def is_wide(self, columns: Sequence[str]) -> bool:
+        """Whether the cells are cheaper to shuffle than their partial sums per value."""
+        return len(self.penalties) >= _WIDE_FROM and _has_id(columns)
+
+    def sum_by(self, columns: Sequence[str], training: DataFrame) -> DataFrame:
+        """The stored sums per value of ``columns``, whose hot values ``training`` shows."""
+        if self.is_wide(columns):
+            return materialize(self._wide_sums(columns, hot_keys(training, columns)))
+        return materialize(self._sums(columns))
+
+    def rolled_up(self, columns: Sequence[str]) -> "_Unexplained":
+        return self._of_sums(self._sums(columns))
+
+    def fit_and_roll_up(
+        self, columns: tuple[str, ...], later: Sequence[str], training: DataFrame
+    ) -> tuple[Stage, "_Unexplained"]:
+        """The stage of ``columns`` and what it leaves per value of ``later``, for one shuffle.
+
+        Joining the stage back would shuffle the cells again. Instead each value lists its cells
+        beside its sums, and its effect is taken off their totals from there. Hot values, whose
+        lists would be too long, are few enough to be looked up.
+        """
+        hot = hot_keys(training, columns)
+        cell = F.struct(*later, "n")
+        listed = F.collect_list(cell if hot is None else F.when(~hot, cell)).alias("cells")
+        sums = materialize(self._wide_sums(columns, hot, listed))
+        stage = Stage(columns, sums.drop("cells"))
+
+        # As in a lookup, a null id matches no effect and so leaves no residual.
+        has_ids = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in columns if c in ID_COLUMNS))
+        residual = F.when(has_ids, F.col("residual"))
+        left = replace(self, cells=self.cells.withColumn("residual", residual))
+        if hot is not None:
+            left = left.minus(Stage(columns, materialize(stage.table.where(hot))), is_partial=True)
+
+        own = [F.col(name).alias(f"{name}_{stage.name}") for name in ("n", "residual")]
+        deducted = [f"-{explained}" for explained in self._explained(stage)]
+        cells = sums.where(has_ids).select(*own, F.inline("cells"))
+        deductions = replace(self, cells=cells, residuals=deducted)._sums(later)
+        deductions = deductions.withColumn("n", F.lit(0))
+        return stage, self._of_sums(left._sums(later).unionByName(deductions))
 
 
 def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> PenaltyPath:
@@ -177,18 +222,24 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
     """
     centred = totals.withColumn("residual", _centred(path.mu))
     left = _Unexplained(centred, path.penalties, ["residual"] * len(path.penalties))
-    stages, unapplied = list(path.stages), path.stages
+    stages, unapplied, is_rolled_up = list(path.stages), path.stages, False
     for index, key in enumerate(keys):
+        columns, later = _columns(key), _all_columns(keys[index + 1 :])
         left = reduce(_Unexplained.minus, unapplied, left)
-        if index < len(keys) - 1:
+        if later and not is_rolled_up:
             remaining = _all_columns(keys[index:])
             if not _has_id(remaining):
-                left = left.rolled_up(remaining, totals)
+                left, is_rolled_up = left.rolled_up(remaining), True
             elif not all(is_broadcastable(stage.table) for stage in unapplied):
                 # The lookup was a shuffle join, which each later key would otherwise repeat.
                 left = replace(left, cells=materialize(left.cells))
-        unapplied = [Stage(_columns(key), left.sum_by(_columns(key), totals))]
-        stages += unapplied
+        if later and not _has_id(later) and left.is_wide(columns):
+            stage, left = left.fit_and_roll_up(columns, later, totals)
+            unapplied, is_rolled_up = [], True
+        else:
+            stage = Stage(columns, left.sum_by(columns, totals))
+            unapplied = [stage]
+        stages.append(stage)
     return replace(path, stages=tuple(stages))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from halfstar.plans import diagnostics, ingestion, modelling, profiling, splitting
 from halfstar.plans.registry import QUERIES
-from tests.support import executed_plan, write_tables
+from tests.support import executed_plan, settings, write_tables
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
@@ -81,6 +81,13 @@ def test_the_whole_penalty_grid_takes_three_passes(spark, small_dir, written_pla
     assert len(list(filter(scans_ratings.search, written_plans))) == 3
 
 
+def test_the_penalty_grid_shuffles_the_ratings_once(spark, medium_dir, written_plans):
+    # The movies' tables are below this size, and the users' sums above it.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "300k"}):
+        modelling.lambda_sweep(spark, medium_dir)
+    assert "".join(written_plans).count("Exchange hashpartitioning(user_id") == 1
+
+
 def test_the_split_stores_little_more_than_its_held_rows(spark, small_dir, written_rows):
     n = splitting.coverage_split(spark, small_dir).count()
     assert max(written_rows) < 0.11 * n
