@@ -4,11 +4,10 @@ A *window* is a string of ``min_bytes`` bytes in a text. Equal windows are neigh
 array, but one array of a whole corpus would be many times its size. So it is built in independent
 parts, and only for the suffixes that can have a match:
 
-1. A window's *anchor* is the q-gram in it that a hash ranks first, so equal windows have equal
-   anchors. Consecutive windows with one anchor form a *stretch*. Anchors are shuffled without their
-   text, and a stretch whose anchor occurs nowhere else is done with.
+1. :mod:`~halfstar.llm.anchors` cuts the texts into *stretches* of windows with the same *anchor*,
+   and rules out those whose anchor occurs nowhere else.
 2. The bytes of the other stretches, their *fragments*, are dealt into parts by anchor. An anchor
-   with too many different fragments has them dealt window by window instead.
+   with too many fragments has them dealt window by window instead.
 3. Each part's suffixes are sorted by bucket-pointer refinement, and every run of equal windows is
    removed from all documents but its first.
 
@@ -17,7 +16,6 @@ Hashes only route the windows. Whether two are equal is decided on their bytes.
 
 from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from halfstar.llm.anchors import Stretches, find_stretches, hash_strings, shared_stretches
 from halfstar.llm.arrays import (
-    MULTIPLIER,
     eight_bytes_at,
     enumerate_pieces,
     flatten,
     is_alone,
     offsets_of,
     run_starts,
-    scramble,
     slices_by_size,
     unflatten,
 )
@@ -58,121 +55,16 @@ MIN_BYTES = 50
 PART_BYTES = 1024**2
 CROWDED_FRAGMENTS = 4096
 
-_MAX_STRETCH = 1024
 # Fragments are shuffled in this many portions, each of which frees its disk space for the next.
 _PORTIONS = 3
-_ANCHORS_PER_BUCKET = 500_000
-_SIGHTING = np.dtype([("anchor", "<u4"), ("start", "<i4"), ("doc_id", "<i8")])
+# Equal fragments aren't sorted, so a part can take this many times more of them.
+_COPIES_FACTOR = 16
 _SPAN_COLUMNS = ["doc_id", TEXT_KEY, "start", "length"]
 _SPAN_SCHEMA = ", ".join(f"{name} BIGINT" for name in _SPAN_COLUMNS)
 _FRAGMENT_SCHEMA = f"{_SPAN_SCHEMA}, anchor BIGINT, fragment BINARY"
 _RESULT_SCHEMA = "kept BINARY, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
 
-class _Stretches(NamedTuple):
-    """Per stretch: the number of its text, its start there, its bytes' length and its anchor."""
-
-    text: np.ndarray
-    start: np.ndarray
-    length: np.ndarray
-    anchor: np.ndarray
-
-
-def _hash_strings(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hash ``length`` bytes, at least eight, from each start in :func:`eight_bytes_at`."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in (*range(0, length - 8, 8), length - 8):
-        hashes = scramble(hashes ^ words[starts + offset])
-    return hashes
-
-
-def _anchor_choices(min_bytes: int) -> int:
-    """The places for an anchor in a window. Anchors have half its bytes, and at least eight."""
-    return min_bytes - max(min_bytes // 2, 8) + 1
-
-
-def _stretches(texts: pa.Array, min_bytes: int) -> _Stretches:
-    """Stretches that hold every window once. A text's stretches depend on nothing but that text."""
-    data, offsets = flatten(texts)
-    words, choices = eight_bytes_at(data), _anchor_choices(min_bytes)
-    # A sliding minimum of ranks that carry their position in the lower half, by doubling.
-    best = words * MULTIPLIER >> np.uint64(32) << np.uint64(32)
-    best |= np.arange(len(data), dtype=np.uint64)
-    covered = 1
-    while step := min(covered, choices - covered):
-        best[:-step] = np.minimum(best[:-step], best[step:])
-        covered += step
-
-    opens = np.append(run_starts(best), True)
-    window_ends = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    opens[offsets] = opens[window_ends] = True
-    edges = np.flatnonzero(opens)
-    text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(edges, offsets)))
-    inside = np.flatnonzero(edges[:-1] < window_ends[text])
-    text, starts, ends = text[inside], edges[inside], edges[inside + 1]
-    anchors = _hash_strings(words, best[starts].astype(np.uint32), min_bytes - choices + 1)
-
-    # In periodic text the anchor moves on but stays the same, which needn't end the stretch.
-    is_first = run_starts(anchors) | run_starts(text)
-    is_first |= run_starts((starts - starts[is_first][np.cumsum(is_first) - 1]) // _MAX_STRETCH)
-    text, starts, ends = text[is_first], starts[is_first], ends[np.roll(is_first, -1)]
-    lengths = ends - starts + min_bytes - 1
-    return _Stretches(text, starts - offsets[text], lengths, anchors[is_first])
-
-
-def _pack_sightings(docs: pa.RecordBatch, min_bytes: int, buckets: int) -> pa.RecordBatch:
-    """Per ``bucket`` of anchors, the packed ``sightings`` of them in these documents.
-
-    An anchor that repeats here is reported to its own bucket only once, so that a common one can't
-    swamp it. All its sightings also go to an arbitrary bucket, where they vouch for each other.
-    """
-    stretches = _stretches(docs["text"], min_bytes)
-    by_anchor = np.argsort(stretches.anchor)
-    is_new = run_starts(stretches.anchor[by_anchor])
-    reported, repeated = by_anchor[is_new], by_anchor[~is_alone(is_new)]
-    sent = np.concatenate([reported, repeated])
-    bucket = stretches.anchor[sent] >> np.uint64(32)
-    bucket[len(reported) :] += scramble(docs["doc_id"].to_numpy()[:1].view(np.uint64))
-    bucket = (bucket % np.uint64(buckets)).view(np.int64)
-    # Sightings in the order of the text compress well.
-    bucket, sent = np.divmod(np.sort(bucket << 32 | sent), 1 << 32)
-
-    sightings = np.empty(len(sent), _SIGHTING)
-    sightings["anchor"] = stretches.anchor[sent]
-    sightings["start"] = stretches.start[sent]
-    sightings["doc_id"] = docs["doc_id"].to_numpy()[stretches.text[sent]]
-    firsts = np.flatnonzero(run_starts(bucket))
-    packed = unflatten(sightings, np.append(firsts, len(sent)))
-    return pa.record_batch({"bucket": bucket[firsts], "sightings": packed})
-
-
-def _shared_stretches(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per ``doc_id``, ``starts`` that include those of all stretches whose anchor occurs twice."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_anchors = 2 * n_bytes // _anchor_choices(min_bytes)
-    buckets = max(n_anchors // _ANCHORS_PER_BUCKET, pieces(texts.sparkSession))
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                yield _pack_sightings(batch[chunk], min_bytes, buckets)
-
-    def seen_twice(bucket: pa.Table) -> pa.Table:
-        sightings = flatten(bucket["sightings"].combine_chunks())[0].view(_SIGHTING)
-        order = np.argsort(sightings["anchor"])
-        shared = sightings[order[~is_alone(run_starts(sightings["anchor"][order]))]]
-        return pa.table({name: shared[name].copy() for name in ("doc_id", "start")})
-
-    return materialize(
-        texts.select("doc_id", "text")
-        .mapInArrow(report, "bucket BIGINT, sightings BINARY")
-        .groupBy("bucket")
-        .applyInArrow(seen_twice, "doc_id BIGINT, start INT")
-        .groupBy("doc_id")
-        .agg(F.collect_set("start").alias("starts"))
-    )
-
-
 def _has_earlier_copy(fragments: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     """Marks the fragments that also occur here under a smaller id."""
     kind = fragments.dictionary_encode().indices.to_numpy()
@@ -181,7 +73,7 @@ def _has_earlier_copy(fragments: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > first[kind]
 
 
-def _cut_fragments(sources: pa.RecordBatch, stretches: _Stretches) -> pa.RecordBatch:
+def _cut_fragments(sources: pa.RecordBatch, stretches: Stretches) -> pa.RecordBatch:
     """The stretches of each source's ``text``, which lies at ``start`` in its document.
 
     Of equal fragments only the first document's has to be sorted. The others are repeats as a
@@ -204,19 +96,20 @@ def _fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for docs in (batch[chunk] for chunk in chunks(batch["text"])):
-                stretches = _stretches(docs["text"], min_bytes)
+                stretches = find_stretches(docs["text"], min_bytes)
                 text, _ = enumerate_pieces(docs["starts"].value_lengths().to_numpy())
                 wanted = text << 32 | docs["starts"].flatten().to_numpy()
                 places = stretches.text << 32 | stretches.start
                 is_shared = np.isin(places, wanted, assume_unique=True)
-                yield _cut_fragments(docs, _Stretches(*(field[is_shared] for field in stretches)))
+                yield _cut_fragments(docs, Stretches(*(field[is_shared] for field in stretches)))
 
-    docs = texts.join(_shared_stretches(texts, min_bytes), "doc_id").withColumn("start", F.lit(0))
+    docs = lookup(texts, shared_stretches(texts, min_bytes), ["doc_id"])
+    docs = docs.where(F.col("starts").isNotNull()).withColumn("start", F.lit(0))
     return materialize(docs.mapInArrow(cut, _FRAGMENT_SCHEMA))
 
 
-def _spread_crowded_anchors(fragments: DataFrame, anchors: DataFrame, min_bytes: int) -> DataFrame:
-    """Cut the fragments of the given anchors into single windows, each its own anchor."""
+def _single_windows(fragments: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut fragments into single windows, each its own anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,15 +118,29 @@ def _spread_crowded_anchors(fragments: DataFrame, anchors: DataFrame, min_bytes:
             for part in slices_by_size(n_windows * min_bytes, CHUNK_BYTES):
                 data, offsets = flatten(crowded["text"][part])
                 text, starts = enumerate_pieces(n_windows[part])
-                anchors = _hash_strings(eight_bytes_at(data), offsets[text] + starts, min_bytes)
-                windows = _Stretches(text, starts, np.full(len(text), min_bytes), anchors)
+                anchors = hash_strings(eight_bytes_at(data), offsets[text] + starts, min_bytes)
+                windows = Stretches(text, starts, np.full(len(text), min_bytes), anchors)
                 yield _cut_fragments(crowded[part], windows)
 
-    if anchors.isEmpty():
-        return fragments
-    marked = lookup(fragments, anchors, ["anchor"])
-    windows = marked.where("variety IS NOT NULL").mapInArrow(cut, _FRAGMENT_SCHEMA)
-    return marked.where("variety IS NULL").drop("variety").unionByName(windows)
+    return fragments.mapInArrow(cut, _FRAGMENT_SCHEMA)
+
+
+def _settle_common_windows(windows: DataFrame, limit: int) -> DataFrame:
+    """Decide the windows with more than ``limit`` copies, which would all meet in one part.
+
+    Those of the first document are left out. The others are repeats and get a null ``fragment``.
+    """
+    windows, key = materialize(windows.distinct()), ["anchor", "fragment"]
+    copies = windows.groupBy(*key).agg(
+        F.min("doc_id").alias("first_id"), F.count("fragment").alias("n")
+    )
+    first_id = F.col("first_id")
+    return (
+        lookup(windows, materialize(copies.where(F.col("n") > limit)), key)
+        .where(~first_id.eqNullSafe(F.col("doc_id")))
+        .withColumn("fragment", F.when(first_id.isNull(), F.col("fragment")))
+        .select(*windows.columns)
+    )
 
 
 def _repeats_in_part(part: pa.Table, min_bytes: int) -> pa.Table:
@@ -285,13 +192,25 @@ def _repeated_spans(texts: DataFrame, min_bytes: int, part_bytes: int, limit: in
     is_open = F.col("fragment").isNotNull()
     n_bytes = fragments.agg(F.sum("length")).first()[0] or 0
     parts = max(n_bytes // (part_bytes * _PORTIONS), pieces(texts.sparkSession))
+    most_copies = limit * _COPIES_FACTOR
     variety = F.approx_count_distinct("fragment", rsd=0.25).alias("variety")
-    crowded = materialize(fragments.groupBy("anchor").agg(variety).where(F.col("variety") > limit))
+    crowded = materialize(
+        fragments.groupBy("anchor")
+        .agg(variety, F.count("fragment").alias("n"))
+        .where((F.col("variety") > limit) | (F.col("n") > most_copies))
+        .drop("variety")
+    )
+    largest_crowd = crowded.agg(F.max("n")).first()[0]
 
     found = [_spans_per_text(fragments.where(~is_open))]
     for number in range(_PORTIONS):
         portion = fragments.where(is_open & (F.pmod("anchor", F.lit(_PORTIONS)) == number))
-        portion = _spread_crowded_anchors(portion, crowded, min_bytes)
+        if largest_crowd:
+            marked = lookup(portion, crowded, ["anchor"])
+            windows = _single_windows(marked.where("n IS NOT NULL"), min_bytes)
+            if largest_crowd > most_copies:
+                windows = _settle_common_windows(windows, limit)
+            portion = marked.where("n IS NULL").drop("n").unionByName(windows)
         found.append(materialize(_spans_per_text(_sort_in_parts(portion, parts, min_bytes))))
     all_spans = F.flatten(F.collect_list("spans")).alias("spans")
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", TEXT_KEY).agg(all_spans)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import anchors, repeats
 from halfstar.llm.queries import repeated_passages
 from halfstar.llm.repeats import remove_repeats
 from halfstar.llm.suffix_array import sort_suffixes
@@ -74,6 +75,28 @@ def test_crowded_anchors_and_small_parts_change_nothing(spark, length, nothing_i
     assert_removes_repeats(spark, rows, length, part_bytes=1000, crowded_fragments=3)
 
 
+def test_no_part_gets_all_copies_of_a_much_repeated_row(spark, monkeypatch):
+    sort_in_parts, rows_per_anchor = repeats._sort_in_parts, []
+
+    def sort_and_count(fragments, *options):
+        rows_per_anchor.extend(n for _, n in fragments.groupBy("anchor").count().collect())
+        return sort_in_parts(fragments, *options)
+
+    monkeypatch.setattr(repeats, "_sort_in_parts", sort_and_count)
+    passage = prose(1, 20)
+    rows = [(1, passage), (2, f"Quote: {passage}")] * 100 + [(3, passage[5:70]), (4, prose(4, 20))]
+    assert_removes_repeats(spark, rows, 50, crowded_fragments=1)
+    assert 0 < max(rows_per_anchor) <= 16
+
+
+def test_anchors_that_bypass_their_bucket_lose_no_repeat(spark, monkeypatch):
+    monkeypatch.setattr(anchors, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(anchors, "_ANCHORS_PER_BUCKET", 2)
+    monkeypatch.setattr(anchors, "_MAX_COMMON_ANCHORS", 50)
+    rows = [(i, f"{prose(i, 10)} {prose(100 + i // 2, 15)}") for i in range(40)]
+    assert_removes_repeats(spark, rows, 50)
+
+
 def test_whole_characters_stay(spark):
     rows = [(1, "é0123456789é"), (2, "©0123456789ã")]
     result = remove_repeats(documents(spark, rows), 12, whole_characters=True)
