@@ -22,12 +22,19 @@ from halfstar.llm.texts import (
     valid_text_bytes,
 )
 from halfstar.llm.tokenizer import ID_TYPE, Encoder
+from halfstar.operators.joins import matching, not_matching
+from halfstar.operators.ordering import with_position
+from halfstar.workspace import materialize
 
 CAPACITY = 2048
 END_ID = 1
 GROUP_PIECES = 8192
 
-_PIECE_SCHEMA = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
+# So many equal rows may land in the same group.
+_FEW_REPEATS = 16
+_PIECE_SCHEMA = (
+    "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY, copy BIGINT"
+)
 
 
 class BinTournament:
@@ -61,13 +68,26 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> np.ndarray:
     return places
 
 
+def _numbered_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``copy``, which numbers the rows of an id that has many."""
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text_bytes().alias("text"))
+    ids = texts.groupBy("doc_id").count().where(F.col("count") > _FEW_REPEATS)
+    ids = materialize(ids.drop("count"))
+    if ids.isEmpty():
+        return texts.withColumn("copy", F.lit(None).cast("long"))
+    numbered = with_position(materialize(matching(texts, ids)), ["doc_id"], [F.xxhash64("text")])
+    numbered = numbered.select(*texts.columns, F.col("position").alias("copy"))
+    return not_matching(texts, ids).unionByName(numbered, allowMissingColumns=True)
+
+
 def cut_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID
 ) -> DataFrame:
     """Each document's ids and ``end_id`` as full sequences and a rest.
 
     Returns ``doc_id``, the piece's ``start`` and ``length`` among the ``doc_tokens``, and its
-    ``ids`` as little-endian unsigned 32-bit integers.
+    ``ids`` as little-endian unsigned 32-bit integers. ``copy`` is null unless many rows share the
+    id. It then tells them apart, so that equal ones aren't all dealt into the same group.
     """
     names = StructType.fromDDL(_PIECE_SCHEMA).names
 
@@ -79,7 +99,7 @@ def cut_pieces(
         lengths = np.minimum(tokens[doc] - starts, capacity)
         pieces = unflatten(np.insert(ids, offsets[1:], end_id), offsets_of(lengths))
         columns = [part["doc_id"].take(doc), starts, lengths, tokens[doc], pieces]
-        return pa.record_batch(columns, names)
+        return pa.record_batch([*columns, part["copy"].take(doc)], names)
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -90,8 +110,7 @@ def cut_pieces(
                 yield cut(encoder, batch[chunk])
 
     use_small_batches(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text_bytes().alias("text"))
-    return texts.mapInArrow(cut_all, _PIECE_SCHEMA)
+    return _numbered_texts(docs).mapInArrow(cut_all, _PIECE_SCHEMA)
 
 
 def count_groups(
@@ -139,13 +158,14 @@ def pack_documents(
     group_pieces: int = GROUP_PIECES,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows of :func:`cut_pieces`, each with its ``sequence_id`` and its ``offset`` there.
+    """The rows of :func:`cut_pieces`, with ``sequence_id`` and ``offset`` in place of ``copy``.
 
     A null or empty text is just ``end_id``. Every row is packed, whether or not its id is null or
     repeated. Columns other than ``doc_id`` and ``text`` are ignored; no rows give no pieces.
     """
     pieces = cut_pieces(docs, tokenizer, capacity, end_id)
-    return place_pieces(pieces, count_groups(docs, capacity, group_pieces), capacity, seed)
+    groups = count_groups(docs, capacity, group_pieces)
+    return place_pieces(pieces, groups, capacity, seed).drop("copy")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:

@@ -56,9 +56,9 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2048 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_pieces(docs, read_tokenizer(TOKENIZER_FILE)).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "copy"
     )
-    return place_pieces(pieces, count_groups(docs))
+    return place_pieces(pieces, count_groups(docs)).drop("copy")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packing places pieces as plain first-fit decreasing does, and loses no token."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -67,6 +67,14 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, definition):
     assert_same_rows(pack_documents(reordered, definition, 256, group_pieces=600), pieces)
 
 
+def test_much_repeated_rows_are_spread_over_the_groups(spark, definition, nothing_is_small):
+    rows = [(None, "again"), (7, "again")] * 300 + [(doc_id, "once") for doc_id in range(300)]
+    pieces = pack_documents(documents(spark, rows), definition, 16, group_pieces=50).collect()
+    assert_same_rows([piece[:5] for piece in pieces], plain_pieces(rows, definition, 16))
+    assert max(filled_lengths(pieces)) == 16
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 100
+
+
 def test_no_documents_give_no_pieces(spark, definition):
     assert pack_documents(documents(spark, []), definition).collect() == []
 
