@@ -7,6 +7,7 @@ So the penalty on the weights trusts naive Bayes until the labels say otherwise.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -23,6 +24,7 @@ from halfstar.llm.arrays import run_starts
 from halfstar.llm.scratch import scratch_space
 from halfstar.llm.texts import (
     BREAK,
+    Computation,
     chunks,
     code_points,
     release_memory,
@@ -39,30 +41,55 @@ MAX_LABELS = 1_000_000
 # An n-gram is known by the upper bits of its hash; the lower ones number a chunk's texts.
 _TEXT_BITS = np.uint64(21)
 _TEXT_MASK = np.uint64(2**21 - 1)
+_SIEVE_BITS = 20
 _EXAMPLES_PER_TASK = 100_000
 # Smaller chunks than usual, since every character has a hash for each size of n-gram.
-_CHUNK_BYTES = 512 * 1024
+_COUNTING_BYTES = 512 * 1024
+_MATCHING_BYTES = 128 * 1024
+
+
+def _sieve_cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
 
 def _occurrences(
-    texts: pa.Array, sizes: Sequence[int], among: np.ndarray | None = None
+    texts: pa.Array, sizes: Sequence[int], sieve: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of n-gram and text number, sorted; maybe only ``among`` some n-grams."""
+    """The distinct pairs of n-gram and text number, sorted; maybe only those passing a sieve."""
     codes, offsets = code_points(texts)
     codes = np.where(codes <= ord(" "), BREAK, codes)
-    text = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(offsets))
     in_word = (codes != BREAK) | (np.roll(codes, 1) != BREAK)
-    pairs = []
+    numbers, pairs = np.arange(len(texts), dtype=np.uint64), []
     for hashes in word_ngrams(codes, sizes):
-        ngrams, wanted = hashes >> _TEXT_BITS, in_word
-        if among is not None:
-            wanted = in_word & np.asarray(pc.is_in(ngrams.view(np.int64), pa.array(among)))
-        pairs.append(ngrams[wanted] << _TEXT_BITS | text[wanted])
+        wanted = in_word if sieve is None else in_word & sieve.take(_sieve_cells(hashes))
+        ends = np.flatnonzero(wanted)
+        text = np.repeat(numbers, np.diff(np.searchsorted(ends, offsets)))
+        pairs.append(hashes[ends] & ~_TEXT_MASK | text)
     pairs = np.sort(np.concatenate(pairs))
     pairs = pairs[run_starts(pairs)]
     return (pairs >> _TEXT_BITS).view(np.int64), (pairs & _TEXT_MASK).view(np.int64)
 
 
+class _Matcher:
+    """Finds some ``ngrams``, given in ascending order, in texts. Make one per task.
+
+    A table of their leading bits, small enough for the processor's cache, turns away nearly all
+    others. The few that pass are looked up exactly.
+    """
+
+    def __init__(self, ngrams: np.ndarray, sizes: Sequence[int]):
+        self._ngrams, self._sizes = ngrams, sizes
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[_sieve_cells(ngrams.view(np.uint64) << _TEXT_BITS)] = True
+
+    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of an n-gram's index and a text's number, sorted."""
+        passed, text = _occurrences(texts, self._sizes, self._sieve)
+        index = np.searchsorted(self._ngrams, passed)
+        is_known = self._ngrams.take(index, mode="clip") == passed
+        return index[is_known], text[is_known]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Hashed ``ngrams`` in ascending order, their log-count ``ratios`` and fitted ``weights``."""
@@ -81,13 +108,15 @@ class ToxicityModel:
         """
         effects = self.ratios * self.weights
 
-        def score(texts: pa.Array) -> list[np.ndarray]:
-            found, text = _occurrences(texts, self.sizes, self.ngrams)
-            margins = np.bincount(text, effects[np.searchsorted(self.ngrams, found)], len(texts))
+        def score(matcher: _Matcher, texts: pa.Array) -> list[np.ndarray]:
+            found, text = matcher.find(texts)
+            margins = np.bincount(text, effects[found], len(texts))
             return [np.exp(-np.logaddexp(0, -(self.intercept + margins)))]
 
-        text = valid_text_bytes()
-        scored = with_computed(docs, text, "score DOUBLE", lambda: score, _CHUNK_BYTES)
+        def start() -> Computation:
+            return partial(score, _Matcher(self.ngrams, self.sizes))
+
+        scored = with_computed(docs, valid_text_bytes(), "score DOUBLE", start, _MATCHING_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -97,7 +126,7 @@ def _count_ngrams(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         for batch in batches:
-            for chunk in chunks(batch["text"], _CHUNK_BYTES):
+            for chunk in chunks(batch["text"], _COUNTING_BYTES):
                 ngrams, text = _occurrences(batch["text"][chunk], sizes)
                 is_new = run_starts(ngrams)
                 cell = 2 * (np.cumsum(is_new) - 1) + batch["label"][chunk].to_numpy()[text]
@@ -140,11 +169,12 @@ def _scaled_features(
     arrow_schema = to_arrow_schema(schema)
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _Matcher(ngrams, sizes)
         for batch in batches:
-            for part in (batch[chunk] for chunk in chunks(batch["text"], _CHUNK_BYTES)):
-                found, text = _occurrences(part["text"], sizes, ngrams)
+            for part in (batch[chunk] for chunk in chunks(batch["text"], _MATCHING_BYTES)):
+                found, text = matcher.find(part["text"])
                 by_text = np.argsort(text, kind="stable")
-                indices = np.searchsorted(ngrams, found[by_text]).astype(np.int32)
+                indices = found[by_text].astype(np.int32)
                 offsets = np.searchsorted(text[by_text], np.arange(len(part) + 1))
                 vectors = {
                     "type": np.zeros(len(part), np.int8),

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from halfstar.llm.queries import toxicity_scores
-from halfstar.llm.toxicity import fit_toxicity, labelled_texts
+from halfstar.llm.texts import BREAK, word_ngrams
+from halfstar.llm.toxicity import NGRAM_SIZES, ToxicityModel, fit_toxicity, labelled_texts
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, rows_of
 from tests.support import assert_same_rows
 
@@ -35,6 +36,23 @@ def test_features_are_scaled_by_their_log_count_ratios(spark):
     assert sorted(fitted.ratios) == pytest.approx(3 * [np.log(1 / 29)] + 3 * [np.log(31 / 3)])
 
 
+def test_a_score_counts_each_known_ngram_once_and_no_other(spark):
+    def ngrams_of(text):
+        codes = np.array([BREAK if letter == " " else ord(letter) for letter in f"{text} "])
+        return {value >> 21 for row in word_ngrams(codes, NGRAM_SIZES) for value in row.tolist()}
+
+    texts = [prose(seed, 50) for seed in range(20)]
+    seen = sorted(ngrams_of(" ".join(texts)))
+    # Half of the model's hashes differ from one in the texts by their last bit alone.
+    known = {*seen[::2], *(ngram ^ 1 for ngram in seen[1::2])}
+    ones = np.ones(len(known))
+    counting = ToxicityModel(NGRAM_SIZES, np.array(sorted(known)), ones, ones / 1000, 0.0)
+    scored = counting.transform(documents(spark, list(enumerate(texts))))
+    margins = np.array([len(ngrams_of(text) & known) / 1000 for text in texts])
+    expected = 1 / (1 + np.exp(-margins))
+    assert_same_rows(scored.select("doc_id", "score"), enumerate(expected.tolist()))
+
+
 def test_an_insult_is_found_inflected_and_at_the_end_of_a_long_text(spark, model):
     rows = [(1, "You GROBNIKS!"), (2, prose(0, 200_000) + " grobnik"), (3, prose(1000, 40))]
     scored = model.transform(documents(spark, rows)).select("doc_id", "predicted")
