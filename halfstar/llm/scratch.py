@@ -10,20 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.llm.texts import use_small_batches
 from halfstar.workspace import intermediate_tables, materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+IDLE_TIMEOUT = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+
+_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch takes seconds. A worker silent for this long is stuck, and its task is retried.
+    IDLE_TIMEOUT: "120s",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """A block whose tables go at its end, and whose shuffle files go after each action."""
+    """A block whose tables go at its end, and whose shuffle files go after each action.
+
+    Within it, a Python worker that neither reads nor writes for two minutes is replaced. The
+    session's own settings come first: raise ``IDLE_TIMEOUT`` for single texts of hundreds of MB.
+    """
     use_small_batches(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _DEFAULTS[key])
     try:
         with intermediate_tables():
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def stored_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
