@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.llm.arrays import enumerate_pieces, offsets_of, unflatten
+from halfstar.llm.scratch import stored_result
 from halfstar.llm.texts import (
     chunks,
     release_memory,
@@ -122,12 +123,13 @@ def count_groups(
 
 
 def place_pieces(
-    pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int = 0
+    pieces: DataFrame, groups: int, capacity: int = CAPACITY, seed: int = 0, key: str = "*"
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``.
 
-    A hash of the row picks its group and breaks ties, so partitioning and retries change nothing.
-    A sequence's id has its group in the upper 32 bits.
+    A hash of the row, or of its ``key``, picks its group and breaks ties, so partitioning and
+    retries change nothing. A sequence's id has its group in the upper 32 bits. A task holds a
+    group's rows whole, so leave out the token ids.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
@@ -142,14 +144,21 @@ def place_pieces(
         return rows.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
     return (
-        pieces.select(F.struct("*").alias("piece"))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "piece"))
+        pieces.select(F.struct("*").alias("piece"), F.xxhash64(F.lit(seed), key).alias("ticket"))
         .withColumn("group", F.pmod("ticket", F.lit(groups)))
         .groupBy("group")
         .applyInArrow(pack, schema)
     )
 
 
+@stored_result
+def _stored_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+    pieces = cut_pieces(docs, tokenizer, capacity, end_id)
+    return pieces.withColumns(
+        {"digest": F.xxhash64(*pieces.columns), "piece_id": F.monotonically_increasing_id()}
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
@@ -162,10 +171,14 @@ def pack_documents(
 
     A null or empty text is just ``end_id``. Every row is packed, whether or not its id is null or
     repeated. Columns other than ``doc_id`` and ``text`` are ignored; no rows give no pieces.
+    Only the lengths go to the tasks that pack; the places are then joined to the stored ids.
     """
-    pieces = cut_pieces(docs, tokenizer, capacity, end_id)
+    pieces = _stored_pieces(docs, tokenizer, capacity, end_id)
+    lengths = pieces.select("piece_id", "digest", "length")
     groups = count_groups(docs, capacity, group_pieces)
-    return place_pieces(pieces, groups, capacity, seed).drop("copy")
+    places = stored_result(place_pieces)(lengths, groups, capacity, seed, key="digest")
+    placed = pieces.join(places.drop("digest", "length"), "piece_id")
+    return placed.drop("piece_id", "digest", "copy")
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
