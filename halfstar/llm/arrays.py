@@ -41,6 +41,15 @@ def enumerate_pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return piece, np.arange(len(piece)) - offsets_of(lengths)[piece]
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Marks the places below ``n`` that lie in any of these spans, which may overlap."""
+    order = np.argsort(starts)
+    reach = np.maximum.accumulate(ends[order])
+    opens = np.maximum(starts[order], np.append(0, reach[:-1]))
+    edges = np.minimum(np.column_stack([opens, reach]).ravel(), n)
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=n))
+
+
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to less than ``limit`` plus their last element."""
     cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import ceil_quotient
-from halfstar.llm.arrays import flatten, unflatten
+from halfstar.llm.arrays import flatten
 from halfstar.llm.scratch import stored_result
-from halfstar.llm.texts import TEXT_KEY, text_bytes, text_key, with_computed
+from halfstar.llm.texts import TEXT_KEY, cut_words, text_bytes, text_key, with_computed
 from halfstar.operators.joins import lookup, not_matching
 from halfstar.workspace import materialize
 
@@ -39,13 +39,8 @@ def _split_words(texts: pa.Array) -> pa.ListArray:
     """Runs of ASCII letters, digits and other than ASCII characters, with A to Z in lower case."""
     data, offsets = flatten(texts)
     data = np.frombuffer(data.tobytes().translate(_LOWER_OR_ZERO), np.uint8)
-    in_word = data != 0
-    may_open = np.append(True, ~in_word)
-    may_open[offsets] = True
-    opens = in_word & may_open[:-1]
-    words = unflatten(data[in_word], np.flatnonzero(np.append(opens[in_word], True)))
-    firsts = np.searchsorted(np.flatnonzero(opens), offsets)
-    return pa.ListArray.from_arrays(firsts, words.view(pa.string()))
+    words, starts = cut_words(data, offsets, data != 0)
+    return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), words.view(pa.string()))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:

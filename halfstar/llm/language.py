@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import enumerate_pieces, offsets_of, run_starts
+from halfstar.llm.scratch import scratch_space
 from halfstar.llm.scripts import NO_LETTER, SCRIPTS, script_table
 from halfstar.llm.texts import (
     BREAK,
     Computation,
     chunks,
     code_points,
-    use_small_batches,
     valid_text_bytes,
     with_computed,
     word_ngrams,
@@ -186,9 +186,9 @@ def _count_features(examples: DataFrame, languages: list[str]) -> np.ndarray:
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
-    use_small_batches(examples.sparkSession)
     partial_counts = examples.mapInArrow(count, "cell BIGINT, n DOUBLE")
-    summed = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    with scratch_space(examples.sparkSession):
+        summed = partial_counts.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(shape)
     totals.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
     return totals

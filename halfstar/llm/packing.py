@@ -19,7 +19,6 @@ from halfstar.llm.texts import (
     chunks,
     release_memory,
     text_bytes,
-    use_small_batches,
     valid_text_bytes,
 )
 from halfstar.llm.tokenizer import ID_TYPE, Encoder
@@ -110,7 +109,6 @@ def cut_pieces(
             for chunk in chunks(batch["text"]):
                 yield cut(encoder, batch[chunk])
 
-    use_small_batches(docs.sparkSession)
     return _numbered_texts(docs).mapInArrow(cut_all, _PIECE_SCHEMA)
 
 

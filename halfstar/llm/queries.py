@@ -1,13 +1,18 @@
 """The operators applied to the whole tables of a data folder, with flat results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.numeric import whole_quotient
+from halfstar.llm.chat import format_chats, read_chats
+from halfstar.llm.collocations import best_collocations, find_collocations
 from halfstar.llm.decontamination import contamination_report
 from halfstar.llm.embeddings import near_duplicate_vectors
 from halfstar.llm.language import fit_languages
 from halfstar.llm.packing import count_groups, cut_pieces, place_pieces
+from halfstar.llm.periodic_runs import collapse_runs, strongest_run
 from halfstar.llm.repeats import remove_repeats
+from halfstar.llm.scratch import use_small_batches
 from halfstar.llm.sharding import assign_shards, group_links
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.tables import is_held_out, read_table
@@ -18,17 +23,24 @@ from halfstar.workspace import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 16
+PHRASES_PER_LANGUAGE = 2000
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, in a session that from now on hands texts to Python in small batches."""
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier of the labelled documents that aren't held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_toxicity(labelled_texts(read_table(spark, data_dir, "documents"), labels))
+    return fit_toxicity(labelled_texts(read_documents(spark, data_dir), labels))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether it was held out of training."""
-    scored = toxicity_model(spark, data_dir).transform(read_table(spark, data_dir, "documents"))
+    scored = toxicity_model(spark, data_dir).transform(read_documents(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
@@ -40,7 +52,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     text = text_bytes()
     manifest = materialize(
-        read_table(spark, data_dir, "documents").select(
+        read_documents(spark, data_dir).select(
             "doc_id",
             (F.octet_length(text).cast("long") + 1).alias("size"),
             F.crc32(text).alias("text_crc32"),
@@ -54,7 +66,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2048 tokens, with its checksum."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     pieces = cut_pieces(docs, read_tokenizer(TOKENIZER_FILE)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "copy"
     )
@@ -63,14 +75,14 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the first of its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of which benchmark items."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return contamination_report(docs, benchmark).select(
         "doc_id",
@@ -85,7 +97,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings of earlier ones; a digest of the rest."""
     n_bytes = F.octet_length(text_bytes()).cast("long")
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
@@ -96,7 +108,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language and spans as JSON, and whether it was held out of training."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     labelled = fit_languages(docs.where(~is_held_out())).transform(docs)
     held_out, spans = is_held_out().alias("held_out"), F.to_json("spans").alias("spans")
     return labelled.select("doc_id", held_out, "lang_pred", "score", spans)
@@ -105,3 +117,68 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.98 within its label, and the first of its group."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two or three words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    collocations = find_collocations(read_documents(spark, data_dir))
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    best = best_collocations(collocations, PHRASES_PER_LANGUAGE).withColumnsRenamed(counts)
+    return best.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs, its strongest, and digests of all and of what stays."""
+
+    def line(run: Column) -> Column:
+        return F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+
+    found = collapse_runs(docs.select("doc_id", "text"))
+    return found.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        whole_quotient(1000 * F.col("strongest.length"), F.col("strongest.period")).alias(
+            "exponent_milli"
+        ),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def chat_report(turns: DataFrame, **options) -> DataFrame:
+    """Sizes and digests of each conversation's turns and loss text, read back once formatted.
+
+    A digest can't be taken in parts, so here the parts of a very long conversation meet again.
+    """
+
+    def lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted")}
+    texts = {"listing": F.array_join(F.transform("turns", lines), ""), "loss": F.col("loss_text")}
+    parts = read_chats(format_chats(turns, **options)).withColumns(counts | texts)
+    rejoined = (
+        parts.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(*map(F.sum, counts), *map(in_order, texts))
+    )
+    return (
+        parts.where("is_whole")
+        .select("conv_id", *counts, *texts)
+        .union(rejoined)
+        .select(
+            "conv_id",
+            "n_turns",
+            F.sha2("listing", 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            "formatted_chars",
+        )
+    )

@@ -50,3 +50,34 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.node = vectors.node) AS n
        component_id, vec_id IS NOT DISTINCT FROM component_id AS kept
 FROM vectors JOIN components USING (node)
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)),
+places AS MATERIALIZED (
+    SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM (SELECT lang, unnest([x, x || ' ' || y, x || ' ' || y || ' ' || z]) AS phrase FROM places)
+    WHERE phrase IS NOT NULL GROUP BY ALL HAVING a >= 10),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM counts),
+scored AS (
+    SELECT c.lang, c.phrase, c.words, c.a, head.a AS l, tail.a AS r,
+           (1000000::HUGEINT * c.a * c.a // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1),
+longer AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, a FROM counts WHERE len(words) = 3),
+kept AS (
+    SELECT s.* FROM scored s
+    ANTI JOIN longer ON longer.lang = s.lang AND longer.words = s.words AND 2 * longer.a >= s.a)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -7,35 +7,40 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.llm.texts import use_small_batches
 from halfstar.workspace import intermediate_tables, materialize
 
-IDLE_TIMEOUT = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+# A task holds a batch several times over outside the heap, and Spark's default size is 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_DEFAULTS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch takes seconds. A worker silent for this long is stuck, and its task is retried.
-    IDLE_TIMEOUT: "120s",
-    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
-}
+
+def _set_if_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session ``SMALL_BATCHES`` from now on, unless it has a batch size of its own.
+
+    Operators never do this. It is for applications, whose own writes run the operators' last steps.
+    """
+    _set_if_unset(spark, SMALL_BATCHES)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """A block whose tables go at its end, and whose shuffle files go after each action.
 
-    Within it, a Python worker that neither reads nor writes for two minutes is replaced. The
-    session's own settings come first: raise ``IDLE_TIMEOUT`` for single texts of hundreds of MB.
+    It runs with ``SMALL_BATCHES``. The session's own settings come first and are left as they were.
     """
-    use_small_batches(spark)
-    unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DEFAULTS[key])
+    borrowed = _set_if_unset(spark, SMALL_BATCHES | _SHUFFLE_CLEANUP)
     try:
         with intermediate_tables():
             yield
     finally:
-        for key in unset:
+        for key in borrowed:
             spark.conf.unset(key)
 
 

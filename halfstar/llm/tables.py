@@ -11,6 +11,7 @@ COLUMNS = {
     "benchmark": ("item_id", "text"),
     "embeddings": ("vec_id", "embedding", "label"),
     "pages": ("page_id", "url", "html"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 

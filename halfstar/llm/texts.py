@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from halfstar.llm.arrays import MULTIPLIER, offsets_of, slices_by_size
+from halfstar.llm.arrays import MULTIPLIER, offsets_of, slices_by_size, unflatten
 
 CHUNK_BYTES = 1024**2
 
@@ -23,20 +23,9 @@ TEXT_KEY = "text_key"
 # The code of whatever separates words.
 BREAK = 0
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Computation = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand Python 8 MB at a time from now on, unless it sets a size itself.
-
-    A task holds a batch several times over outside the heap, and the default size is 64 MB.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
-
 def release_memory() -> None:
     """Give back what earlier tasks have freed. A reused worker's allocators would each keep it."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -86,7 +75,6 @@ def with_computed(
 
     Each task calls ``start`` once. It returns the function from a chunk of texts to those columns.
     """
-    use_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 
@@ -103,6 +91,23 @@ def with_computed(
     return with_fields(rows, computed, struct.names)
 
 
+def is_any_of(data: np.ndarray, members: bytes) -> np.ndarray:
+    """Marks the bytes that are among the members."""
+    table = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def cut_words(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """The runs of marked bytes within flattened texts, and where each starts in ``data``."""
+    may_open = np.append(True, ~in_word)
+    may_open[offsets] = True
+    opens = in_word & may_open[:-1]
+    words = unflatten(data[in_word], np.flatnonzero(np.append(opens[in_word], True)))
+    return words, np.flatnonzero(opens)
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-cased characters of UTF-8 texts, each followed by a space, and their offsets."""
     lowered = pc.utf8_lower(texts.cast(pa.string())).to_pylist()

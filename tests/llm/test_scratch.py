@@ -1,34 +1,42 @@
-"""A scratch space ends stuck workers and leaves the session's settings as they were."""
+"""Operators leave the session's settings as they were, and kill workers only if it asks them to."""
 
-import os
 import time
 
-import pyarrow as pa
 import pytest
 
-from halfstar.llm.scratch import IDLE_TIMEOUT, scratch_space
+from halfstar.llm.scratch import SMALL_BATCHES, scratch_space, use_small_batches
+from halfstar.llm.texts import text_bytes, with_computed
+from tests.llm.support import documents
 from tests.support import settings
 
+IDLE_TIMEOUT = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
+KILL_WHEN_IDLE = "spark.sql.execution.pyspark.udf.killOnIdleTimeout"
+(BATCH_BYTES,) = SMALL_BATCHES
 
-def test_a_stuck_worker_fails_its_task_instead_of_blocking_the_job(spark):
+
+def test_a_session_can_have_stuck_workers_fail_their_tasks(spark):
     def stuck(batches):
         time.sleep(30)
         yield from batches
 
-    with settings(spark, {IDLE_TIMEOUT: "1s"}), scratch_space(spark):
+    with settings(spark, {IDLE_TIMEOUT: "1s", KILL_WHEN_IDLE: "true"}), scratch_space(spark):
         with pytest.raises(Exception, match="idle|exited unexpectedly"):
             spark.range(1, numPartitions=1).mapInArrow(stuck, "id BIGINT").collect()
 
 
-def test_the_timeout_ends_with_the_block_and_takes_no_further_workers(spark):
-    def parent(batches):
-        yield from (pa.record_batch({"id": [os.getppid()]}) for _ in batches)
+def test_by_default_a_worker_may_take_as_long_as_its_text_needs(spark):
+    with scratch_space(spark):
+        assert spark.conf.get(IDLE_TIMEOUT, None) is spark.conf.get(KILL_WHEN_IDLE, None) is None
+
 
-    def daemon():
-        return spark.range(1, numPartitions=1).mapInArrow(parent, "id BIGINT").collect()
+def test_only_an_application_changes_the_batch_size_for_good(spark):
+    session = spark.newSession()
+    with scratch_space(session):
+        assert session.conf.get(BATCH_BYTES, None) == "8m"
+    with_computed(documents(session, []), text_bytes(), "n BIGINT", lambda: None)
+    assert session.conf.get(BATCH_BYTES, None) is None
 
-    with scratch_space(spark):
-        assert spark.conf.get(IDLE_TIMEOUT, None) == "120s"
-        inside = daemon()
-    assert spark.conf.get(IDLE_TIMEOUT, None) is None
-    assert daemon() == inside
+    use_small_batches(session)
+    assert session.conf.get(BATCH_BYTES, None) == "8m"
+    with settings(session, {BATCH_BYTES: "1m"}), scratch_space(session):
+        assert session.conf.get(BATCH_BYTES, None) == "1m"
