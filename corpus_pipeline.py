@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before kept.
-``sf_dir`` is the data folder, with the tables ``documents``, ``labels`` and ``benchmark``. Null,
-empty and repeated rows are treated as the stage's operator describes; further columns are dropped.
+``sf_dir`` is the data folder, with the tables ``documents``, ``labels`` and ``benchmark``. Every
+stage reads texts in full however long they are, drops further columns whatever their names, and
+turns no rows into no rows. A stage that is run on its own leaves the session with small Arrow
+batches, since its last step runs only when the caller writes the result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.queries import TOKENIZER_FILE, toxicity_model
 from halfstar.llm.repeats import remove_repeats
-from halfstar.llm.scratch import stored_result
+from halfstar.llm.scratch import stored_result, use_small_batches
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import COLUMNS, read_table
 from halfstar.llm.tokenizer import read_tokenizer
@@ -21,18 +23,31 @@ DOCUMENT = COLUMNS["documents"]
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier of the folder's labelled documents rejects."""
+    """Drop the documents that the classifier of the folder's labelled documents rejects.
+
+    A score of exactly 0.3 rejects. A null text scores as an empty one, and repeated rows alike.
+    """
+    use_small_batches(spark)
     scored = toxicity_model(spark, sf_dir).transform(docs.select(*DOCUMENT))
     return scored.where(F.col("predicted") == 0).select(*DOCUMENT)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Texts without words are a group."""
+    """Keep the first document of each group of near duplicates.
+
+    Texts that are null or have no words are a group. A repeated row stays once, and different
+    texts that tie in the first id all stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents have, in whole characters, and drop those that lose it all."""
+    """Cut out what earlier documents have, in whole characters, and drop those that lose it all.
+
+    Null and empty texts stay. Rows that tie in their id take nothing from each other, and rows with
+    a null id neither take nor lose anything.
+    """
+    use_small_batches(spark)
     is_cut = F.size("removed") > 0
     rest = F.col("kept").cast("string")
     updated = {
@@ -44,12 +59,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def filter_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have ten consecutive words of a benchmark item."""
+    """Drop the documents that have ten consecutive words of a benchmark item.
+
+    Null and empty texts stay. Rows with equal or null ids are each judged by their own text.
+    """
     return drop_contaminated(docs.select(*DOCUMENT), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids and places among sequences of 2048 tokens."""
+    """The documents' pieces with their token ids and places among sequences of 2048 tokens.
+
+    A null or empty text is just its end token, and repeated rows are all packed. Pieces that tie in
+    length are placed in the order of a hash of their content.
+    """
+    use_small_batches(spark)
     pieces = pack_documents(docs, read_tokenizer(TOKENIZER_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
