@@ -65,10 +65,14 @@ def _parts_within(distance: Column, dimensions: int) -> Column:
     return parts("unit", "pivots", distance)
 
 
+def _at_root(rows: DataFrame) -> DataFrame:
+    """The rows in the first level's one cell. Stored, since a literal would be no key to join on."""
+    return materialize(rows.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")}))
+
+
 def _divide(rows: DataFrame, dimensions: int, cell_size: int) -> tuple[list[DataFrame], DataFrame]:
     """Per level, the ``pivots`` of each divided ``cell``; and the rows with their ``_LEAF``."""
-    levels, leaves = [], []
-    rows = rows.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")})
+    levels, leaves, rows = [], [], _at_root(rows)
     while True:
         directions = rows.where(F.col("place") == 1).select("cell", "id", "unit")
         large = directions.groupBy("cell").count().where(F.col("count") > cell_size)
@@ -103,7 +107,7 @@ def _step_down(rows: DataFrame, pivots: DataFrame, parts: Column) -> DataFrame:
 def _visit(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Each query once for every ``_LEAF`` that may hold a direction which reaches its ``floor``."""
     parts, leaves = _parts_within(F.sqrt(2 - 2 * F.col("floor")), dimensions), []
-    queries = queries.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")})
+    queries = _at_root(queries)
     for level, pivots in enumerate(levels):
         queries = _step_down(queries, pivots, parts)
         leaves.append(queries.where(F.col("level") == level))
@@ -143,7 +147,7 @@ def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) ->
 def _nearest_per_direction(units: DataFrame, dimensions: int, k: int, cell_size: int) -> DataFrame:
     """For each distinct ``unit``, the array of its ``k`` ``nearest`` rows, its own among them."""
     # Of many rows with one direction, only the first k can be among anyone's nearest.
-    members = materialize(top_per_group(units, ["unit"], ["id"], k))
+    members = top_per_group(units, ["unit"], ["id"], k)
     levels, members = _divide(members, dimensions, cell_size)
     directions = members.where(F.col("place") == 1).drop("place")
 
@@ -151,7 +155,7 @@ def _nearest_per_direction(units: DataFrame, dimensions: int, k: int, cell_size:
     at_home = _search(directions.withColumn("floor", anything), members, dimensions, k)
     floors = at_home.where(F.col("place") == k).select("id", "similarity")
     floor = F.coalesce(F.col("similarity") - _SLACK, anything).alias("floor")
-    queries = materialize(directions.join(floors, "id", "left").select("id", "unit", floor))
+    queries = directions.join(floors, "id", "left").select("id", "unit", floor)
     queries = _visit(queries, levels, dimensions)
     in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "similarity")))
     lists = _search(queries, members, dimensions, k).groupBy("id").agg(in_order.alias("nearest"))
@@ -177,6 +181,7 @@ def nearest_by_cosine(
     others = F.slice(F.filter("nearest", lambda near: near.neighbour_id != F.col("id")), 1, k)
     return (
         lookup(units, lists, ["unit"])
-        .select(F.col("id").alias(key), F.posexplode(others).alias("index", "near"))
-        .select(key, (F.col("index") + 1).alias("place"), "near.neighbour_id", "near.similarity")
+        .select("id", F.posexplode(others).alias("index", "near"))
+        .select("id", F.col("index") + 1, "near.neighbour_id", "near.similarity")
+        .toDF(key, "place", "neighbour_id", "similarity")
     )

@@ -240,3 +240,4 @@ def test_nearest_by_cosine_equals_comparing_all_pairs(spark):
         others = sorted((-sum(unit * units[other]), other) for other in range(300) if other != key)
         expected += [(key, at + 1, other, -gap) for at, (gap, other) in enumerate(others[:4])]
     assert_same_rows(nearest_by_cosine(given, "key", "v", 3, k=4, cell_size=8), expected)
+    assert_same_rows(nearest_by_cosine(given.toDF("id", "v"), "id", "v", 3, k=4), expected)
