@@ -36,6 +36,7 @@ def lookup(
     keys: Sequence[str],
     count: str | None = None,
     like: DataFrame | None = None,
+    least_rows: int | None = None,
 ) -> DataFrame:
     """Add to each row the other columns of its key's row in ``table``, or nulls.
 
@@ -43,11 +44,12 @@ def lookup(
     keys are salted. They are found in a sample of ``rows``, or of ``like``, a table with the same
     keys that is cheaper to read. If instead ``count`` names a column of ``table`` with each key's
     usual number of rows, they are read from that, as they must be for a stream. Null ids, which no
-    table counts and which match nothing, are then spread as well.
+    table counts and which match nothing, are then spread as well. Keys with fewer than
+    ``least_rows`` are never salted.
     """
     if is_broadcastable(table):
         return _left_join(rows, table, keys)
-    salts = salt_counts(table, keys, count) if count else salt_counts(like or rows, keys)
+    salts = salt_counts(table if count else like or rows, keys, count, least_rows)
     uncounted = [F.col(key).isNull() for key in keys if count and key in ID_COLUMNS]
     if salts is None and not uncounted:
         return _left_join(rows, table, keys)

@@ -18,10 +18,11 @@ _UNSLICED = -1
 _WHOLE_TABLE = "_whole_table"
 
 
-def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _slice(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], least_rows: int
+) -> DataFrame:
     """Number consecutive ranges of the sorted rows. Stored, since range bounds are sampled."""
-    spark = rows.sparkSession
-    slices = min(pieces(spark), 4 * rows.count() // least_hot_rows(spark) + 1)
+    slices = min(pieces(rows.sparkSession), 4 * rows.count() // least_rows + 1)
     return materialize(
         # Ties are ordered by their source partition, so a flood of equal rows is cut as well.
         rows.withColumn(_SLICE, F.spark_partition_id())
@@ -54,22 +55,24 @@ def running_sums(
     group: Sequence[str],
     order: Sequence[Column | str],
     values: Sequence[str],
+    least_rows: int | None = None,
 ) -> DataFrame:
     """For each value column ``v``, add ``v_before`` and ``v_total``.
 
     They are its sums over the earlier rows of the group and over the whole group. Rows that tie in
     ``order`` follow one another in no fixed order. An empty ``group`` means the whole table.
-    ``rows`` is read more than once, so pass a stored table or a cheap view of one.
+    ``rows`` is read more than once, so pass a stored table or a cheap view of one. Groups with
+    fewer than ``least_rows`` are never sliced.
     """
-    columns = rows.columns
+    columns, least_rows = rows.columns, least_rows or least_hot_rows(rows.sparkSession)
     if group:
-        hot = hot_keys(rows, group)
+        hot = hot_keys(rows, group, least_rows=least_rows)
     else:
         rows, group, hot = rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE], F.lit(True)
 
     piece = Window.partitionBy(*group)
     if hot is not None:
-        sliced = _slice(rows.where(hot), group, order)
+        sliced = _slice(rows.where(hot), group, order, least_rows)
         unsliced = rows.where(~hot).withColumn(_SLICE, F.lit(_UNSLICED))
         rows = _with_carry(sliced, group, values).unionByName(unsliced, allowMissingColumns=True)
         # A fixed number, or adaptive execution would reunite slices that compress well.
@@ -89,10 +92,13 @@ def running_sums(
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    least_rows: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``."""
-    counted = running_sums(rows.withColumn("_row", F.lit(1)), group, order, ["_row"])
+    counted = running_sums(rows.withColumn("_row", F.lit(1)), group, order, ["_row"], least_rows)
     return counted.drop("_row").withColumnsRenamed(
         {"_row_before": "position", "_row_total": "group_size"}
     )

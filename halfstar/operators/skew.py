@@ -21,6 +21,7 @@ HOT_KEY_ROWS = "spark.halfstar.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 # A key on the verge of being hot is expected this often in the sample.
 _SAMPLE_HITS = 100
+_SMALLEST_SHARE = 256
 
 
 def least_hot_rows(spark: SparkSession) -> int:
@@ -28,21 +29,34 @@ def least_hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def fair_share(rows: DataFrame) -> int:
+    """Half the rows that a stored table gives an average shuffle partition, as a ``least_rows``.
+
+    It is for rows so wide or costly that a key is worth splitting well below ``HOT_KEY_ROWS``.
+    """
+    spark = rows.sparkSession
+    share = rows.count() // (2 * shuffle_partitions(spark))
+    return max(share, min(least_hot_rows(spark), _SMALLEST_SHARE))
+
+
 def pieces(spark: SparkSession) -> int:
     """Into how many pieces a whole table is cut: enough for hashing to deal them out evenly."""
     return 4 * shuffle_partitions(spark)
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
+def salt_counts(
+    rows: DataFrame, keys: Sequence[str], count: str | None = None, least_rows: int | None = None
+) -> Column | None:
     """How many salts each value of ``keys`` needs, or None if no value needs more than one.
 
     A key is hot if it has half as many rows as an average shuffle partition. So at most two keys
     per partition are collected, however large the data. Each gets its own share of :func:`pieces`,
     rounded up to a power of two. If ``count`` names a column, ``rows`` has one row per key with
-    that count; otherwise counts are estimated from a sample.
+    that count; otherwise counts are estimated from a sample. Keys with fewer than ``least_rows``,
+    by default ``HOT_KEY_ROWS``, stay whole.
     """
     spark = rows.sparkSession
-    least_rows = least_hot_rows(spark)
+    least_rows = least_rows or least_hot_rows(spark)
     # The casts make the digest agree on a table whose keys have narrower or wider types.
     typed = [f"try_cast(`{key}` AS {rows.schema[key].dataType.simpleString()})" for key in keys]
     digest = f"xxhash64({', '.join(typed)})"
@@ -62,9 +76,11 @@ def salt_counts(rows: DataFrame, keys: Sequence[str], count: str | None = None)
     return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> Column | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], count: str | None = None, least_rows: int | None = None
+) -> Column | None:
     """A predicate that holds for the values that :func:`salt_counts` would split, or None."""
-    salts = salt_counts(rows, keys, count)
+    salts = salt_counts(rows, keys, count, least_rows)
     return None if salts is None else salts > 1
 
 

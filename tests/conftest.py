@@ -1,10 +1,12 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from halfstar.session import build_session
 from tests import awkward_tables
-from tests.support import NOTHING_IS_SMALL, settings, write_tables
+from tests.support import NOTHING_IS_SMALL, executed_plan, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +66,16 @@ def any_dir(request):
     if request.param == "awkward_dir":
         request.getfixturevalue("nothing_is_small")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The plan and the rows of every table, intermediate ones included, that the test writes."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def write_and_record(writer, path):
+        write(writer, path)
+        tables.append((executed_plan(writer._df), pq.read_table(path.removeprefix("file:"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_record)
+    return tables
