@@ -1,18 +1,21 @@
 """Parquet tables that a stream or a recurring merge fills one numbered batch at a time.
 
 Each batch has a folder of its own, which a repeated batch replaces, so a restart doubles nothing.
-A batch writes only what it changed, however large the table has become. A table that names its
-rows' ``day`` is also divided by that, and a lookup reads only the days that it asks for.
+A keyed table is also divided into *slots*, by its rows' day or by a hash of their keys. A batch
+reads, writes and compacts only the slots that it touches, however large the table has become.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from math import inf
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.operators.joins import matching, not_matching
+from halfstar.session import shuffle_partitions
 from halfstar.sources import folders
 from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
@@ -20,72 +23,73 @@ from halfstar.workspace import materialize
 COMPACT_EVERY = 16
 # Days this far apart share a folder, so that wild times can't make endless folders.
 DAY_SLOTS = 512
+# Session setting: the slots of a new table that is divided by hash. It keeps them for good.
+KEY_SLOTS = "spark.halfstar.keySlots"
 
 _BEFORE_FIRST_BATCH = -1
 _BATCH = "batch_id"
-_SLOT = "day_slot"
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
 _COMMIT_MARKER = "_COMMITTED"
+_LAYOUT_NOTE = "_LAYOUT"
+
+
+def _finished(spark: SparkSession, path: str, before: float = inf) -> list[int]:
+    """The ids of the batches below ``path`` in order, up to the last one that finished."""
+    names = (name.partition("=") for name in folders.children(spark, path))
+    ids = sorted(int(id_) for name, _, id_ in names if name == _BATCH and int(id_) < before)
+    while ids and not folders.exists(spark, f"{path}/{_BATCH}={ids[-1]}/{_COMMIT_MARKER}"):
+        ids.pop()
+    return ids
+
+
+def _read(spark: SparkSession, path: str, subfolders: Iterable[str], schema: str) -> DataFrame:
+    """The rows in these folders below ``path``, with their ``batch_id``."""
+    schema = f"{schema}, {_BATCH} BIGINT"
+    if not (paths := [f"{path}/{subfolder}" for subfolder in subfolders]):
+        return literal_table(spark, [], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    return rows.select(*StructType.fromDDL(schema).names)
 
 
 class AppendTable:
     """The rows of all finished batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._slot = None if day is None else F.pmod(day, F.lit(DAY_SLOTS)).cast("int")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self._path}/{_BATCH}={batch_id}"
+    def _read_batches(self, ids: Sequence[int]) -> DataFrame:
+        subfolders = (f"{_BATCH}={id_}" for id_ in ids)
+        return _read(self._spark, self._path, subfolders, self._schema).drop(_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows and return them as stored."""
-        folder = self._folder(batch_id)
-        rows = rows.to(StructType.fromDDL(self._schema))
-        if self._slot is None:
-            writer = rows.write
-        else:
-            slotted = rows.withColumn(_SLOT, F.zeroifnull(self._slot))
-            writer = slotted.hint("rebalance", _SLOT).write.partitionBy(_SLOT)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+        folder = f"{self._path}/{_BATCH}={batch_id}"
+        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(folder)
         folders.write_note(self._spark, f"{folder}/{_COMMIT_MARKER}")
-        return self.read_batches([batch_id]).drop(_BATCH)
-
-    def slots_of(self, rows: DataFrame | None) -> list[int] | None:
-        """The folders that hold these rows' days; None for all."""
-        if rows is None or self._slot is None:
-            return None
-        return [slot for (slot,) in rows.select(F.zeroifnull(self._slot)).distinct().collect()]
-
-    def batches(self, before: float = inf) -> list[int]:
-        """The batch ids in order, up to the last one that finished."""
-        names = (name.partition("=") for name in folders.children(self._spark, self._path))
-        ids = sorted(int(id_) for name, _, id_ in names if name == _BATCH and int(id_) < before)
-        while ids and not folders.exists(self._spark, f"{self._folder(ids[-1])}/{_COMMIT_MARKER}"):
-            ids.pop()
-        return ids
-
-    def read_batches(self, ids: Sequence[int], slots: list[int] | None = None) -> DataFrame:
-        """The rows of the given batches, with their ``batch_id``; maybe only of some days."""
-        schema = f"{self._schema}, {_BATCH} BIGINT, {_SLOT} INT"
-        if not ids:
-            return literal_table(self._spark, [], schema).drop(_SLOT)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        rows = reader.parquet(*map(self._folder, ids))
-        return (rows if slots is None else rows.where(F.col(_SLOT).isin(slots))).drop(_SLOT)
+        return self._read_batches([batch_id])
 
     def read(self, before: float = inf) -> DataFrame:
         """The table now, or as it stood before a given batch."""
-        return self.read_batches(self.batches(before)).drop(_BATCH)
+        return self._read_batches(_finished(self._spark, self._path, before))
+
+
+class _Slot(NamedTuple):
+    """The batch of a slot's snapshot, those of its changes since, and how many it ever had."""
+
+    snapshot: int | None = None
+    changes: Sequence[int] = ()
+    n_writes: int = 0
 
 
 class UpsertTable:
     """A table in which a batch's rows replace all earlier rows with the same ``keys``.
 
-    It consists of a snapshot and the changes since. Every ``COMPACT_EVERY`` batches a new snapshot
-    is written, so that readers never have many batches of changes to go through. A key keeps its
-    ``day``, if the table has one.
+    It is divided by ``day``, which a key must keep, or by a hash of the ``hashed`` ones among the
+    keys. A slot consists of a snapshot and the changes since, and gets a new snapshot after every
+    ``COMPACT_EVERY`` changes of its own. Slots take turns at that, so no batch rewrites them all.
+    Each batch notes which folders then make up each slot, and commits that note with its rows.
     """
 
     def __init__(
@@ -95,30 +99,46 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         day: Column | None = None,
+        hashed: Sequence[str] = (),
     ):
         self.keys = list(keys)
-        self._changes = AppendTable(spark, f"{path}/changes", schema, day)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, day)
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._day = day
+        self._hashed = hashed
+        self._slot_name = "key_slot" if day is None else "day_slot"
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table has before its first batch. By default it has none."""
-        self._snapshots.write(rows, _BEFORE_FIRST_BATCH)
+        n_slots, _ = self._layout(_BEFORE_FIRST_BATCH)
+        filled = self._store(rows, _SNAPSHOTS, _BEFORE_FIRST_BATCH, n_slots)
+        slots = dict.fromkeys(filled, _Slot(snapshot=_BEFORE_FIRST_BATCH))
+        self._commit(_SNAPSHOTS, _BEFORE_FIRST_BATCH, n_slots, slots)
 
     def is_initialized(self) -> bool:
-        """Whether the table has a snapshot to start from."""
-        return bool(self._snapshots.batches())
+        """Whether the table has rows to start from, or has started without."""
+        return self._last_commit(inf) is not None
 
     def next_batch_id(self) -> int:
         """The id after the last finished batch, for writers that don't bring their own."""
-        return max(self._changes.batches(), default=_BEFORE_FIRST_BATCH) + 1
+        finished = _finished(self._spark, f"{self._path}/{_CHANGES}")
+        return max(finished, default=_BEFORE_FIRST_BATCH) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's changes and return them as stored."""
-        stored = self._changes.write(rows, batch_id)
-        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-            whole = self._combine(self._snapshots.batches(batch_id), self._changes.batches())
-            self._snapshots.write(whole, batch_id)
-        return stored
+        (n_slots, slots), due = self._layout(batch_id), {}
+        for number in self._store(rows, _CHANGES, batch_id, n_slots):
+            snapshot, changes, n_writes = slots.get(number, _Slot())
+            slots[number] = _Slot(snapshot, [*changes, batch_id], n_writes + 1)
+            if changes and (n_writes + number) % COMPACT_EVERY == 0:
+                due[number] = slots[number]
+        if due:
+            self._store(self._combine(due), _SNAPSHOTS, batch_id, n_slots)
+            slots |= {number: _Slot(batch_id, (), slot.n_writes) for number, slot in due.items()}
+        self._commit(_CHANGES, batch_id, n_slots, slots)
+        batch = [f"{_BATCH}={batch_id}"]
+        return _read(self._spark, f"{self._path}/{_CHANGES}", batch, self._schema).drop(_BATCH)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Store a batch that adds its rows, column by column, to their keys' earlier values."""
@@ -128,25 +148,71 @@ class UpsertTable:
         self.write(earlier.unionByName(increments).groupBy(*self.keys).agg(*sums), batch_id)
 
     def read(self, before: float = inf, among: DataFrame | None = None) -> DataFrame:
-        """The table now, or before a given batch; only the rows that match ``among``, if given."""
-        return self._combine(self._snapshots.batches(before), self._changes.batches(before), among)
-
-    def _combine(
-        self, snapshots: list[int], changes: list[int], among: DataFrame | None = None
-    ) -> DataFrame:
-        """The last of the snapshots, with the later ones of the changes applied."""
-        changes = [id_ for id_ in changes if id_ > max(snapshots, default=-inf)]
-        if not (snapshots or changes):
-            return self._changes.read_batches([]).drop(_BATCH)
-        slots = self._changes.slots_of(among)
-        kept = self._snapshots.read_batches(snapshots[-1:], slots)
-        changed = self._changes.read_batches(changes, slots)
+        """The table now, or before a given batch; only the rows that match ``among``, if given.
+
+        ``among`` has at least the columns that decide the slot, and only its slots are read.
+        """
+        n_slots, slots = self._layout(before)
+        if among is not None and len(slots) > 1:
+            wanted = among.select(self._slot_number(n_slots)).distinct().collect()
+            slots = {number: slots[number] for (number,) in wanted if number in slots}
+        return self._combine(slots, among)
+
+    def _folder(self, kind: str, batch_id: int) -> str:
+        return f"{self._path}/{kind}/{_BATCH}={batch_id}"
+
+    def _last_commit(self, before: float) -> str | None:
+        for kind in (_CHANGES, _SNAPSHOTS):
+            if finished := _finished(self._spark, f"{self._path}/{kind}", before):
+                return self._folder(kind, finished[-1])
+        return None
+
+    def _layout(self, before: float) -> tuple[int, dict[int, _Slot]]:
+        """The number of slots, and those that had any rows before a batch."""
+        if folder := self._last_commit(before):
+            n_slots, slots = json.loads(folders.read_note(self._spark, f"{folder}/{_LAYOUT_NOTE}"))
+            return n_slots, {int(number): _Slot(*slot) for number, slot in slots.items()}
+        if self._hashed:
+            return int(self._spark.conf.get(KEY_SLOTS, None) or shuffle_partitions(self._spark)), {}
+        return 1 if self._day is None else DAY_SLOTS, {}
+
+    def _commit(self, kind: str, batch_id: int, n_slots: int, slots: dict[int, _Slot]) -> None:
+        folder = self._folder(kind, batch_id)
+        folders.write_note(self._spark, f"{folder}/{_LAYOUT_NOTE}", json.dumps([n_slots, slots]))
+        folders.write_note(self._spark, f"{folder}/{_COMMIT_MARKER}")
+
+    def _slot_number(self, n_slots: int) -> Column:
+        fields = StructType.fromDDL(self._schema)
+        # A hash depends on its arguments' types, so they are always those of the table.
+        typed = [F.col(name).cast(fields[name].dataType) for name in self._hashed]
+        source = F.xxhash64(F.lit(0), *typed) if self._day is None else F.zeroifnull(self._day)
+        return F.pmod(source, F.lit(n_slots)).cast("int").alias(self._slot_name)
+
+    def _store(self, rows: DataFrame, kind: str, batch_id: int, n_slots: int) -> list[int]:
+        """Write a batch's folder, and return the slots that it has rows for."""
+        slotted = rows.to(StructType.fromDDL(self._schema)).select("*", self._slot_number(n_slots))
+        if n_slots > 1:
+            slotted = slotted.hint("rebalance", self._slot_name)
+        writer = slotted.write.partitionBy(self._slot_name).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(kind, batch_id))
+        names = folders.children(self._spark, self._folder(kind, batch_id))
+        return [int(name.split("=")[1]) for name in names if name.startswith(self._slot_name)]
+
+    def _read_slots(self, kind: str, parts: Iterable[tuple[int, int]]) -> DataFrame:
+        subfolders = (f"{_BATCH}={id_}/{self._slot_name}={number}" for id_, number in parts)
+        return _read(self._spark, f"{self._path}/{kind}", subfolders, self._schema)
+
+    def _combine(self, slots: dict[int, _Slot], among: DataFrame | None = None) -> DataFrame:
+        """The snapshots of these slots with their changes applied."""
+        snapshots = [(slot.snapshot, n) for n, slot in slots.items() if slot.snapshot is not None]
+        changes = [(id_, n) for n, slot in slots.items() for id_ in slot.changes]
+        kept, changed = self._read_slots(_SNAPSHOTS, snapshots), self._read_slots(_CHANGES, changes)
         changed_keys = changed.select(*self.keys).distinct()
-        if among is not None:
+        if among is not None and slots:
             kept, changed = (matching(rows, among.distinct()) for rows in (kept, changed))
         if snapshots and changes:
             kept = not_matching(kept, changed_keys)
-        if len(changes) > 1:
+        if any(len(slot.changes) > 1 for slot in slots.values()):
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
             changed = changed.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return kept.unionByName(changed).drop(_BATCH)

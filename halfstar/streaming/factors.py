@@ -46,7 +46,9 @@ class OnlineFactorStream(StreamJob):
             "n BIGINT, gram ARRAY<DOUBLE>, moment ARRAY<DOUBLE>, bias DOUBLE, factors ARRAY<DOUBLE>"
         )
         self._tables = {
-            key: UpsertTable(spark, f"{output}/{kind}s", f"{key} BIGINT, {state}", keys=[key])
+            key: UpsertTable(
+                spark, f"{output}/{kind}s", f"{key} BIGINT, {state}", keys=[key], hashed=[key]
+            )
             for key, kind in KINDS.items()
         }
         mean = VersionedTable(spark, f"{output}/mean")

@@ -35,18 +35,21 @@ class CurrentRatingStream(StreamJob):
             f"{output}/pairs",
             "user_id BIGINT, movie_id BIGINT, rating DOUBLE",
             keys=["user_id", "movie_id"],
+            hashed=["user_id", "movie_id"],
         )
         self._counts = UpsertTable(
             spark,
             f"{output}/counts",
             "movie_id BIGINT, rating DOUBLE, n BIGINT",
             keys=["movie_id", "rating"],
+            hashed=["movie_id"],
         )
         self._movies = UpsertTable(
             spark,
             f"{output}/movies",
             "movie_id BIGINT, n_current BIGINT, n_withdrawn BIGINT, mean_rating DOUBLE",
             keys=["movie_id"],
+            hashed=["movie_id"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ class MovieEffectStream(StreamJob):
         super().__init__(spark, output)
         self._penalty = penalty
         self._live = UpsertTable(
-            spark, f"{output}/live", f"movie_id BIGINT, {_TOTALS}", keys=["movie_id"]
+            spark, f"{output}/live", f"movie_id BIGINT, {_TOTALS}", ["movie_id"], hashed=["movie_id"]
         )
         self._history = VersionedTable(spark, f"{output}/history")
         if not self._history.committed():
