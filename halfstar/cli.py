@@ -1,4 +1,4 @@
-"""The command line: ``python -m halfstar list | run | load | study``."""
+"""The command line: ``python -m halfstar list | run | load | study | study-lines``."""
 
 import argparse
 import inspect
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from halfstar.jobs.ingest import load_delivery
-from halfstar.jobs.study import SOURCE_FORMATS, run_study
+from halfstar.jobs.study import SOURCE_FORMATS, run_study, study_lines
 from halfstar.operators.split import HOLDOUT_SHARE, SEED
 from halfstar.plans.registry import QUERIES
 from halfstar.session import build_session
@@ -45,6 +45,14 @@ def _study(options: argparse.Namespace) -> None:
     leaderboard.orderBy("step").show(truncate=False)
 
 
+def _study_lines(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    leaderboard = study_lines(
+        spark, options.ratings, options.movies, options.output, options.share, options.seed
+    )
+    leaderboard.orderBy("step").show(truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("halfstar", description="Analyse and predict movie ratings.")
     parser.add_argument("--master", help="Spark master; by default the one spark-submit gives")
@@ -68,12 +76,21 @@ def _parser() -> argparse.ArgumentParser:
     study = commands.add_parser("study", help="run or resume the whole study")
     study.set_defaults(action=_study)
     study.add_argument("source", help="Parquet table of archives, or folder of zip or text files")
-    study.add_argument("output", help="folder for the results")
     study.add_argument("--format", choices=SOURCE_FORMATS, default="table", help="of the source")
-    study.add_argument(
-        "--share", type=Fraction, default=HOLDOUT_SHARE, help="part held out (default: %(default)s)"
-    )
-    study.add_argument("--seed", type=int, default=SEED, help="of the split (default: %(default)s)")
+
+    lines = commands.add_parser("study-lines", help="the same from text files of any names")
+    lines.set_defaults(action=_study_lines)
+    lines.add_argument("ratings", help="file, folder or Parquet table of rating lines")
+    lines.add_argument("movies", help="file, folder or Parquet table of catalogue lines")
+
+    for command in (study, lines):
+        command.add_argument("output", help="folder for the results")
+        command.add_argument(
+            "--share", type=Fraction, default=HOLDOUT_SHARE, help="held out (default: %(default)s)"
+        )
+        command.add_argument(
+            "--seed", type=int, default=SEED, help="of the split (default: %(default)s)"
+        )
     return parser
 
 

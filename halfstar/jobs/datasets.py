@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import is_finite
-from halfstar.jobs.ingest import latest_catalogue, open_archives
+from halfstar.jobs.ingest import latest_catalogue, quarantine_archives
 from halfstar.operators.features import TRAINING_COLUMNS, enrich, rated
 from halfstar.operators.split import (
     HOLDOUT_SHARE,
@@ -20,7 +20,13 @@ from halfstar.operators.split import (
     side,
 )
 from halfstar.session import concurrently
-from halfstar.sources.archives import LINE_ORDER, MOVIES_MEMBER, RATINGS_MEMBER, member_lines
+from halfstar.sources.archives import (
+    LINE_ORDER,
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    inflate,
+    member_lines,
+)
 from halfstar.sources.lines import (
     RATING_FIELDS,
     classify_rating_lines,
@@ -48,7 +54,14 @@ def prepare(
 
     All archives form one data set, so a rating's movie may be listed in any of them.
     """
-    blocks = open_archives(archives, output)
+    return prepare_blocks(inflate(archives), output, share, seed)
+
+
+def prepare_blocks(
+    blocks: DataFrame, output: str, share: Fraction = HOLDOUT_SHARE, seed: int = SEED
+) -> DataFrame:
+    """The same from archives that are already inflated."""
+    quarantine_archives(blocks, output)
     lines = [member_lines(blocks, name) for name in (RATINGS_MEMBER, MOVIES_MEMBER)]
     return prepare_lines(*lines, LINE_ORDER, output, share, seed)
 

@@ -9,7 +9,7 @@ from halfstar.operators.features import with_rating_year
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import last_per_key
 from halfstar.operators.quality import count_faults
-from halfstar.sources.archives import inflate, unreadable_archives
+from halfstar.sources.archives import unreadable_archives
 from halfstar.sources.lines import (
     TEXT_ORDER,
     classify_rating_lines,
@@ -29,9 +29,8 @@ def latest_catalogue(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(latest.select("movie_id", "title", "genres"))
 
 
-def open_archives(archives: DataFrame, output: str) -> DataFrame:
-    """Inflate every archive once, list the unreadable ones, and return the blocks of lines."""
-    blocks = inflate(archives)
+def quarantine_archives(blocks: DataFrame, output: str) -> DataFrame:
+    """List the archives that couldn't be inflated, and pass on the blocks of lines."""
     write_table(unreadable_archives(blocks), f"{output}/quarantine/archives")
     return blocks
 

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.jobs.datasets import prepare, prepare_lines
+from halfstar.jobs.datasets import prepare, prepare_blocks, prepare_lines
 from halfstar.jobs.publishing import write_leaderboard
 from halfstar.jobs.report import write_report
 from halfstar.models.leaderboard import compare_models
@@ -26,7 +26,7 @@ from halfstar.operators.profile import value_counts
 from halfstar.operators.split import HOLDOUT_SHARE, SEED, TRAIN, VALIDATION, both_sides
 from halfstar.session import concurrently
 from halfstar.sources import folders
-from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, read_zip_folder
+from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, inflate_folder
 from halfstar.sources.lines import TEXT_ORDER, read_text_lines
 from halfstar.sources.sinks import write_table
 from halfstar.sources.tables import SCHEMAS
@@ -84,6 +84,20 @@ def _write_ranking(train: DataFrame, validation: DataFrame, models: str, folder:
     write_table(mark_best(errors, ["step"]), folder)
 
 
+def _run_stages(
+    spark: SparkSession, output: str, inputs: str, write_datasets: Callable[[str], object]
+) -> DataFrame:
+    stages = Stages(spark, output, inputs)
+    datasets = stages.run("datasets", write_datasets)
+    split = [spark.read.parquet(f"{datasets}/{name}") for name in (TRAIN, VALIDATION)]
+    _, models = concurrently(
+        spark,
+        lambda: stages.run("profile", partial(_write_profile, *split)),
+        lambda: stages.run("models", partial(_write_models, *split)),
+    )
+    return spark.read.parquet(stages.run("leaderboard", partial(_write_ranking, *split, models)))
+
+
 def run_study(
     spark: SparkSession,
     source: str,
@@ -100,7 +114,6 @@ def run_study(
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"Expected one of {SOURCE_FORMATS}, not {source_format!r}")
-    stages = Stages(spark, output, f"{_fingerprint(spark, source)} {source_format} {share} {seed}")
 
     def write_datasets(folder: str) -> None:
         if source_format == "text":
@@ -108,16 +121,40 @@ def run_study(
             lines = [read_text_lines(spark, source, name) for name in names]
             prepare_lines(*lines, TEXT_ORDER, folder, share, seed)
         elif source_format == "zip":
-            prepare(read_zip_folder(spark, source), folder, share, seed)
+            prepare_blocks(inflate_folder(spark, source), folder, share, seed)
         else:
             archives = spark.read.schema(SCHEMAS["rating_archives"]).parquet(source)
             prepare(archives, folder, share, seed)
 
-    datasets = stages.run("datasets", write_datasets)
-    split = [spark.read.parquet(f"{datasets}/{name}") for name in (TRAIN, VALIDATION)]
-    _, models = concurrently(
-        spark,
-        lambda: stages.run("profile", partial(_write_profile, *split)),
-        lambda: stages.run("models", partial(_write_models, *split)),
-    )
-    return spark.read.parquet(stages.run("leaderboard", partial(_write_ranking, *split, models)))
+    inputs = f"{_fingerprint(spark, source)} {source_format} {share} {seed}"
+    return _run_stages(spark, output, inputs, write_datasets)
+
+
+def _read_lines(spark: SparkSession, source: str, table: str) -> DataFrame:
+    if source.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[table]).parquet(source)
+    return read_text_lines(spark, source)
+
+
+def study_lines(
+    spark: SparkSession,
+    ratings: str,
+    movies: str,
+    output: str,
+    share: Fraction = HOLDOUT_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """:func:`run_study` on rating and catalogue lines that lie in two places.
+
+    Each is a text file, a folder of text files of any names and sizes, or, if its name ends in
+    ``.parquet``, a table of lines. Neither the order of the rating lines nor their files matter.
+    """
+
+    def write_datasets(folder: str) -> None:
+        movie_lines = _read_lines(spark, movies, "movie_lines")
+        order = [column for column in TEXT_ORDER if column in movie_lines.columns]
+        rating_lines = _read_lines(spark, ratings, "rating_lines")
+        prepare_lines(rating_lines, movie_lines, order, folder, share, seed)
+
+    inputs = f"{_fingerprint(spark, ratings)} {_fingerprint(spark, movies)} {share} {seed}"
+    return _run_stages(spark, output, inputs, write_datasets)

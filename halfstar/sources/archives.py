@@ -16,8 +16,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from halfstar.operators.joins import not_matching
+from halfstar.operators.joins import lookup, not_matching
 from halfstar.operators.ordering import with_position
 from halfstar.session import shuffle_partitions
 from halfstar.sources.folders import plain_path
@@ -35,20 +37,7 @@ BLOCK_CHARACTERS = 1 << 18
 MAX_ZIP_BYTES = 2_000_000_000
 
 _BATCH_CHARACTERS = 1 << 23
-_BLOCK_COLUMNS = (
-    "archive_id BIGINT, file_name STRING, member_name STRING, first_line_no BIGINT, "
-    "text STRING, fault STRING"
-)
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "file_name": pa.string(),
-        "member_name": pa.string(),
-        "first_line_no": pa.int64(),
-        "text": pa.string(),
-        "fault": pa.string(),
-    }
-)
+_BLOCK_COLUMNS = "member_name STRING, first_line_no BIGINT, text STRING, fault STRING"
 # What the zip reader and its codecs raise for damaged, encrypted or unsupported content.
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -62,30 +51,6 @@ _ZIP_ERRORS = (
 )
 
 
-def read_zip_folder(spark: SparkSession, path: str, max_bytes: int = MAX_ZIP_BYTES) -> DataFrame:
-    """The ``.zip`` files below a folder, in any case, as an archive table numbered by their paths.
-
-    A file that is empty or has over ``max_bytes`` isn't opened. It gets a ``fault`` instead.
-    """
-    options = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": True}
-    files = spark.read.load(path, "binaryFile", **options)
-    # A scan passes over empty files, which only the listing has.
-    listed = literal_table(spark, [[uri] for uri in files.inputFiles()], "uri STRING")
-    numbered = with_position(listed.select(plain_path(F.col("uri")).alias("path")), [], ["path"])
-    scanned, length = plain_path(F.col("_metadata.file_path")).alias("path"), F.col("length")
-    fault = F.when(length.isNull(), "empty file").when(length > max_bytes, "too large")
-    return (
-        numbered.join(files.select(scanned, length), "path", "left")
-        .join(files.where(length <= max_bytes).select(scanned, "content"), "path", "left")
-        .select(
-            (F.col("position") + 1).alias("archive_id"),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("content").alias("zip_bytes"),
-            fault.alias("fault"),
-        )
-    )
-
-
 def _wanted_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     """The last entry of each wanted name."""
     wanted = {
@@ -96,10 +61,10 @@ def _wanted_members(archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
     return list(wanted.values())
 
 
-def _blocks(zip_bytes: bytes | None, fault: str | None, block_characters: int) -> Iterator[dict]:
+def _blocks(zip_bytes: bytes | None, block_characters: int) -> Iterator[dict]:
     """One archive's blocks of lines as far as they can be read, and then any fault."""
     if zip_bytes is None:
-        yield {"fault": fault or "no content"}
+        yield {"fault": "no content"}
         return
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes))
@@ -114,38 +79,74 @@ def _blocks(zip_bytes: bytes | None, fault: str | None, block_characters: int) -
         yield {"fault": repr(problem)}
 
 
-def inflate(archives: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
-    """Stored blocks for :func:`archive_lines` and faults for :func:`unreadable_archives`.
-
-    Each member is inflated once. A bad checksum shows only at its end, so the blocks that a faulty
-    archive gave until then are set aside afterwards.
-    """
+def _spread_blocks(archives: DataFrame, block_characters: int) -> DataFrame:
+    """The stored :func:`_blocks` of each row's ``zip_bytes``, with the row's other columns."""
+    carried = archives.drop("zip_bytes").schema
+    schema = StructType([*carried, *StructType.fromDDL(_BLOCK_COLUMNS)])
+    arrow_schema = to_arrow_schema(schema)
 
     def inflate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending, characters = [], 0
-            for archive_id, file_name, zip_bytes, fault in zip(*batch.columns, strict=True):
-                source = {"archive_id": archive_id.as_py(), "file_name": file_name.as_py()}
-                for block in _blocks(zip_bytes.as_py(), fault.as_py(), block_characters):
+            sources = batch.drop_columns("zip_bytes").to_pylist()
+            for source, zip_bytes in zip(sources, batch["zip_bytes"], strict=True):
+                for block in _blocks(zip_bytes.as_py(), block_characters):
                     pending.append(source | block)
                     characters += len(block.get("text", ""))
                     if characters >= _BATCH_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
+                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                         pending, characters = [], 0
-            yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
+            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
+    block = [*carried.names, "member_name", "first_line_no"]
     partitions = shuffle_partitions(archives.sparkSession)
-    known_fault = "fault" if "fault" in archives.columns else F.lit(None).cast("string")
-    archives = archives.select("archive_id", "file_name", "zip_bytes", known_fault)
+    return materialize(archives.mapInArrow(inflate_batches, schema).repartition(partitions, *block))
+
+
+def _whole_or_faulty(blocks: DataFrame) -> DataFrame:
+    """A bad checksum shows only at a member's end, so set aside what its archive gave until then."""
+    faults = blocks.where(F.col("fault").isNotNull())
+    return not_matching(blocks, faults.select("archive_id").distinct()).unionByName(faults)
+
+
+def inflate(archives: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+    """Blocks for :func:`archive_lines` and faults for :func:`unreadable_archives`.
+
+    ``archives`` has ``archive_id``, ``file_name`` and ``zip_bytes``. Each member is inflated once.
+    """
+    partitions = shuffle_partitions(archives.sparkSession)
+    archives = archives.select("archive_id", "file_name", "zip_bytes")
     if len(archives.inputFiles()) < partitions:
         archives = archives.repartition(partitions, "archive_id")
-    blocks = materialize(
-        archives.mapInArrow(inflate_batches, _BLOCK_COLUMNS).repartition(
-            partitions, "archive_id", "member_name", "first_line_no"
+    return _whole_or_faulty(_spread_blocks(archives, block_characters))
+
+
+def inflate_folder(spark: SparkSession, path: str, max_bytes: int = MAX_ZIP_BYTES) -> DataFrame:
+    """:func:`inflate` the ``.zip`` files below a folder, in any case, numbered by their paths.
+
+    The task that reads a file inflates it, and its number is attached to the blocks, so no zip is
+    ever shuffled. A file that is empty or has over ``max_bytes`` isn't opened and gets a fault.
+    """
+    options = {"pathGlobFilter": "*.[zZ][iI][pP]", "recursiveFileLookup": True}
+    files = spark.read.load(path, "binaryFile", **options)
+    scanned, length = plain_path(F.col("_metadata.file_path")).alias("path"), F.col("length")
+    contents = files.where(length <= max_bytes).select(scanned, F.col("content").alias("zip_bytes"))
+
+    # A scan passes over empty files, which only the listing that Spark has made for it contains.
+    listed = literal_table(spark, [[uri] for uri in files.inputFiles()], "uri STRING")
+    numbered = with_position(listed.select(plain_path(F.col("uri")).alias("path")), [], ["path"])
+    fault = F.when(length.isNull(), "empty file").when(length > max_bytes, "too large")
+    archives = materialize(
+        numbered.join(files.select(scanned, length), "path", "left").select(
+            "path",
+            (F.col("position") + 1).alias("archive_id"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            fault.alias("fault"),
         )
     )
-    faults = blocks.where(F.col("fault").isNotNull())
-    return not_matching(blocks, faults.select("archive_id").distinct()).unionByName(faults)
+    blocks = lookup(_spread_blocks(contents, BLOCK_CHARACTERS), archives.drop("fault"), ["path"])
+    unopened = archives.dropna(subset="fault")
+    return _whole_or_faulty(blocks).unionByName(unopened, allowMissingColumns=True).drop("path")
 
 
 def archive_lines(blocks: DataFrame) -> DataFrame:

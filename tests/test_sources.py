@@ -19,7 +19,7 @@ from halfstar.sources.archives import (
     _blocks,
     archive_lines,
     inflate,
-    read_zip_folder,
+    inflate_folder,
     unreadable_archives,
 )
 from halfstar.sources.lines import (
@@ -148,7 +148,7 @@ def test_archive_lines_equal_reading_each_member_whole(spark, any_dir):
 def test_zip_files_are_numbered_in_path_order(spark, tmp_path):
     for name in ("b.zip", "a.zip", "c.txt"):
         (tmp_path / name).write_bytes(zipped(("movies.dat", name)))
-    found = archive_lines(inflate(read_zip_folder(spark, str(tmp_path))))
+    found = archive_lines(inflate_folder(spark, str(tmp_path)))
     assert_same_rows(found.select("archive_id", "line"), [(1, "a.zip"), (2, "b.zip")])
 
 
@@ -158,12 +158,22 @@ def test_every_zip_file_is_read_or_listed_as_unreadable(spark, tmp_path):
     (tmp_path / "below").mkdir()
     for name, content in {**files, "below/a.zip": sound}.items():
         (tmp_path / name).write_bytes(content)
-    blocks = inflate(read_zip_folder(spark, str(tmp_path), max_bytes=len(sound)))
+    blocks = inflate_folder(spark, str(tmp_path), max_bytes=len(sound))
     assert_same_rows(archive_lines(blocks).select("archive_id", "line"), [(1, "line"), (2, "line")])
     faults = dict(unreadable_archives(blocks).drop("archive_id").collect())
     assert faults.pop("cut.zip") and faults == {"empty.zip": "empty file", "huge.zip": "too large"}
 
 
+@pytest.mark.parametrize("n_zips", [0, 2, 40])
+def test_a_folder_is_inflated_in_its_scan(spark, tmp_path, n_zips, nothing_is_small, written_tables):
+    for number in range(n_zips):
+        (tmp_path / f"{number:02}.zip").write_bytes(zipped(("movies.dat", str(number))))
+    found = archive_lines(inflate_folder(spark, str(tmp_path))).select("archive_id", "line")
+    assert_same_rows(found, [(number + 1, str(number)) for number in range(n_zips)])
+    (plan,) = [plan for plan, _ in written_tables if "content" in plan]
+    assert "MapInArrow" in plan and "Exchange" not in plan.partition("MapInArrow")[2]
+
+
 def test_each_member_is_inflated_once(monkeypatch):
     content = zipped(("ratings.dat", "a\nb"), ("movies.dat", "c"))
     opened, open_member = [], zipfile.ZipFile.open
@@ -173,7 +183,7 @@ def test_each_member_is_inflated_once(monkeypatch):
         return open_member(archive, member)
 
     monkeypatch.setattr(zipfile.ZipFile, "open", record)
-    assert [block["text"] for block in _blocks(content, None, 1)] == ["a", "b", "c"]
+    assert [block["text"] for block in _blocks(content, 1)] == ["a", "b", "c"]
     assert opened == ["ratings.dat", "movies.dat"]
 
 
