@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse
@@ -12,13 +12,16 @@ from halfstar.functions.numeric import comparable
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import Key, extend_path, fit, fit_path, row_totals
 from halfstar.operators.features import count_and_total
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching, not_matching
 from halfstar.operators.ordering import running_sums
 from halfstar.operators.skew import SALT, salt_counts, salt_rows, salt_table
 from halfstar.session import concurrently
 from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 
+# Only stray times give an account more years than this.
+MOST_ORDINARY_YEARS = 64
+
 
 def _training_progress(model: AdditiveModel, variance: float | None) -> list[tuple]:
     """After each stage: its number of fitted values and the error on the training rows.
@@ -112,17 +115,58 @@ def _pasts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _carried_pasts(ratings: DataFrame, totals: DataFrame, penalty: float) -> DataFrame:
+    """For each year in which a user rates again, their ``n_user`` earlier ratings, less movie effects.
+
+    What those leave is ``total - n * mu``, since a movie's effect is its shrunk total less its shrunk
+    count times ``mu``. The two change only in the years in which the movie is rated. So their changes
+    are carried along as running sums, and the work doesn't depend on how many years a user has.
+    """
+    pair, n = ["user_id", "movie_id"], F.zeroifnull("own_n")
+    cells = materialize(ratings.groupBy(*pair, "year_eval").agg(*count_and_total()))
+    cells = cells.withColumnsRenamed({"n": "own_n", "total": "own_total"})
+    movies = running_sums(totals, ["movie_id"], ["year_eval"], ["n", "total"])
+    changes = F.collect_list(F.struct("year_eval", "n", "total", "n_before", "total_before"))
+    movies = materialize(movies.groupBy("movie_id").agg(changes.alias("changes")))
+    so_far = F.sum(n).over(Window.partitionBy(*pair).orderBy("year_eval"))
+
+    def left_of(name: str) -> Column:
+        before, n_before = F.col(f"{name}_before"), F.col("n_before")
+        earlier = (so_far - n) * F.zeroifnull(F.try_divide(before, n_before + penalty))
+        later = so_far * (before + F.col(name)) / (n_before + F.col("n") + penalty)
+        return (F.zeroifnull(f"own_{name}") - (later - earlier)).alias(name)
+
+    names = ["n_user", "n", "total"]
+    yearly = materialize(
+        lookup(cells.groupBy(*pair).agg(F.min("year_eval").alias("first")), movies, ["movie_id"])
+        .select(*pair, "first", F.inline("changes"))
+        .where(F.col("year_eval") >= F.col("first"))
+        .join(cells, [*pair, "year_eval"], "left")
+        .select("user_id", "year_eval", n.alias("n_user"), left_of("n"), left_of("total"))
+        .groupBy("user_id", "year_eval")
+        .agg(*[F.sum(name).alias(name) for name in names])
+    )
+    return (
+        running_sums(yearly, ["user_id"], ["year_eval"], names)
+        .where("n_user > 0 AND n_user_before > 0")
+        .select("user_id", "year_eval", *[F.col(f"{name}_before").alias(name) for name in names])
+    )
+
+
 def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
     """Per ``year_eval``, the error of the movie and user model fitted on the years before it.
 
     All years are fitted at once. A user's effect is worked out only for the years in which they
     rate again, and a movie's, from its running sums, only for the years in which it is rated or
-    one of its raters returns. So stray years don't multiply the other users and movies.
+    one of its raters returns. So stray years don't multiply the other users and movies, and an
+    account with very many takes the way of :func:`_carried_pasts`.
     """
     ratings = ratings.select("user_id", "movie_id", "rating", "year_eval")
     totals = materialize(ratings.groupBy("movie_id", "year_eval").agg(*count_and_total()))
     years = _earlier_totals(totals, []).selectExpr("year_eval", "n AS n_train", "total / n AS mu")
-    years, pasts = materialize(years), materialize(_pasts(ratings))
+    spans = ratings.select("user_id", "year_eval").distinct().groupBy("user_id").count()
+    strays = materialize(spans.where(F.col("count") > MOST_ORDINARY_YEARS).select("user_id"))
+    years, pasts = materialize(years), materialize(_pasts(not_matching(ratings, strays)))
 
     n, centred = F.col("n"), F.col("total") - F.col("n") * F.col("mu")
     asked = totals.unionByName(pasts.select("movie_id", "year_eval"), allowMissingColumns=True)
@@ -137,11 +181,17 @@ def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
         return lookup(dated, movies, ["movie_id", "year_eval"], like=rows)
 
     residual = F.sum(centred - n * F.col("b_movie"))
-    users = materialize(
+    users = (
         with_movie_effect(pasts)
         .groupBy("user_id", "year_eval")
         .agg(F.sum(n).alias("n_user"), (residual / (F.sum(n) + penalty)).alias("b_user"))
     )
+    if not strays.isEmpty():
+        carried = materialize(_carried_pasts(matching(ratings, strays), totals, penalty))
+        effects = lookup(carried, years, ["year_eval"])
+        effects = effects.withColumn("b_user", centred / (F.col("n_user") + penalty))
+        users = users.unionByName(effects.select(*users.columns))
+    users = materialize(users)
 
     prediction = F.col("mu") + F.zeroifnull("b_movie") + F.zeroifnull("b_user")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from halfstar.plans import diagnostics, ingestion, modelling, profiling, splitting
 from halfstar.plans.registry import QUERIES
-from tests.support import executed_plan, settings, write_tables
+from tests.support import assert_matches_statement, executed_plan, settings, write_tables
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
@@ -98,3 +98,14 @@ def test_times_in_milliseconds_do_not_multiply_movies_by_years(spark, tmp_path,
     ratings += [(1000 + stray, 0, 3.0, 10**12 + stray * 10**8) for stray in range(100)]
     years = diagnostics.yearly_backtest(spark, write_tables(tmp_path, ratings=ratings))
     assert years.count() == 100 and max(written_rows) <= len(ratings)
+
+
+@pytest.mark.parametrize("n_movies", [1, 1000])
+def test_one_account_with_many_stray_years_is_not_paired_with_them(
+    spark, tmp_path, written_rows, n_movies
+):
+    ratings = [(7, i % n_movies, i % 9 / 2, 10**9 + i * 10**8) for i in range(1000)]
+    ratings += [(i % 40, i % 25, i % 7 / 2, 10**9 + i % 6 * 10**8) for i in range(200)]
+    data_dir = write_tables(tmp_path, ratings=ratings)
+    assert_matches_statement(diagnostics.yearly_backtest(spark, data_dir), "yearly_backtest", data_dir)
+    assert max(written_rows) <= len(ratings)
