@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import AdditiveModel, is_covered
-from halfstar.models.fitting import MOVIE_CHAIN, fit_path
+from halfstar.models.fitting import MOVIE_CHAIN, USUAL_PENALTY, fit, fit_path
+from halfstar.models.intervals import IntervalModel
 from halfstar.models.leaderboard import Comparison
 from halfstar.models.tuning import PENALTY_GRID, best_penalty, tuning_curve
 from halfstar.sources.sinks import reconcile, write_delimited, write_table, write_tables
@@ -62,3 +63,24 @@ def deliver_predictions(model: AdditiveModel, requests: DataFrame, output: str)
     )
     reconcile("Requests not answered exactly once", 0, unbalanced.count())
     return stored
+
+
+@intermediate_tables()
+def publish_intervals(
+    train: DataFrame, probe: DataFrame, output: str, penalty: float = USUAL_PENALTY
+) -> None:
+    """Publish the movie chain as ``model``, with margins calibrated on the probe ratings."""
+    IntervalModel.calibrate(fit(train, MOVIE_CHAIN, penalty), probe).save(f"{output}/model")
+
+
+def deliver_intervals(requests: DataFrame, output: str) -> DataFrame:
+    """Answer every enriched request in ``intervals``, from the published ``model`` alone.
+
+    A model without training rows answers nothing.
+    """
+    published = IntervalModel.load(requests.sparkSession, f"{output}/model")
+    requests = requests.where(F.lit(published.model.n > 0))
+    answers = published.transform(requests).drop(*requests.drop("request_id").columns)
+    stored = write_table(answers, f"{output}/intervals")
+    reconcile("Answered requests", requests.count(), stored.count())
+    return stored

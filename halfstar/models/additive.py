@@ -16,7 +16,7 @@ from halfstar.functions.numeric import double
 from halfstar.operators.joins import lookup
 from halfstar.sources.sinks import write_tables
 from halfstar.sources.tables import ID_COLUMNS, literal_table
-from halfstar.sources.versions import VersionedFolder
+from halfstar.sources.versions import ServedFolder
 from halfstar.workspace import intermediate_tables
 
 _SUMMARY_SCHEMA = "mu DOUBLE, n BIGINT, penalty DOUBLE, keys ARRAY<ARRAY<STRING>>"
@@ -145,20 +145,20 @@ class AdditiveModel:
 
     def save(self, path: str) -> None:
         """Publish the model as a new version. Until that is complete, the earlier one is loaded."""
-        with VersionedFolder(self.effects[0].table.sparkSession, path).new_version() as folder:
+        with ServedFolder(self.effects[0].table.sparkSession, path).new_live_version() as folder:
             self.write(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AdditiveModel":
-        """The latest version published at ``path``. It scores without the training data."""
-        return cls.read(spark, VersionedFolder(spark, path).latest())
+        """The live version at ``path``. It scores without the training data."""
+        return cls.read(spark, ServedFolder(spark, path).live())
 
     @classmethod
     def load_or_publish(
         cls, spark: SparkSession, path: str, fit: Callable[[], "AdditiveModel"]
     ) -> "AdditiveModel":
         """The model at ``path``, fitted only the first time, so that a restart keeps it fixed."""
-        if not VersionedFolder(spark, path).committed():
+        if not ServedFolder(spark, path).promotions():
             with intermediate_tables():
                 fit().save(path)
         return cls.load(spark, path)

@@ -12,6 +12,7 @@ from halfstar.sources import folders
 log = logging.getLogger(__name__)
 
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
+_PROMOTION_NAME = re.compile(r"[0-9]{8}-(v[0-9]{8})")
 _COMMIT_MARKER = "_COMMITTED"
 
 
@@ -35,7 +36,7 @@ class VersionedFolder:
         return [path for path in paths if folders.exists(self.spark, f"{path}/{_COMMIT_MARKER}")]
 
     def latest(self) -> str:
-        """The path of the version in force."""
+        """The path of the newest finished version."""
         versions = self.committed()
         if not versions:
             raise FileNotFoundError(f"No finished version in {self.path}")
@@ -43,12 +44,48 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self) -> Iterator[str]:
-        """A path to write to, which comes into force when the block ends without an error."""
+        """A path to write to, which counts as finished when the block ends without an error."""
         number = max((int(name[1:]) for name in self._started()), default=0) + 1
         path = f"{self.path}/v{number:08d}"
         yield path
         folders.write_note(self.spark, f"{path}/{_COMMIT_MARKER}")
-        log.info("Published %s", path)
+        log.info("Finished %s", path)
+
+
+class ServedFolder(VersionedFolder):
+    """Versions of which readers get the *live* one, which needn't be the newest.
+
+    A promotion is an empty, numbered file that names its version. It exists or it doesn't, so there
+    is never a moment without a live version, and promoting an earlier one rolls back.
+    """
+
+    def promotions(self) -> list[str]:
+        """The paths of the versions that have been live, in that order."""
+        names = folders.children(self.spark, f"{self.path}/_live")
+        matches = filter(None, map(_PROMOTION_NAME.fullmatch, names))
+        return [f"{self.path}/{match[1]}" for match in matches]
+
+    def live(self) -> str:
+        """The path of the version that was promoted last."""
+        versions = self.promotions()
+        if not versions:
+            raise FileNotFoundError(f"No live version in {self.path}")
+        return versions[-1]
+
+    def promote(self, version: str) -> None:
+        """Make the finished version at this path the live one."""
+        if version not in self.committed():
+            raise FileNotFoundError(f"{version} is no finished version of {self.path}")
+        name = f"{len(self.promotions()) + 1:08d}-{version.rpartition('/')[2]}"
+        folders.write_note(self.spark, f"{self.path}/_live/{name}")
+        log.info("Promoted %s", version)
+
+    @contextmanager
+    def new_live_version(self) -> Iterator[str]:
+        """A :meth:`new_version` that is promoted as soon as it is finished."""
+        with self.new_version() as path:
+            yield path
+        self.promote(path)
 
 
 class VersionedTable(VersionedFolder):
