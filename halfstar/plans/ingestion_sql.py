@@ -91,25 +91,30 @@ ENRICH_RATINGS = statement("SELECT * EXCLUDE (ts, rating_day) FROM history")
 
 DROP_COLUMNS = statement("SELECT * EXCLUDE (ts, rating_day) FROM all_probes")
 
-MERGE_RATING_FEED = statement(
-    """candidates AS (
-        SELECT user_id, movie_id, rating, ts, NULL::BIGINT AS event_id FROM train
-        UNION ALL SELECT user_id, movie_id, rating, ts, event_id FROM rating_feed)""",
-    """SELECT * FROM candidates
-       QUALIFY row_number() OVER (
-           PARTITION BY user_id, movie_id
-           ORDER BY ts DESC NULLS LAST, event_id DESC NULLS LAST, rating DESC) = 1
-       AND isfinite(rating)""",
-)
+
+def current_ratings(events: str) -> str:
+    """The query for each user's current rating per movie, given the history and these events."""
+    return f"""
+        SELECT * FROM (SELECT user_id, movie_id, rating, ts, NULL::BIGINT AS event_id FROM train
+                       UNION ALL SELECT user_id, movie_id, rating, ts, event_id FROM {events})
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, movie_id
+            ORDER BY ts DESC NULLS LAST, event_id DESC NULLS LAST, rating DESC) = 1
+        AND isfinite(rating)"""
+
+
+MERGE_RATING_FEED = statement(current_ratings("rating_feed"))
+
+MERGED_MOVIES = f"""
+last_updates AS (
+    SELECT * FROM movie_updates QUALIFY change_id = max(change_id) OVER (PARTITION BY movie_id)),
+merged AS (
+    SELECT *, {YEAR_OF_TITLE} AS year_release
+    FROM (SELECT * FROM movies ANTI JOIN last_updates USING (movie_id)
+          UNION ALL SELECT movie_id, title, genres FROM last_updates WHERE NOT is_removed))"""
 
 MERGE_MOVIE_UPDATES = statement(
-    f"""last_updates AS (
-        SELECT * FROM movie_updates
-        QUALIFY change_id = max(change_id) OVER (PARTITION BY movie_id)),
-    merged AS (
-        SELECT *, {YEAR_OF_TITLE} AS year_release
-        FROM (SELECT * FROM movies ANTI JOIN last_updates USING (movie_id)
-              UNION ALL SELECT movie_id, title, genres FROM last_updates WHERE NOT is_removed))""",
+    MERGED_MOVIES,
     """SELECT merged.*,
               CASE WHEN movies.movie_id IS NULL THEN 'inserted'
                    WHEN movies.title IS DISTINCT FROM merged.title
@@ -117,3 +122,26 @@ MERGE_MOVIE_UPDATES = statement(
                    ELSE 'unchanged' END AS status
        FROM merged LEFT JOIN movies ON merged.movie_id = movies.movie_id""",
 )
+
+MERGE_DUPLICATE_MOVIES = statement(
+    """tidied AS (
+        SELECT movie_id, translate(regexp_replace(trim(title, ' '), ' +', ' ', 'g'),
+                                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+        FROM movies),
+    films AS (
+        SELECT movie_id, min(movie_id) OVER (PARTITION BY t) AS first_id,
+               count(*) OVER (PARTITION BY t) AS n_ids
+        FROM tidied WHERE regexp_matches(t, '[(][0-9]{4}[)]$')),
+    ids AS (
+        SELECT movie_id, coalesce(first_id, movie_id) AS canonical_id, coalesce(n_ids, 1) AS n_ids
+        FROM (SELECT movie_id FROM movies UNION SELECT movie_id FROM ratings)
+        LEFT JOIN films USING (movie_id)),
+    moved AS (
+        SELECT canonical_id, count(*) AS n_merged,
+               sum(rating - (SELECT avg(rating) FROM train)) FILTER (isfinite(rating))
+               / (count(*) FILTER (isfinite(rating)) + 3) AS effect
+        FROM ratings JOIN ids USING (movie_id) GROUP BY canonical_id)""",
+    """SELECT ids.*, (SELECT count(*) FROM ratings WHERE movie_id = ids.movie_id) AS n,
+              coalesce(n_merged, 0) AS n_merged, effect
+       FROM ids LEFT JOIN moved USING (canonical_id)""",
+)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions import metrics
 from halfstar.functions.numeric import double
-from halfstar.jobs import publishing
+from halfstar.jobs import promotion, publishing
 from halfstar.jobs.refresh import RefreshableModel
-from halfstar.jobs.study import run_study
+from halfstar.jobs.study import run_study, study_lines
 from halfstar.models import tuning
 from halfstar.models.additive import AdditiveModel, is_covered, is_seen
 from halfstar.models.evaluation import split_errors
@@ -47,6 +47,12 @@ def run_full_study(spark: SparkSession, data_dir: str, output: str | None = None
     return run_study(spark, table_path(data_dir, "rating_archives"), output_folder(spark, output))
 
 
+def run_text_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole study, from plain rating and catalogue lines to a stored leaderboard."""
+    sources = [table_path(data_dir, name) for name in ("rating_lines", "movie_lines")]
+    return study_lines(spark, *sources, output_folder(spark, output))
+
+
 @intermediate_tables()
 def rmse_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored leaderboard of all ten additive models."""
@@ -263,3 +269,22 @@ def refresh_model_incrementally(
     return stack_kinds(model.table("movie_id"), model.table("user_id")).unionByName(
         literal_table(spark, mean, "kind STRING, id BIGINT, n BIGINT, effect DOUBLE")
     )
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The serving model against one retrained on merged data; the better on the newest is live."""
+    names = ("ratings", "movies", "rating_feed", "movie_updates")
+    tables = [read_table(spark, data_dir, name) for name in names]
+    return promotion.retrain(*tables, output_folder(spark, output)).drop("version")
+
+
+@intermediate_tables()
+def publish_prediction_intervals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Every requested prediction with a 90% interval, from a stored model and its margins."""
+    output = output_folder(spark, output)
+    train, probe = read_enriched_train(spark, data_dir), read_enriched_probe(spark, data_dir)
+    publishing.publish_intervals(train, probe, output)
+    requests = read_table(spark, data_dir, "score_requests")
+    return publishing.deliver_intervals(enrich(requests, read_catalogue(spark, data_dir)), output)

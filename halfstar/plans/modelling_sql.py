@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from halfstar.models.fitting import GENRE_CHAIN, MOVIE_CHAIN, MOVIE_USER
 from halfstar.models.leaderboard import METHODS
-from halfstar.plans.inputs_sql import ROOT_MEAN_SQUARE, fitted, scored, statement, union
+from halfstar.plans.ingestion_sql import MERGED_MOVIES, current_ratings
+from halfstar.plans.inputs_sql import ROOT_MEAN_SQUARE, YEAR_OF_TS, fitted, scored, statement, union
 from halfstar.plans.splitting_sql import SPLIT
 
 _GRID = [quarters / 4 for quarters in range(41)]
@@ -199,3 +200,57 @@ REFRESH_MODEL_INCREMENTALLY = statement(
         "SELECT 'mu', 0, n, mu FROM m_mu WHERE n > 0",
     ),
 )
+
+
+def _with_years(rows: str, movies: str) -> str:
+    return f"""SELECT r.*, year_release, {YEAR_OF_TS} AS year_eval
+               FROM {rows} r LEFT JOIN {movies} USING (movie_id)"""
+
+
+RETRAIN_AND_PROMOTE = statement(
+    MERGED_MOVIES,
+    f"""events AS (
+        SELECT *, row_number() OVER (ORDER BY logged_at DESC, event_id DESC)
+                  <= (count(*) OVER () + 9) // 10 AS held
+        FROM (SELECT DISTINCT * FROM rating_feed)),
+    earlier AS (SELECT * FROM events WHERE NOT held),
+    newest AS (SELECT * FROM events WHERE held AND isfinite(rating)),
+    merged_ratings AS ({current_ratings("earlier")}),
+    merged_train AS ({_with_years("merged_ratings", "merged")}),
+    old_test AS ({_with_years("newest", "catalogue")}),
+    new_test AS ({_with_years("newest", "merged")})""",
+    fitted("serving", MOVIE_CHAIN),
+    scored("serving", MOVIE_CHAIN, "old_test", fallback=True),
+    fitted("retrained", MOVIE_CHAIN, rows="merged_train"),
+    scored("retrained", MOVIE_CHAIN, "new_test", fallback=True),
+    *[
+        f"""{name} AS (
+            SELECT '{name}' AS model_name, (SELECT n FROM {name}_mu) AS n_train, count(*) AS n,
+                   count(*) - count(n_1 + n_2 + n_3 + n_4) AS n_unseen, {ROOT_MEAN_SQUARE} AS rmse
+            FROM {name}_{rows}_4)"""
+        for name, rows in {"serving": "old_test", "retrained": "new_test"}.items()
+    ],
+    """verdict AS (
+        SELECT coalesce(round(retrained.rmse, 9) < round(serving.rmse, 9), false) AS wins
+        FROM serving, retrained)""",
+    union(
+        "SELECT serving.*, NOT wins AS is_live FROM serving, verdict",
+        "SELECT retrained.*, wins FROM retrained, verdict",
+    ),
+)
+
+_BAND = "if(n_1 + n_2 IS NULL, 0, length(least(n_1, n_2)::VARCHAR))::INT AS band"
+
+PUBLISH_PREDICTION_INTERVALS = statement(
+    fitted("m", MOVIE_CHAIN),
+    scored("m", MOVIE_CHAIN, "probe", fallback=True),
+    scored("m", MOVIE_CHAIN, "requests", fallback=True),
+    f"""margins AS (
+        SELECT {_BAND}, count(*) AS n,
+               list_sort(list(abs(prediction - rating)))[(9 * (count(*) + 1) + 9) // 10] AS margin
+        FROM m_probe_4 GROUP BY band)""",
+    f"""SELECT request_id, band, coalesce(n, 0) AS n_calibration, prediction,
+               prediction - margin AS lower_bound, prediction + margin AS upper_bound
+        FROM (SELECT *, {_BAND} FROM m_requests_4) LEFT JOIN margins USING (band)
+        WHERE prediction IS NOT NULL""",
+)

@@ -84,3 +84,24 @@ NEIGHBOUR_PREDICTIONS = statement(
               p.prediction + coalesce(correction, 0) AS prediction
        FROM base_probe_2 p LEFT JOIN corrections USING (probe_id)""",
 )
+
+LIKED_TOGETHER_RULES = statement(
+    """all_likes AS (SELECT DISTINCT user_id, movie_id FROM train WHERE rating >= 4),
+    likes AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY movie_id) AS n_then,
+               (SELECT count(DISTINCT user_id) FROM all_likes) AS n_all
+        FROM all_likes QUALIFY n_then >= 20),
+    premises AS (
+        SELECT *, count(*) OVER (PARTITION BY movie_a, movie_b) AS n_premise
+        FROM (SELECT user_id, movie_id AS movie_a, NULL::BIGINT AS movie_b FROM likes
+              UNION ALL SELECT user_id, a.movie_id, b.movie_id
+              FROM likes a JOIN likes b USING (user_id) WHERE a.movie_id < b.movie_id)
+        QUALIFY n_premise >= 20)""",
+    """SELECT movie_a, movie_b, movie_id AS then_movie, n_premise, count(*) AS n_users,
+              n_users / n_premise AS confidence, confidence / (n_then / n_all) AS lift
+       FROM premises JOIN likes USING (user_id)
+       WHERE movie_id <> movie_a AND movie_id IS DISTINCT FROM movie_b
+       GROUP BY movie_a, movie_b, movie_id, n_premise, n_then, n_all
+       HAVING n_users >= 20 AND 5 * n_users >= n_premise
+          AND 2 * n_users * n_all >= 3 * n_premise * n_then""",
+)

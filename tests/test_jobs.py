@@ -38,16 +38,19 @@ def stop(*_):
     raise KeyboardInterrupt
 
 
-def split_by_statements(data_dir, folder):
-    """Tables whose history and probe rows are the archives' split, made without Spark."""
+def lines_of_archives(data_dir):
+    contents = duck(data_dir).sql("SELECT archive_id, zip_bytes FROM rating_archives").fetchall()
+    lines = list(enumerate(sorted(line for pair in contents for line in lines_in_one_go(*pair))))
+    rating_lines = [(at, "", text) for at, (_, name, _, text) in lines if "ratings.dat" in name]
+    return rating_lines, [(at, text) for at, (_, name, _, text) in lines if "movies.dat" in name]
+
+
+def split_by_statements(rating_lines, movie_lines, folder):
+    """Tables whose history and probe rows are the lines' split, made without Spark."""
 
     def answer(name, **tables):
         return duck(write_tables(folder, **tables)).sql(statement_of(name)).fetchall()
 
-    contents = duck(data_dir).sql("SELECT archive_id, zip_bytes FROM rating_archives").fetchall()
-    lines = list(enumerate(sorted(line for pair in contents for line in lines_in_one_go(*pair))))
-    rating_lines = [(at, "", text) for at, (_, name, _, text) in lines if "ratings.dat" in name]
-    movie_lines = [(at, text) for at, (_, name, _, text) in lines if "movies.dat" in name]
     ratings = [row[1:] for row in answer("read_ratings", rating_lines=rating_lines)]
     split = answer("coverage_split", ratings=ratings)
     return write_tables(
@@ -58,10 +61,18 @@ def split_by_statements(data_dir, folder):
     )
 
 
+def leaderboard_of(split):
+    board = split.sql(statement_of("rmse_report")).fetchall()
+    sizes = [len(split.table(name).fetchall()) for name in ("ratings", "probe_ratings")]
+    ranked = sorted((round(rmse, 9), step) for step, _, _, rmse in board if rmse is not None)
+    best = ranked[0][1] if ranked else None
+    return [(*row, *sizes, row[0] == best) for row in board]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_the_study_equals_its_steps_done_by_statements(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
-    expected = duck(split_by_statements(data_dir, tmp_path / "split"))
+    expected = duck(split_by_statements(*lines_of_archives(data_dir), tmp_path / "split"))
     train = expected.sql(statement_of("enrich_ratings")).fetchall()
     validation = [row[1:] for row in expected.sql(statement_of("drop_columns")).fetchall()]
     assert_same_rows(
@@ -69,13 +80,8 @@ def test_the_study_equals_its_steps_done_by_statements(spark, request, tables, t
         [(*row, "train") for row in train] + [(*row, "validation") for row in validation],
     )
 
-    board = expected.sql(statement_of("rmse_report")).fetchall()
-    ranked = sorted((round(rmse, 9), step) for step, _, _, rmse in board if rmse is not None)
-    best = ranked[0][1] if ranked else None
-    assert_same_rows(
-        modelling.run_full_study(spark, data_dir, f"{tmp_path}/study"),
-        [(*row, len(train), len(validation), row[0] == best) for row in board],
-    )
+    board = modelling.run_full_study(spark, data_dir, f"{tmp_path}/study")
+    assert_same_rows(board, leaderboard_of(expected))
     for name, query in {"summary": "column_summary", "top": "top_five_lists"}.items():
         written = spark.read.parquet(f"{tmp_path}/study/profile/{name}")
         assert_same_rows(written, expected.sql(statement_of(query)).fetchall())
@@ -129,6 +135,35 @@ def test_a_text_delivery_gives_the_leaderboard_of_its_zip(spark, small_dir, tmp_
     assert_same_rows(from_text, from_zip)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_the_text_study_ignores_the_order_and_the_files_of_its_lines(
+    spark, request, tables, tmp_path, monkeypatch
+):
+    data_dir = request.getfixturevalue(tables)
+    ratings, movies = (
+        duck(data_dir).sql(f"FROM {name} ORDER BY line_id").fetchall()
+        for name in ("rating_lines", "movie_lines")
+    )
+    expected = leaderboard_of(duck(split_by_statements(ratings, movies, tmp_path / "split")))
+    assert_same_rows(modelling.run_text_study(spark, data_dir), expected)
+
+    (tmp_path / "in/later").mkdir(parents=True)
+    files = {"in/a.txt": ratings[:4:-1], "in/later/b": ratings[:5], "in/c.csv": [], "films": movies}
+    for name, rows in files.items():
+        # A table's line may be spoilt by a line end within it, which a file's line can't have.
+        lines = [(row[-1] or "").replace("\n", "?") for row in rows]
+        (tmp_path / name).write_text("\n".join(lines))
+    arguments = ["study-lines", f"{tmp_path}/in", f"{tmp_path}/films", f"{tmp_path}/out"]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(study, "compare_models", stop)
+        main(arguments)
+    finished = file_times(tmp_path / "out")
+    main(arguments)
+    assert finished.items() < file_times(tmp_path / "out").items()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/leaderboard"), expected)
+    assert stored(tmp_path / "out/datasets/quarantine/rating_lines")
+
+
 def test_the_repaired_split_is_stored_as_two_tables(spark, tmp_path):
     history = [(1, 1, 4.0, 0), (2, 2, 3.0, 0)]
     probe = [(7, 1, 2, 5.0, 1), (8, 3, 2, 2.0, 1), (9, 1, 1, None, 1)]
