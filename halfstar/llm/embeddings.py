@@ -1,168 +1,85 @@
-"""Near-duplicate vectors by sorted projection passes (Charikar, 2002).
+"""Groups of near-duplicate vectors.
 
-In each pass a vector's key is the concatenated signs of random projections. The vectors are sorted
-by key and cut into blocks, and each block is compared with itself and the next. Similar vectors
-have long common prefixes, so some pass puts them close together.
-
-A dense cluster overflows any such window. So blocks further apart are compared as well where their
-vectors share a key *prefix*, which is so long that ordinary vectors rarely do. That also makes the
-chance of missing a pair known, and the number of passes is chosen from it. A task never holds more
-than two blocks, and it emits link counts and a spanning forest rather than the pairs.
+:mod:`~halfstar.llm.projection_passes` finds and verifies links within bounded windows, and the union
+of its passes gives the groups. A dense cluster has more links than windows can hold. Those of its
+crowded vectors are counted exactly, in bounded tiles within their group, and never listed as pairs.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from math import acos, ceil, log, pi
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import is_finite, whole_quotient
-from halfstar.llm.components import stars, with_components
+from halfstar.llm.components import with_components
+from halfstar.llm.projection_passes import CROWDED, LINKED, Passes, as_matrix, cosines
 from halfstar.llm.scratch import stored_result
-from halfstar.operators.joins import lookup
-from halfstar.operators.ordering import with_position
+from halfstar.operators.joins import lookup, matching
+from halfstar.operators.ordering import running_sums
+from halfstar.operators.skew import fair_share
 from halfstar.workspace import materialize
 
 THRESHOLD = 0.98
-WINDOW = 256
-MISS_PROBABILITY = 1e-6
-
-_KEY_BITS = 62
-_MIN_PREFIX_BITS = 4
-_SORT = ["pass", "label", "dimensions"]
-_FINDING_SCHEMA = "a BIGINT, b BIGINT, n_links BIGINT, is_stray BOOLEAN"
-
-
-@dataclass(frozen=True)
-class Passes:
-    """The random projections of ``count`` passes, and the length of the keys' prefix."""
-
-    count: int
-    prefix_bits: int
-    seed: int
-
-    @classmethod
-    def plan(cls, n: int, window: int, threshold: float, miss: float, seed: int) -> "Passes":
-        """Passes for groups of ``n`` vectors that miss a pair at the threshold that rarely."""
-        prefix_bits = max((2 * n // window).bit_length(), _MIN_PREFIX_BITS)
-        differs = 1 - (1 - acos(threshold) / pi) ** prefix_bits
-        return cls(ceil(log(miss) / log(max(differs, miss))), prefix_bits, seed)
-
-    def keys(self, vectors: np.ndarray, number: int, bits: int = _KEY_BITS) -> np.ndarray:
-        """The first ``bits`` of the vectors' keys in one pass."""
-        planes = np.random.default_rng([self.seed, number]).normal(size=(bits, vectors.shape[1]))
-        return (vectors @ planes.T > 0) @ (1 << np.arange(bits)[::-1])
-
-
-def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
-    vectors = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    # Squares of very large or very small components would leave the range of a double.
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _sort_keys(points: DataFrame, passes: Passes, numbers: range) -> DataFrame:
-    """Each ``node``'s ``key`` in each of these passes."""
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def keys_of(embeddings: pa.Array) -> pa.Array:
-        dimensions = embeddings.value_lengths().to_numpy()
-        keys = np.empty((len(embeddings), len(numbers)), np.int64)
-        for chosen in (dimensions == size for size in np.unique(dimensions)):
-            vectors = _unit_vectors(embeddings.filter(chosen))
-            keys[chosen] = np.transpose([passes.keys(vectors, number) for number in numbers])
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * len(numbers), keys.ravel())
-
-    dimensions = F.size("embedding").alias("dimensions")
-    return materialize(
-        points.select("node", "label", dimensions, keys_of("embedding").alias("keys"))
-        .select("node", "label", "dimensions", F.posexplode_outer("keys").alias("pass", "key"))
-        .withColumn("pass", F.col("pass") + numbers.start)
-    )
+WINDOW = 512
+MIN_PASSES = 16
+MISS_PROBABILITY = 0.01
 
+_GROUP = ["space", "component_id"]
 
-def _tiles(keyed: DataFrame, passes: Passes, window: int) -> DataFrame:
-    """Each node once for every pair of a ``left`` and a ``right`` block in which it is compared."""
-    block = F.col("block")
-    placed = materialize(
-        with_position(keyed, _SORT, ["key", "node"]).select(
-            *_SORT,
-            "node",
-            F.shiftright("key", _KEY_BITS - passes.prefix_bits).alias("prefix"),
-            whole_quotient(F.col("position"), window).alias("block"),
-        )
-    )
-    ends = [F.min(block).alias("first"), F.max(block).alias("last")]
-    long_runs = placed.groupBy(*_SORT, "prefix").agg(*ends).where("last - first > 1")
-    reach = F.sequence(F.least("first", block - 1), F.greatest("last", block + 1))
-    return (
-        lookup(placed, materialize(long_runs), [*_SORT, "prefix"])
-        .withColumn("other", F.explode(reach))
-        .where((F.col("other") != block) & (F.col("other") >= 0))
-        .select(
-            *_SORT,
-            "node",
-            F.least(block, "other").alias("left"),
-            F.greatest(block, "other").alias("right"),
-            (block < F.col("other")).alias("is_left"),
-        )
-    )
 
+def _is_comparable() -> Column:
+    has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0)
+    return F.col("label").isNotNull() & has_direction
 
-def _compare(tile: pa.Table, passes: Passes, threshold: float) -> pa.Table:
-    """Verify a tile's pairs. Returns rows that connect ``a`` to ``b`` and add ``n_links`` to ``a``.
 
-    A pair belongs to the first pass in which it shares a prefix, where it is sure to be compared,
-    and so is counted once. A pair that shares none is a stray, listed by each pass that meets it.
-    """
-    nodes, copies, is_left = (tile[name].to_numpy() for name in ("node", "copies", "is_left"))
-    number, left, right = (tile[name][0].as_py() for name in ("pass", "left", "right"))
-    vectors = _unit_vectors(tile["embedding"].combine_chunks())
-    i, j = np.nonzero(vectors[is_left] @ vectors.T >= threshold)
-    i = np.flatnonzero(is_left)[i]
-    is_due = ~is_left[j] | (i < j) & (right == left + 1)
-    pairs = np.stack([i[is_due], j[is_due]])
-
-    owned = pairs[:, :0]
-    for other in range(passes.count):
-        if not pairs.size:
-            break
-        shares_prefix = np.equal(*passes.keys(vectors, other, passes.prefix_bits)[pairs])
-        if other == number:
-            owned = pairs[:, shares_prefix]
-        pairs = pairs[:, ~shares_prefix]
-
-    members, roots = stars(*owned)
-    counts = np.bincount(owned.ravel(), copies[owned[::-1].ravel()], len(nodes)).astype(np.int64)
-    strays, partners = pairs.ravel(), pairs[::-1].ravel()
-    findings = {
-        "a": nodes[np.concatenate([members, strays])],
-        "b": nodes[np.concatenate([roots, partners])],
-        "n_links": np.concatenate([counts[members], copies[partners]]),
-        "is_stray": np.repeat([False, True], [len(members), len(strays)]),
-    }
-    return pa.table(findings)
+def _listed_links(findings: DataFrame, members: DataFrame) -> DataFrame:
+    """What the links between two vectors that aren't crowded add to a ``node``'s ``n_links``."""
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")]
+    uncrowded = members.where(~F.col("is_crowded"))
+    return (
+        findings.where(F.col("kind") == LINKED)
+        .select(F.inline(F.array(*ends)))
+        .join(uncrowded.select("node", "copies").toDF("other", "n_links"), "other")
+        .join(uncrowded.select("node"), "node")
+        .select("node", "n_links")
+    )
 
 
-@stored_result
-def _search(
-    points: DataFrame, passes: Passes, numbers: range, window: int, threshold: float
-) -> DataFrame:
-    """What :func:`_compare` finds in these passes."""
+def _crowd_tiles(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
+    """The groups with a crowd, cut into blocks, and those paired so that one has crowded vectors."""
+    crowds = materialize(members.where("is_crowded").select(*_GROUP).distinct())
+    marks = {"all": F.lit(1), "crowded": F.col("is_crowded").cast("int")}
+    members = materialize(matching(members, crowds).withColumns(marks))
+    order = [F.desc("is_crowded"), "node"]
+    placed = running_sums(members, _GROUP, order, list(marks), least_rows=fair_share(members))
+
+    block = whole_quotient(F.col("all_before"), block_size)
+    last, last_crowded = (whole_quotient(F.col(f"{name}_total") - 1, block_size) for name in marks)
+    others = F.sequence(F.lit(0), F.when(block <= last_crowded, last).otherwise(last_crowded))
     return (
-        _tiles(_sort_keys(points, passes, numbers), passes, window)
-        .join(points.select("node", "copies", "embedding"), "node")
-        .groupBy(*_SORT, "left", "right")
-        .applyInArrow(lambda tile: _compare(tile, passes, threshold), _FINDING_SCHEMA)
+        placed.join(points.select("node", "embedding"), "node")
+        .select(*members.columns, "embedding", block.alias("block"), F.explode(others).alias("other"))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
     )
 
 
-def _is_comparable() -> Column:
-    has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0)
-    return F.col("label").isNotNull() & has_direction
+def _crowd_links(tiles: DataFrame, threshold: float) -> DataFrame:
+    """What the links with a crowded end add to a ``node``'s ``n_links``."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left", "right")]
+        nodes, copies, is_crowded = (
+            [side[name].to_numpy() for side in sides] for name in ("node", "copies", "is_crowded")
+        )
+        vectors = [as_matrix(side["embedding"].combine_chunks()) for side in sides]
+        links = (cosines(*vectors) >= threshold) & np.logical_or.outer(*is_crowded)
+        if tile["left"][0] == tile["right"][0]:
+            links = np.triu(links, 1)
+        counts = [links @ copies[1], copies[0] @ links]
+        return pa.table({"node": np.concatenate(nodes), "n_links": np.concatenate(counts)})
+
+    return tiles.groupBy(*_GROUP, "left", "right").applyInArrow(count, "node BIGINT, n_links BIGINT")
 
 
 @stored_result
@@ -170,16 +87,18 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
     window: int = WINDOW,
+    min_passes: int = MIN_PASSES,
     miss_probability: float = MISS_PROBABILITY,
-    passes_at_once: int = 4,
+    passes_at_once: int = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if they have the same ``label`` and their ``embedding``'s cosine, in double
-    precision, reaches the threshold. None links below it, and a pair is missed with at most
-    ``miss_probability``. A component is known by its smallest id, and the row of that id is kept.
-    Each of the ``passes_at_once`` shuffles about two copies of the distinct vectors.
+    precision, reaches the threshold. None links below it. There are ``min_passes``, and more until
+    no more than ``miss_probability`` of the pairs planted at just the threshold are missed; closer
+    pairs are missed less often. Each of the ``passes_at_once`` shuffles the distinct vectors once.
+    A component is known by its smallest id, and the row of that id is kept.
 
     A vector links with nothing if it or its label is null, if it is empty or zero, or if it has a
     null or non-finite component; nor with one of another length. Equal vectors are searched once,
@@ -189,30 +108,33 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < miss_probability < 1):
         raise ValueError("The threshold and the probability of a miss must lie between 0 and 1")
     rows = vectors.select("vec_id", "label", "embedding")
+    if dict(rows.dtypes)["embedding"] != "array<float>":
+        rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    space = F.concat_ws(" ", F.size("embedding"), F.col("label").cast("string"))
     points = materialize(
         rows.where(_is_comparable())
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "space": space})
     )
-    largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    passes = Passes.plan(largest, window, threshold, miss_probability, seed)
-    numbers = range(passes.count)
-    findings = reduce(
-        DataFrame.unionByName,
-        [
-            _search(points, passes, numbers[first : first + passes_at_once], window, threshold)
-            for first in numbers[::passes_at_once]
-        ],
+    passes = Passes(threshold, window, seed)
+    findings = passes.search(points, min_passes, miss_probability, passes_at_once)
+
+    crowded = findings.where(F.col("kind") == CROWDED).select(F.col("a").alias("node"), "kind")
+    members = materialize(
+        with_components(points.drop("label", "embedding"), findings)
+        .join(crowded, "node", "left")
+        .select("node", "copies", *_GROUP, F.col("kind").isNotNull().alias("is_crowded"))
     )
-
-    once = findings.where("NOT is_stray").unionByName(findings.where("is_stray").distinct())
-    degrees = once.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    judged = with_components(points, findings).join(degrees, "node", "left")
+    links = _listed_links(findings, members).union(members.select("node", F.col("copies") - 1))
+    if not crowded.isEmpty():
+        links = links.union(_crowd_links(_crowd_tiles(members, points, 2 * window), threshold))
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    judged = points.join(members.select("node", "component_id").join(degrees, "node"), "node")
     component = F.coalesce("component_id", "vec_id")
-    return lookup(rows, judged, ["label", "embedding"]).select(
+    return lookup(rows, judged, ["label", "embedding"], least_rows=fair_share(points)).select(
         "vec_id",
-        (F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

@@ -3,8 +3,11 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from halfstar.llm.embeddings import Passes, near_duplicate_vectors
+from halfstar.llm.embeddings import near_duplicate_vectors
+from halfstar.llm.projection_passes import Passes
 from halfstar.llm.queries import embedding_groups
 from halfstar.llm.queries_sql import EMBEDDING_GROUPS
 from tests.llm.support import assert_matches_sql, documents, smallest_reachable
@@ -29,18 +32,75 @@ def test_clusters_far_larger_than_the_window_lose_no_link(spark, nothing_is_smal
     assert_same_rows(found, [(i, n, first, i == first) for i, n, first in expected])
 
 
-def test_pairs_that_only_the_window_meets_are_counted_once(spark):
+def test_pairs_that_many_passes_meet_are_counted_once(spark):
     vectors = np.random.default_rng(1).normal(size=(60, 8)).astype(np.float32).astype(float)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     table = documents(spark, [(i, list(vector), 1) for i, vector in enumerate(vectors)], VECTOR)
-    found = near_duplicate_vectors(table, threshold=0.5, miss_probability=0.6)
+    found = near_duplicate_vectors(table, threshold=0.5, miss_probability=0.6, passes_at_once=8)
     degrees = (units @ units.T >= 0.5).sum(axis=1) - 1
     assert_same_rows(found.select("vec_id", "n_links"), enumerate(degrees.tolist()))
 
 
-def test_larger_tables_get_longer_prefixes_and_more_passes():
-    small, large = (Passes.plan(n, 256, 0.98, 1e-6, seed=0) for n in (10**4, 10**9))
-    assert (small.prefix_bits, small.count, large.prefix_bits, large.count) == (7, 14, 23, 56)
+@pytest.fixture
+def sorted_rows(monkeypatch):
+    """The number of rows in each sort of the passes."""
+    sizes, sweep = [], Passes.sweep
+
+    def count_and_sweep(passes, points, numbers):
+        sizes.append(points.count() * len(numbers))
+        return sweep(passes, points, numbers)
+
+    monkeypatch.setattr(Passes, "sweep", count_and_sweep)
+    return sizes
+
+
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def search(spark, vectors, **options):
+    n, size = vectors.shape
+    lists = pa.ListArray.from_arrays(np.arange(n + 1) * size, vectors.ravel())
+    table = pa.table({"vec_id": np.arange(n), "embedding": lists, "label": np.zeros(n, int)})
+    found = near_duplicate_vectors(spark.createDataFrame(table), **options).toArrow()
+    return [found.sort_by("vec_id")[name].to_numpy() for name in ("n_links", "component_id")]
+
+
+def planted_recall(spark, n, **options):
+    """The share found of 500 pairs just above the threshold, among vectors with a mean cosine of 0.9."""
+    rng = np.random.default_rng(n)
+    vectors, aside = unit(rng.normal(size=(n, 64)) + 3), rng.normal(size=(500, 64))
+    aside = unit(aside - vectors[:500] * (aside * vectors[:500]).sum(axis=1, keepdims=True))
+    vectors[500:1000] = 0.9801 * vectors[:500] + np.sqrt(1 - 0.9801**2) * aside
+    _, components = search(spark, vectors.astype(np.float32), **options)
+    return np.mean(components[:500] == components[500:1000])
+
+
+def test_vectors_that_share_a_direction_cost_work_in_proportion(spark, sorted_rows):
+    assert planted_recall(spark, 5_000, passes_at_once=8) >= 0.98
+    small = sum(sorted_rows)
+    assert planted_recall(spark, 20_000, passes_at_once=8) >= 0.98
+    assert sum(sorted_rows) - small <= 4 * small
+
+
+def test_passes_go_on_until_the_measured_misses_are_rare(spark, sorted_rows):
+    options = {"window": 24, "min_passes": 4, "passes_at_once": 4, "miss_probability": 0.05}
+    assert planted_recall(spark, 2_000, **options) >= 0.92 and len(sorted_rows) > 2
+
+
+def test_a_dense_cluster_with_a_loose_rim_equals_comparing_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    spread = np.append(rng.uniform(0.05, 0.2, 2500), np.full(1500, 0.5))[:, None]
+    vectors = unit(1 + spread * rng.normal(size=(4000, 64)))
+    linked = vectors @ vectors.T >= 0.98
+    n_links, components = search(spark, vectors, passes_at_once=8)
+    assert n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert n_links.max() > 2000 and (components[:, None] == components)[linked].all()
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    vectors = np.array([[3, 0, 0, 0], [49, 7, 7, 1], [49, -7, -7, -1 - 1e-12]])
+    assert search(spark, vectors, min_passes=1)[0].tolist() == [1, 1, 0]
 
 
 def test_odd_vectors(spark, tmp_path):
