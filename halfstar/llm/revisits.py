@@ -2,16 +2,21 @@
 
 Such a revisit stands for the latest earlier full response of its URL. The as-of join numbers each
 URL's responses in time, with a running sum that is sliced for a much-visited URL, and then joins on
-that number. So revisits and responses are never paired up, and no payload enters the timeline.
+that number. So revisits and responses are never paired up.
+
+All of that works on headers alone. Payloads are fetched last, by record id, in a second scan that a
+Bloom filter guards. So only those that some revisit restores are shuffled, once, and none is stored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.llm.bloom import FILTER_BYTES, may_match
 from halfstar.llm.scratch import stored_result
 from halfstar.llm.warc import canonical_url, header_value
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import last_per_key, running_sums
+from halfstar.operators.skew import SALT, fair_share, salt_counts, salt_rows, salt_table
 from halfstar.workspace import materialize
 
 # Header fields that a 304 response may not update (RFC 9111, sections 3.1 and 3.2): those that
@@ -85,31 +90,41 @@ def _merged(stored: Column, updates: Column) -> Column:
     return F.concat(F.filter(stored, is_kept), updates)
 
 
-@stored_result
-def _originals(records: DataFrame) -> DataFrame:
-    """One full response for each URL and instant that has any."""
-    responses = records.where(_is_full_response() & F.col("warc_date").isNotNull()).select(
-        "url",
-        F.col("warc_date").alias("original_date"),
-        F.col("record_id").alias("original_id"),
-        F.col("headers").alias("stored"),
-        "payload",
+def _address() -> Column:
+    """A record's id, with a checksum that tells apart different records under a null or equal id."""
+    return F.concat_ws(" ", "record_id", F.xxhash64("target_uri", "payload")).alias("address")
+
+
+def _visits(records: DataFrame) -> DataFrame:
+    """The revisits, and the dated full responses with their ``address`` in place of a payload."""
+    is_original = _is_full_response() & F.col("warc_date").isNotNull()
+    return records.where(is_original | _is_not_modified()).select(
+        "record_id",
+        canonical_url(F.col("target_uri")).alias("url"),
+        "warc_date",
+        F.coalesce("http_headers", F.array()).alias("headers"),
+        F.when(is_original, _address()).alias("address"),
     )
-    return last_per_key(responses, _ORIGINAL, ["original_id"])
+
+
+def _originals(visits: DataFrame) -> DataFrame:
+    """One full response for each URL and instant that has any."""
+    names = {"record_id": "original_id", "warc_date": "original_date", "headers": "stored"}
+    responses = visits.dropna(subset="address").withColumnsRenamed(names)
+    return materialize(last_per_key(responses, _ORIGINAL, ["original_id"]))
 
 
 @stored_result
-def _with_original_dates(revisits: DataFrame, originals: DataFrame) -> DataFrame:
+def _with_original_dates(revisits: DataFrame, originals: DataFrame, share: int) -> DataFrame:
     """Add the ``original_date`` of the latest original of the same URL before each revisit."""
-    revisits = materialize(revisits)
-    moments = (
+    moments = materialize(
         revisits.select("url", "warc_date", F.lit(0).alias("responses"))
         .distinct()
         .union(originals.select(*_ORIGINAL, F.lit(1)))
         .dropna()
     )
     # At the same instant revisits come first, so they don't count that instant's response.
-    counted = running_sums(materialize(moments), ["url"], ["warc_date", "responses"], ["responses"])
+    counted = running_sums(moments, ["url"], ["warc_date", "responses"], ["responses"], share)
     version = (F.col("responses_before") + F.col("responses")).alias("version")
     timeline = materialize(counted.select(*moments.columns, version))
 
@@ -117,35 +132,20 @@ def _with_original_dates(revisits: DataFrame, originals: DataFrame) -> DataFrame
     versions = timeline.where(is_response).select(
         "url", "version", F.col("warc_date").alias("original_date")
     )
-    as_of = lookup(timeline.where(~is_response), versions, ["url", "version"])
-    return lookup(revisits, as_of.select("warc_date", *_ORIGINAL), ["url", "warc_date"])
-
-
-def resolve_revisits(records: DataFrame, require_validator: bool = False) -> DataFrame:
-    """One row per not-modified revisit among the rows of :func:`~halfstar.llm.warc.parse_records`.
-
-    It has the revisit's ``record_id``, canonical ``url`` and ``warc_date``; the ``original_id`` and
-    ``original_date`` of the latest strictly earlier response with status 200 that isn't truncated;
-    and a ``resolution``:
-
-    - ``validated``: the validators agree;
-    - ``unvalidated``: the two have no validator in common;
-    - ``mismatch``: they differ, so the version that the server meant isn't that response;
-    - ``no_original``: there is no such response, or the revisit has no URL or no date.
+    as_of = lookup(timeline.where(~is_response), versions, ["url", "version"], least_rows=share)
+    as_of = as_of.select("warc_date", *_ORIGINAL)
+    return lookup(revisits, as_of, ["url", "warc_date"], least_rows=share)
 
-    The first, and the second unless ``require_validator``, get the original's ``payload`` and its
-    ``http_headers`` as updated by the revisit's. The others get nulls. Of several responses at one
-    instant the greatest record id counts. A repeated revisit is repeated in the result. Null
-    headers are none, other records and further columns are ignored, and no rows give no rows.
-    """
-    url, headers = canonical_url(F.col("target_uri")), F.coalesce("http_headers", F.array())
-    records = records.withColumns({"url": url, "headers": headers})
-    originals = _originals(records)
-    revisits = records.where(_is_not_modified()).select(
-        "record_id", "url", "warc_date", F.col("headers").alias("fresh")
-    )
 
-    stored, fresh, agrees = F.col("stored"), F.col("fresh"), F.col("agrees")
+@stored_result
+def _resolve_on_headers(records: DataFrame, require_validator: bool) -> DataFrame:
+    """The result of :func:`resolve_revisits`, with the ``address`` of each payload in its place."""
+    visits = materialize(_visits(records))
+    originals, revisits = _originals(visits), visits.where("address IS NULL").drop("address")
+    share = fair_share(revisits)
+    dated = _with_original_dates(revisits, originals, share)
+
+    stored, fresh, agrees = F.col("stored"), F.col("headers"), F.col("agrees")
     resolution = (
         F.when(F.col("original_date").isNull(), "no_original")
         .when(agrees, "validated")
@@ -154,7 +154,7 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
     )
     is_restored = F.coalesce(agrees, F.lit(not require_validator))
     return (
-        lookup(_with_original_dates(revisits, originals), originals, _ORIGINAL)
+        lookup(dated, originals, _ORIGINAL, least_rows=share)
         .withColumn("agrees", validators_agree(stored, fresh))
         .withColumn("connection", F.split(F.lower(header_value(fresh, "connection")), r"\s*,\s*"))
         .withColumn("updates", _permitted(fresh, F.col("connection")))
@@ -166,6 +166,46 @@ def resolve_revisits(records: DataFrame, require_validator: bool = False) -> Dat
             "original_date",
             resolution.alias("resolution"),
             F.when(is_restored, _merged(stored, F.col("updates"))).alias("http_headers"),
-            F.when(is_restored, F.col("payload")).alias("payload"),
+            F.when(is_restored, F.col("address")).alias("address"),
         )
     )
+
+
+def _with_payloads(resolved: DataFrame, records: DataFrame, filter_bytes: int) -> DataFrame:
+    """Replace each ``address`` by the ``payload`` that it has among the records."""
+    restored, key = resolved.dropna(subset="address"), ["address", SALT]
+    salts = salt_counts(restored, ["address"], least_rows=fair_share(restored))
+    salts = F.lit(1) if salts is None else salts
+    responses = records.where(_is_full_response()).select(_address(), "payload")
+    wanted = may_match(responses, restored, "address", filter_bytes)
+    # Repeated records are dropped after the shuffle, whose partitions the join then keeps.
+    payloads = salt_table(wanted, salts).repartition(*key).dropDuplicates(key)
+    fetched = salt_rows(restored, salts).join(payloads, key)
+    rows = fetched.unionByName(resolved.where("address IS NULL"), allowMissingColumns=True)
+    return rows.select(*resolved.drop("address").columns, "payload")
+
+
+def resolve_revisits(
+    records: DataFrame, require_validator: bool = False, filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
+    """One row per not-modified revisit among the rows of :func:`~halfstar.llm.warc.parse_records`.
+
+    It has the revisit's ``record_id``, canonical ``url`` and ``warc_date``; the ``original_id`` and
+    ``original_date`` of the latest strictly earlier response with status 200 that isn't truncated;
+    and a ``resolution``:
+
+    - ``validated``: the validators agree;
+    - ``unvalidated``: the two have no validator in common;
+    - ``mismatch``: they differ, so the version that the server meant isn't that response;
+    - ``no_original``: there is no such response, or the revisit has no URL or no date.
+
+    The first, and the second unless ``require_validator``, get the original's ``payload`` and its
+    ``http_headers`` as updated by the revisit's. The others get nulls. Of several responses at one
+    instant the greatest record id counts. A repeated revisit is repeated in the result. Null
+    headers are none, other records and further columns are ignored, and no rows give no rows.
+    Payloads are restored whole, be they empty or very long.
+
+    ``records`` is read twice. ``filter_bytes`` should be two or more per restored revisit; less
+    only lets payloads that nobody needs into the shuffle.
+    """
+    return _with_payloads(_resolve_on_headers(records, require_validator), records, filter_bytes)

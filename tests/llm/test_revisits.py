@@ -6,10 +6,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.llm import revisits
+from halfstar.llm.bloom import may_match
 from halfstar.llm.revisits import resolve_revisits
 from halfstar.llm.warc import canonical_url, parse_records
 from tests.llm.support import documents
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/server-not-modified"
 MONDAY = "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
@@ -108,5 +110,25 @@ def test_each_revisit_finds_the_latest_earlier_full_response(spark, nothing_is_s
     assert_same_rows(result.select("record_id", "original_id", "payload"), expected)
 
 
+def test_only_restored_payloads_are_shuffled_and_none_is_stored(
+    spark, nothing_is_small, written_tables, monkeypatch
+):
+    records = [record(i, f"http://a/{i}", 1, 200, body=b"payload %d" % i) for i in range(1000)]
+    records += [record(7, "http://b/", 1, 200, body=b"payload under a repeated id"), records[7]]
+    records += [record("again", "http://a/7", 2, 304)] * 20
+    sent = []
+
+    def filter_and_record(*arguments):
+        sent.append(may_match(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(revisits, "may_match", filter_and_record)
+    result = resolve_revisits(parsed(spark, records))
+    assert_same_rows(result.select("payload"), [[b"payload 7"]] * 20)
+    assert_same_rows(sent[0].select("payload"), [[b"payload 7"]] * 2)
+    assert executed_plan(result).count("Exchange hashpartitioning(address") == 2
+    assert not any("payload" in str(rows.to_pydict()) for _, rows in written_tables)
+
+
 def test_no_records_give_no_rows(spark):
     assert resolve_revisits(parsed(spark, [])).collect() == []
