@@ -5,14 +5,13 @@ as the window contains it if it has a given share of them. With the shingles ord
 common in the corpus, such a stretch can't lack all of the first few, the *prefix*. So only prefixes
 are indexed, and a common phrase never produces candidates for a window that has a rare one.
 
-The index goes to the documents, and candidates are verified where they arise, so the search
-shuffles no text.
+The corpus is read twice, whatever the benchmark's size: to count its shingles, and to find the
+prefixes. Both times a Bloom filter turns nearly all shingles away where they are read. What passes
+the second one meets the index in a single join, with only the words that a window could reach.
 """
 
 import string
-from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +20,16 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import ceil_quotient
 from halfstar.llm.arrays import flatten
+from halfstar.llm.bloom import FILTER_BYTES, may_match
 from halfstar.llm.scratch import stored_result
 from halfstar.llm.texts import TEXT_KEY, cut_words, text_bytes, text_key, with_computed
 from halfstar.operators.joins import lookup, not_matching
+from halfstar.operators.skew import SALT, fair_share, salt_counts, salt_rows, salt_table
 from halfstar.workspace import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-BROADCAST_BYTES = 64 * 1024**2
 
-_ROW_BYTES = 64
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _LOWER_OR_ZERO = bytes(byte if byte in _WORD_BYTES else 0 for byte in range(256)).lower()
 
@@ -72,15 +71,38 @@ def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int
     )
 
 
-def _in_broadcasts(
-    table: DataFrame, row_bytes: Column, limit: int, scan: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Measure a table, and run ``scan`` once for each broadcast of about ``limit`` bytes of it."""
-    table = materialize(table)
-    blocks = (table.agg(F.sum(row_bytes)).first()[0] or 0) // limit + 1
-    block = F.pmod(F.xxhash64(*table.columns), F.lit(blocks))
-    found = [materialize(scan(F.broadcast(table.where(block == i)))) for i in range(blocks)]
-    return reduce(DataFrame.unionByName, found)
+def _corpus_shingles(docs: DataFrame, sizes: list[int], shingle_words: int) -> DataFrame:
+    """Each document's ``words`` once per ``shingle`` of each ``size``, with its ``position``."""
+    return (
+        _with_words(docs.select("doc_id", text_key(), "text"))
+        .select("doc_id", TEXT_KEY, "words", F.explode(F.lit(sizes)).alias("size"))
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .withColumn("shingle", _shingle("words", "position", shingle_words))
+        .where(F.col("position") + F.col("size") <= F.size("words"))
+    )
+
+
+def _excerpts(sightings: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
+    """Cut the ``words`` down to those from ``base`` on that a window with the shingle can cover."""
+    position, size = F.col("position"), F.col("size")
+    reach = F.when(size == shingle_words, window_words - shingle_words).otherwise(0)
+    before = F.least(position, reach)
+    return sightings.select(
+        "doc_id",
+        TEXT_KEY,
+        "shingle",
+        (position - before).alias("base"),
+        before.alias("position"),
+        F.slice("words", position - before + 1, before + size + reach).alias("words"),
+    )
+
+
+def _candidates(excerpts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each stored excerpt with every window that has its shingle in the prefix."""
+    salts = salt_counts(excerpts, ["shingle"], least_rows=fair_share(excerpts))
+    if salts is None:
+        return excerpts.join(index, "shingle")
+    return salt_rows(excerpts, salts).join(salt_table(index, salts), ["shingle", SALT])
 
 
 def _prefixes(windows: DataFrame, frequencies: DataFrame, containment: float) -> DataFrame:
@@ -111,7 +133,8 @@ def _verified(candidates: DataFrame, most_shingles: int) -> DataFrame:
         for i in range(most_shingles)
     )
     contains = F.when(is_long_enough & has_room, overlap) >= F.col("needed")
-    hit_words = F.sequence(start, start + length - 1).alias("hit_words")
+    first = F.col("base") + start
+    hit_words = F.sequence(first, first + length - 1).alias("hit_words")
     return candidates.where(contains).select("doc_id", TEXT_KEY, hit_words, "item_ids")
 
 
@@ -122,41 +145,28 @@ def benchmark_hits(
     window_words: int = WINDOW_WORDS,
     containment: float = 1.0,
     shingle_words: int = SHINGLE_WORDS,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Per contaminated ``doc_id`` and ``text_key``: sorted ``hit_words``, from 0, and ``item_ids``.
 
     A window is ``window_words`` consecutive words of an item, or all of a shorter one. A word is
     hit if it lies in a stretch with the share ``containment`` of a window's shingles; at 1, in an
-    exact occurrence. An index of more than ``broadcast_bytes`` takes several passes over the
-    documents. Texts that are null or have no words match nothing, repeated items count once, and
-    an item with a null id hits words without being listed.
+    exact occurrence. ``filter_bytes`` should be two or more per benchmark word; less only makes for
+    a larger shuffle. Texts are searched in full, however long. Those that are null or have no words
+    match nothing, and neither does an empty table. Repeated items count once, and an item with a
+    null id hits words without being listed.
     """
     if not 0 < containment <= 1:
         raise ValueError(f"Expected a containment above 0 and up to 1, not {containment}")
     shingle_words = min(shingle_words, window_words)
     windows = materialize(_window_shingles(benchmark, window_words, shingle_words))
     sizes = [row[0] for row in windows.select("size").distinct().collect()] or [shingle_words]
-    corpus = (
-        _with_words(docs.select("doc_id", text_key(), "text"))
-        .select("doc_id", TEXT_KEY, "words", F.explode(F.lit(sizes)).alias("size"))
-        .select("*", F.posexplode("words").alias("position", "word"))
-        .withColumn("shingle", _shingle("words", "position", shingle_words))
-        .where(F.col("position") + F.col("size") <= F.size("words"))
-        .drop("size", "word")
-    )
-    frequencies = _in_broadcasts(
-        windows.select("shingle").distinct(),
-        F.lit(_ROW_BYTES),
-        broadcast_bytes,
-        lambda shingles: corpus.join(shingles, "shingle").groupBy("shingle").count(),
-    )
-    matches = _in_broadcasts(
-        _prefixes(windows, frequencies, containment),
-        _ROW_BYTES + 2 * F.octet_length(F.to_json(F.struct("window", "item_ids"))),
-        broadcast_bytes,
-        lambda index: _verified(corpus.join(index, "shingle"), window_words - shingle_words + 1),
-    )
+    corpus = _corpus_shingles(docs, sizes, shingle_words)
+    frequencies = may_match(corpus, windows, "shingle", filter_bytes).groupBy("shingle").count()
+    index = materialize(_prefixes(windows, materialize(frequencies), containment))
+    sightings = may_match(corpus, index, "shingle", filter_bytes)
+    excerpts = materialize(_excerpts(sightings, window_words, shingle_words))
+    matches = _verified(_candidates(excerpts, index), window_words - shingle_words + 1)
     unions = [
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
         for name in ("hit_words", "item_ids")
@@ -167,7 +177,8 @@ def benchmark_hits(
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Per row: ``doc_id``, ``n_words`` and the two arrays of :func:`benchmark_hits`, maybe empty.
 
-    Ids may be null or repeated; each row is judged by its own text. Other columns are ignored.
+    Ids may be null or repeated; each row is judged by its own text. Other columns are ignored, and
+    no rows give no rows.
     """
 
     def count(texts: pa.Array) -> list[pa.Array]:

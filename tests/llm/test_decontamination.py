@@ -3,11 +3,14 @@
 import random
 import re
 
-from halfstar.llm.decontamination import contamination_report, drop_contaminated
+import pytest
+
+from halfstar.llm.bloom import may_match
+from halfstar.llm.decontamination import benchmark_hits, contamination_report, drop_contaminated
 from halfstar.llm.queries import benchmark_contamination
 from halfstar.llm.queries_sql import BENCHMARK_CONTAMINATION
 from tests.llm.support import ODD_DOCUMENTS, assert_matches_sql, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 ITEM = "item_id BIGINT, text STRING"
 
@@ -27,13 +30,13 @@ def plain_report(docs, items, window_words, shingle_words, containment):
         yield doc_id, len(words), sorted(hit), sorted(found)
 
 
-def test_partial_containment_with_an_index_in_several_broadcasts(spark):
+def test_partial_containment_with_a_filter_far_too_small(spark, nothing_is_small):
     rng = random.Random(0)
     docs = [(i, " ".join(rng.choices("aaabcd", k=rng.randrange(30)))) for i in range(60)]
     items = [(i, " ".join(rng.choices("aabcde", k=4 + i))) for i in range(7)]
     options = {"window_words": 6, "shingle_words": 2, "containment": 0.6}
     tables = documents(spark, docs), documents(spark, items, ITEM)
-    report = contamination_report(*tables, broadcast_bytes=1200, **options)
+    report = contamination_report(*tables, filter_bytes=1, **options)
     expected = list(plain_report(docs, items, **options))
     assert_same_rows(report, expected)
     assert 0 < sum(bool(hit) for _, _, hit, _ in expected) < len(docs)
@@ -62,6 +65,27 @@ def test_rows_that_share_an_id_are_judged_apart_and_empty_tables_match_nothing(s
     assert contamination_report(docs.limit(0), benchmark).collect() == []
 
 
+@pytest.mark.parametrize("n_items", [1, 300])
+def test_any_benchmark_takes_two_scans_and_moves_only_excerpts(spark, n_items, written_tables):
+    items = [(i, " ".join(f"w{i}x{place}" for place in range(40))) for i in range(n_items)]
+    docs = documents(spark, [(i, f"{prose(i, 500)} {items[0][1] * (i == 3)}") for i in range(9)])
+    hits = benchmark_hits(docs, documents(spark, items, ITEM), filter_bytes=2000)
+    assert_same_rows(hits.drop("text_key"), [(3, list(range(500, 540)), [0])])
+    # Words are split once for the benchmark and once for each scan of the documents.
+    assert sum(plan.count("ArrowEvalPython") for plan, _ in written_tables) == 3
+    (excerpts,) = [rows for _, rows in written_tables if "words" in rows.column_names]
+    assert max(map(len, excerpts["words"])) <= 17
+
+
+def test_a_bloom_filter_keeps_every_key_and_little_else(spark):
+    keys, rows = spark.range(0, 200_000, 10), spark.range(200_000)
+    for max_bytes, most_others in [(10**6, 5), (50_000, 1800)]:
+        passed = may_match(rows, keys, "id", max_bytes)
+        assert "hashpartitioning" not in executed_plan(passed)
+        assert passed.where("id % 10 = 0").count() == 20_000
+        assert passed.count() <= 20_000 + most_others
+
+
 def test_the_sample_documents(spark, small_dir):
     result = benchmark_contamination(spark, small_dir)
     assert_matches_sql(result, BENCHMARK_CONTAMINATION, small_dir)
