@@ -1,5 +1,8 @@
 """Token totals that follow a changing corpus by signed deltas instead of by recounting it."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.scratch import scratch_space
 from halfstar.llm.texts import Computation, valid_text_bytes, with_computed
 from halfstar.llm.tokenizer import Encoder
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import last_per_key
 from halfstar.sources.batches import UpsertTable
 from halfstar.workspace import materialize
@@ -17,7 +21,7 @@ _GROUP_SCHEMA = "source STRING, lang STRING, tokenizer_version STRING"
 
 
 def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``n_tokens`` under a tokenizer's JSON definition. A null text has none."""
+    """Add each whole text's ``n_tokens`` under a tokenizer's JSON definition; 0 for a null text."""
 
     def start() -> Computation:
         encoder = Encoder(tokenizer)
@@ -26,6 +30,19 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     return with_computed(docs, valid_text_bytes(), "n_tokens BIGINT", start)
 
 
+def counted_changes(docs: DataFrame, tokenizers: Mapping[str, str]) -> DataFrame:
+    """New or revised documents as changes for the ledger, one per version among the ``tokenizers``.
+
+    The documents have ``doc_id``, ``revision``, ``source``, ``lang`` and ``text``.
+    """
+    docs = docs.select("doc_id", "revision", "source", "lang", "text")
+    counted = [
+        with_token_counts(docs, definition).withColumn("tokenizer_version", F.lit(version))
+        for version, definition in tokenizers.items()
+    ]
+    return reduce(DataFrame.union, counted).drop("text")
+
+
 def signed_deltas(entering: DataFrame, leaving: DataFrame) -> DataFrame:
     """What the totals gain from the counts in ``entering`` and lose with those in ``leaving``."""
     plus, minus = (
@@ -39,15 +56,16 @@ def signed_deltas(entering: DataFrame, leaving: DataFrame) -> DataFrame:
 class TokenLedger:
     """Documents and tokens by source, language and tokenizer version, stored below ``path``.
 
-    The ledger remembers each document's count, so a revision or deletion needs neither the old
-    text nor the old count. A batch writes only the documents and totals that it touches. It takes
-    effect with the totals' commit marker, which is written last. There is one writer at a time.
+    The ledger remembers each document's count and revision, so a change needs neither the old text
+    nor the old count. A batch reads only the slots of its documents and writes only what it
+    changes. It takes effect with the totals' commit marker, which is written last. There is one
+    writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        counts = f"doc_id BIGINT, {_GROUP_SCHEMA}, n_tokens BIGINT"
+        counts = f"doc_id BIGINT, {_GROUP_SCHEMA}, n_tokens BIGINT, revision BIGINT"
         totals = f"{_GROUP_SCHEMA}, n_docs BIGINT, n_tokens BIGINT"
-        self._counts = UpsertTable(spark, f"{path}/counts", counts, _DOCUMENT)
+        self._counts = UpsertTable(spark, f"{path}/counts", counts, _DOCUMENT, hashed=["doc_id"])
         self._totals = UpsertTable(spark, f"{path}/totals", totals, _GROUP)
 
     def next_batch_id(self) -> int:
@@ -60,9 +78,10 @@ class TokenLedger:
         A change has a ``doc_id`` and ``tokenizer_version`` with the new ``source``, ``lang`` and
         ``n_tokens``. It inserts or revises that count, or deletes it if ``n_tokens`` is null. Of a
         batch's changes to one count, the highest ``revision`` holds, then the highest count; so
-        repeated rows count once. Deleting what isn't there does nothing. Null is an ordinary
-        source, language or version. Rows with a null ``doc_id`` are all added, for good. Other
-        columns are ignored, and a batch may be empty.
+        repeated rows count once. A change with a lower revision than the stored one, null being
+        lowest, is stale and does nothing, even after a deletion; with the same revision it holds.
+        Null is an ordinary source, language or version. Rows with a null ``doc_id`` are all added,
+        for good. Other columns are ignored, and a batch may be empty.
 
         Returns whether the batch was new. One that failed halfway has to be delivered again.
         """
@@ -76,13 +95,22 @@ class TokenLedger:
         with scratch_space(changes.sparkSession):
             changes = materialize(changes.select("doc_id", *_GROUP, "n_tokens", "revision"))
             latest = last_per_key(changes.where(has_id), _DOCUMENT, ["revision", "n_tokens"])
-            latest = self._counts.write(latest, batch_id)
-            replaced = self._counts.read(before=batch_id, among=latest.select(*_DOCUMENT))
-            entering = latest.unionByName(changes.where(~has_id).drop("revision"))
+            fresh = self._unless_stale(latest, batch_id)
+            self._counts.write(fresh, batch_id)
+            entering = fresh.drop("stored").unionByName(changes.where(~has_id))
+            replaced = fresh.select("stored.*")
             deltas = signed_deltas(entering.where(is_counted), replaced.where(is_counted))
             self._totals.add(deltas, batch_id)
         return True
 
+    def _unless_stale(self, latest: DataFrame, batch_id: int) -> DataFrame:
+        """The changes that are no older than the ``stored`` row of their count, with that row."""
+        latest = materialize(latest.withColumn("revision", F.col("revision").cast("long")))
+        stored = self._counts.read(before=batch_id, among=latest.select(*_DOCUMENT))
+        stored = stored.select(*_DOCUMENT, F.struct("*").alias("stored"))
+        is_fresh = F.struct("revision") >= F.struct("stored.revision")
+        return materialize(lookup(latest, stored, _DOCUMENT).where(is_fresh))
+
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` of each group that has documents, as last committed."""
         return self._totals.read().where(F.col("n_docs") > 0)

@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, several times faster than text by text.
 
-A byte-level BPE tokenizer first splits a text by a pattern, and no token crosses those splits. So a
-task may cut texts at places where the pattern is sure to split, and encode each distinct word once.
+A BPE tokenizer first splits a text by a pattern, and no token crosses those splits. So a task may
+cut texts at places where the pattern is sure to split, and encode each distinct word once.
 """
 
 import json
@@ -23,6 +23,13 @@ _WORDS_PER_CALL = 256
 _STOPS = b".,;:!?"
 # The bytes with which a white-space character can begin in UTF-8.
 _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+# How tokenizers that mark word ends and drop white space normalize a text, and what words they find.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -45,14 +52,26 @@ def _splits_by_the_usual_pattern(spec: dict) -> bool:
             spec["model"].get(option)
             for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
         )
-        and not any(
-            token["lstrip"]
-            or token["rstrip"]
-            or token["single_word"]
-            or not token["content"].isascii()
-            or set(token["content"].encode()) & set(_STOPS + _BLANK_LEADS)
-            for token in spec["added_tokens"]
-        )
+    )
+
+
+def _drops_white_space(spec: dict) -> bool:
+    splitter, *others = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    return (
+        (spec.get("normalizer") or {}).get("normalizers") == _WORD_NORMALIZERS
+        and splitter.get("pattern") == {"Regex": _WORD_PATTERN}
+        and (splitter["behavior"], splitter["invert"]) == ("Removed", True)
+        and all(other["type"] == "ByteLevel" for other in others)
+        and not spec["model"].get("dropout")
+    )
+
+
+def _may_cross_a_split(token: dict) -> bool:
+    """Whether an added token could reach over a space or a stop."""
+    return (
+        any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+        or not token["content"].isascii()
+        or not set(token["content"].encode()).isdisjoint(_STOPS + _BLANK_LEADS)
     )
 
 
@@ -66,7 +85,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         spec = json.loads(definition)
-        self._by_word = _splits_by_the_usual_pattern(spec)
+        self._keeps_every_byte = _splits_by_the_usual_pattern(spec)
+        has_known_splits = self._keeps_every_byte or _drops_white_space(spec)
+        self._by_word = has_known_splits and not any(map(_may_cross_a_split, spec["added_tokens"]))
         self._remembered: dict[bytes, bytes] = {}
 
         vocabulary = self._tokenizer.get_vocab()
@@ -114,6 +135,8 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text wherever the pattern will split them again."""
+        if not self._keeps_every_byte:
+            return unflatten(*self._encode_whole(words))
         data, offsets = flatten(words)
         joins = self._sure_splits(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         joins[::_WORDS_PER_CALL] = False

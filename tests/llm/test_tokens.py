@@ -6,23 +6,25 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from halfstar.llm.queries import TOKENIZER_FILE
-from halfstar.llm.token_totals import TokenLedger, with_token_counts
+from halfstar.llm.token_totals import TokenLedger, counted_changes, with_token_counts
 from halfstar.llm.tokenizer import Encoder, read_tokenizer
 from halfstar.sources.batches import UpsertTable
-from tests.llm.support import ODD_DOCUMENTS, documents
+from tests.llm.support import ODD_DOCUMENTS, documents, prose
 from tests.support import assert_same_rows
 
 CHANGE = (
     "doc_id BIGINT, tokenizer_version STRING, source STRING, lang STRING, n_tokens BIGINT, "
     "revision INT"
 )
-FRAGMENTS = [*" \n\t.,!'<1aBé€  　\x1c\x85🙂", " ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,!'<1aBé€  　\x1c\x85🙂", " ", "'s", "the", "<|endoftext|>", *"\u0301Σİ"]
 
 
 @cache
@@ -57,12 +59,13 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
         ]
         for doc_id, version, source, lang, n_tokens, revision in batch:
             key = (batch_id, revision, None) if doc_id is None else (doc_id, version)
-            current[key] = (source, lang, version), n_tokens
+            if key not in current or revision >= current[key][0]:
+                current[key] = revision, (source, lang, version), n_tokens
         repeated = [change for change in batch[:20] if change[0] is not None]
         assert ledger.commit(documents(spark, batch + repeated, CHANGE), batch_id)
 
         docs, tokens = Counter(), Counter()
-        for group, n_tokens in current.values():
+        for _, group, n_tokens in current.values():
             if n_tokens is not None:
                 docs[group] += 1
                 tokens[group] += n_tokens
@@ -88,3 +91,33 @@ def test_a_batch_counts_once_whether_repeated_or_interrupted(spark, tmp_path, mo
         reopened.commit(first, 2)
     assert reopened.commit(tied, 1)
     assert_same_rows(reopened.totals(), [("web", "en", "v", 2, 12)])
+
+
+def test_a_stale_revision_changes_nothing_even_after_a_deletion(spark, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path))
+    batches = [[(1, 50, 5), (2, None, 3), (3, 7, 1), (4, 1, 1)], [(1, 20, 2), (2, 9, 2), (3, 9, None)]]
+    for batch_id, batch in enumerate([*batches, [(1, None, 4), (4, 100, 1)]]):
+        changes = [(doc_id, "v", "web", "en", *rest) for doc_id, *rest in batch]
+        ledger.commit(documents(spark, changes, CHANGE), batch_id)
+    assert_same_rows(ledger.totals(), [("web", "en", "v", 3, 157)])
+
+
+def test_one_revised_document_reads_one_slot_under_both_tokenizers(spark, tmp_path):
+    names = [TOKENIZER_FILE, "word_bpe_49k.json"]
+    ledger, texts = TokenLedger(spark, str(tmp_path)), {i: prose(i, 9) for i in range(60)}
+
+    def commit(rows, revision):
+        docs = documents(spark, rows).selectExpr("*", "'web' AS source", "'en' AS lang")
+        docs = docs.withColumn("revision", F.lit(revision))
+        ledger.commit(counted_changes(docs, {name: read_tokenizer(name) for name in names}), revision)
+
+    commit(list(texts.items()), 0)
+    files = list(tmp_path.glob("counts/**/*.parquet"))
+    for file in files:
+        if 7 not in pq.read_table(file)["doc_id"].to_pylist():
+            file.write_bytes(b"made unreadable for this test")
+    texts[7] = "Revised, and Shorter."
+    commit([(7, texts[7])], 1)
+    counts = {name: sum(len(encoders(name)[1].encode(t)) for t in texts.values()) for name in names}
+    assert len(files) == 8
+    assert_same_rows(ledger.totals(), [("web", "en", name, 60, n) for name, n in counts.items()])
