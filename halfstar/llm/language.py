@@ -1,8 +1,9 @@
 """Language identification that labels the spans of mixed-language texts.
 
-A word is a run of letters of one script. Its script narrows the candidates to the languages that
-are written in it, and character n-grams score it under each. The Viterbi algorithm then finds the
-labelling of a text's words with the best total score, less a penalty for every switch of language.
+A word is a run of letters of one script, with their combining marks. Its script narrows the
+candidates to the languages that are written in it, and character n-grams score it under each. The
+Viterbi algorithm then finds the labelling of a text's words with the best total score, less a
+penalty for every switch of language.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import enumerate_pieces, offsets_of, run_starts
 from halfstar.llm.scratch import scratch_space
-from halfstar.llm.scripts import NO_LETTER, SCRIPTS, script_table
+from halfstar.llm.scripts import NO_LETTER, SCRIPTS, script_table, scripts_of
 from halfstar.llm.texts import (
     BREAK,
     Computation,
@@ -56,7 +57,7 @@ class _Words(NamedTuple):
 def _read_words(texts: pa.Array, scripts: np.ndarray) -> tuple[_Words, list, np.ndarray]:
     """The words, their n-grams' buckets for each size, and where each word's n-grams begin."""
     codes, offsets = code_points(texts)
-    script = scripts[codes]
+    script = scripts_of(codes, scripts)
     is_letter, is_edge = script != NO_LETTER, run_starts(script)
     edges = np.flatnonzero(is_edge)
     opening = np.flatnonzero(is_letter[edges])
@@ -112,7 +113,8 @@ class LanguageModel:
         A span has a ``lang`` from the character ``start`` to before ``end``. The prediction is the
         language with the most letters, and in a tie the commoner one. Its score is its share of the
         letters, each weighted by the probability of its span's label. A text that is null or has no
-        letter gets ``UNDETERMINED``, 0 and no spans. There is no shuffle.
+        letter gets ``UNDETERMINED``, 0 and no spans. Each row is labelled alone and in full, however
+        long, so repeated rows stay and no rows give no rows. There is no shuffle.
         """
 
         def start() -> Computation:

@@ -1,9 +1,12 @@
 """The writing system of each letter."""
 
 import sys
+import unicodedata
 
 import numpy as np
 
+from halfstar.llm.arrays import run_starts
+
 # The Unicode blocks that hold each script's letters, as first and last code points.
 SCRIPT_RANGES = {
     "Latin": ((0x0041, 0x02FF), (0x1E00, 0x1EFF), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)),
@@ -37,12 +40,32 @@ SCRIPT_RANGES = {
 NO_LETTER = 0
 SCRIPTS = ("no letter", "other", *SCRIPT_RANGES)
 
+# Stands in the table for a character that has the script of the one before it.
+_INHERITED = len(SCRIPTS)
+# The zero-width non-joiner and joiner, which shape Persian and Indic words.
+_JOINERS = [0x200C, 0x200D]
+# All combining marks lie in the first two planes or among the variation selectors.
+_MARK_RANGES = ((0x0300, 0x1FFFF), (0xE0100, 0xE01EF))
+
 
 def script_table() -> np.ndarray:
-    """For every code point, the index of its script in ``SCRIPTS``."""
+    """The table that :func:`scripts_of` needs. Make one per task."""
     table = np.full(sys.maxunicode + 1, SCRIPTS.index("other"), np.uint8)
     for script, ranges in SCRIPT_RANGES.items():
         for first, last in ranges:
             table[first : last + 1] = SCRIPTS.index(script)
     table[~np.strings.isalpha(np.arange(len(table), dtype=np.uint32).view("U1"))] = NO_LETTER
+    codes = (code for first, last in _MARK_RANGES for code in range(first, last + 1))
+    marks = [code for code in codes if unicodedata.category(chr(code))[0] == "M"]
+    table[marks + _JOINERS] = _INHERITED
     return table
+
+
+def scripts_of(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Each character's index in ``SCRIPTS``. Vowel signs and accents have that of their letter."""
+    scripts = table[codes]
+    marks = np.flatnonzero(scripts == _INHERITED)
+    opens = run_starts(marks - np.arange(len(marks)))
+    bases = marks[opens][np.cumsum(opens) - 1] - 1
+    scripts[marks] = np.where(bases < 0, NO_LETTER, scripts[bases])
+    return scripts

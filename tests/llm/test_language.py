@@ -1,12 +1,17 @@
 """Spans follow the language of the words, by the best path that brute force finds too."""
 
-from itertools import product
+import random
+import unicodedata
+from itertools import groupby, product
+from operator import itemgetter
 
 import numpy as np
 import pytest
 
 from halfstar.llm.language import UNDETERMINED, fit_languages, viterbi
 from halfstar.llm.queries import document_languages
+from halfstar.llm.scripts import SCRIPTS
+from halfstar.llm.texts import BREAK, word_ngrams
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, rows_of
 
 LABELLED = "text STRING, lang STRING"
@@ -71,6 +76,66 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert labelled(spark, model, []) == []
 
 
+# Hindi, Thai and decomposed Vietnamese, whose words have combining marks.
+MARKED = {
+    "hi": "मुझे हिन्दी में किताबें पढ़ना पसंद हैं",
+    "th": "ฉันชอบอ่านหนังสือ ที่นี่",
+    "vi": unicodedata.normalize("NFD", "tiếng việt rất thú vị"),
+}
+
+
+def plain_spans(model, text, penalty=12.0):
+    """Words by Unicode categories, and the best path by keeping each language's best one whole."""
+    words = []
+    for at, character in enumerate(text):
+        script, kind = unicodedata.name(character).split()[0], unicodedata.category(character)[0]
+        follows = words and words[-1][1] == at
+        if follows and (kind == "M" or kind == "L" and script == words[-1][2]):
+            words[-1][1] += 1
+        elif kind == "L":
+            words.append([at, at + 1, script])
+    paths = [(0.0, [])]
+    for start, end, script in words:
+        codes = np.array([*map(ord, text[start:end].lower()), BREAK])
+        buckets = np.concatenate(list(word_ngrams(codes, (1, 2, 4)))) >> 47
+        scores = model.log_probabilities[:, buckets].sum(axis=1) / 3
+        candidates = np.flatnonzero(model.uses_script[:, SCRIPTS.index(script.title())])
+        scores = np.maximum(scores - scores[candidates].max(), -penalty)
+        paths = [
+            max(
+                (total + scores[i] - penalty * (path[-1:] != [i]), path[-1:] == [i], [*path, i])
+                for total, path in paths
+            )[::2]
+            for i in candidates
+        ]
+    labels = zip(max(paths, key=itemgetter(0))[1], words, strict=True)
+    runs = [(label, [word for _, word in run]) for label, run in groupby(labels, itemgetter(0))]
+    return [(run[0][0], run[-1][1], model.languages[label]) for label, run in runs]
+
+
+def test_words_keep_their_marks_and_spans_equal_a_plain_version(spark):
+    rows = [(text_in(lang, 0, 500), lang) for lang in SYLLABLES]
+    rows += [(f"{text} " * 20, lang) for lang, text in MARKED.items()]
+    model, around = fit_languages(documents(spark, rows, LABELLED)), text_in("aa", 1, 9)
+    texts = [f"\u0301{around}, {text} \u0301 {around}" for text in MARKED.values()]
+    for row, part in zip(labelled(spark, model, texts), MARKED.items(), strict=True):
+        spans = [(span.lang, row.text[span.start : span.end]) for span in row.spans]
+        assert spans == [("aa", around), part, ("aa", around)]
+
+    rng = random.Random(0)
+    parts = [*MARKED.values(), *(text_in(lang, n, n) for lang in SYLLABLES for n in (7, 9, 15))]
+    texts = [rng.choice([" ", "! ", "2"]).join(rng.choices(parts, k=6)) for _ in range(30)]
+    assert [row.spans for row in labelled(spark, model, texts)] == [
+        plain_spans(model, text) for text in texts
+    ]
+
+
+def test_in_a_tie_of_letters_the_commoner_language_wins(spark):
+    rows = [("да", "cc"), ("да", "cc"), ("ta", "aa")]
+    model = fit_languages(documents(spark, rows, LABELLED))
+    assert [row.lang_pred for row in labelled(spark, model, ["ta да", "да ta"])] == ["cc", "cc"]
+
+
 def test_no_labels_and_too_many(spark):
     unlearned = fit_languages(documents(spark, [], LABELLED))
     assert labelled(spark, unlearned, ["word"])[0].lang_pred == UNDETERMINED
