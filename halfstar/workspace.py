@@ -49,20 +49,26 @@ def intermediate_tables() -> Iterator[None]:
         yield
 
 
-def _store(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, TemporaryFolder]:
+def _store(
+    rows: DataFrame, spark: SparkSession, by: Sequence[str] = ()
+) -> tuple[DataFrame, TemporaryFolder]:
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/halfstar-scratch")
     if scope := _SCOPE.get():
         scope.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
+    writer = rows.write.partitionBy(*by) if by else rows.write
+    writer.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table of their own or the given session.
 
     It lasts to the end of the enclosing :func:`intermediate_tables`, or else of the application.
+    The columns in ``by`` come last and get a folder per value, which a filter on them reads alone.
     """
-    return _store(rows, session or rows.sparkSession)[0]
+    return _store(rows, session or rows.sparkSession, by)[0]
 
 
 def materialize_all(tables: Sequence[DataFrame]) -> list[DataFrame]:
