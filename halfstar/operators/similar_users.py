@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.cooccurrence import co_occurrences
 from halfstar.operators.joins import lookup
+from halfstar.operators.skew import SALT, salt_counts, salt_rows, salt_table
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
@@ -85,8 +86,11 @@ def _matches(links: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
         .select("item_a", "item_b", size_a + size_b)
         .toDF("twin_a", "twin_b", "sizes")
     )
+    salts = salt_counts(sizes.toDF("twin_a", "size"), ["twin_a"], "size")
+    salts = F.lit(1) if salts is None else salts
     return (
-        proposals.join(links.withColumnRenamed("user_id", "twin_a"), "twin_a")
+        salt_table(proposals, salts)
+        .join(salt_rows(links.withColumnRenamed("user_id", "twin_a"), salts), ["twin_a", SALT])
         .join(links.withColumnRenamed("user_id", "twin_b"), ["twin_b", "movie_id"], "left_semi")
         .groupBy("twin_a", "twin_b", "sizes")
         .agg(F.count("*").alias("n_common"))
