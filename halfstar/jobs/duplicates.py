@@ -43,7 +43,8 @@ def duplicate_ids(movies: DataFrame) -> DataFrame:
 def under_canonical_ids(rows: DataFrame, id_map: DataFrame) -> DataFrame:
     """The rows with each ``movie_id`` replaced by its canonical one, if the map has it."""
     moved = lookup(rows, id_map.select("movie_id", "canonical_id"), ["movie_id"])
-    return moved.withColumn("movie_id", F.coalesce("canonical_id", "movie_id")).select(*rows.columns)
+    canonical = F.coalesce("canonical_id", "movie_id")
+    return moved.withColumn("movie_id", canonical).select(*rows.columns)
 
 
 def _all_ids(movies: DataFrame, ratings: DataFrame, duplicates: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def _all_ids(movies: DataFrame, ratings: DataFrame, duplicates: DataFrame) -> Da
 def _film_totals(ratings: DataFrame) -> DataFrame:
     rating = finite_or_null("rating")
     return ratings.groupBy(F.col("movie_id").alias("canonical_id")).agg(
-        F.count("*").alias("n_merged"), F.count(rating).alias("n_rated"), F.sum(rating).alias("total")
+        F.count("*").alias("n_merged"),
+        F.count(rating).alias("n_rated"),
+        F.sum(rating).alias("total"),
     )
 
 
@@ -85,9 +88,9 @@ def merge_films(
     ids, films = materialize_all([_all_ids(movies, ratings, duplicates), _film_totals(merged)])
     write_table(ids.select("movie_id", "canonical_id"), f"{output}/id_map")
 
-    balance = ids.select("canonical_id", "n").union(films.select("canonical_id", -F.col("n_merged")))
-    unbalanced = balance.groupBy("canonical_id").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
-    reconcile("Films that lost or gained ratings", 0, unbalanced.count())
+    before, after = ids.select("canonical_id", "n"), films.selectExpr("canonical_id", "-n_merged")
+    balance = before.union(after).groupBy("canonical_id").agg(F.sum("n").alias("n"))
+    reconcile("Films that lost or gained ratings", 0, balance.where(F.col("n") != 0).count())
 
     mu = double(films.agg(F.try_divide(F.sum("total"), F.sum("n_rated"))).first()[0])
     effect = (F.col("total") - F.col("n_rated") * mu) / (F.col("n_rated") + penalty)

@@ -69,7 +69,7 @@ class Release:
         return self.model.transform(enrich(rows, self.movies), fallback=True)
 
     def measure(self, ratings: DataFrame) -> Row:
-        """The ratings' number ``n``, ``n_unseen`` with an unknown key, and ``rmse``; as ``rounded``."""
+        """The ratings' ``n``, ``n_unseen`` with an unknown key, and ``rmse``, also ``rounded``."""
         unseen = F.count_if(self.model.n_unseen() > 0).alias("n_unseen")
         errors = self.transform(ratings).agg(F.count("*").alias("n"), unseen, rmse().alias("rmse"))
         return errors.withColumn("rounded", comparable("rmse")).first()
@@ -79,7 +79,8 @@ def hold_out_newest(feed: DataFrame, share: Fraction = TEST_SHARE) -> tuple[Data
     """The distinct events in two parts: the earlier, and the ``share``, rounded up, logged last."""
     events = materialize(feed.dropDuplicates(["event_id"]))
     placed = materialize(with_position(events, [], [F.desc("logged_at"), F.desc("event_id")]))
-    is_held = F.col("position") < ceil_quotient(F.col("group_size") * share.numerator, share.denominator)
+    n_held = ceil_quotient(F.col("group_size") * share.numerator, share.denominator)
+    is_held = F.col("position") < n_held
     return tuple(placed.where(part).select(*feed.columns) for part in (~is_held, is_held))
 
 

@@ -116,11 +116,12 @@ def _pasts(ratings: DataFrame) -> DataFrame:
 
 
 def _carried_pasts(ratings: DataFrame, totals: DataFrame, penalty: float) -> DataFrame:
-    """For each year in which a user rates again, their ``n_user`` earlier ratings, less movie effects.
+    """For each year in which a user returns: ``n_user`` earlier ratings, less movie effects.
 
-    What those leave is ``total - n * mu``, since a movie's effect is its shrunk total less its shrunk
-    count times ``mu``. The two change only in the years in which the movie is rated. So their changes
-    are carried along as running sums, and the work doesn't depend on how many years a user has.
+    What those leave is ``total - n * mu``, since a movie's effect is its shrunk total less its
+    shrunk count times ``mu``. The two change only in the years in which the movie is rated. So
+    their changes are carried along as running sums, and the work doesn't depend on how many years a
+    user has.
     """
     pair, n = ["user_id", "movie_id"], F.zeroifnull("own_n")
     cells = materialize(ratings.groupBy(*pair, "year_eval").agg(*count_and_total()))

@@ -25,7 +25,7 @@ _MARGIN_SCHEMA = "band INT, n_calibration BIGINT, margin DOUBLE"
 
 
 def support_band() -> Column:
-    """For an attached row: the digits of the lesser of its user's and movie's counts; 0 for none."""
+    """For an attached row: the digits of its user's or movie's count, whichever is less, or 0."""
     support = F.least(F.zeroifnull("n_user_id"), F.zeroifnull("n_movie_id"))
     return F.when(support > 0, F.length(support.cast("string"))).otherwise(0).alias("band")
 

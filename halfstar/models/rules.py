@@ -43,13 +43,15 @@ def strong_rules(
     rules = (
         sets.where(size > 1)
         .withColumn("then_movie", F.explode("movies"))
-        .select(F.array_remove("movies", F.col("then_movie")).alias("premise"), "then_movie", "n_users")
+        .withColumn("premise", F.array_remove("movies", F.col("then_movie")))
     )
     premises = sets.where(size <= max_premise).toDF("premise", "n_premise")
-    movies = sets.where(size == 1).select(F.col("movies")[0], "n_users").toDF("then_movie", "n_then")
+    movies = sets.where(size == 1).selectExpr("movies[0] AS then_movie", "n_users AS n_then")
     counted = lookup(lookup(rules, premises, ["premise"]), movies, ["then_movie"], like=rules)
 
-    both, premise, then = (F.col(n).cast("decimal(38, 0)") for n in ("n_users", "n_premise", "n_then"))
+    both, premise, then = (
+        F.col(name).cast("decimal(38, 0)") for name in ("n_users", "n_premise", "n_then")
+    )
     confidence = F.col("n_users") / F.col("n_premise")
     return (
         counted.where(_reaches(both, premise, least.confidence))

@@ -1,8 +1,8 @@
 """The sets of movies that many users all like, found level by level as in Eclat (Zaki, 2000).
 
-Movies are numbered as *items* from the least to the most liked, and a set only grows by higher items,
-so a blockbuster's fans start no search. A frequent set is a ``prefix`` and a last ``item``. A user's
-*list* under a prefix has the items that complete a frequent set which the user likes.
+Movies are numbered as *items* from the least to the most liked, and a set only grows by higher
+items, so a blockbuster's fans start no search. A frequent set is a ``prefix`` and a last ``item``.
+A user's *list* under a prefix has the items that complete a frequent set which the user likes.
 
 No table of pairs is ever shuffled. The *tails* of the lists, in arrays of bounded length, go to the
 set that they may extend, and only what is frequent leaves there. A shared account's list isn't even
@@ -12,7 +12,7 @@ their own, and merely looks up in their lists the extensions that its other fans
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import ceil_quotient
@@ -66,7 +66,7 @@ def _as_sets(extensions: DataFrame, column: str) -> DataFrame:
 def _next_level(
     sets: DataFrame, fans: DataFrame, min_users: int, block_items: int
 ) -> tuple[DataFrame, DataFrame]:
-    """From the frequent sets of one size and their fans, those of the next; the fans not yet stored."""
+    """From the frequent sets of one size and their fans, those of the next; the fans unstored."""
     fans, most_deferred = _with_blocks(fans, block_items), min_users // 2
     in_long_lists = fans.where(F.col("blocks") > 1)
     longest = top_per_group(in_long_lists, _SET, [F.desc("blocks"), "user_id"], most_deferred)
@@ -81,22 +81,24 @@ def _next_level(
         .where(F.col("n_users") + F.array_size("users") >= min_users)
         .select(*_EXTENSION, F.explode("users").alias("user_id"))
     )
-    confirmed = materialize(matching(asked, in_long_lists.select(*_LIST, F.col("item").alias("next"))))
+    listed = in_long_lists.select(*_LIST, F.col("item").alias("next"))
+    confirmed = materialize(matching(asked, listed))
 
     totals = counted.union(_count(confirmed)).groupBy(*_EXTENSION)
     totals = totals.agg(F.sum("n_users").alias("n_users"))
     frequent = materialize(totals.where(F.col("n_users") >= min_users))
     known = frequent.groupBy(*_SET).agg(F.collect_list("next").alias("known"))
     known = materialize(known.join(sets, _SET))
-    useful = lookup(tails, known, _SET, "n_users").withColumn("tail", F.array_intersect("known", "tail"))
+    useful = lookup(tails, known, _SET, "n_users")
+    useful = useful.withColumn("tail", F.array_intersect("known", "tail"))
     next_fans = _extensions(useful).union(matching(confirmed, frequent.select(*_EXTENSION)))
     return _as_sets(frequent, "n_users"), _as_sets(next_fans, "user_id")
 
 
 def _named(sets: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """Sets of one size as the ids of their ``movies``, in ascending order."""
-    places: list[Column] = [*(F.col("prefix")[i] for i in range(size - 1)), F.col("item")]
-    rows = keyed = sets.select("n_users", *[item.alias(f"item_{i}") for i, item in enumerate(places)])
+    places = [*(F.col("prefix")[i] for i in range(size - 1)), F.col("item")]
+    rows = keyed = sets.withColumns({f"item_{i}": item for i, item in enumerate(places)})
     for i in range(size):
         ids = items.select("item", "movie_id").toDF(f"item_{i}", f"movie_{i}")
         rows = lookup(rows, ids, [f"item_{i}"], like=keyed)

@@ -66,7 +66,7 @@ def _parts_within(distance: Column, dimensions: int) -> Column:
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
-    """The rows in the first level's one cell. Stored, since a literal would be no key to join on."""
+    """The rows in the first level's one cell. Stored, since a literal is no key to join on."""
     return materialize(rows.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")}))
 
 

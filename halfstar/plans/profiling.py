@@ -1,7 +1,6 @@
 """Exploring the ratings. Unless a query says otherwise, every history row counts, rated or not."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.jobs import report
 from halfstar.operators import histogram, profile, sketches, trends

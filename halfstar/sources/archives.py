@@ -104,7 +104,7 @@ def _spread_blocks(archives: DataFrame, block_characters: int) -> DataFrame:
 
 
 def _whole_or_faulty(blocks: DataFrame) -> DataFrame:
-    """A bad checksum shows only at a member's end, so set aside what its archive gave until then."""
+    """A bad checksum shows only at a member's end, so set aside its archive's earlier blocks."""
     faults = blocks.where(F.col("fault").isNotNull())
     return not_matching(blocks, faults.select("archive_id").distinct()).unionByName(faults)
 

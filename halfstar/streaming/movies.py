@@ -92,7 +92,11 @@ class MovieEffectStream(StreamJob):
         super().__init__(spark, output)
         self._penalty = penalty
         self._live = UpsertTable(
-            spark, f"{output}/live", f"movie_id BIGINT, {_TOTALS}", ["movie_id"], hashed=["movie_id"]
+            spark,
+            f"{output}/live",
+            f"movie_id BIGINT, {_TOTALS}",
+            keys=["movie_id"],
+            hashed=["movie_id"],
         )
         self._history = VersionedTable(spark, f"{output}/history")
         if not self._history.committed():

@@ -107,5 +107,6 @@ def test_one_account_with_many_stray_years_is_not_paired_with_them(
     ratings = [(7, i % n_movies, i % 9 / 2, 10**9 + i * 10**8) for i in range(1000)]
     ratings += [(i % 40, i % 25, i % 7 / 2, 10**9 + i % 6 * 10**8) for i in range(200)]
     data_dir = write_tables(tmp_path, ratings=ratings)
-    assert_matches_statement(diagnostics.yearly_backtest(spark, data_dir), "yearly_backtest", data_dir)
+    result = diagnostics.yearly_backtest(spark, data_dir)
+    assert_matches_statement(result, "yearly_backtest", data_dir)
     assert max(written_rows) <= len(ratings)

@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 from halfstar.models.campaigns import find_campaigns, without_campaigns
-from halfstar.models.fitting import fit_baseline
 from halfstar.models.recommend import top_unrated
 from halfstar.plans import recommending
 from halfstar.sources.tables import literal_table

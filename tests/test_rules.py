@@ -19,7 +19,7 @@ def likes_of(spark, lists):
 
 
 @pytest.mark.parametrize("block_items, max_size", [(3, 4), (128, 3)])
-def test_long_lists_are_deferred_or_cut_into_blocks_without_loss(spark, request, block_items, max_size):
+def test_long_lists_are_deferred_or_cut_without_loss(spark, request, block_items, max_size):
     if block_items == 3:
         request.getfixturevalue("nothing_is_small")
     rng = random.Random(0)

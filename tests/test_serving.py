@@ -20,7 +20,9 @@ def service(folder, earlier, newest):
     history = [(user, 1, 3.0, 0) for user in range(9)]
     feed = [(i, 100 + i, 1, earlier if i < 9 else newest, 0, i) for i in range(10)]
     movies, updates = [(1, "Old (1990)", "Drama")], [(1, 1, "New (1999)", "Drama", False)]
-    return write_tables(folder, ratings=history, rating_feed=feed * 2, movies=movies, movie_updates=updates)
+    return write_tables(
+        folder, ratings=history, rating_feed=feed * 2, movies=movies, movie_updates=updates
+    )
 
 
 @pytest.mark.parametrize(
@@ -38,9 +40,10 @@ def test_only_a_better_model_goes_live(spark, tmp_path, earlier, newest, errors,
     n, wins, path = int(newest is not None), live_mean == 4.0, f"{tmp_path}/out/model"
     expected = [("serving", 9, n, n, errors[0], not wins), ("retrained", 18, n, n, errors[1], wins)]
     assert_same_rows(result, expected)
-    assert len(ServedFolder(spark, path).committed()) == len(pq.read_table(tmp_path / "out/comparison"))
+    assert len(ServedFolder(spark, path).committed()) == 2
+    assert len(pq.read_table(tmp_path / "out/comparison")) == 2
     assert AdditiveModel.load(spark, path).mu == live_mean
-    assert Release.load(spark, path).movies.first().title == ("New (1999)" if wins else "Old (1990)")
+    assert Release.load(spark, path).movies.first().title.startswith("New" if wins else "Old")
 
 
 def test_a_stopped_run_leaves_the_serving_model_and_a_winner_can_be_undone(

@@ -165,7 +165,9 @@ def test_every_zip_file_is_read_or_listed_as_unreadable(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_zips", [0, 2, 40])
-def test_a_folder_is_inflated_in_its_scan(spark, tmp_path, n_zips, nothing_is_small, written_tables):
+def test_a_folder_is_inflated_in_its_scan(
+    spark, tmp_path, n_zips, nothing_is_small, written_tables
+):
     for number in range(n_zips):
         (tmp_path / f"{number:02}.zip").write_bytes(zipped(("movies.dat", str(number))))
     found = archive_lines(inflate_folder(spark, str(tmp_path))).select("archive_id", "line")

@@ -26,7 +26,8 @@ def test_a_merge_of_one_key_reads_and_writes_one_slot(spark, tmp_path):
     current.initialize(table(spark, "ratings", [(user, 1, 3.0, 5) for user in range(100)]))
     current.apply(table(spark, "rating_feed", [(1, 7, 1, 4.0, 6, None)]))
     (own,) = slots_in(tmp_path / "changes/batch_id=0")
-    others = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet") if own not in path.parts}
+    files = tmp_path.rglob("*.parquet")
+    others = {path: path.read_bytes() for path in files if own not in path.parts}
     assert len(others) == 7
 
     for path in others:
@@ -54,7 +55,8 @@ def test_slots_are_compacted_in_turns_and_every_past_state_stays(spark, tmp_path
 
     one = upserts.read(among=literal_table(spark, [[5]], "key INT"))
     assert_same_rows(one, [(5, states[-1][5])])
-    assert len({path.split("/")[-2] for path in one.inputFiles()}) == 1 and len(one.inputFiles()) <= 4
+    assert len({path.split("/")[-2] for path in one.inputFiles()}) == 1
+    assert len(one.inputFiles()) <= 4
 
 
 def test_a_batch_that_stops_after_compacting_counts_for_nothing(spark, tmp_path, monkeypatch):
