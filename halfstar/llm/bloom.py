@@ -17,7 +17,9 @@ _BLOCK_BYTES = 96
 _KEYS_PER_BLOCK = 12
 
 
-def may_match(rows: DataFrame, keys: DataFrame, key: str, max_bytes: int = FILTER_BYTES) -> DataFrame:
+def may_match(
+    rows: DataFrame, keys: DataFrame, key: str, max_bytes: int = FILTER_BYTES
+) -> DataFrame:
     """All rows whose ``key`` the stored table ``keys`` has, and few others, without a shuffle.
 
     With eight bytes of filter per key, a few other rows in a million pass; with two, about one in a

@@ -7,9 +7,9 @@
                  | head content neck content foot      for any other role, which comes first
     content      = any text without a control string
 
-A control string is escaped by a backslash after its bracket, as in ``[\\INST]``, so that a tokenizer
-can't mistake it for the special token. What already looks escaped gets one backslash more, and
-reading takes one away. No other backslash is touched.
+A control string is escaped by a backslash after its bracket, as in ``[\\INST]``, so that a
+tokenizer can't mistake it for the special token. What already looks escaped gets one backslash
+more, and reading takes one away. No other backslash is touched.
 """
 
 import re
@@ -40,7 +40,7 @@ class ChatTemplate:
     @property
     def control_strings(self) -> list[str]:
         """All markers."""
-        return sorted({*self.any_role, *(marker for pair in self.roles.values() for marker in pair)})
+        return sorted(set(self.any_role).union(*self.roles.values()))
 
     def _bracket(self, backslashes: str) -> str:
         """A pattern for the bracket of a control string that has such backslashes after it."""
@@ -82,7 +82,8 @@ class ChatTemplate:
         """
         controls = "|".join(map(re.escape, self.control_strings))
         content = rf"((?:[^<\[]++|(?!{controls})[<\[])*+)"
-        forms = [content.join(map(re.escape, form)) for form in (self.any_role, *self.roles.values())]
+        markers = (self.any_role, *self.roles.values())
+        forms = [content.join(map(re.escape, form)) for form in markers]
 
         def turn_of(role: Column, written: Column) -> Column:
             return F.struct(role.alias("role"), self.unescape(written).alias("text"))

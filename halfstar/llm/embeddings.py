@@ -1,8 +1,9 @@
 """Groups of near-duplicate vectors.
 
-:mod:`~halfstar.llm.projection_passes` finds and verifies links within bounded windows, and the union
-of its passes gives the groups. A dense cluster has more links than windows can hold. Those of its
-crowded vectors are counted exactly, in bounded tiles within their group, and never listed as pairs.
+:mod:`~halfstar.llm.projection_passes` finds and verifies links within bounded windows, and the
+union of its passes gives the groups. A dense cluster has more links than windows can hold. Those of
+its crowded vectors are counted exactly, in bounded tiles within their group, and never listed as
+pairs.
 """
 
 import numpy as np
@@ -47,7 +48,7 @@ def _listed_links(findings: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _crowd_tiles(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
-    """The groups with a crowd, cut into blocks, and those paired so that one has crowded vectors."""
+    """The groups with a crowd in blocks, paired wherever one of the two has crowded vectors."""
     crowds = materialize(members.where("is_crowded").select(*_GROUP).distinct())
     marks = {"all": F.lit(1), "crowded": F.col("is_crowded").cast("int")}
     members = materialize(matching(members, crowds).withColumns(marks))
@@ -59,7 +60,8 @@ def _crowd_tiles(members: DataFrame, points: DataFrame, block_size: int) -> Data
     others = F.sequence(F.lit(0), F.when(block <= last_crowded, last).otherwise(last_crowded))
     return (
         placed.join(points.select("node", "embedding"), "node")
-        .select(*members.columns, "embedding", block.alias("block"), F.explode(others).alias("other"))
+        .withColumn("block", block)
+        .select(*members.columns, "embedding", "block", F.explode(others).alias("other"))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
     )
 
@@ -79,7 +81,8 @@ def _crowd_links(tiles: DataFrame, threshold: float) -> DataFrame:
         counts = [links @ copies[1], copies[0] @ links]
         return pa.table({"node": np.concatenate(nodes), "n_links": np.concatenate(counts)})
 
-    return tiles.groupBy(*_GROUP, "left", "right").applyInArrow(count, "node BIGINT, n_links BIGINT")
+    schema = "node BIGINT, n_links BIGINT"
+    return tiles.groupBy(*_GROUP, "left", "right").applyInArrow(count, schema)
 
 
 @stored_result

@@ -113,8 +113,8 @@ class LanguageModel:
         A span has a ``lang`` from the character ``start`` to before ``end``. The prediction is the
         language with the most letters, and in a tie the commoner one. Its score is its share of the
         letters, each weighted by the probability of its span's label. A text that is null or has no
-        letter gets ``UNDETERMINED``, 0 and no spans. Each row is labelled alone and in full, however
-        long, so repeated rows stay and no rows give no rows. There is no shuffle.
+        letter gets ``UNDETERMINED``, 0 and no spans. Each row is labelled alone and in full,
+        however long, so repeated rows stay and no rows give no rows. There is no shuffle.
         """
 
         def start() -> Computation:

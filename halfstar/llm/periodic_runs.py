@@ -44,13 +44,13 @@ def collapse_runs(
 
     Words are separated by ASCII white space and numbered from 0. A run has ``length`` words from
     ``start``, in which words a ``period`` apart are equal, for no smaller period, and no
-    neighbouring word extends it. It counts if it has ``min_words`` and ``min_repeats`` periods. Runs
-    may overlap and nest, and are listed by start, then period. A word goes if any run has it after
-    its first period; the others are joined by single spaces.
+    neighbouring word extends it. It counts if it has ``min_words`` and ``min_repeats`` periods.
+    Runs may overlap and nest, and are listed by start, then period. A word goes if any run has it
+    after its first period; the others are joined by single spaces.
 
     A null or empty text has no runs and collapses to the empty text. Each row is judged alone and
-    in full, in time ``n log n`` for n words, so repeated rows stay and no rows give no rows. Columns
-    of those two names are replaced. There is no shuffle.
+    in full, in time ``n log n`` for n words, so repeated rows stay and no rows give no rows.
+    Columns of those two names are replaced. There is no shuffle.
     """
     if min_repeats < MIN_REPEATS:
         raise ValueError(f"Expected at least {MIN_REPEATS} repeats, not {min_repeats}")

@@ -84,7 +84,8 @@ def _shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
                 for columns in _read_shard(batch[chunk]):
                     n = len(columns["place"])
                     blank = {field.name: pa.nulls(n, field.type) for field in schema}
-                    yield pa.record_batch(blank | columns | {"shard": np.full(n, shard)}).cast(schema)
+                    rows = pa.record_batch(blank | columns | {"shard": np.full(n, shard)})
+                    yield rows.cast(schema)
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = docs.select(lang.alias("lang"), text_bytes().alias("text"))
@@ -161,7 +162,9 @@ def _merge_level(
     return teamed.groupBy("shard", "size", "range").applyInArrow(merge_and_cut, _FILTER_COLUMNS)
 
 
-def _frequent_ngrams(filters: DataFrame, id_bits: int, range_bits: int, min_count: int) -> DataFrame:
+def _frequent_ngrams(
+    filters: DataFrame, id_bits: int, range_bits: int, min_count: int
+) -> DataFrame:
     """The ``ids`` and ``count`` of what is frequent once all filters of a range are merged."""
 
     def merge_and_list(group: pa.Table) -> pa.Table:
@@ -197,12 +200,12 @@ def count_phrases(
     shard_bytes: int = SHARD_BYTES,
     merge_bits: int = MERGE_BITS,
 ) -> DataFrame:
-    """Per ``lang``: all sequences of 1 to ``max_words`` ``words`` with a ``count`` of ``min_count``.
+    """Each ``lang``'s lists of up to ``max_words`` ``words`` whose ``count`` is frequent.
 
-    ``lang_words`` is the language's number of word occurrences. A ``text`` has A to Z lower-cased
-    and is cut into pieces at line ends and at ``.,;:!?``; spaces and tabs separate a piece's words.
-    Occurrences lie within a piece and may overlap. The last two arguments size the tasks' work and
-    don't affect the result.
+    That is at least ``min_count``. ``lang_words`` is the language's number of word occurrences. A
+    ``text`` has A to Z lower-cased and is cut into pieces at line ends and at ``.,;:!?``; spaces
+    and tabs separate a piece's words. Occurrences lie within a piece and may overlap. The last two
+    arguments size the tasks' work and don't affect the result.
 
     A null language is ``und``. Null and empty texts have no words, repeated rows all count, and a
     very long text is one shard. Other columns are ignored, and no rows give no rows.
@@ -215,13 +218,15 @@ def count_phrases(
     vocabulary = _vocabulary(words, min_count)
     id_bits = max(vocabulary.count().bit_length(), 1)
 
-    n_ranges = max(streams.where("place = 0").count(), min(pieces(docs.sparkSession), 2**merge_bits))
+    n_shards = streams.where(F.col("place") == 0).count()
+    n_ranges = max(n_shards, min(pieces(docs.sparkSession), 2**merge_bits))
     all_bits = (n_ranges - 1).bit_length()
     levels = [*range(merge_bits, all_bits, merge_bits), all_bits]
     layouts = [FilterLayout(size, id_bits, levels[0]) for size in range(2, max_words + 1)]
     filters = _shard_filters(streams, _translations(words, vocabulary), layouts)
     for bits, finer_bits in pairwise(levels):
         filters = _merge_level(filters, id_bits, bits, finer_bits, teams=2 ** (all_bits - bits))
-    phrases = _spelled(_frequent_ngrams(filters, id_bits, all_bits, min_count), vocabulary, max_words)
+    ngrams = _frequent_ngrams(filters, id_bits, all_bits, min_count)
+    phrases = _spelled(ngrams, vocabulary, max_words)
     singles = F.array(F.col("word").cast("string"))
     return phrases.union(vocabulary.select("lang", singles, "n", "lang_words"))

@@ -1,8 +1,8 @@
 """Counting quotient filters (Pandey et al., 2017) as exact, compact counters of word-id n-grams.
 
-An n-gram's ids are packed into a *key*, which a one-to-one permutation spreads evenly. A key's first
-bits name its *range*, and each filter serves one range. The next bits, its *quotient*, are only
-marked in a bit vector. The whole rest is stored as its *remainder*, so no two n-grams are ever
+An n-gram's ids are packed into a *key*, which a one-to-one permutation spreads evenly. A key's
+first bits name its *range*, and each filter serves one range. The next bits, its *quotient*, are
+only marked in a bit vector. The whole rest is stored as its *remainder*, so no two n-grams are ever
 confused and each can be recovered. A filter is built once from sorted keys, so it needs no empty
 slots, and it gives them back in order, so merging filters is merging sorted lists.
 
@@ -56,7 +56,7 @@ def count_keys(keys: np.ndarray) -> Entries:
 
 
 def merge(filters: Iterable[Entries]) -> Entries:
-    """The sum of one or more filters. A stable sort finds their sorted runs and only merges them."""
+    """The sum of one or more filters. A stable sort only has to merge their sorted runs."""
     keys, counts = (np.concatenate(field, axis=-1) for field in zip(*filters, strict=True))
     order = np.lexsort(keys[::-1])
     keys = keys.take(order, axis=1)

@@ -5,7 +5,8 @@ URL's responses in time, with a running sum that is sliced for a much-visited UR
 that number. So revisits and responses are never paired up.
 
 All of that works on headers alone. Payloads are fetched last, by record id, in a second scan that a
-Bloom filter guards. So only those that some revisit restores are shuffled, once, and none is stored.
+Bloom filter guards. So only those that some revisit restores are shuffled, once, and none is
+stored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -91,7 +92,7 @@ def _merged(stored: Column, updates: Column) -> Column:
 
 
 def _address() -> Column:
-    """A record's id, with a checksum that tells apart different records under a null or equal id."""
+    """A record's id, with a checksum that tells apart records under a null or equal id."""
     return F.concat_ws(" ", "record_id", F.xxhash64("target_uri", "payload")).alias("address")
 
 

@@ -2,10 +2,11 @@
 
 A *run* is a stretch that repeats with some smallest *period* at least ``MIN_REPEATS`` times and
 can't be extended. At a *scale* t, a *window* has t symbols and a *context* 2t. A position is
-*synchronizing* if, of the windows in its context that aren't highly periodic, a hash ranks the first
-or the last one lowest. That depends on the context alone, so a run with a period from t + 1 to 2t
-has such a position in its first period, and the next one with an equal context lies exactly a period
-later. About two positions in t synchronize, so all scales together sort fewer than there are.
+*synchronizing* if, of the windows in its context that aren't highly periodic, a hash ranks the
+first or the last one lowest. That depends on the context alone, so a run with a period from t + 1
+to 2t has such a position in its first period, and the next one with an equal context lies exactly a
+period later. About two positions in t synchronize, so all scales together sort fewer than there
+are.
 
 A highly periodic region has no synchronizing position. The smallest periods are therefore found by
 direct comparison, and each scale takes its highly periodic regions from the runs found before it.
@@ -61,7 +62,9 @@ def _proposals(positions: np.ndarray, contexts: np.ndarray, scale: int) -> np.nd
     return pairs[:, run_starts(periods) | (np.diff(starts, prepend=0) > periods)]
 
 
-def _agreement(symbols: np.ndarray, starts: np.ndarray, periods: np.ndarray, step: int) -> np.ndarray:
+def _agreement(
+    symbols: np.ndarray, starts: np.ndarray, periods: np.ndarray, step: int
+) -> np.ndarray:
     """For how many steps from each start a symbol equals the one a period later."""
     lengths, going, width = np.zeros_like(starts), np.arange(len(starts)), _FIRST_SCALE
     while len(going):

@@ -29,7 +29,8 @@ def plain_turns(rows):
 def plain_format(turns, template):
     def escape(text):
         for marker in template.control_strings:
-            text = re.sub(rf"{re.escape(marker[0])}(?=\\*{re.escape(marker[1:])})", r"\g<0>\\", text)
+            bracket, rest = re.escape(marker[0]), re.escape(marker[1:])
+            text = re.sub(rf"{bracket}(?=\\*{rest})", r"\g<0>\\", text)
         return text
 
     head, neck, foot = template.any_role
@@ -49,7 +50,8 @@ def plain_report(rows):
 
 
 def test_only_conflicting_turns_are_escaped(spark):
-    rows = [(1, 1, "assistant", "🙂</s>[INST]"), (1, 0, "user", r"a\b [x]"), (1, 2, "tool", r"<\s>")]
+    rows = [(1, 1, "assistant", "🙂</s>[INST]"), (1, 0, "user", r"a\b [x]")]
+    rows.append((1, 2, "tool", r"<\s>"))
     (chat,) = read_chats(format_chats(documents(spark, rows, TURN))).collect()
     expected = r"[INST]a\b [x][/INST]<s>🙂<\/s>[\INST]</s>[ROLE]tool[TURN]<\\s>[/TURN]"
     assert (chat.formatted, chat.loss_mask, chat.n_escaped) == (expected, [(23, 13)], 2)

@@ -70,7 +70,8 @@ def test_filters_are_even_and_smaller_than_their_keys_and_hold_any_count():
 
 
 def test_many_shards_and_levels_of_merging_change_nothing(spark, nothing_is_small):
-    rng, words = random.Random(0), ["a", "a", "A", "b", "É", "é", "c d", "e\tf g h", ".", "x,", "\v"]
+    rng = random.Random(0)
+    words = ["a", "a", "A", "b", "É", "é", "c d", "e\tf g h", ".", "x,", "\v"]
     rows = [
         (rng.choice(["en", "en", "de", None, "und"]), " ".join(rng.choices(words, k=i % 40)))
         for i in range(150)

@@ -67,7 +67,7 @@ def search(spark, vectors, **options):
 
 
 def planted_recall(spark, n, **options):
-    """The share found of 500 pairs just above the threshold, among vectors with a mean cosine of 0.9."""
+    """The share found of 500 pairs just above the threshold, where the mean cosine is 0.9."""
     rng = np.random.default_rng(n)
     vectors, aside = unit(rng.normal(size=(n, 64)) + 3), rng.normal(size=(500, 64))
     aside = unit(aside - vectors[:500] * (aside * vectors[:500]).sum(axis=1, keepdims=True))
