@@ -1,16 +1,20 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
-This follows Ugander and Backstrom (2013). Linked documents start evenly spread. In each step they
-ask for the shard that holds most of their neighbours, and as many move as the quotas allow, those
-that save the most cut links first. Documents without links then fill every shard to its size.
+This follows Ugander and Backstrom (2013). Linked documents are first contracted into groups by a
+vote among neighbours, and the groups are dealt evenly over the shards. In each step the documents
+then ask for the shard that holds most of their neighbours, and as many move as the quotas allow,
+those that save the most cut links first. The quotas are a circulation, so documents also move
+around a ring of full shards. Documents without links finally fill every shard to its size.
 
 Only built-in DataFrame operations touch the rows. What is collected is one row per pair of shards.
 """
 
-from collections import Counter
+import json
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, count, pairwise
 from math import inf
+from operator import gt, lt, ne
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +24,16 @@ from halfstar.llm.scratch import stored_result
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_sums, with_position
 from halfstar.operators.skew import SALT, salt_counts, salt_rows, salt_table
-from halfstar.sources.tables import literal_table
 from halfstar.workspace import materialize
 
 MAX_SHARDS = 1024
-MAX_STEPS = 20
+
+# Groups form in this many votes, so none reaches further than that many links from its leader.
+_VOTES = 3
+# In turn, a node follows only neighbours with smaller ids, only those with larger ones, and any.
+# Without the first two, neighbours would trade places for ever; without the last, some swaps would
+# never be asked for in the same step.
+_LEADERS = (lt, gt, ne)
 
 
 def group_links(rows: DataFrame, key: str) -> DataFrame:
@@ -35,18 +44,49 @@ def group_links(rows: DataFrame, key: str) -> DataFrame:
     return linked.where(F.col("a") != F.col("b")).select("a", "b")
 
 
+def _circulation(demand: Counter) -> Counter:
+    """Moves around rings of shards, which change no size, until no ring of wishes is left."""
+    flows, wishes = Counter(), defaultdict(dict)
+    for (source, target), wanted in sorted(demand.items()):
+        wishes[source][target] = wanted
+    for path in [[start] for start in wishes]:
+        while path:
+            target = next(iter(wishes[path[-1]]), None)
+            if target is None:
+                dead_end = path.pop()
+                if path:
+                    del wishes[path[-1]][dead_end]
+            elif target not in path:
+                path.append(target)
+            else:
+                ring = list(pairwise([*path[path.index(target) :], target]))
+                amount = min(wishes[a][b] for a, b in ring)
+                for a, b in ring:
+                    flows[a, b] += amount
+                    wishes[a][b] -= amount
+                    if not wishes[a][b]:
+                        del wishes[a][b]
+                del path[path.index(target) + 1 :]
+    return flows
+
+
 def move_quotas(
     demand: Mapping[tuple[int, int], int], room: Sequence[int]
 ) -> dict[tuple[int, int], int]:
-    """How much may move from one shard to another: as much as comes back, and then what fits."""
-    quotas, room = {}, list(room)
-    for (source, target), wanted in sorted(demand.items()):
-        swapped = min(wanted, demand.get((target, source), 0))
-        added = min(wanted - swapped, room[target])
-        room[target] -= added
-        if swapped + added:
-            quotas[source, target] = swapped + added
-    return quotas
+    """How much may move from one shard to another, so that none grows by more than its ``room``.
+
+    Swaps come first, then longer rings, then what fits; each such move makes room for another.
+    """
+    demand, room = +Counter(demand), list(room)
+    quotas = demand & Counter({(target, source): n for (source, target), n in demand.items()})
+    quotas += _circulation(demand - quotas)
+    while possible := [route for route in sorted(demand - quotas) if room[route[1]] > 0]:
+        for source, target in possible:
+            added = min(demand[source, target] - quotas[source, target], room[target])
+            quotas[source, target] += added
+            room[target] -= added
+            room[source] += added
+    return dict(+quotas)
 
 
 def _even_shares(rows: DataFrame, shards: int) -> list[int]:
@@ -54,11 +94,11 @@ def _even_shares(rows: DataFrame, shards: int) -> list[int]:
     return [share + (shard < rest) for shard in range(shards)]
 
 
-def _deal(rows: DataFrame, shares: Sequence[int]) -> DataFrame:
-    """Add ``shard`` by cutting the rows, in the order of their tickets, into these weights."""
+def _deal(rows: DataFrame, shares: Sequence[int], groups: Sequence[str] = ()) -> DataFrame:
+    """Add ``shard`` by cutting the rows, in the order of groups and tickets, into these weights."""
     starts = F.lit([0, *accumulate(shares[:-1])])
     middle = F.col("weight_before") + whole_quotient(F.col("weight"), 2)
-    dealt = running_sums(rows, [], ["ticket"], ["weight"]).withColumn("shard", F.lit(0))
+    dealt = running_sums(rows, [], [*groups, "ticket"], ["weight"]).withColumn("shard", F.lit(0))
     # A binary search for the last shard that starts at or before the row's middle.
     for power in reversed(range(len(shares).bit_length())):
         further = F.col("shard") + 2**power
@@ -67,14 +107,32 @@ def _deal(rows: DataFrame, shares: Sequence[int]) -> DataFrame:
     return dealt.select(*rows.columns, "shard")
 
 
-def _wishes(nodes: DataFrame, edges: DataFrame, salts: Column, to_smaller_ids: bool) -> DataFrame:
-    """Add each node's ``cut`` links, and the ``target`` shard where it would ``gain`` most, if any.
+def _deal_in_groups(nodes: DataFrame, edges: DataFrame, salts: Column, shards: int) -> DataFrame:
+    """Add a first ``shard``, the same for those that have the same leader, but at the borders.
 
-    A node only follows neighbours with smaller ids, or only those with larger ones. Otherwise two
-    neighbours would trade places for ever.
+    A node starts as its own leader, and in each vote takes the commonest among itself and its
+    neighbours; in a tie the one with the most links. Nodes are ordered by their leaders from the
+    last vote to the first, so a border tends to spare the closest groups.
     """
+    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+    leaders = ["leader_0"]
+    led = nodes.join(degrees, "doc_id").withColumn(leaders[0], F.struct("degree", "ticket"))
+    for vote in range(1, _VOTES + 1):
+        led = materialize(led)
+        own = led.select("doc_id", F.col(leaders[0]).alias("choice"))
+        heard = edges.join(salt_table(own.toDF("near", "choice"), salts), ["near", SALT])
+        tally = own.union(heard.select("doc_id", "choice")).groupBy("doc_id", "choice").count()
+        leaders.insert(0, f"leader_{vote}")
+        winner = F.max(F.struct("count", "choice"))["choice"].alias(leaders[0])
+        led = led.join(tally.groupBy("doc_id").agg(winner), "doc_id")
+    dealt = _deal(materialize(led), _even_shares(nodes, shards), leaders)
+    return dealt.select(*nodes.columns, "shard")
+
+
+def _wishes(nodes: DataFrame, edges: DataFrame, salts: Column, step: int) -> DataFrame:
+    """Add each node's ``cut`` links, and any ``target`` shard where it would ``gain`` most."""
     labels = nodes.select(F.col("doc_id").alias("near"), F.col("shard").alias("target"))
-    leads = (F.col("near") < F.col("doc_id")) == to_smaller_ids
+    leads = _LEADERS[step % len(_LEADERS)](F.col("near"), F.col("doc_id"))
     option = F.struct("links", F.xxhash64("doc_id", "target").alias("lot"), "target", "leads")
     options = (
         edges.join(salt_table(labels, salts), ["near", SALT])
@@ -97,8 +155,9 @@ def _wishes(nodes: DataFrame, edges: DataFrame, salts: Column, to_smaller_ids: b
 def _move(wishes: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame:
     """The nodes after those with the highest gains have used up each quota."""
     route = ["shard", "target"]
-    rows = [(*pair, quota) for pair, quota in quotas.items()]
-    table = literal_table(wishes.sparkSession, rows, "shard INT, target INT, quota BIGINT")
+    listed = json.dumps([{"shard": a, "target": b, "quota": n} for (a, b), n in quotas.items()])
+    rows = F.from_json(F.lit(listed), "ARRAY<STRUCT<shard: INT, target: INT, quota: BIGINT>>")
+    table = wishes.sparkSession.range(1, numPartitions=1).select(F.inline(rows))
     wishes = wishes.join(F.broadcast(table), route, "left")
     has_quota = F.col("quota").isNotNull()
     queue = running_sums(wishes.where(has_quota), route, [F.desc("gain"), "ticket"], ["weight"])
@@ -108,16 +167,19 @@ def _move(wishes: DataFrame, quotas: Mapping[tuple[int, int], int]) -> DataFrame
 
 
 def _propagate(
-    nodes: DataFrame, edges: DataFrame, capacities: Sequence[int], max_steps: int
+    nodes: DataFrame, edges: DataFrame, capacities: Sequence[int], max_steps: int | None
 ) -> tuple[DataFrame, list[int]]:
-    """The nodes with the ``shard`` they had when the fewest links were cut, and the room left."""
+    """The nodes with the ``shard`` they had when the fewest links were cut, and the room left.
+
+    Steps go on until one of each kind in ``_LEADERS`` has saved nothing.
+    """
     salts = salt_counts(edges, ["near"])
     salts = F.lit(1) if salts is None else salts
     edges = salt_rows(edges, salts)
-    nodes = materialize(_deal(nodes, _even_shares(nodes, len(capacities))))
+    nodes = materialize(_deal_in_groups(nodes, edges, salts, len(capacities)))
     least_cut, best_step = inf, 0
-    for step in range(max_steps + 1):
-        wishes = materialize(_wishes(nodes, edges, salts, to_smaller_ids=step % 2 == 0))
+    for step in count():
+        wishes = materialize(_wishes(nodes, edges, salts, step))
         routes = wishes.groupBy("shard", "target").agg(F.sum("weight"), sum_or_zero("cut"))
         load, demand, cut = Counter(), {}, 0
         for shard, target, weight, cut_ends in routes.collect():
@@ -125,10 +187,10 @@ def _propagate(
             cut += cut_ends
             if target is not None:
                 demand[shard, target] = weight
-        room = [max(capacity - load[shard], 0) for shard, capacity in enumerate(capacities)]
+        room = [capacity - load[shard] for shard, capacity in enumerate(capacities)]
         if cut < least_cut:
-            best, least_cut, best_step = (nodes, room), cut, step
-        if cut == 0 or step in (best_step + 2, max_steps):
+            best, least_cut, best_step = (nodes, [max(free, 0) for free in room]), cut, step
+        if cut == 0 or step in (best_step + len(_LEADERS), max_steps):
             break
         if quotas := move_quotas(demand, room):
             nodes = materialize(_move(wishes, quotas).select(*nodes.columns))
@@ -141,7 +203,7 @@ def assign_shards(
     links: DataFrame,
     shards: int,
     weight: str | None = None,
-    max_steps: int = MAX_STEPS,
+    max_steps: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, both from 0, replacing such columns.
@@ -149,10 +211,12 @@ def assign_shards(
     ``links`` has two ids in ``a`` and ``b``. The shards' numbers of rows are at most one apart. If
     ``weight`` names an integer column, its sums are evened out instead, to within a few rows; null
     and less than 1 count as 1. Evenness comes first, so a group larger than a shard is split.
+    Documents move for as long as that saves cut links, unless ``max_steps`` is given.
 
     Repeated links count once; loops and links to null or unknown ids not at all. Rows with a null
     or repeated ``doc_id`` are placed as if they had no links. Ties are broken by a hash of the id
     and ``seed``. All columns travel with their rows, so leave out texts that can be joined later.
+    No rows give no rows.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"Expected 1 to {MAX_SHARDS} shards, not {shards}")

@@ -3,7 +3,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations, product
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,9 +25,46 @@ def assert_even_and_gapless(rows, shards):
     assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
 
 
-def test_quotas_allow_swaps_and_then_only_what_fits():
+def test_quotas_allow_swaps_and_then_only_what_fits_or_is_freed():
     demand = {(0, 1): 5, (1, 0): 2, (2, 1): 4, (1, 2): 0, (0, 2): 3}
-    assert move_quotas(demand, room=[0, 4, 0]) == {(0, 1): 5, (1, 0): 2, (2, 1): 1}
+    assert move_quotas(demand, room=[0, 4, 0]) == {(0, 1): 5, (1, 0): 2, (2, 1): 1, (0, 2): 1}
+
+
+def test_quotas_move_documents_around_a_ring_of_full_shards():
+    ring = {(0, 1): 5, (1, 2): 3, (2, 3): 4, (3, 0): 9}
+    assert move_quotas(ring | {(1, 4): 7}, room=[0] * 5) == dict.fromkeys(ring, 3)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_quotas_overfill_nothing_and_leave_no_move_that_is_possible(seed):
+    rng = np.random.default_rng(seed)
+    demand = rng.integers(0, 9, (8, 8)) * (rng.random((8, 8)) < 0.35) * ~np.eye(8, dtype=bool)
+    room, quotas = rng.integers(-1, 2, 8), np.zeros((8, 8), int)
+    for route, quota in move_quotas(dict(np.ndenumerate(demand)), room).items():
+        quotas[route] = quota
+    left, growth = demand - quotas, quotas.sum(axis=0) - quotas.sum(axis=1)
+    assert (quotas >= 0).all() and (left >= 0).all() and (growth <= np.maximum(room, 0)).all()
+    assert not np.linalg.matrix_power(left > 0, 8).any() and not left[:, growth < room].any()
+
+
+def test_small_groups_stay_whole_although_every_shard_is_full(spark):
+    docs = documents(spark, [(i, f"t{i % 640}") for i in range(3210)])
+    rows = assign_shards(docs, group_links(docs, "text"), 16).collect()
+    assert_even_and_gapless(rows, 16)
+    assert len({(row.text, row.shard) for row in rows}) < 640 + 16
+
+
+def test_a_tiny_graph_is_cut_as_well_as_by_exhaustive_search(spark):
+    links = [(a, b) for a, b in combinations(range(9), 2) if a % 3 == b % 3] + [(0, 1), (4, 5)]
+
+    def cut(shard):
+        return sum(shard[a] != shard[b] for a, b in links)
+
+    even = (each for each in product(range(3), repeat=9) if set(Counter(each).values()) == {3})
+    docs = documents(spark, [(doc_id, "") for doc_id in range(9)])
+    rows = assign_shards(docs, literal_table(spark, links, LINK), 3).collect()
+    assert_even_and_gapless(rows, 3)
+    assert cut({row.doc_id: row.shard for row in rows}) == min(map(cut, even))
 
 
 def test_communities_are_found_although_every_shard_is_full(spark):
