@@ -3,16 +3,20 @@
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A text has or lacks an
 n-gram, and having it counts as much as the n-gram's log-count ratio between toxic and other texts.
 So the penalty on the weights trusts naive Bayes until the labels say otherwise.
+
+N-grams are hashed into a fixed number of *buckets*, so the model has one size however many there
+are, and none is left out. As in the paper, the regression is blended with naive Bayes itself: the
+mean ratio of all of a text's n-grams is a feature. Every *telling* bucket, whose counts depend on
+the label by more than chance, also has a weight of its own. A second, independent hash must confirm
+that an n-gram is telling, or a long text would earn those weights through collisions alone.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -20,11 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.llm.arrays import run_starts
+from halfstar.llm.arrays import flatten, run_starts, unflatten
 from halfstar.llm.scratch import scratch_space
 from halfstar.llm.texts import (
     BREAK,
-    Computation,
     chunks,
     code_points,
     release_memory,
@@ -34,156 +37,177 @@ from halfstar.llm.texts import (
 )
 from halfstar.workspace import materialize
 
-NGRAM_SIZES = (4, 5, 6)
+NGRAM_SIZES = (4, 6, 8)
 THRESHOLD = 0.3
 MAX_LABELS = 1_000_000
 
-# An n-gram is known by the upper bits of its hash; the lower ones number a chunk's texts.
-_TEXT_BITS = np.uint64(21)
-_TEXT_MASK = np.uint64(2**21 - 1)
-_SIEVE_BITS = 20
-_EXAMPLES_PER_TASK = 100_000
+_BUCKET_BITS = 21
+_BUCKETS = 1 << _BUCKET_BITS
+# Texts are counted by hash, label and bucket.
+_COUNTS_SHAPE = (2, 2, _BUCKETS)
+_COUNTS_PER_ROW = 32_768
+_COUNTED_PER_TASK = 5_000
+_FITTED_PER_TASK = 100_000
 # Smaller chunks than usual, since every character has a hash for each size of n-gram.
-_COUNTING_BYTES = 512 * 1024
-_MATCHING_BYTES = 128 * 1024
-
+_CHUNK_BYTES = 64 * 1024
 
-def _sieve_cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
+def _ngrams(texts: pa.Array, sizes: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Per size, the hash of the n-gram that ends at each character of a word or at the space after.
 
-def _occurrences(
-    texts: pa.Array, sizes: Sequence[int], sieve: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of n-gram and text number, sorted; maybe only those passing a sieve."""
+    Also the number of the text at each of those places.
+    """
     codes, offsets = code_points(texts)
     codes = np.where(codes <= ord(" "), BREAK, codes)
     in_word = (codes != BREAK) | (np.roll(codes, 1) != BREAK)
-    numbers, pairs = np.arange(len(texts), dtype=np.uint64), []
-    for hashes in word_ngrams(codes, sizes):
-        wanted = in_word if sieve is None else in_word & sieve.take(_sieve_cells(hashes))
-        ends = np.flatnonzero(wanted)
-        text = np.repeat(numbers, np.diff(np.searchsorted(ends, offsets)))
-        pairs.append(hashes[ends] & ~_TEXT_MASK | text)
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[run_starts(pairs)]
-    return (pairs >> _TEXT_BITS).view(np.int64), (pairs & _TEXT_MASK).view(np.int64)
-
+    offsets -= np.searchsorted(np.flatnonzero(~in_word), offsets)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    return list(word_ngrams(codes[in_word], sizes)), text
 
-class _Matcher:
-    """Finds some ``ngrams``, given in ascending order, in texts. Make one per task.
 
-    A table of their leading bits, small enough for the processor's cache, turns away nearly all
-    others. The few that pass are looked up exactly.
-    """
+def _buckets(hashes: np.ndarray, which: int) -> np.ndarray:
+    """The n-grams' buckets under the first or the second hash."""
+    return (hashes >> np.uint64(64 - (which + 1) * _BUCKET_BITS)).view(np.int64) & _BUCKETS - 1
 
-    def __init__(self, ngrams: np.ndarray, sizes: Sequence[int]):
-        self._ngrams, self._sizes = ngrams, sizes
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[_sieve_cells(ngrams.view(np.uint64) << _TEXT_BITS)] = True
 
-    def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of an n-gram's index and a text's number, sorted."""
-        passed, text = _occurrences(texts, self._sizes, self._sieve)
-        index = np.searchsorted(self._ngrams, passed)
-        is_known = self._ngrams.take(index, mode="clip") == passed
-        return index[is_known], text[is_known]
+def _distinct(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of non-negative 32-bit numbers, sorted."""
+    pairs = np.sort(firsts << 32 | seconds, axis=None)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 2**32 - 1
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Hashed ``ngrams`` in ascending order, their log-count ``ratios`` and fitted ``weights``."""
+class Features:
+    """Each bucket's log-count ratio, and under either hash whether a bucket ``is_telling``."""
 
     sizes: tuple[int, ...]
-    ngrams: np.ndarray
     ratios: np.ndarray
+    is_telling: np.ndarray
+
+    def read(
+        self, texts: pa.Array, mean_of: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of text and telling bucket, and each text's ``mean_of`` ratios."""
+        ngrams, text = _ngrams(texts, self.sizes)
+        found, sums = [], np.zeros(len(text), np.float32)
+        for hashes in ngrams:
+            buckets = _buckets(hashes, 0)
+            sums += mean_of.take(buckets)
+            places = np.flatnonzero(self.is_telling[0].take(buckets))
+            places = places[self.is_telling[1, _buckets(hashes[places], 1)]]
+            found.append([text[places], buckets[places]])
+        n_ngrams = len(ngrams) * np.diff(np.searchsorted(text, np.arange(len(texts) + 1)))
+        means = np.bincount(text, sums, len(texts)) / np.maximum(n_ngrams, 1)
+        return *_distinct(*np.concatenate(found, axis=1)), means
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The ``weights`` of the telling ``buckets``, and the ``mean_weight`` of the mean ratio."""
+
+    features: Features
+    buckets: np.ndarray
     weights: np.ndarray
+    mean_weight: float
     intercept: float
 
+    def _score(self, texts: pa.Array) -> list[np.ndarray]:
+        ratios = self.features.ratios
+        text, buckets, means = self.features.read(texts, ratios)
+        effects = ratios[buckets] * self.weights[np.searchsorted(self.buckets, buckets)]
+        margins = self.intercept + self.mean_weight * means + np.bincount(text, effects, len(texts))
+        return [np.exp(-np.logaddexp(0, -margins))]
+
     def transform(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add the whole ``text``'s ``score`` from 0 to 1, and ``predicted``: 1 from the threshold.
 
-        Null and empty texts get the intercept's score. Columns of those two names are replaced.
-        There is no shuffle: the model, whose size ``max_features`` bounds, goes to the texts.
+        Null and empty texts get the intercept's score. Each row is scored alone, however long, so
+        repeated rows stay and no rows give no rows. Columns of those two names are replaced. There
+        is no shuffle: the model, of about 12 MB, goes to the texts.
         """
-        effects = self.ratios * self.weights
-
-        def score(matcher: _Matcher, texts: pa.Array) -> list[np.ndarray]:
-            found, text = matcher.find(texts)
-            margins = np.bincount(text, effects[found], len(texts))
-            return [np.exp(-np.logaddexp(0, -(self.intercept + margins)))]
-
-        def start() -> Computation:
-            return partial(score, _Matcher(self.ngrams, self.sizes))
-
-        scored = with_computed(docs, valid_text_bytes(), "score DOUBLE", start, _MATCHING_BYTES)
+        schema = "score DOUBLE"
+        scored = with_computed(docs, valid_text_bytes(), schema, lambda: self._score, _CHUNK_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _count_ngrams(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per ``ngram``, how many ``toxic`` and how many ``clean`` texts have it."""
+def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """Chunks of texts that have one label."""
+    release_memory()
+    for batch in batches:
+        for label in (0, 1):
+            texts = batch["text"].filter(batch["label"].to_numpy() == label)
+            yield from ((label, texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_memory()
-        for batch in batches:
-            for chunk in chunks(batch["text"], _COUNTING_BYTES):
-                ngrams, text = _occurrences(batch["text"][chunk], sizes)
-                is_new = run_starts(ngrams)
-                cell = 2 * (np.cumsum(is_new) - 1) + batch["label"][chunk].to_numpy()[text]
-                clean, toxic = np.bincount(cell, minlength=2 * is_new.sum()).reshape(-1, 2).T
-                yield pa.record_batch({"ngram": ngrams[is_new], "toxic": toxic, "clean": clean})
-
-    counts = examples.mapInArrow(count, "ngram BIGINT, toxic BIGINT, clean BIGINT")
-    return counts.groupBy("ngram").agg(*[F.sum(name).alias(name) for name in ("toxic", "clean")])
-
-
-def _log_count_ratios(
-    counts: DataFrame, smoothing: float, min_evidence: float, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that tell the classes apart best, in ascending order, and their ratios."""
-    counts = materialize(counts)
-    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    share = ((all_toxic or 0) + 1) / ((all_toxic or 0) + (all_clean or 0) + 2)
-    classes = [(F.col("toxic"), share), (F.col("clean"), 1 - share)]
-    n = F.col("toxic") + F.col("clean")
-    # Smoothing in proportion to the classes draws a rare n-gram's ratio to 0, however rare toxic
-    # texts are. The evidence is the G statistic against the n-gram being independent of the label.
-    toxic_rate, clean_rate = (count / part + smoothing for count, part in classes)
-    evidence = 2 * sum(F.zeroifnull(count * F.log(count / (n * part))) for count, part in classes)
-    best = (
-        counts.select("ngram", F.log(toxic_rate / clean_rate).alias("ratio"), evidence.alias("g"))
-        .where(F.col("g") >= min_evidence)
-        .orderBy(F.desc("g"), "ngram")
-        .limit(max_features)
-        .toArrow()
-        .sort_by("ngram")
-    )
-    return best["ngram"].to_numpy(), best["ratio"].to_numpy()
 
+def _count_texts(examples: DataFrame, sizes: Sequence[int]) -> np.ndarray:
+    """How many texts have an n-gram in a bucket, in the ``_COUNTS_SHAPE``."""
+    schema = "start BIGINT, counts BINARY"
 
-def _scaled_features(
-    examples: DataFrame, sizes: Sequence[int], ngrams: np.ndarray, ratios: np.ndarray
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTS_SHAPE, np.uint32)
+        for label, texts in _by_label(batches):
+            ngrams, text = _ngrams(texts, sizes)
+            for which in (0, 1):
+                buckets, _ = _distinct(_buckets(np.stack(ngrams), which), text)
+                firsts = np.flatnonzero(run_starts(buckets))
+                n_texts = np.diff(firsts, append=len(buckets))
+                counts[which, label, buckets[firsts]] += n_texts.astype(np.uint32)
+        cuts = np.arange(0, counts.size + 1, _COUNTS_PER_ROW)
+        rows = pa.table({"start": cuts[:-1], "counts": unflatten(counts.ravel(), cuts)})
+        yield from rows.to_batches(max_chunksize=16)
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        counts = flatten(rows["counts"].combine_chunks())[0].view(np.uint32).reshape(len(rows), -1)
+        sums = counts.sum(axis=0, dtype=np.uint32)
+        return pa.table({"start": rows["start"][:1], "counts": [sums.tobytes()]})
+
+    summed = examples.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema)
+    totals = np.zeros(_COUNTS_SHAPE, np.uint32)
+    for start, counts in summed.collect():
+        totals.ravel()[start : start + _COUNTS_PER_ROW] = np.frombuffer(counts, np.uint32)
+    return totals
+
+
+def _log_count_ratios(counts: np.ndarray, shares: np.ndarray, smoothing: float) -> np.ndarray:
+    """Smoothing by the classes' shares draws a rare n-gram to 0, however rare toxic texts are."""
+    clean, toxic = counts.astype(np.float32) / shares + np.float32(smoothing)
+    return np.log(toxic / clean)
+
+
+def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The G statistic against each bucket being independent of the label."""
+    observed = counts.astype(np.float32)
+    expected = np.maximum(observed.sum(axis=0), 1) * shares
+    return 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
+
+
+def _vectors(
+    examples: DataFrame, features: Features, ratios_without: list[np.ndarray]
 ) -> DataFrame:
-    """Each example's ``label`` and, as sparse ``features``, the ratios of the n-grams it has."""
+    """Each example's ``label`` and sparse ``features``: the telling ratios, then the mean of all.
+
+    A text's rare n-grams would give away its label, so that mean is of the ``ratios_without`` one
+    text of its label, as it will be for a text that wasn't counted.
+    """
     schema = StructType().add("label", "integer").add("features", VectorUDT())
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, telling = to_arrow_schema(schema), np.flatnonzero(features.is_telling[0])
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(ngrams, sizes)
-        for batch in batches:
-            for part in (batch[chunk] for chunk in chunks(batch["text"], _MATCHING_BYTES)):
-                found, text = matcher.find(part["text"])
-                by_text = np.argsort(text, kind="stable")
-                indices = found[by_text].astype(np.int32)
-                offsets = np.searchsorted(text[by_text], np.arange(len(part) + 1))
-                vectors = {
-                    "type": np.zeros(len(part), np.int8),
-                    "size": np.full(len(part), len(ngrams), np.int32),
-                    "indices": pa.ListArray.from_arrays(offsets, indices),
-                    "values": pa.ListArray.from_arrays(offsets, ratios[indices]),
-                }
-                columns = [part["label"], pa.record_batch(vectors).to_struct_array()]
-                yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
+        for label, texts in _by_label(batches):
+            text, buckets, means = features.read(texts, ratios_without[label])
+            numbers = np.arange(len(texts) + 1)
+            offsets = np.searchsorted(text, numbers)
+            indices = np.insert(np.searchsorted(telling, buckets), offsets[1:], len(telling))
+            values = np.insert(features.ratios[buckets], offsets[1:], means)
+            vectors = {
+                "type": np.zeros(len(texts), np.int8),
+                "size": np.full(len(texts), len(telling) + 1, np.int32),
+                "indices": pa.ListArray.from_arrays(offsets + numbers, indices),
+                "values": pa.ListArray.from_arrays(offsets + numbers, values),
+            }
+            columns = [np.full(len(texts), label), pa.record_batch(vectors).to_struct_array()]
+            yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
 
     return examples.mapInArrow(vectorize, schema)
 
@@ -210,33 +234,49 @@ def fit_toxicity(
     sizes: Sequence[int] = NGRAM_SIZES,
     smoothing: float = 0.5,
     min_evidence: float = 10.0,
-    max_features: int = 65_536,
     penalty: float = 5.0,
+    toxic_weight: float = 2.0,
     max_iterations: int = 60,
 ) -> ToxicityModel:
     """Learn from every row of ``text`` and ``toxic`` (0 or 1) whose label isn't null.
 
-    The regression is given the ``max_features`` n-grams with the most evidence, and at least
-    ``min_evidence``, of depending on the label. ``penalty`` is a ridge on the summed loss.
+    A bucket is telling from a G statistic of ``min_evidence``, however many reach that. ``penalty``
+    is a ridge on the summed loss, in which a toxic text, being the rarer and costlier case, counts
+    ``toxic_weight`` times.
+
     Repeated rows all count and a null text is empty. Without rows, without both labels or without
     a telling n-gram, every text scores the smoothed share of toxic examples, but at most a tenth,
     so that none is rejected without evidence.
     """
-    sizes = tuple(sizes)
     label = F.col("toxic").cast("boolean").cast("int").alias("label")
     with scratch_space(labelled.sparkSession):
         examples = labelled.select(valid_text_bytes().alias("text"), label).dropna(subset="label")
         examples = materialize(examples)
         n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        counts = _count_ngrams(examples, sizes)
-        ngrams, ratios = _log_count_ratios(counts, smoothing, min_evidence, max_features)
-        if not (0 < n_toxic < n and len(ngrams)):
+        examples = examples.coalesce(n // _COUNTED_PER_TASK + 1)
+        counts = _count_texts(examples, sizes)
+        totals = counts[0].sum(axis=1, keepdims=True) + 1
+        shares = (totals / totals.sum()).astype(np.float32)
+        is_telling = np.array([_evidence(table, shares) >= min_evidence for table in counts])
+        ratios = _log_count_ratios(counts[0], shares, smoothing)
+        features = Features(tuple(sizes), ratios, is_telling)
+        buckets = np.flatnonzero(is_telling[0])
+        if not (0 < n_toxic < n and len(buckets)):
             prior = log(min((n_toxic + 0.1) / (n - n_toxic + 0.9), 1 / 9))
-            return ToxicityModel(sizes, ngrams, ratios, np.zeros(len(ngrams)), prior)
-
-        features = _scaled_features(examples, sizes, ngrams, ratios)
+            return ToxicityModel(features, buckets, np.zeros(len(buckets)), 0.0, prior)
+
+        ratios_without = [
+            _log_count_ratios(np.maximum(counts[0], own) - own, shares, smoothing)
+            for own in np.eye(2, dtype=np.uint32)[..., None]
+        ]
+        vectors = materialize(_vectors(examples, features, ratios_without))
+        vectors = vectors.withColumn("weight", 1 + F.col("label") * (toxic_weight - 1.0))
         # Standardizing would undo the scaling.
         fitted = LogisticRegression(
-            regParam=penalty / n, standardization=False, maxIter=max_iterations
-        ).fit(materialize(features).coalesce(n // _EXAMPLES_PER_TASK + 1))
-    return ToxicityModel(sizes, ngrams, ratios, fitted.coefficients.toArray(), fitted.intercept)
+            regParam=penalty / (n + n_toxic * (toxic_weight - 1)),
+            weightCol="weight",
+            standardization=False,
+            maxIter=max_iterations,
+        ).fit(vectors.coalesce(n // _FITTED_PER_TASK + 1))
+    weights = fitted.coefficients.toArray()
+    return ToxicityModel(features, buckets, weights[:-1], weights[-1], fitted.intercept)

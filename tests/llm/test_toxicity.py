@@ -1,13 +1,14 @@
 """The classifier learns what marks toxic texts, and scores every text."""
 
+import os
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from halfstar.llm.queries import toxicity_scores
-from halfstar.llm.texts import BREAK, word_ngrams
-from halfstar.llm.toxicity import NGRAM_SIZES, ToxicityModel, fit_toxicity, labelled_texts
+from halfstar.llm.toxicity import NGRAM_SIZES, fit_toxicity, labelled_texts
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, rows_of
 from tests.support import assert_same_rows
 
@@ -33,24 +34,64 @@ def test_odd_labels_are_settled_and_their_number_is_bounded(spark):
 def test_features_are_scaled_by_their_log_count_ratios(spark):
     rows = [("ab", 1)] * 30 + [("ab", 0)] * 2 + [("cd", 0)] * 28
     fitted = fit_toxicity(documents(spark, rows, LABELLED), sizes=[2], smoothing=2)
-    assert sorted(fitted.ratios) == pytest.approx(3 * [np.log(1 / 29)] + 3 * [np.log(31 / 3)])
+    expected = 3 * [np.log(1 / 29)] + 3 * [np.log(31 / 3)]
+    assert sorted(fitted.features.ratios[fitted.buckets]) == pytest.approx(expected)
 
 
-def test_a_score_counts_each_known_ngram_once_and_no_other(spark):
+def plain_scores(rows, texts):
+    """The classifier on n-grams as strings, fitted by Newton's method."""
+
     def ngrams_of(text):
-        codes = np.array([BREAK if letter == " " else ord(letter) for letter in f"{text} "])
-        return {value >> 21 for row in word_ngrams(codes, NGRAM_SIZES) for value in row.tolist()}
+        words = [f" {word} " for word in text.lower().split()]
+        return [w[:end][-n:] for w in words for end in range(2, len(w) + 1) for n in NGRAM_SIZES]
+
+    counts = defaultdict(lambda: np.zeros(2))
+    for text, label in rows:
+        for ngram in set(ngrams_of(text)):
+            counts[ngram][label] += 1
+    totals = sum(counts.values()) + 1
+    shares = totals / totals.sum()
+    telling = [
+        ngram
+        for ngram, pair in counts.items()
+        if 2 * sum(n * np.log(n / pair.sum() / shares[i]) for i, n in enumerate(pair) if n) >= 10
+    ]
+
+    def ratio(pair):
+        clean, toxic = pair / shares + 0.5
+        return np.log(toxic / clean)
+
+    def vector(text, own):
+        ngrams = ngrams_of(text)
+        mean = np.mean([ratio(counts[ngram] - own) for ngram in ngrams])
+        return [*(ratio(counts[ngram]) * (ngram in ngrams) for ngram in telling), mean, 1]
+
+    x = np.array([vector(text, np.eye(2)[label]) for text, label in rows])
+    y, weights = np.array([label for _, label in rows]), np.zeros(x.shape[1])
+    ridge, weighted = np.diag([5.0] * (len(weights) - 1) + [0.0]), x.T * (1 + y)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = weighted @ (p - y) + ridge @ weights
+        weights -= np.linalg.solve(weighted * p * (1 - p) @ x + ridge, gradient)
+    return 1 / (1 + np.exp(-np.array([vector(text, 0) for text in texts]) @ weights))
+
+
+def test_the_fit_equals_a_plain_version_in_which_every_ngram_counts(spark):
+    # "grobnik" and "zulp" are insults made up for this test; the second is too rare to be telling.
+    def text(i):
+        return prose(i, 6, "ta ko mi") + " Grobnik" * (i % 4 == 0) + " zulp" * (i % 60 == 7)
+
+    rows = [(text(i), int(i % 4 == 0 and i % 40 > 0 or i % 30 == 7)) for i in range(120)]
+    texts = ["zulp", "unseen", *map(text, range(200, 220))]
+    fitted = fit_toxicity(documents(spark, rows, LABELLED))
+    scored = fitted.transform(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    scores = [row.score for row in scored.collect()]
+    assert scores == pytest.approx(plain_scores(rows, texts), abs=2e-3) and scores[0] != scores[1]
+
 
-    texts = [prose(seed, 50) for seed in range(20)]
-    seen = sorted(ngrams_of(" ".join(texts)))
-    # Half of the model's hashes differ from one in the texts by their last bit alone.
-    known = {*seen[::2], *(ngram ^ 1 for ngram in seen[1::2])}
-    ones = np.ones(len(known))
-    counting = ToxicityModel(NGRAM_SIZES, np.array(sorted(known)), ones, ones / 1000, 0.0)
-    scored = counting.transform(documents(spark, list(enumerate(texts))))
-    margins = np.array([len(ngrams_of(text) & known) / 1000 for text in texts])
-    expected = 1 / (1 + np.exp(-margins))
-    assert_same_rows(scored.select("doc_id", "score"), enumerate(expected.tolist()))
+def test_a_long_text_of_many_different_ngrams_is_not_toxic_by_collisions(spark, model):
+    text = prose(0, 600_000, " ".join(a + b for a in "cdfhjpqvwxyz" for b in "cdfhjpqvwxyz"))
+    assert model.transform(documents(spark, [(1, text)])).first().predicted == 0
 
 
 def test_an_insult_is_found_inflected_and_at_the_end_of_a_long_text(spark, model):
@@ -75,11 +116,13 @@ def test_without_evidence_every_text_gets_a_low_base_rate(spark, rows, score):
     assert fitted.transform(documents(spark, [(1, "fine")])).first().score == pytest.approx(score)
 
 
-def test_held_out_sample_documents_are_classified_well(spark, medium_dir):
-    toxic = dict(rows_of(medium_dir, "labels", "doc_id", "toxic"))
-    scored = toxicity_scores(spark, medium_dir).collect()
+@pytest.mark.parametrize("scale, recall", [("sf0.01", 0.6), ("sf0.1", 0.9)])
+def test_held_out_sample_documents_are_classified_well(spark, scale, recall):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    toxic = dict(rows_of(data_dir, "labels", "doc_id", "toxic"))
+    scored = toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in scored)
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
     held_out = [row for row in scored if row.held_out and row.doc_id in toxic]
     predicted, actual = np.array([(row.predicted, toxic[row.doc_id]) for row in held_out], bool).T
-    assert predicted[actual].mean() >= 0.6 and predicted[~actual].mean() <= 0.03
+    assert predicted[actual].mean() >= recall and predicted[~actual].mean() <= 0.03
