@@ -15,6 +15,8 @@ from halfstar.operators.ordering import last_per_key
 from halfstar.sources.batches import UpsertTable
 from halfstar.workspace import materialize
 
+# Larger chunks than usual, since each looks up its distinct words once.
+_CHUNK_BYTES = 4 * 1024**2
 _DOCUMENT = ["doc_id", "tokenizer_version"]
 _GROUP = ["source", "lang", "tokenizer_version"]
 _GROUP_SCHEMA = "source STRING, lang STRING, tokenizer_version STRING"
@@ -27,7 +29,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = Encoder(tokenizer)
         return lambda texts: [np.diff(encoder.encode(texts)[1])]
 
-    return with_computed(docs, valid_text_bytes(), "n_tokens BIGINT", start)
+    return with_computed(docs, valid_text_bytes(), "n_tokens BIGINT", start, _CHUNK_BYTES)
 
 
 def counted_changes(docs: DataFrame, tokenizers: Mapping[str, str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from halfstar.llm.arrays import flatten, offsets_of, unflatten
@@ -23,7 +24,7 @@ _WORDS_PER_CALL = 256
 _STOPS = b".,;:!?"
 # The bytes with which a white-space character can begin in UTF-8.
 _BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-# How tokenizers that mark word ends and drop white space normalize a text, and what words they find.
+# How tokenizers that mark word ends and drop white space normalize a text and find its words.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -93,6 +94,9 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._ends_a_word = np.zeros(len(self._token_bytes), bool)
+        if suffix := spec["model"].get("end_of_word_suffix"):
+            self._ends_a_word[list(vocabulary.values())] = [t.endswith(suffix) for t in vocabulary]
         special_leads = b"".join(token["content"].encode()[:1] for token in spec["added_tokens"])
         self._takes_a_space = ~_byte_set(_BLANK_LEADS + special_leads)
         self._is_letter = _byte_set(string.ascii_letters.encode())
@@ -128,17 +132,30 @@ class Encoder:
         keys = words.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._remembered.get, keys), object, len(keys))
         new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = self._encode_words(words.take(new)).to_numpy(zero_copy_only=False)
+        encode = self._encode_words if self._keeps_every_byte else self._encode_marked_words
+        ids[new] = encode(words.take(new)).to_numpy(zero_copy_only=False)
         if len(self._remembered) < _REMEMBERED_WORDS:
             self._remembered.update(zip(keys[new], ids[new], strict=True))
         return pa.array(ids, pa.large_binary())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words as one text wherever the pattern will split them again."""
-        if not self._keeps_every_byte:
-            return unflatten(*self._encode_whole(words))
         data, offsets = flatten(words)
         joins = self._sure_splits(data)[offsets[:-1]] & (np.diff(offsets) > 1)
         joins[::_WORDS_PER_CALL] = False
         ids, _ = self._encode_whole(unflatten(data, offsets[np.append(~joins, True)]))
         return unflatten(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_marked_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words of letters alone as one text, and cut its ids at the marked word ends."""
+        is_plain = np.array(pc.match_substring_regex(words.cast(pa.string()), r"^ \pL+\z"))
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        data, offsets = flatten(words.take(plain))
+        cuts = np.append(offsets[:-1:_WORDS_PER_CALL], offsets[-1])
+        ids, _ = self._encode_whole(unflatten(data, cuts))
+        ends = np.flatnonzero(np.append(True, self._ends_a_word[ids]))
+        if len(ends) != len(offsets):
+            # Normalizing turns a few letters into a letter and a mark, which cuts a word in two.
+            return unflatten(*self._encode_whole(words))
+        both = [unflatten(ids, ends), unflatten(*self._encode_whole(words.take(others)))]
+        return pa.concat_arrays(both).take(np.argsort(np.concatenate([plain, others])))

@@ -24,7 +24,8 @@ CHANGE = (
     "doc_id BIGINT, tokenizer_version STRING, source STRING, lang STRING, n_tokens BIGINT, "
     "revision INT"
 )
-FRAGMENTS = [*" \n\t.,!'<1aBé€  　\x1c\x85🙂", " ", "'s", "the", "<|endoftext|>", *"\u0301Σİ"]
+FRAGMENTS = [*" \n\t.,!'<1aBé€  　\x1c\x85🙂", " ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS += [*"\u0301Σİ", " word", " Été"]
 
 
 @cache
@@ -95,8 +96,9 @@ def test_a_batch_counts_once_whether_repeated_or_interrupted(spark, tmp_path, mo
 
 def test_a_stale_revision_changes_nothing_even_after_a_deletion(spark, tmp_path):
     ledger = TokenLedger(spark, str(tmp_path))
-    batches = [[(1, 50, 5), (2, None, 3), (3, 7, 1), (4, 1, 1)], [(1, 20, 2), (2, 9, 2), (3, 9, None)]]
-    for batch_id, batch in enumerate([*batches, [(1, None, 4), (4, 100, 1)]]):
+    batches = [[(1, 50, 5), (2, None, 3), (3, 7, 1), (4, 1, 1)]]
+    batches += [[(1, 20, 2), (2, 9, 2), (3, 9, None)], [(1, None, 4), (4, 100, 1)]]
+    for batch_id, batch in enumerate(batches):
         changes = [(doc_id, "v", "web", "en", *rest) for doc_id, *rest in batch]
         ledger.commit(documents(spark, changes, CHANGE), batch_id)
     assert_same_rows(ledger.totals(), [("web", "en", "v", 3, 157)])
@@ -109,7 +111,8 @@ def test_one_revised_document_reads_one_slot_under_both_tokenizers(spark, tmp_pa
     def commit(rows, revision):
         docs = documents(spark, rows).selectExpr("*", "'web' AS source", "'en' AS lang")
         docs = docs.withColumn("revision", F.lit(revision))
-        ledger.commit(counted_changes(docs, {name: read_tokenizer(name) for name in names}), revision)
+        tokenizers = {name: read_tokenizer(name) for name in names}
+        ledger.commit(counted_changes(docs, tokenizers), revision)
 
     commit(list(texts.items()), 0)
     files = list(tmp_path.glob("counts/**/*.parquet"))
