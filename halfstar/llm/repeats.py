@@ -7,7 +7,7 @@ parts, and only for the suffixes that can have a match:
 1. :mod:`~halfstar.llm.anchors` cuts the texts into *stretches* of windows with the same *anchor*,
    and rules out those whose anchor occurs nowhere else.
 2. The bytes of the other stretches, their *fragments*, are dealt into parts by anchor. An anchor
-   with too many fragments has them dealt window by window instead.
+   whose fragments outweigh an average part has them dealt window by window instead.
 3. Each part's suffixes are sorted by bucket-pointer refinement, and every run of equal windows is
    removed from all documents but its first.
 
@@ -47,18 +47,19 @@ from halfstar.llm.texts import (
     text_key,
     with_fields,
 )
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching, not_matching
 from halfstar.operators.skew import pieces
 from halfstar.workspace import materialize
 
 MIN_BYTES = 50
 PART_BYTES = 1024**2
-CROWDED_FRAGMENTS = 4096
+CROWDED_FRAGMENTS = 16_384
 
 # Fragments are shuffled in this many portions, each of which frees its disk space for the next.
 _PORTIONS = 3
-# Equal fragments aren't sorted, so a part can take this many times more of them.
-_COPIES_FACTOR = 16
+_SETTLED = -1
+# However small the parts are, an anchor with fewer bytes than this is not worth splitting.
+_MIN_CROWDED_BYTES = 16_384
 _SPAN_COLUMNS = ["doc_id", TEXT_KEY, "start", "length"]
 _SPAN_SCHEMA = ", ".join(f"{name} BIGINT" for name in _SPAN_COLUMNS)
 _FRAGMENT_SCHEMA = f"{_SPAN_SCHEMA}, anchor BIGINT, fragment BINARY"
@@ -90,6 +91,13 @@ def _cut_fragments(sources: pa.RecordBatch, stretches: Stretches) -> pa.RecordBa
     return pa.record_batch([*spans, stretches.anchor.view(np.int64), fragments], names)
 
 
+def _by_portion(fragments: DataFrame) -> DataFrame:
+    """Store fragments by their anchor's ``portion``, or as ``_SETTLED`` if they are repeats."""
+    is_open = F.col("fragment").isNotNull()
+    portion = F.when(is_open, F.pmod("anchor", F.lit(_PORTIONS))).otherwise(_SETTLED)
+    return materialize(fragments.withColumn("portion", portion), by=["portion"])
+
+
 def _fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The fragments of all stretches that may hold a repeat."""
 
@@ -105,7 +113,7 @@ def _fragments(texts: DataFrame, min_bytes: int) -> DataFrame:
 
     docs = lookup(texts, shared_stretches(texts, min_bytes), ["doc_id"])
     docs = docs.where(F.col("starts").isNotNull()).withColumn("start", F.lit(0))
-    return materialize(docs.mapInArrow(cut, _FRAGMENT_SCHEMA))
+    return _by_portion(docs.mapInArrow(cut, _FRAGMENT_SCHEMA))
 
 
 def _single_windows(fragments: DataFrame, min_bytes: int) -> DataFrame:
@@ -175,42 +183,41 @@ def _spans_per_text(spans: DataFrame) -> DataFrame:
 
 
 def _sort_in_parts(fragments: DataFrame, parts: int, min_bytes: int) -> DataFrame:
-    # Windows that turned out to be repeats while they were spread may pass through any part.
-    route = F.hash("anchor", F.when(F.col("fragment").isNull(), F.col("doc_id")))
     return (
-        fragments.withColumn("part", F.pmod(route, F.lit(parts)))
+        fragments.withColumn("part", F.pmod(F.hash("anchor"), F.lit(parts)))
         .withColumn("anchor", F.shiftrightunsigned("anchor", 40))
         .groupBy("part")
         .applyInArrow(lambda part: _repeats_in_part(part, min_bytes), _SPAN_SCHEMA)
     )
 
 
+def _spread_crowds(fragments: DataFrame, min_bytes: int, most_bytes: int, limit: int) -> DataFrame:
+    """Replace the fragments of anchors with over ``most_bytes`` or ``limit`` of them by windows."""
+    n, n_bytes = F.count("*").alias("n"), F.sum("length").alias("n_bytes")
+    unsettled = fragments.where(F.col("portion") != _SETTLED)
+    is_crowded = (F.col("n_bytes") > most_bytes) | (F.col("n") > limit)
+    sizes = unsettled.groupBy("anchor").agg(n, n_bytes)
+    crowded = materialize(sizes.where(is_crowded).select("anchor"))
+    if crowded.isEmpty():
+        return fragments
+    windows = _single_windows(matching(unsettled, crowded), min_bytes)
+    windows = _by_portion(_settle_common_windows(windows, min(limit, most_bytes // min_bytes)))
+    settled = fragments.where(F.col("portion") == _SETTLED)
+    return not_matching(unsettled, crowded).union(settled).unionByName(windows)
+
+
 @stored_result
 def _repeated_spans(texts: DataFrame, min_bytes: int, part_bytes: int, limit: int) -> DataFrame:
     """The :func:`_spans_per_text` of all repeats."""
     fragments = _fragments(texts, min_bytes)
-    is_open = F.col("fragment").isNotNull()
     n_bytes = fragments.agg(F.sum("length")).first()[0] or 0
     parts = max(n_bytes // (part_bytes * _PORTIONS), pieces(texts.sparkSession))
-    most_copies = limit * _COPIES_FACTOR
-    variety = F.approx_count_distinct("fragment", rsd=0.25).alias("variety")
-    crowded = materialize(
-        fragments.groupBy("anchor")
-        .agg(variety, F.count("fragment").alias("n"))
-        .where((F.col("variety") > limit) | (F.col("n") > most_copies))
-        .drop("variety")
-    )
-    largest_crowd = crowded.agg(F.max("n")).first()[0]
+    share = max(n_bytes // (parts * _PORTIONS), _MIN_CROWDED_BYTES)
+    fragments = _spread_crowds(fragments, min_bytes, share, limit)
 
-    found = [_spans_per_text(fragments.where(~is_open))]
+    found = [_spans_per_text(fragments.where(F.col("portion") == _SETTLED))]
     for number in range(_PORTIONS):
-        portion = fragments.where(is_open & (F.pmod("anchor", F.lit(_PORTIONS)) == number))
-        if largest_crowd:
-            marked = lookup(portion, crowded, ["anchor"])
-            windows = _single_windows(marked.where("n IS NOT NULL"), min_bytes)
-            if largest_crowd > most_copies:
-                windows = _settle_common_windows(windows, limit)
-            portion = marked.where("n IS NULL").drop("n").unionByName(windows)
+        portion = fragments.where(F.col("portion") == number).drop("portion")
         found.append(materialize(_spans_per_text(_sort_in_parts(portion, parts, min_bytes))))
     all_spans = F.flatten(F.collect_list("spans")).alias("spans")
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", TEXT_KEY).agg(all_spans)
@@ -245,8 +252,9 @@ def remove_repeats(
     ``whole_characters``, a character that would lose only some of its bytes stays. The last two
     arguments size the tasks' work and don't affect the result.
 
-    A null text is empty. Rows with equal ids take nothing from each other, and rows with a null id
-    neither take nor lose anything. Every row is returned, with columns of those two names replaced.
+    A null text is empty, and a long one is searched in full. Rows with equal ids take nothing from
+    each other, and rows with a null id neither take nor lose anything. Every row is returned, with
+    columns of those two names replaced, so no rows give no rows.
     """
     if min_bytes < 8:
         raise ValueError(f"Expected repeats of at least 8 bytes, not {min_bytes}")

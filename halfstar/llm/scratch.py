@@ -11,7 +11,11 @@ from halfstar.workspace import intermediate_tables, materialize
 
 # A task holds a batch several times over outside the heap, and Spark's default size is 64 MB.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
-_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LITTLE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A table with a few folders is then written without sorting, which could spill.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
 def _set_if_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
@@ -35,7 +39,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     It runs with ``SMALL_BATCHES``. The session's own settings come first and are left as they were.
     """
-    borrowed = _set_if_unset(spark, SMALL_BATCHES | _SHUFFLE_CLEANUP)
+    borrowed = _set_if_unset(spark, SMALL_BATCHES | _LITTLE_DISK)
     try:
         with intermediate_tables():
             yield

@@ -75,20 +75,33 @@ def test_crowded_anchors_and_small_parts_change_nothing(spark, length, nothing_i
     assert_removes_repeats(spark, rows, length, part_bytes=1000, crowded_fragments=3)
 
 
-def test_no_part_gets_all_copies_of_a_much_repeated_row(spark, monkeypatch):
-    sort_in_parts, rows_per_anchor = repeats._sort_in_parts, []
+@pytest.fixture
+def rows_per_anchor(monkeypatch):
+    """How many fragments each anchor sends to its part."""
+    sort_in_parts, counts = repeats._sort_in_parts, []
 
     def sort_and_count(fragments, *options):
-        rows_per_anchor.extend(n for _, n in fragments.groupBy("anchor").count().collect())
+        counts.extend(n for _, n in fragments.groupBy("anchor").count().collect())
         return sort_in_parts(fragments, *options)
 
     monkeypatch.setattr(repeats, "_sort_in_parts", sort_and_count)
+    return counts
+
+
+def test_no_part_gets_all_copies_of_a_much_repeated_row(spark, rows_per_anchor):
     passage = prose(1, 20)
     rows = [(1, passage), (2, f"Quote: {passage}")] * 100 + [(3, passage[5:70]), (4, prose(4, 20))]
     assert_removes_repeats(spark, rows, 50, crowded_fragments=1)
     assert 0 < max(rows_per_anchor) <= 16
 
 
+def test_a_common_line_is_split_once_it_outweighs_a_part(spark, rows_per_anchor):
+    line = "This line stands in every single document."
+    rows = [(i, f"{prose(i, 6)} {line} {prose(-i - 1, 6)[::-1]}") for i in range(1500)]
+    assert_removes_repeats(spark, rows, 50)
+    assert 0 < max(rows_per_anchor) < 350
+
+
 def test_anchors_that_bypass_their_bucket_lose_no_repeat(spark, monkeypatch):
     monkeypatch.setattr(anchors, "CHUNK_BYTES", 1)
     monkeypatch.setattr(anchors, "_ANCHORS_PER_BUCKET", 2)
