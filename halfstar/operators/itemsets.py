@@ -4,10 +4,10 @@ Movies are numbered as *items* from the least to the most liked, and a set only
 items, so a blockbuster's fans start no search. A frequent set is a ``prefix`` and a last ``item``.
 A user's *list* under a prefix has the items that complete a frequent set which the user likes.
 
-No table of pairs is ever shuffled. The *tails* of the lists, in arrays of bounded length, go to the
-set that they may extend, and only what is frequent leaves there. A shared account's list isn't even
-sent: each set *defers* its fans with the longest lists, too few to make an extension frequent on
-their own, and merely looks up in their lists the extensions that its other fans propose.
+Counting shuffles no table of pairs. The *tails* of the lists, in arrays of bounded length, go to
+the set that they may extend, and only what is frequent leaves there. A shared account's list isn't
+even sent: each set *defers* its fans with the longest lists, too few to make an extension frequent
+on their own, and merely looks up in their lists the extensions that its other fans propose.
 """
 
 from functools import reduce
@@ -63,6 +63,17 @@ def _as_sets(extensions: DataFrame, column: str) -> DataFrame:
     return extensions.select(prefix.alias("prefix"), F.col("next").alias("item"), column)
 
 
+def _promising(tails: DataFrame, sets: DataFrame, frequent: DataFrame, few: int) -> DataFrame:
+    """The tails of the sets with frequent extensions, cut down to those if they are ``few``."""
+    known = F.when(F.count("*") <= few, F.collect_list("next")).alias("known")
+    extended = materialize(frequent.groupBy(*_SET).agg(known).join(sets, _SET))
+    return (
+        lookup(tails, extended, _SET, "n_users")
+        .dropna(subset="n_users")
+        .withColumn("tail", F.coalesce(F.array_intersect("known", "tail"), "tail"))
+    )
+
+
 def _next_level(
     sets: DataFrame, fans: DataFrame, min_users: int, block_items: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -87,11 +98,8 @@ def _next_level(
     totals = counted.union(_count(confirmed)).groupBy(*_EXTENSION)
     totals = totals.agg(F.sum("n_users").alias("n_users"))
     frequent = materialize(totals.where(F.col("n_users") >= min_users))
-    known = frequent.groupBy(*_SET).agg(F.collect_list("next").alias("known"))
-    known = materialize(known.join(sets, _SET))
-    useful = lookup(tails, known, _SET, "n_users")
-    useful = useful.withColumn("tail", F.array_intersect("known", "tail"))
-    next_fans = _extensions(useful).union(matching(confirmed, frequent.select(*_EXTENSION)))
+    liked = _extensions(_promising(tails, sets, frequent, block_items)).union(confirmed)
+    next_fans = lookup(liked, frequent, _EXTENSION, "n_users").dropna(subset="n_users")
     return _as_sets(frequent, "n_users"), _as_sets(next_fans, "user_id")
 
 
