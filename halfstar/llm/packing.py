@@ -167,7 +167,8 @@ def pack_documents(
 ) -> DataFrame:
     """The rows of :func:`cut_pieces`, with ``sequence_id`` and ``offset`` in place of ``copy``.
 
-    A null or empty text is just ``end_id``. Every row is packed, whether or not its id is null or
+    A null or empty text is just ``end_id``, and a very long one gives as many pieces as it takes.
+    Every row is packed, whether or not its id is null or
     repeated. Columns other than ``doc_id`` and ``text`` are ignored; no rows give no pieces.
     Only the lengths go to the tasks that pack; the places are then joined to the stored ids.
     """

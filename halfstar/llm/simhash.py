@@ -150,8 +150,9 @@ def near_duplicate_groups(
 
     That is the smallest id reachable in steps of at most ``max_distance`` bits, or null if only
     null ids are. Equal fingerprints are searched once, so copies cost nothing. Texts that are null
-    or have no words are copies of each other. Repeated rows are repeated in the result, columns
-    other than ``doc_id`` and ``text`` are ignored, and no rows give no rows.
+    or have no words are copies of each other, and long ones count in full. Repeated rows are
+    repeated in the result, columns other than ``doc_id`` and ``text`` are ignored, and no rows give
+    no rows.
     """
     marked = with_fingerprints(docs.select("doc_id", "text"), shingle_words)
     marked = materialize(marked.select("doc_id", text_key(), "fingerprint"))

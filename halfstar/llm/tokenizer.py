@@ -147,7 +147,7 @@ class Encoder:
         return unflatten(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _encode_marked_words(self, words: pa.Array) -> pa.Array:
-        """Encode the words of letters alone as one text, and cut its ids at the marked word ends."""
+        """Encode the words of letters alone as one text, and cut its ids at the word ends."""
         is_plain = np.array(pc.match_substring_regex(words.cast(pa.string()), r"^ \pL+\z"))
         plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         data, offsets = flatten(words.take(plain))
