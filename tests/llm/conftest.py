@@ -3,6 +3,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_THE_LIBRARY = """
@@ -20,7 +21,9 @@ def tasks_bring_their_code():
 
     def dump_and_record(serializer, command):
         content = dumps(serializer, command)
-        commands.add(content)
+        # A large command is followed by the handle of its own broadcast.
+        if not isinstance(command, Broadcast):
+            commands.add(content)
         return content
 
     with pytest.MonkeyPatch.context() as patch:
