@@ -6,6 +6,8 @@ its crowded vectors are counted exactly, in bounded tiles within their group, an
 pairs.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,7 @@ from halfstar.llm.scratch import stored_result
 from halfstar.operators.joins import lookup, matching
 from halfstar.operators.ordering import running_sums
 from halfstar.operators.skew import fair_share
+from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
 
 THRESHOLD = 0.98
@@ -26,6 +29,7 @@ WINDOW = 512
 MIN_PASSES = 16
 MISS_PROBABILITY = 0.01
 
+_MIN_BLOCK = 128
 _GROUP = ["space", "component_id"]
 
 
@@ -47,7 +51,7 @@ def _listed_links(findings: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _crowd_tiles(members: DataFrame, points: DataFrame, block_size: int) -> DataFrame:
+def _crowd_tiles(members: DataFrame, points: DataFrame, max_block: int) -> DataFrame:
     """The groups with a crowd in blocks, paired wherever one of the two has crowded vectors."""
     crowds = materialize(members.where("is_crowded").select(*_GROUP).distinct())
     marks = {"all": F.lit(1), "crowded": F.col("is_crowded").cast("int")}
@@ -55,6 +59,9 @@ def _crowd_tiles(members: DataFrame, points: DataFrame, block_size: int) -> Data
     order = [F.desc("is_crowded"), "node"]
     placed = running_sums(members, _GROUP, order, list(marks), least_rows=fair_share(members))
 
+    # Blocks are as large as still gives every partition a tile.
+    even_block = members.count() // isqrt(2 * shuffle_partitions(members.sparkSession))
+    block_size = min(max(even_block, _MIN_BLOCK), max_block)
     block = whole_quotient(F.col("all_before"), block_size)
     last, last_crowded = (whole_quotient(F.col(f"{name}_total") - 1, block_size) for name in marks)
     others = F.sequence(F.lit(0), F.when(block <= last_crowded, last).otherwise(last_crowded))

@@ -15,6 +15,7 @@ hold. Its links are reported only as a spanning forest, for the caller to count
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -53,10 +54,99 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products
 
 
+def _near_any(vectors: np.ndarray, n_earlier: int, threshold: float) -> np.ndarray:
+    """The rows that may link with another, not both earlier ones, going by single precision."""
+    units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    rounding = (units.shape[1] + 4) * np.finfo(np.float32).eps
+    is_near = units[n_earlier:] @ units.T >= threshold - rounding
+    np.fill_diagonal(is_near[:, n_earlier:], False)
+    later = np.flatnonzero(is_near.any(axis=1)) + n_earlier
+    return np.union1d(later, np.flatnonzero(is_near.any(axis=0)))
+
+
 def _findings(a: np.ndarray, b: np.ndarray, kind: int) -> np.ndarray:
     return np.stack([np.minimum(a, b), np.maximum(a, b), np.full(len(a), kind)])
 
 
+def _probes(points: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Some of the points, each turned in a random direction as far as a link reaches."""
+
+    def turned(vector: np.ndarray, ticket: int) -> np.ndarray:
+        vector /= np.linalg.norm(vector)
+        aside = np.random.default_rng(abs(ticket)).normal(size=len(vector))
+        aside -= vector * (vector @ aside)
+        sine = np.sqrt(1 - threshold**2)
+        return threshold * vector + sine * aside / (np.linalg.norm(aside) or 1)
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def partners(embeddings: pa.Array, tickets: pa.Array) -> pa.Array:
+        vectors = (as_matrix(embeddings[i : i + 1])[0] for i in range(len(embeddings)))
+        return pa.array(map(turned, vectors, tickets.to_pylist()), pa.list_(pa.float64()))
+
+    ticket = F.xxhash64(F.lit(seed), "space", "embedding")
+    partner = partners("embedding", ticket).cast(points.schema["embedding"].dataType)
+    return materialize(points.orderBy(ticket).limit(PROBES).withColumn("embedding", partner))
+
+
+def _with_keys(points: DataFrame, numbers: range, seed: int) -> DataFrame:
+    """Each point once for each of these passes, with its ``key`` there."""
+
+    @F.arrow_udf("ARRAY<BINARY>")
+    def keys_of(embeddings: pa.Array) -> pa.Array:
+        dimensions = embeddings.value_lengths().to_numpy()
+        keys = np.empty((len(embeddings), len(numbers), _KEY_BYTES), np.uint8)
+        for size in np.unique(dimensions):
+            vectors = as_matrix(embeddings.filter(dimensions == size))
+            for i, number in enumerate(numbers):
+                rng = np.random.default_rng([seed, number])
+                sides = vectors @ rng.normal(size=(size, 8 * _KEY_BYTES)) > 0
+                keys[dimensions == size, i] = np.packbits(sides, axis=1)
+        flat = unflatten(keys.ravel(), np.arange(0, keys.size + 1, _KEY_BYTES))
+        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(numbers)), flat)
+
+    keyed = points.withColumn("keys", keys_of("embedding"))
+    return keyed.select(*points.columns, F.posexplode_outer("keys").alias("pass", "key"))
+
+
+def _compare(rows: pa.RecordBatch, n_earlier: int, threshold: float, window: int) -> np.ndarray:
+    """The findings of comparing each row after the first ``n_earlier`` with all before it."""
+    nodes, is_probe = rows["node"].to_numpy(), rows["is_probe"].to_numpy(zero_copy_only=False)
+    vectors = as_matrix(rows["embedding"])
+    near = _near_any(vectors, n_earlier, threshold)
+    near = near[~is_probe[near]]
+    later = near[near >= n_earlier]
+    i, j = np.nonzero(cosines(vectors[later], vectors[near]) >= threshold)
+    pairs = np.stack([later[i], near[j]])[:, later[i] > near[j]]
+    is_crowded = 8 * np.bincount(pairs.ravel(), minlength=len(rows)) >= window
+    in_crowd = is_crowded[pairs].any(axis=0)
+    members, roots = stars(*pairs[:, in_crowd])
+    probed = np.intersect1d(nodes[is_probe], nodes[~is_probe], assume_unique=True)
+    found = [
+        _findings(*nodes[pairs[:, ~in_crowd]], LINKED),
+        _findings(nodes[members], nodes[roots], CONNECTED),
+        _findings(nodes[is_crowded], nodes[is_crowded], CROWDED),
+        _findings(probed, probed, PROBED),
+    ]
+    return np.concatenate(found, axis=1)
+
+
+def _slide(
+    batches: Iterator[pa.RecordBatch], threshold: float, window: int
+) -> Iterator[pa.RecordBatch]:
+    """Move along a task's sorted rows, holding no more than two windows of them."""
+    current = earlier = None
+    for batch in batches:
+        spaces = batch["space"].dictionary_encode().indices.to_numpy()
+        opens = run_starts(batch["pass"].to_numpy()) | run_starts(spaces)
+        opens[::window] = True
+        for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
+            block, sort = batch[start:end], (batch["pass"][start], batch["space"][start])
+            rows = pa.concat_batches([earlier, block]) if sort == current else block
+            found = _compare(rows, len(rows) - len(block), threshold, window)
+            yield pa.record_batch(list(found), ["a", "b", "kind"])
+            current, earlier = sort, rows[-window:]
+
+
 @dataclass(frozen=True)
 class Passes:
     """Passes that look for cosines of ``threshold`` within ``window`` places."""
@@ -65,87 +155,17 @@ class Passes:
     window: int
     seed: int
 
-    def _probes(self, points: DataFrame) -> DataFrame:
-        """Some of the points, each turned in a random direction as far as a link reaches."""
-
-        def turned(vector: np.ndarray, ticket: int) -> np.ndarray:
-            vector /= np.linalg.norm(vector)
-            aside = np.random.default_rng(abs(ticket)).normal(size=len(vector))
-            aside -= vector * (vector @ aside)
-            sine = np.sqrt(1 - self.threshold**2)
-            return self.threshold * vector + sine * aside / (np.linalg.norm(aside) or 1)
-
-        @F.arrow_udf("ARRAY<DOUBLE>")
-        def partners(embeddings: pa.Array, tickets: pa.Array) -> pa.Array:
-            vectors = (as_matrix(embeddings[i : i + 1])[0] for i in range(len(embeddings)))
-            return pa.array(map(turned, vectors, tickets.to_pylist()), pa.list_(pa.float64()))
-
-        ticket = F.xxhash64(F.lit(self.seed), "space", "embedding")
-        partner = partners("embedding", ticket).cast(points.schema["embedding"].dataType)
-        return materialize(points.orderBy(ticket).limit(PROBES).withColumn("embedding", partner))
-
-    def _with_keys(self, points: DataFrame, numbers: range) -> DataFrame:
-        """Each point once for each of these passes, with its ``key`` there."""
-
-        @F.arrow_udf("ARRAY<BINARY>")
-        def keys_of(embeddings: pa.Array) -> pa.Array:
-            dimensions = embeddings.value_lengths().to_numpy()
-            keys = np.empty((len(embeddings), len(numbers), _KEY_BYTES), np.uint8)
-            for size in np.unique(dimensions):
-                vectors = as_matrix(embeddings.filter(dimensions == size))
-                for i, number in enumerate(numbers):
-                    rng = np.random.default_rng([self.seed, number])
-                    sides = vectors @ rng.normal(size=(size, 8 * _KEY_BYTES)) > 0
-                    keys[dimensions == size, i] = np.packbits(sides, axis=1)
-            flat = unflatten(keys.ravel(), np.arange(0, keys.size + 1, _KEY_BYTES))
-            return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(numbers)), flat)
-
-        keyed = points.withColumn("keys", keys_of("embedding"))
-        return keyed.select(*points.columns, F.posexplode_outer("keys").alias("pass", "key"))
-
-    def _compare(self, rows: pa.RecordBatch, n_earlier: int) -> np.ndarray:
-        """The findings of comparing each row after the first ``n_earlier`` with all before it."""
-        nodes, is_probe = rows["node"].to_numpy(), rows["is_probe"].to_numpy(zero_copy_only=False)
-        vectors = as_matrix(rows["embedding"])
-        i, j = np.nonzero(cosines(vectors[n_earlier:], vectors) >= self.threshold)
-        pairs = np.stack([i + n_earlier, j])
-        pairs = pairs[:, (pairs[0] > pairs[1]) & ~is_probe[pairs].any(axis=0)]
-        is_crowded = 8 * np.bincount(pairs.ravel(), minlength=len(rows)) >= self.window
-        in_crowd = is_crowded[pairs].any(axis=0)
-        members, roots = stars(*pairs[:, in_crowd])
-        probed = np.intersect1d(nodes[is_probe], nodes[~is_probe], assume_unique=True)
-        found = [
-            _findings(*nodes[pairs[:, ~in_crowd]], LINKED),
-            _findings(nodes[members], nodes[roots], CONNECTED),
-            _findings(nodes[is_crowded], nodes[is_crowded], CROWDED),
-            _findings(probed, probed, PROBED),
-        ]
-        return np.concatenate(found, axis=1)
-
-    def _slide(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Move along a task's sorted rows, holding no more than two windows of them."""
-        current = earlier = None
-        for batch in batches:
-            spaces = batch["space"].dictionary_encode().indices.to_numpy()
-            opens = run_starts(batch["pass"].to_numpy()) | run_starts(spaces)
-            opens[:: self.window] = True
-            for start, end in pairwise([*np.flatnonzero(opens), len(batch)]):
-                block, sort = batch[start:end], (batch["pass"][start], batch["space"][start])
-                rows = pa.concat_batches([earlier, block]) if sort == current else block
-                found = self._compare(rows, len(rows) - len(block))
-                yield pa.record_batch(list(found), ["a", "b", "kind"])
-                current, earlier = sort, rows[-self.window :]
-
     def sweep(self, points: DataFrame, numbers: range) -> DataFrame:
         """The findings of the passes with these numbers, which share one sort."""
         # No window spans two tasks, so there are only as many as keeps such losses rare.
         most_tasks = points.count() * len(numbers) // (_MIN_WINDOWS_PER_TASK * self.window) + 1
+        slide = partial(_slide, threshold=self.threshold, window=self.window)
         return (
-            self._with_keys(points, numbers)
+            _with_keys(points, numbers, self.seed)
             .repartitionByRange(min(shuffle_partitions(points.sparkSession), most_tasks), *_ORDER)
             .sortWithinPartitions(*_ORDER)
             .drop("key")
-            .mapInArrow(self._slide, _FINDING_SCHEMA)
+            .mapInArrow(slide, _FINDING_SCHEMA)
         )
 
     def search(
@@ -157,7 +177,7 @@ class Passes:
         whose vectors have one length, are compared.
         """
         points = points.select("node", "space", "embedding", F.lit(False).alias("is_probe"))
-        probes = self._probes(points).withColumn("is_probe", F.lit(True))
+        probes = _probes(points, self.threshold, self.seed).withColumn("is_probe", F.lit(True))
         state, findings = LoopState(), None
         for done in count(passes_at_once, passes_at_once):
             new = self.sweep(points.unionByName(probes), range(done - passes_at_once, done))
