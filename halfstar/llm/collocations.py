@@ -8,6 +8,7 @@ from halfstar.llm.phrase_counts import count_phrases
 from halfstar.llm.scratch import stored_result
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import with_position
+from halfstar.operators.skew import fair_share
 from halfstar.workspace import materialize
 
 MAX_WORDS = 3
@@ -48,7 +49,7 @@ def _unabsorbed(phrases: DataFrame, max_words: int, percent: int) -> DataFrame:
 
 
 def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each phrase with the ``score`` and counts of its lowest-scoring cut; of several, the first."""
+    """Each phrase with the ``score`` and counts of its first lowest-scoring cut."""
     size, cut = F.size("words"), F.col("cut")
     rows = cuts = (
         phrases.withColumn("cut", F.explode(F.sequence(F.lit(1), size - 1)))
@@ -91,6 +92,7 @@ def find_collocations(
 
 def best_collocations(collocations: DataFrame, per_language: int) -> DataFrame:
     """Each language's best, with their ``rank`` from 1 by score, count and the phrase's bytes."""
-    placed = with_position(collocations, ["lang"], [F.desc("score"), F.desc("count"), "phrase"])
+    order = [F.desc("score"), F.desc("count"), "phrase"]
+    placed = with_position(collocations, ["lang"], order, least_rows=fair_share(collocations))
     ranked = placed.select(*collocations.columns, (F.col("position") + 1).alias("rank"))
     return ranked.where(F.col("rank") <= per_language)
