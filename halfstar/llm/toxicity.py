@@ -164,7 +164,7 @@ def _count_texts(examples: DataFrame, sizes: Sequence[int]) -> np.ndarray:
 
     summed = examples.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema)
     totals = np.zeros(_COUNTS_SHAPE, np.uint32)
-    for start, counts in summed.collect():
+    for start, counts in materialize(summed).toLocalIterator():
         totals.ravel()[start : start + _COUNTS_PER_ROW] = np.frombuffer(counts, np.uint32)
     return totals
 
@@ -182,9 +182,26 @@ def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
 
 
-def _vectors(
-    examples: DataFrame, features: Features, ratios_without: list[np.ndarray]
-) -> DataFrame:
+def _features(
+    counts: np.ndarray, sizes: Sequence[int], smoothing: float, min_evidence: float
+) -> tuple[Features, np.ndarray]:
+    """The features, and per label the ratios as they would be without one text of that label."""
+    totals = counts[0].sum(axis=1, keepdims=True) + 1
+    shares = (totals / totals.sum()).astype(np.float32)
+    is_telling, ratios = np.empty((2, _BUCKETS), bool), np.empty((3, _BUCKETS), np.float32)
+    left_out = np.array([[0, 0], [1, 0], [0, 1]], np.uint32)[..., None]
+    # A slice at a time, which keeps the temporary arrays small.
+    for start in range(0, _BUCKETS, _COUNTS_PER_ROW):
+        some = slice(start, start + _COUNTS_PER_ROW)
+        first, second = counts[..., some]
+        is_telling[:, some] = [_evidence(each, shares) >= min_evidence for each in (first, second)]
+        ratios[:, some] = [
+            _log_count_ratios(np.maximum(first, own) - own, shares, smoothing) for own in left_out
+        ]
+    return Features(tuple(sizes), ratios[0].copy(), is_telling), ratios[1:]
+
+
+def _vectors(examples: DataFrame, features: Features, ratios_without: np.ndarray) -> DataFrame:
     """Each example's ``label`` and sparse ``features``: the telling ratios, then the mean of all.
 
     A text's rare n-grams would give away its label, so that mean is of the ``ratios_without`` one
@@ -254,21 +271,14 @@ def fit_toxicity(
         examples = materialize(examples)
         n, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         examples = examples.coalesce(n // _COUNTED_PER_TASK + 1)
-        counts = _count_texts(examples, sizes)
-        totals = counts[0].sum(axis=1, keepdims=True) + 1
-        shares = (totals / totals.sum()).astype(np.float32)
-        is_telling = np.array([_evidence(table, shares) >= min_evidence for table in counts])
-        ratios = _log_count_ratios(counts[0], shares, smoothing)
-        features = Features(tuple(sizes), ratios, is_telling)
-        buckets = np.flatnonzero(is_telling[0])
+        features, ratios_without = _features(
+            _count_texts(examples, sizes), sizes, smoothing, min_evidence
+        )
+        buckets = np.flatnonzero(features.is_telling[0])
         if not (0 < n_toxic < n and len(buckets)):
             prior = log(min((n_toxic + 0.1) / (n - n_toxic + 0.9), 1 / 9))
             return ToxicityModel(features, buckets, np.zeros(len(buckets)), 0.0, prior)
 
-        ratios_without = [
-            _log_count_ratios(np.maximum(counts[0], own) - own, shares, smoothing)
-            for own in np.eye(2, dtype=np.uint32)[..., None]
-        ]
         vectors = materialize(_vectors(examples, features, ratios_without))
         vectors = vectors.withColumn("weight", 1 + F.col("label") * (toxic_weight - 1.0))
         # Standardizing would undo the scaling.
