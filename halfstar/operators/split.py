@@ -1,9 +1,9 @@
 """Splitting ratings into training and validation data. No operator loses or doubles a row."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from math import ceil
+from math import ceil, floor, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ VALIDATION = "validation"
 
 # Leading hexadecimal digits of a row's lot that make up its bucket: 4096 buckets per stratum.
 _BUCKET_DIGITS = 3
+_BUCKETS = 16**_BUCKET_DIGITS
+# The rows that a guess at the held buckets may store in excess, as a share of those that are held.
+_LEAST_SPARE, _MOST_SPARE = 0.02, 0.05
+# By so many standard deviations must chance go against such a guess for it to fall short.
+_DEVIATIONS = 4
 
 
 def dataset(is_validation: Column) -> Column:
@@ -48,13 +53,15 @@ def _exact(share: Fraction | float) -> Fraction:
     return Fraction(share).limit_denominator()
 
 
-def _stratum(ratings: DataFrame) -> Column:
-    """The number of a rating's right-closed interval between the distinct quartiles."""
+def _strata(ratings: DataFrame) -> tuple[Column, dict[int, int]]:
+    """A rating's right-closed interval between the distinct quartiles, and the rows of each."""
     counts = ratings.groupBy(F.lit("rating").alias("column"), F.col("rating").alias("value"))
     counts = materialize(counts.agg(F.count("*").alias("n")))
     quartiles = exact_quantiles(counts, ["column"], QUARTILES).drop("column").first() or ()
     inner_cuts = sorted(set(quartiles))[1:-1]
-    return sum(((F.col("rating") > cut).cast("int") for cut in inner_cuts), F.lit(0))
+    stratum = sum(((F.col("rating") > cut).cast("int") for cut in inner_cuts), F.lit(0))
+    placed = counts.withColumnRenamed("value", "rating").withColumn("stratum", stratum)
+    return stratum, dict(placed.groupBy("stratum").sum("n").collect())
 
 
 def _lot(seed: int) -> Column:
@@ -66,23 +73,61 @@ def _lot(seed: int) -> Column:
     return F.md5(F.concat_ws("|", F.lit(seed), "user_id", "movie_id", as_text, "ts"))
 
 
-def _draw_limits(drawn: DataFrame, share: Fraction) -> tuple[Column, Column]:
-    """For a row's stratum: the bucket in which its quota runs out, and what is left by then."""
+def _bucket_sizes(drawn: DataFrame) -> dict[int, dict[str, int]]:
+    """The rows per stratum and bucket: at most four times 4096 numbers for data of any size."""
     sizes = defaultdict(dict)
-    # At most four strata times 4096 buckets, whatever the size of the data.
     for stratum, bucket, n in drawn.groupBy("stratum", "_bucket").count().collect():
         sizes[stratum][bucket] = n
-    last_bucket, remainder = F.lit(""), F.lit(0)
+    return dict(sizes)
+
+
+def _by_stratum(values: Mapping[int, int | str], default: int | str) -> Column:
+    own = [F.when(F.col("stratum") == stratum, value) for stratum, value in values.items()]
+    return F.coalesce(*own, F.lit(default))
+
+
+def _draw_limits(
+    sizes: Mapping[int, Mapping[str, int]], quotas: Mapping[int, int]
+) -> tuple[Column, Column]:
+    """For a row's stratum: the bucket in which its quota runs out, and what is left by then."""
+    last_buckets, remainders = {}, dict(quotas)
     for stratum, buckets in sizes.items():
-        quota = ceil(sum(buckets.values()) * share)
         for bucket in sorted(buckets):
-            if buckets[bucket] >= quota:
+            if buckets[bucket] >= remainders[stratum]:
+                last_buckets[stratum] = bucket
                 break
-            quota -= buckets[bucket]
-        in_stratum = F.col("stratum") == stratum
-        last_bucket = F.when(in_stratum, bucket).otherwise(last_bucket)
-        remainder = F.when(in_stratum, quota).otherwise(remainder)
-    return last_bucket, remainder
+            remainders[stratum] -= buckets[bucket]
+    return _by_stratum(last_buckets, ""), _by_stratum(remainders, 0)
+
+
+def _likely_reach(n_rows: Mapping[int, int], quotas: Mapping[int, int]) -> Column | None:
+    """The bucket by which uniform lots fill a stratum's quota; None if too few rows tell that."""
+    reach, all_spare = {}, 0
+    for stratum, quota in quotas.items():
+        spare = max(_LEAST_SPARE * quota, _DEVIATIONS * (sqrt(quota) + _DEVIATIONS))
+        bucket = min(floor((quota + spare) / n_rows[stratum] * _BUCKETS), _BUCKETS - 1)
+        reach[stratum] = f"{bucket:0{_BUCKET_DIGITS}x}"
+        all_spare += spare
+    return _by_stratum(reach, "") if all_spare < _MOST_SPARE * sum(quotas.values()) else None
+
+
+def _lowest_buckets(
+    drawn: DataFrame, n_rows: Mapping[int, int], share: Fraction
+) -> tuple[DataFrame, Column, Column]:
+    """A stored table with every bucket that has held rows, and the :func:`_draw_limits`.
+
+    In a large table those buckets are guessed, and only they are counted, which saves drawing all
+    lots once more. Every bucket is counted if a flood of equal rows makes the guess fall short.
+    """
+    bucket, quotas = F.col("_bucket"), {stratum: ceil(n * share) for stratum, n in n_rows.items()}
+    reach = _likely_reach(n_rows, quotas)
+    if reach is not None:
+        low = materialize(drawn.where(bucket <= reach))
+        sizes = _bucket_sizes(low)
+        if all(sum(sizes.get(stratum, {}).values()) >= n for stratum, n in quotas.items()):
+            return low, *_draw_limits(sizes, quotas)
+    last_bucket, remainder = _draw_limits(_bucket_sizes(drawn), quotas)
+    return materialize(drawn.where(bucket <= last_bucket)), last_bucket, remainder
 
 
 def stratified_holdout(
@@ -92,16 +137,16 @@ def stratified_holdout(
 
     Strata are the ranges between the rating quartiles, and the rows with the lowest lots are held.
     Counting lots per bucket decides all buckets but one per stratum, so only about one row in 4096
-    is ever sorted. The table is neither shuffled nor copied: only the buckets with held rows are
+    is ever sorted. The table is neither shuffled nor copied: little more than the held rows is
     stored, and the others are read from ``ratings`` again, so pass a stored table or a cheap view.
     """
     share = _exact(share)
+    stratum, n_rows = _strata(ratings)
     bucket = F.substring(_lot(seed), 1, _BUCKET_DIGITS)
-    drawn = ratings.withColumns({"stratum": _stratum(ratings), "_bucket": bucket})
-    last_bucket, remainder = _draw_limits(drawn, share)
+    drawn = ratings.withColumns({"stratum": stratum, "_bucket": bucket})
+    low, last_bucket, remainder = _lowest_buckets(drawn, n_rows, share)
 
     bucket = F.col("_bucket")
-    low = materialize(drawn.where(bucket <= last_bucket))
     contested = low.where(bucket == last_bucket).withColumn("_lot", _lot(seed))
     contested = with_position(contested, ["stratum"], ["_lot", "rating"])
 

@@ -1,15 +1,18 @@
 """The skew-proof building blocks give what their naive versions give, and do spread the work."""
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
+from math import ceil
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import AdditiveModel, Effect
+from halfstar.operators import split as splitting
 from halfstar.operators.cooccurrence import (
     TILE_WORK,
     Ranking,
@@ -176,6 +179,32 @@ def test_the_holdout_follows_the_seed_and_not_the_partitioning(spark):
     assert len(held(ratings, share=Fraction(1, 2))) == 101
 
 
+def held_by_sorting(rows, share):
+    cuts = np.unique(np.quantile([row[2] for row in rows], list(QUARTILES.values())))[1:-1]
+    strata = defaultdict(list)
+    for row in rows:
+        lot = hashlib.md5(b"1|%d|%d|%d|%d" % (*row[:2], 2 * row[2], row[3])).hexdigest()
+        strata[np.searchsorted(cuts, row[2])].append((lot, row))
+    return [row for lots in strata.values() for _, row in sorted(lots)[: ceil(len(lots) * share)]]
+
+
+@pytest.mark.parametrize(
+    "share, n_copies, counts_all", [(0, 0, [True]), (0.25, 0, [False]), (0.25, 2000, [False, True])]
+)
+def test_all_buckets_are_counted_only_without_a_good_guess(
+    spark, monkeypatch, share, n_copies, counts_all
+):
+    rows = [(user, user % 7, 1.0 + user % 5, user) for user in range(4000)]
+    rows += [(2, 2, 5.0, 2)] * n_copies
+    counted, count = [], splitting._bucket_sizes
+    monkeypatch.setattr(splitting, "_bucket_sizes", lambda of: counted.append(of) or count(of))
+    monkeypatch.setattr(splitting, "_MOST_SPARE", 1)
+    tagged = stratified_holdout(materialize(table(spark, "ratings", rows)), share).collect()
+    assert sorted(row[:4] for row in tagged) == sorted(rows)
+    assert sorted(row[:4] for row in tagged if row.held) == sorted(held_by_sorting(rows, share))
+    assert [each.count() == len(rows) for each in counted] == counts_all
+
+
 def test_coverage_is_tested_once_and_per_key(spark):
     rows = [(1, 1, False), (2, 2, False), (1, 2, True), (3, 1, True), (3, 2, True), (1, 3, True)]
     tagged = literal_table(spark, rows, "user_id BIGINT, movie_id BIGINT, held BOOLEAN")
