@@ -14,13 +14,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from halfstar.functions.numeric import double, finite_or_null, sum_or_zero
 from halfstar.functions.sqltext import sql_array, sql_double
 from halfstar.models.additive import AdditiveModel, Effect, key_name
+from halfstar.models.grid_pass import grid_sums
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import is_broadcastable, lookup
-from halfstar.operators.skew import aggregate_wide, hot_keys
+from halfstar.operators.skew import aggregate_wide, hot_keys, salt_counts
 from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import materialize
 
@@ -144,31 +146,27 @@ class _Unexplained:
     penalties: tuple[float, ...]
     residuals: list[str]
 
-    def _explained(self, stage: Stage) -> list[str]:
-        """Per penalty, the SQL for what an attached stage explains of a cell."""
-        return [f"n * {stage.effect_sql(*choice)}" for choice in enumerate(self.penalties)]
-
-    def minus(self, stage: Stage, is_partial: bool = False) -> "_Unexplained":
-        """What ``stage`` leaves. A partial one leaves the cells of other values as they are."""
+    def minus(self, stage: Stage) -> "_Unexplained":
+        """What ``stage`` leaves."""
         residuals = [
-            f"{residual} - zeroifnull({explained})" if is_partial else f"{residual} - {explained}"
-            for residual, explained in zip(self.residuals, self._explained(stage), strict=True)
+            f"{self.residuals[slot]} - n * {stage.effect_sql(slot, penalty)}"
+            for slot, penalty in enumerate(self.penalties)
         ]
         return replace(self, cells=stage.attach(self.cells), residuals=residuals)
 
-    def _sums(self, columns: Sequence[str], *more: Column) -> DataFrame:
+    def _sums(self, columns: Sequence[str]) -> DataFrame:
         sums = sql_array(f"sum({residual})" for residual in self.residuals).alias("residual")
-        return self.cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums, *more)
+        return self.cells.groupBy(*columns).agg(F.sum("n").alias("n"), sums)
 
-    def _wide_sums(self, columns: Sequence[str], hot: Column | None, *more: Column) -> DataFrame:
+    def _wide_sums(self, columns: Sequence[str], hot: Column | None) -> DataFrame:
         def aggregate(cells: DataFrame) -> DataFrame:
-            return replace(self, cells=cells)._sums(columns, *more)
+            return replace(self, cells=cells)._sums(columns)
 
         return aggregate_wide(self.cells, columns, hot, aggregate)
 
     def _of_sums(self, sums: DataFrame) -> "_Unexplained":
         slots = [f"residual[{slot}]" for slot in range(len(self.penalties))]
-        return replace(self, cells=materialize(sums), residuals=slots)
+        return replace(self, cells=sums, residuals=slots)
 
     def is_wide(self, columns: Sequence[str]) -> bool:
         """Whether the cells are cheaper to shuffle than their partial sums per value."""
@@ -181,36 +179,30 @@ class _Unexplained:
         return materialize(self._sums(columns))
 
     def rolled_up(self, columns: Sequence[str]) -> "_Unexplained":
-        return self._of_sums(self._sums(columns))
+        return self._of_sums(materialize(self._sums(columns)))
+
+    def suits_one_pass(self, columns: Sequence[str], later: Sequence[str]) -> bool:
+        """Whether ``columns`` is one id with wide sums, and only plain categories follow it."""
+        are_plain = all(isinstance(self.cells.schema[name].dataType, AtomicType) for name in later)
+        is_last_id = len(columns) == 1 and bool(later) and not _has_id(later)
+        return self.is_wide(columns) and is_last_id and are_plain
 
     def fit_and_roll_up(
-        self, columns: tuple[str, ...], later: Sequence[str], training: DataFrame
+        self, first: Stage, key: str, later: Sequence[str]
     ) -> tuple[Stage, "_Unexplained"]:
-        """The stage of ``columns`` and what it leaves per value of ``later``, for one shuffle.
+        """The stage of the id ``key`` after the ``first``, and what both leave by ``later``.
 
-        Joining the stage back would shuffle the cells again. Instead each value lists its cells
-        beside its sums, and its effect is taken off their totals from there. Hot values, whose
-        lists would be too long, are few enough to be looked up.
+        The cells are read and shuffled once, and nothing is stored for a single one.
         """
-        hot = hot_keys(training, columns)
-        cell = F.struct(*later, "n")
-        listed = F.collect_list(cell if hot is None else F.when(~hot, cell)).alias("cells")
-        sums = materialize(self._wide_sums(columns, hot, listed))
-        stage = Stage(columns, sums.drop("cells"))
-
-        # As in a lookup, a null id matches no effect and so leaves no residual.
-        has_ids = F.expr(" AND ".join(f"{c} IS NOT NULL" for c in columns if c in ID_COLUMNS))
-        residual = F.when(has_ids, F.col("residual"))
-        left = replace(self, cells=self.cells.withColumn("residual", residual))
-        if hot is not None:
-            left = left.minus(Stage(columns, materialize(stage.table.where(hot))), is_partial=True)
-
-        own = [F.col(name).alias(f"{name}_{stage.name}") for name in ("n", "residual")]
-        deducted = [f"-{explained}" for explained in self._explained(stage)]
-        cells = sums.where(has_ids).select(*own, F.inline("cells"))
-        deductions = replace(self, cells=cells, residuals=deducted)._sums(later)
-        deductions = deductions.withColumn("n", F.lit(0))
-        return stage, self._of_sums(left._sums(later).unionByName(deductions))
+        attached = F.col(f"n_{first.name}"), F.col(f"residual_{first.name}")
+        salts = salt_counts(self.cells, [key])
+        sums = grid_sums(first.attach(self.cells), attached, key, later, self.penalties, salts)
+        if sums.open.isEmpty():
+            return Stage((key,), sums.fitted), self._of_sums(sums.left)
+        unfinished = self._of_sums(sums.open)
+        rest = Stage((key,), materialize(unfinished._sums([key])))
+        left = sums.left.unionByName(unfinished.minus(rest).rolled_up(later).cells)
+        return Stage((key,), sums.fitted.unionByName(rest.table)), self._of_sums(left)
 
 
 def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> PenaltyPath:
@@ -225,6 +217,11 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
     stages, unapplied, is_rolled_up = list(path.stages), path.stages, False
     for index, key in enumerate(keys):
         columns, later = _columns(key), _all_columns(keys[index + 1 :])
+        if len(stages) == 1 and left.suits_one_pass(columns, later):
+            stage, left = left.fit_and_roll_up(*stages, *columns, later)
+            stages.append(stage)
+            unapplied, is_rolled_up = [], True
+            continue
         left = reduce(_Unexplained.minus, unapplied, left)
         if later and not is_rolled_up:
             remaining = _all_columns(keys[index:])
@@ -233,13 +230,8 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
             elif not all(is_broadcastable(stage.table) for stage in unapplied):
                 # The lookup was a shuffle join, which each later key would otherwise repeat.
                 left = replace(left, cells=materialize(left.cells))
-        if later and not _has_id(later) and left.is_wide(columns):
-            stage, left = left.fit_and_roll_up(columns, later, totals)
-            unapplied, is_rolled_up = [], True
-        else:
-            stage = Stage(columns, left.sum_by(columns, totals))
-            unapplied = [stage]
-        stages.append(stage)
+        stages.append(Stage(columns, left.sum_by(columns, totals)))
+        unapplied = stages[-1:]
     return replace(path, stages=tuple(stages))
 
 

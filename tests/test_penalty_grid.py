@@ -2,22 +2,30 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 
+from halfstar.models import grid_pass
 from halfstar.models.fitting import MOVIE_CHAIN, fit, fit_path
 from halfstar.models.tuning import PENALTY_GRID
 from halfstar.operators.skew import HOT_KEY_ROWS, hot_keys
 from tests.support import assert_same_rows, settings
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
-@pytest.mark.parametrize("hot_rows", [50, 50_000])
-def test_effects_after_a_user_with_a_third_of_the_rows(spark, hot_rows):
+
+@pytest.mark.parametrize("hot_rows, chunk_rows", [(50, 1000), (50_000, 1000), (50_000, 8)])
+def test_effects_after_a_user_with_a_third_of_the_rows(spark, monkeypatch, hot_rows, chunk_rows):
+    monkeypatch.setattr(grid_pass, "CHUNK_ROWS", chunk_rows)
     random = np.random.default_rng(0)
     rows = pd.DataFrame(random.integers(1, [20, 60, 5, 4], (600, 4)), columns=list(MOVIE_CHAIN))
     rows.loc[::3, "user_id"] = 0
     rows["rating"] = random.integers(1, 11, len(rows)) / 2
     train = spark.createDataFrame(rows)
-    with settings(spark, {HOT_KEY_ROWS: str(hot_rows)}):
+    with settings(spark, {HOT_KEY_ROWS: str(hot_rows), BATCH_ROWS: "5"}):
         assert (hot_keys(train, ["user_id"]) is not None) == (hot_rows < len(rows))
         path = fit_path(train, MOVIE_CHAIN, PENALTY_GRID)
 
@@ -38,3 +46,34 @@ def test_null_keys_are_treated_as_under_a_single_penalty(spark):
     keys = train.columns[:-1]
     from_grid, alone = fit_path(train, keys, PENALTY_GRID).at(2.0), fit(train, keys, 2.0)
     assert_same_rows(from_grid.effects[-1].table, alone.effects[-1].table)
+
+
+def test_rows_without_a_movie_count_but_leave_no_residual(spark):
+    rows = [(1, 1, "a", 5.0), (None, 1, "a", 1.0), (None, 2, "b", 2.0), (2, 0, None, 4.5)]
+    rows += [(1, 0, "a", 3.0), (2, None, "c", 0.5)]
+    train = spark.createDataFrame(rows, "movie_id BIGINT, user_id INT, site STRING, rating DOUBLE")
+    keys = train.columns[:-1]
+    from_grid, alone = fit_path(train, keys, PENALTY_GRID).at(2.0), fit(train, keys, 2.0)
+    for found, expected in zip(from_grid.effects, alone.effects, strict=True):
+        assert_same_rows(found.table, expected.table)
+
+
+def test_nothing_is_stored_for_a_single_rating(spark, written_tables, nothing_is_small):
+    columns = [f"id % {n} AS {key}" for n, key in zip((7, 101, 3, 2), MOVIE_CHAIN, strict=True)]
+    train = spark.range(0, 50_000, 1, 2).selectExpr(*columns, "id % 11 / 2 AS rating")
+    fit_path(train, MOVIE_CHAIN, PENALTY_GRID)
+    assert max(len(rows) for _, rows in written_tables) <= 101 + 8 * 3 * 2
+    assert max(rows.nbytes for _, rows in written_tables) < 2 * 50_000
+
+
+@examples(deadline=None)
+@given(st.lists(st.integers(0, 6), max_size=40), st.integers(1, 5), st.integers(1, 9))
+def test_chunks_are_bounded_and_mark_every_id_that_they_cut(ids, batch_rows, chunk_rows):
+    batches = pa.table({"id": pa.array(sorted(ids), pa.int64())}).to_batches(batch_rows)
+    chunks = grid_pass._chunks(iter(batches), "id", chunk_rows)
+    chunks = [(rows["id"].to_pylist(), was_cut) for rows, was_cut in chunks]
+    assert [each for chunk, _ in chunks for each in chunk] == sorted(ids)
+    for chunk, was_cut in chunks:
+        assert len(chunk) <= chunk_rows + 2 * batch_rows
+        incomplete = {each for each in chunk if chunk.count(each) < ids.count(each)}
+        assert incomplete <= set(chunk[:was_cut])

@@ -75,10 +75,10 @@ def test_the_split_does_not_shuffle_the_table(spark, small_dir):
     assert "hashpartitioning" not in executed_plan(splitting.coverage_split(spark, small_dir))
 
 
-def test_the_whole_penalty_grid_takes_three_passes(spark, small_dir, written_plans):
+def test_the_whole_penalty_grid_takes_two_passes(spark, small_dir, written_plans):
     modelling.lambda_sweep(spark, small_dir)
     scans_ratings = re.compile(r"ReadSchema: struct<[^>]*rating:double")
-    assert len(list(filter(scans_ratings.search, written_plans))) == 3
+    assert len(list(filter(scans_ratings.search, written_plans))) == 2
 
 
 def test_the_penalty_grid_shuffles_the_ratings_once(spark, medium_dir, written_plans):
