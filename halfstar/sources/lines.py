@@ -16,6 +16,11 @@ TEXT_ORDER = ("file_name", "line_id")
 RATING_FIELDS = ("user_id", "movie_id", "rating", "ts")
 STATUSES = ("good", "blank", "rejected")
 
+# What nearly every rating line looks like: four bare numbers, of which none can overflow.
+_USUAL_LINE = SEPARATOR.join(
+    [r"\A[0-9]{1,18}+", "[0-9]{1,18}+", r"[0-9](?:\.[0-9]++)?+", r"[0-9]{1,18}+\z"]
+)
+
 
 def read_text_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The lines of a text file, or of those at any depth of a folder whose names match.
@@ -44,29 +49,37 @@ def _first_fault() -> Column:
     )
 
 
+def _usual_field(at: int) -> Column:
+    """A field of a usual line, which needs no pattern to cut it and no trimming."""
+    return F.substring_index(F.substring_index("line", SEPARATOR, at + 1), SEPARATOR, -1)
+
+
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed fields, a ``status`` from ``STATUSES`` and a rejected line's ``reason``.
 
     A good line has exactly four fields, with ``NA`` allowed for the rating and the time. Only a
-    rejected line keeps its text.
+    rejected line keeps its text. One match accepts a usual line as a whole; only the others are
+    trimmed and checked field by field.
     """
+    is_usual = F.col("_is_usual")
     texts = {f"_{name}": unpadded(F.get("_fields", at)) for at, name in enumerate(RATING_FIELDS)}
-    values = {
-        "user_id": as_integer(F.col("_user_id")),
-        "movie_id": as_integer(F.col("_movie_id")),
-        "rating": as_decimal(F.col("_rating")),
-        "ts": as_integer(F.col("_ts")),
-    }
+    values = {}
+    for at, name in enumerate(RATING_FIELDS):
+        kind, read = ("double", as_decimal) if name == "rating" else ("bigint", as_integer)
+        usual = F.when(is_usual, _usual_field(at).try_cast(kind))
+        values[name] = usual.otherwise(read(F.col(f"_{name}")))
+    fields = F.split("line", SEPARATOR, len(RATING_FIELDS) + 1)
     status = (
         F.when(F.col("reason").isNotNull(), "rejected")
         .when(F.col("user_id").isNotNull(), "good")
         .otherwise("blank")
     )
     return (
-        lines.withColumn("_fields", F.split("line", SEPARATOR, len(RATING_FIELDS) + 1))
+        lines.withColumn("_is_usual", F.col("line").rlike(_USUAL_LINE))
+        .withColumn("_fields", F.when(~is_usual, fields))
         .withColumns(texts)
         .withColumns(values)
-        .withColumn("reason", F.when(unpadded("line") != "", _first_fault()))
+        .withColumn("reason", F.when(~is_usual & (unpadded("line") != ""), _first_fault()))
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         # Filters can't be pushed below a generator, where each would parse the line over again.
         .withColumn("status", F.explode(F.array(status)))

@@ -67,6 +67,18 @@ def test_a_rating_line_is_rejected_for_its_first_fault(spark):
     assert [(row.status, row.reason) for row in classified] == list(verdicts.values())
 
 
+def test_lines_on_either_side_of_the_usual_form_are_read_alike(spark):
+    longest = 10**18 - 1
+    expected = {
+        f"{longest}::007::4.50::0": (longest, 7, 4.5, 0),
+        f"{longest + 1}::7::4::{2**63 - 1}": (longest + 1, 7, 4.0, 2**63 - 1),
+        "1::2::10.5::-4": (1, 2, 10.5, -4),
+    }
+    refused = ["1::2::3.::4", "1::2::3::4\n", "1:::2::3::4", "1::2::3::4::", "1::2::٣::4"]
+    parsed = parse_ratings(lines(spark, *expected, *refused))
+    assert_same_rows(parsed.drop("line_id"), expected.values())
+
+
 def test_movie_lines_keep_quotes_and_extra_separators(spark):
     parsed = parse_movies(lines(spark, "4::A::B::C", "5::Only", ' 6::"Q" x, y:: Z', "x", "", None))
     expected = [(4, "A", "B::C"), (5, "Only", ""), (6, '"Q" x, y', " Z")] + [(None, "", "")] * 2
@@ -211,7 +223,7 @@ def test_executors_need_no_copy_of_the_package(spark, awkward_dir, monkeypatch):
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", record)
     searches = ("similar_movies", "factor_movie_neighbours", "dense_core")
-    for name in ("read_archive_lines", "bootstrap_rmse_interval", *searches):
+    for name in ("read_archive_lines", "bootstrap_rmse_interval", "lambda_sweep", *searches):
         QUERIES[name](spark, awkward_dir)
     without_package = (
         "import pickle, sys; sys.modules['halfstar'] = None; "
