@@ -94,7 +94,8 @@ def _values_one_bit_apart(values: DataFrame) -> DataFrame:
     has_one = value.bitwiseAND(wildcard) != 0
     with_zero = variants.where(~has_one).select(*signature, "n_cells")
     with_one = variants.where(has_one).select(*signature, F.col("n_cells").alias("other_cells"))
-    return with_zero.join(with_one, ["mask", "wildcard", "value"]).select(
+    # Spark sizes exploded rows as if each had stayed one, and would broadcast all the variants.
+    return with_zero.join(with_one.hint("merge"), ["mask", "wildcard", "value"]).select(
         "mask", "value", "n_cells", value.bitwiseOR(wildcard).alias("other"), "other_cells"
     )
 

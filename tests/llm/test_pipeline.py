@@ -66,3 +66,11 @@ def test_each_stage_removes_its_own_cases(spark, planted_dir):
 def test_every_stage_takes_an_empty_table(spark, planted_dir):
     docs = documents(spark, [], DOCUMENT).select(*COLUMNS["documents"])
     assert all(stage(spark, docs, planted_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_near_duplicates_are_found_without_a_broadcast_of_variants(spark, written_tables):
+    docs = spark.createDataFrame([(i, text(i // 2), "xx", "web", 0) for i in range(10)], DOCUMENT)
+    assert corpus_pipeline.keep_one_per_group(spark, docs, "").count() == 5
+    steps = [step for plan, _ in written_tables for step in plan.splitlines()]
+    joins = [step for step in steps if "Join" in step and "wildcard" in step]
+    assert joins and not any("Broadcast" in join for join in joins)
