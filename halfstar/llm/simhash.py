@@ -130,7 +130,8 @@ def fingerprint_links(
     cells = _cells(fingerprints, max_distance, cell_size)
     values = cells.select("mask", "value", "n_cells").distinct()
     shared = cells.where("size(members) > 1 OR n_cells > 1").select(*values.columns).distinct()
-    cells = cells.drop("n_cells")
+    # The cells hold every fingerprint, and take many times their stored size as a hash table.
+    cells = cells.drop("n_cells").hint("merge")
     tiles = (
         _values_one_bit_apart(values)
         .union(shared.select("*", "value", "n_cells"))

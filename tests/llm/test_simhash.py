@@ -11,7 +11,7 @@ from halfstar.llm.queries import simhash_groups
 from halfstar.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from halfstar.sources.tables import literal_table
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, rows_of, smallest_reachable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 
 def plain_fingerprint(text):
@@ -75,3 +75,10 @@ def test_the_sample_documents(spark, small_dir):
     groups = plain_groups(rows_of(small_dir, "documents", "doc_id", "text"))
     expected = [(doc_id, f"{fingerprint:016x}", first) for doc_id, fingerprint, first in groups]
     assert_same_rows(simhash_groups(spark, small_dir), expected)
+
+
+def test_the_search_broadcasts_neither_variants_nor_cells(spark):
+    table = literal_table(spark, [[value] for value in range(100)], "fingerprint BIGINT")
+    links = fingerprint_links(table)
+    assert links.collect()
+    assert "BroadcastExchange" not in executed_plan(links)
