@@ -270,3 +270,23 @@ def test_nearest_by_cosine_equals_comparing_all_pairs(spark):
         expected += [(key, at + 1, other, -gap) for at, (gap, other) in enumerate(others[:4])]
     assert_same_rows(nearest_by_cosine(given, "key", "v", 3, k=4, cell_size=8), expected)
     assert_same_rows(nearest_by_cosine(given.toDF("id", "v"), "id", "v", 3, k=4), expected)
+
+
+def test_more_products_of_the_same_entries_take_no_more_tiles(spark):
+    cells = [(key, item, 1.0 + key * item % 7) for key in range(8) for item in range(500)]
+    given, ranking, bands = literal_table(spark, cells, CELL), Ranking(10, 5, 100), 4
+    in_slices = tile_pairs(given, 5, ranking, tile_work=5_000).collect()
+    assert len(in_slices) == 500 * 10 * bands
+    assert_same_rows(in_slices, tile_pairs(given, 5, ranking))
+
+
+def test_lists_stay_whole_across_small_batches(spark):
+    rng = random.Random(0)
+    lists = [range(40)] * 3 + [{0, *rng.sample(range(40), 3)} for _ in range(400)]
+    cells = [(key, item, rng.random()) for key, items in enumerate(lists) for item in items]
+    counts = Counter(pair for items in lists for pair in combinations(sorted(items), 2))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    found = co_occurrences(literal_table(session, cells, CELL), 5, tile_work=100)
+    expected = [(*pair, n) for pair, n in counts.items() if n >= 5]
+    assert_same_rows(found.select("item_a", "item_b", "n_common"), expected)
