@@ -39,7 +39,7 @@ def fit_audiences(
     """Each user's ``audience``, and each movie's ``chances`` with one slot per audience."""
     slots = range(audiences)
     per_audience = F.array(*[F.count_if(F.col("audience") == slot) for slot in slots])
-    likelihoods = F.array(*[F.sum(F.log(F.col("chances")[slot])) for slot in slots])
+    fit = F.array(*[F.sum(F.log(F.col("chances")[slot])) for slot in slots]).alias("fit")
     likeliest = (F.array_position("fit", F.array_max("fit")) - 1).cast("int")
 
     user_state, movie_state = LoopState(), LoopState()
@@ -50,12 +50,8 @@ def fit_audiences(
                 F.count("*").alias("n"), per_audience.alias("links")
             )
             movies = _chances(movie_state.advance(counts), audiences)
-            users = user_state.advance(
-                graph.attach(movies, "movie_id")
-                .groupBy("user_id")
-                .agg(likelihoods.alias("fit"))
-                .select("user_id", likeliest.alias("audience"))
-            )
+            fits = graph.gather(graph.attach(movies, "movie_id"), "user_id", fit)
+            users = user_state.advance(fits.select("user_id", likeliest.alias("audience")))
             assigned = graph.attach(users, "user_id")
     return users, movies
 

@@ -19,7 +19,7 @@ from halfstar.models.fitting import USUAL_PENALTY, fit
 from halfstar.operators.features import pair_totals, within_range
 from halfstar.operators.graph import OTHER_END, RatingGraph
 from halfstar.operators.joins import lookup
-from halfstar.workspace import LoopState
+from halfstar.workspace import LoopState, materialize
 
 _NOISE_STEPS = 1 << 20
 
@@ -44,8 +44,8 @@ class FactorSettings:
             for slot in range(self.rank)
         )
 
-    def equations(self, edges: DataFrame, key: str, mu: float | None) -> DataFrame:
-        """Per ``key``: its ratings ``n``, and the ``gram`` and ``moment`` of its normal equations.
+    def sums(self, mu: float | None) -> list[Column]:
+        """Aggregates of an id's edges: ``n``, and the ``gram`` and ``moment`` of its equations.
 
         An edge has its ratings' ``n`` and ``total``, and the other end's ``bias`` and ``factors``.
         """
@@ -55,15 +55,16 @@ class FactorSettings:
             f"{x} * {y} + {ridge}" if x == y != features[0] else f"{x} * {y}"
             for x, y in combinations_with_replacement(features, 2)
         ]
-        return (
-            edges.withColumn("target", F.col("total") - F.col("n") * (double(mu) + F.col("bias")))
-            .groupBy(key)
-            .agg(
-                F.sum("n").alias("n"),
-                sql_array(f"sum(n * ({product}))" for product in products).alias("gram"),
-                sql_array(f"sum(target * {x})" for x in features).alias("moment"),
-            )
-        )
+        target = F.col("total") - F.col("n") * (double(mu) + F.col("bias"))
+        return [
+            F.sum("n").alias("n"),
+            sql_array(f"sum(n * ({product}))" for product in products).alias("gram"),
+            F.array(*[F.sum(target * F.expr(x)) for x in features]).alias("moment"),
+        ]
+
+    def equations(self, edges: DataFrame, key: str, mu: float | None) -> DataFrame:
+        """Per ``key``, the :meth:`sums` that make up its normal equations."""
+        return edges.groupBy(key).agg(*self.sums(mu))
 
     def add_up(self, equations: DataFrame, key: str) -> DataFrame:
         """Merge several rows of equations per ``key`` into one."""
@@ -123,15 +124,17 @@ def fit_factors(
     movies = start.table("movie_id").withColumns(
         {"bias": F.col("effect"), "factors": settings.starting_factors("movie_id")}
     )
-    user_state, movie_state = LoopState(), LoopState()
+    movie_state = LoopState()
     with RatingGraph(pair_totals(train)) as graph:
 
         def refit(key: str, others: DataFrame) -> DataFrame:
             edges = graph.attach(parameters(others, OTHER_END[key]), OTHER_END[key])
-            return settings.solve(settings.equations(edges, key, start.mu))
+            return settings.solve(graph.gather(edges, key, *settings.sums(start.mu)))
 
         for rounds_left in reversed(range(settings.rounds)):
             unwanted = [] if keep_equations and not rounds_left else ["gram", "moment"]
-            users = user_state.advance(refit("user_id", movies).drop(*unwanted))
+            users = refit("user_id", movies).drop(*unwanted)
+            if not rounds_left:
+                users = materialize(users)
             movies = movie_state.advance(refit("movie_id", users).drop(*unwanted))
     return FactorModel(start.mu, settings.rank, users, movies)

@@ -6,39 +6,98 @@ every round's result is stored, so a lost executor costs at most that round.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import RepeatedLookup, lookup
+from halfstar.operators.joins import (
+    BLOCK,
+    RepeatedLookup,
+    is_broadcastable,
+    lookup,
+    lookup_in_blocks,
+)
+from halfstar.operators.skew import SALT, salt_counts, salt_table
+from halfstar.session import shuffle_partitions
 from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import LoopState, materialize
 
 OTHER_END = {"user_id": "movie_id", "movie_id": "user_id"}
 
+# A movie travels to every block that has one of its edges, so blocks are few and large.
+BLOCK_EDGES = 1 << 24
+
 
 class RatingGraph:
-    """Stored ``edges``, one per user and movie, to which per-node tables are attached repeatedly.
+    """``edges``, one per user and movie, to which per-node tables are attached repeatedly.
+
+    The edges are dealt into blocks of whole users once, and are cached there. From then on a user's
+    sums need no shuffle, and a movie's row and sums travel once per block that has it, however many
+    edges it has there. Only a hot user's edges are spread over several blocks. A lost block is
+    rebuilt from the store.
 
     Use it in a ``with`` block, and store whatever has to outlive the block.
     """
 
-    def __init__(self, edges: DataFrame):
-        # In this order a task sees whole users, so their partial sums reduce to one row each.
-        # Ranges still cut a prolific user's edges.
-        by_user = edges.repartitionByRange(*ID_COLUMNS).sortWithinPartitions(*ID_COLUMNS)
-        self.edges = materialize(by_user)
-        self._lookups = {key: RepeatedLookup(self.edges, key) for key in ID_COLUMNS}
+    def __init__(self, edges: DataFrame, block_edges: int = BLOCK_EDGES):
+        spark, stored = edges.sparkSession, materialize(edges)
+        busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        self._blocks = max(busy, stored.count() // block_edges + 1)
+        salts = salt_counts(stored, ["user_id"])
+        self._is_hot = None if salts is None else salts > 1
+        self._salts = F.lit(1) if salts is None else F.least(salts, F.lit(self._blocks))
+        dealt = stored.withColumn(BLOCK, self._block(F.pmod(F.hash("movie_id"), self._salts)))
+        self.edges = _cached_in_order(dealt.repartitionById(self._blocks, BLOCK), "user_id")
+        self._by_movie: DataFrame | None = None
+        self._routes: RepeatedLookup | None = None
+
+    def _block(self, salt: Column) -> Column:
+        return F.pmod(F.hash(F.col("user_id").cast("string")) % self._blocks + salt, self._blocks)
 
     def attach(self, nodes: DataFrame, key: str) -> DataFrame:
-        """The edges with the columns of their ``key`` end in ``nodes``, or nulls."""
-        return self._lookups[key].attach(nodes)
+        """The edges with the columns of their ``key`` end in ``nodes``, or nulls.
+
+        Movies should be a stored table. Users are read once, so they needn't be.
+        """
+        if key == "user_id":
+            users = salt_table(nodes, self._salts).withColumn(BLOCK, self._block(F.col(SALT)))
+            # The size of a table that isn't stored is a guess, too rough to broadcast it on.
+            return lookup_in_blocks(self.edges, users.drop(SALT).hint("merge"), [key], self._blocks)
+        if is_broadcastable(nodes):
+            return lookup(self.edges, nodes, [key])
+        if self._routes is None:
+            self._by_movie = _cached_in_order(self.edges, key)
+            routes = self.edges.select(key, BLOCK).distinct().groupBy(key)
+            routes = materialize(routes.agg(F.collect_list(BLOCK).alias(BLOCK)))
+            self._routes = RepeatedLookup(routes, key)
+        movies = self._routes.attach(nodes).withColumn(BLOCK, F.explode(BLOCK))
+        return lookup_in_blocks(self._by_movie, movies.hint("merge"), [key], self._blocks)
+
+    def gather(self, edges: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+        """The ``aggregates`` per ``key`` of this graph's edges, with whatever was attached."""
+        if key == "movie_id":
+            return edges.groupBy(key).agg(*aggregates)
+        ordinary = edges if self._is_hot is None else edges.where(~self._is_hot)
+        users = ordinary.groupBy(key, BLOCK).agg(*aggregates).drop(BLOCK)
+        if self._is_hot is None:
+            return users
+        return users.unionByName(edges.where(self._is_hot).groupBy(key).agg(*aggregates))
 
     def __enter__(self) -> "RatingGraph":
         return self
 
     def __exit__(self, *_) -> None:
-        for repeated in self._lookups.values():
-            repeated.close()
+        if self._routes is not None:
+            self._routes.close()
+        if self._by_movie is not None:
+            self._by_movie.unpersist()
+        self.edges.unpersist()
+
+
+def _cached_in_order(edges: DataFrame, key: str) -> DataFrame:
+    cached = edges.sortWithinPartitions(key, BLOCK).persist()
+    # The planner learns a cache's partitioning only once it is filled.
+    cached.count()
+    return cached
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -44,3 +44,14 @@ def test_the_tiles_shuffle_is_freed_once_they_are_stored(spark, plans_of, monkey
     monkeypatch.setattr(writers, "parquet", note_and_write)
     plans_of("similar_movies")
     assert seen == ["true"] and spark.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_online_factors",
+    ],
+)
+def test_rounds_sum_each_user_where_their_ratings_lie(plans_of, name):
+    sums = r"HashAggregate\(keys=\[user_id#\d+L, _block#\d+\].*"
+    assert re.search(rf"{sums}\n.*{sums}partial_", plans_of(name))
