@@ -50,6 +50,7 @@ def test_the_tiles_shuffle_is_freed_once_they_are_stored(spark, plans_of, monkey
     "name",
     [
         "stream_online_factors",
+        "factor_model_predictions",
     ],
 )
 def test_rounds_sum_each_user_where_their_ratings_lie(plans_of, name):
