@@ -1,6 +1,7 @@
 """Experiments that refit the additive model to see what its parts are worth."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from math import sqrt
 
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import rmse
 from halfstar.functions.numeric import comparable
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import Key, extend_path, fit, fit_path, row_totals
+from halfstar.models.fitting import Key, fit, fit_path, row_totals
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import lookup, matching, not_matching
 from halfstar.operators.ordering import running_sums
 from halfstar.operators.skew import SALT, salt_counts, salt_rows, salt_table
 from halfstar.session import concurrently
-from halfstar.sources.tables import literal_table
+from halfstar.sources.tables import ID_COLUMNS, literal_table
 from halfstar.workspace import materialize
 
 # Only stray times give an account more years than this.
@@ -70,22 +71,28 @@ def stepwise_errors(
 def ablation(train: DataFrame, probe: DataFrame, keys: Sequence[str], penalty: float) -> DataFrame:
     """Training and probe error of the full model (``none``) and of a refit without each key.
 
-    A refit keeps the stages before the key that it leaves out, as those would not change.
+    A refit keeps the stages before the key that it leaves out, as those would not change. The refits
+    that keep every id also share one lookup of those ids for the probe rows.
     """
     spark = train.sparkSession
     full, variance = concurrently(
         spark, lambda: fit_path(train, keys, [penalty]), lambda: _variance(train)
     )
+    shared = max((index + 1 for index, key in enumerate(keys) if key in ID_COLUMNS), default=0)
+    with_ids = materialize(full.at(penalty).truncated(shared).attach(probe))
 
     def measure(index: int, left_out: str) -> tuple:
-        later = keys[index + 1 :]
         if index:
-            path = extend_path(full.truncated(index), row_totals(train, keys), later)
+            path = full.without(index, row_totals(train, keys))
         else:
-            path = fit_path(train, later, [penalty])
+            path = fit_path(train, keys[1:], [penalty])
         model = path.at(penalty)
+        if index < shared or not shared:
+            attached = model.attach(probe)
+        else:
+            attached = replace(model, effects=model.effects[shared:]).attach(with_ids)
         _, train_rmse = _training_progress(model, variance)[-1]
-        return left_out, train_rmse, model.transform(probe, fallback=True).agg(rmse()).first()[0]
+        return left_out, train_rmse, attached.agg(rmse(model.prediction(fallback=True))).first()[0]
 
     variants = [partial(measure, index, name) for index, name in enumerate([*keys, "none"])]
     schema = "left_out STRING, train_rmse DOUBLE, probe_rmse DOUBLE"

@@ -21,7 +21,7 @@ from halfstar.functions.sqltext import sql_array, sql_double
 from halfstar.models.additive import AdditiveModel, Effect, key_name
 from halfstar.models.grid_pass import grid_sums
 from halfstar.operators.features import count_and_total
-from halfstar.operators.joins import is_broadcastable, lookup
+from halfstar.operators.joins import broadcast_limit, is_broadcastable, lookup
 from halfstar.operators.skew import aggregate_wide, hot_keys, salt_counts
 from halfstar.sources.tables import ID_COLUMNS
 from halfstar.workspace import materialize
@@ -38,6 +38,8 @@ USUAL_PENALTY = 3.0
 
 # From so many penalties on, a value's sums are clearly wider than one of its rows.
 _WIDE_FROM = 16
+# About what one id takes in a stored stage.
+_BYTES_PER_ID = 16
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,16 @@ class Stage:
 
 @dataclass(frozen=True)
 class PenaltyPath:
-    """The models of one key order under each of several ``penalties``."""
+    """The models of one key order under each of several ``penalties``.
+
+    A fit that ends in several keys without an id leaves its ``roll_up`` for :meth:`without`.
+    """
 
     mu: float | None
     n: int
     penalties: tuple[float, ...]
     stages: tuple[Stage, ...]
+    roll_up: "_RollUp | None" = None
 
     def at(self, penalty: float) -> AdditiveModel:
         """The model for one of the penalties. It takes no further pass over the data."""
@@ -98,7 +104,14 @@ class PenaltyPath:
 
     def truncated(self, stages: int) -> "PenaltyPath":
         """The path of the first keys."""
-        return replace(self, stages=self.stages[:stages])
+        return replace(self, stages=self.stages[:stages], roll_up=None)
+
+    def without(self, index: int, totals: DataFrame) -> "PenaltyPath":
+        """Refit, on the same ``totals``, without the stage at ``index``, which isn't the first."""
+        path, later = self.truncated(index), [stage.columns for stage in self.stages[index + 1 :]]
+        if self.roll_up is None or index < self.roll_up.applied:
+            return extend_path(path, totals, later)
+        return _extend(path, totals, later, self.roll_up)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add every stage's sums, which :meth:`prediction` reads."""
@@ -145,14 +158,25 @@ class _Unexplained:
     cells: DataFrame
     penalties: tuple[float, ...]
     residuals: list[str]
+    # The columns that nothing but the residuals reads.
+    inputs: tuple[str, ...] = ("total",)
+
+    def _settled(self) -> "_Unexplained":
+        """A single residual as a column, so that a shuffle needn't carry all that goes into it."""
+        if len(self.residuals) > 1:
+            return self
+        cells = self.cells.withColumn("residual", F.expr(self.residuals[0])).drop(*self.inputs)
+        return replace(self, cells=cells, residuals=["residual"], inputs=())
 
     def minus(self, stage: Stage) -> "_Unexplained":
         """What ``stage`` leaves."""
+        before = self._settled()
         residuals = [
-            f"{self.residuals[slot]} - n * {stage.effect_sql(slot, penalty)}"
+            f"{before.residuals[slot]} - n * {stage.effect_sql(slot, penalty)}"
             for slot, penalty in enumerate(self.penalties)
         ]
-        return replace(self, cells=stage.attach(self.cells), residuals=residuals)
+        inputs = (*before.inputs, f"n_{stage.name}", f"residual_{stage.name}")
+        return replace(self, cells=stage.attach(before.cells), residuals=residuals, inputs=inputs)
 
     def _sums(self, columns: Sequence[str]) -> DataFrame:
         sums = sql_array(f"sum({residual})" for residual in self.residuals).alias("residual")
@@ -181,11 +205,15 @@ class _Unexplained:
     def rolled_up(self, columns: Sequence[str]) -> "_Unexplained":
         return self._of_sums(materialize(self._sums(columns)))
 
-    def suits_one_pass(self, columns: Sequence[str], later: Sequence[str]) -> bool:
-        """Whether ``columns`` is one id with wide sums, and only plain categories follow it."""
+    def suits_one_pass(self, columns: Sequence[str], later: Sequence[str], n: int) -> bool:
+        """Whether ``columns`` is one id that is costly to join, and only plain categories follow.
+
+        It is if its sums are wide, or if ``n`` rows may have too many ids for a broadcast.
+        """
+        may_be_large = n * _BYTES_PER_ID > broadcast_limit(self.cells.sparkSession)
         are_plain = all(isinstance(self.cells.schema[name].dataType, AtomicType) for name in later)
         is_last_id = len(columns) == 1 and bool(later) and not _has_id(later)
-        return self.is_wide(columns) and is_last_id and are_plain
+        return (self.is_wide(columns) or may_be_large) and is_last_id and are_plain
 
     def fit_and_roll_up(
         self, first: Stage, key: str, later: Sequence[str]
@@ -194,9 +222,15 @@ class _Unexplained:
 
         The cells are read and shuffled once, and nothing is stored for a single one.
         """
-        attached = F.col(f"n_{first.name}"), F.col(f"residual_{first.name}")
+        if len(self.penalties) == 1:
+            # The first effect is taken off before the shuffle, which leaves nothing of it after.
+            cells = self.minus(first)._settled().cells
+            attached = F.lit(1), F.when(F.col("residual").isNotNull(), 0.0)
+        else:
+            cells = first.attach(self.cells)
+            attached = F.col(f"n_{first.name}"), F.col(f"residual_{first.name}")
         salts = salt_counts(self.cells, [key])
-        sums = grid_sums(first.attach(self.cells), attached, key, later, self.penalties, salts)
+        sums = grid_sums(cells, attached, key, later, self.penalties, salts)
         if sums.open.isEmpty():
             return Stage((key,), sums.fitted), self._of_sums(sums.left)
         unfinished = self._of_sums(sums.open)
@@ -205,6 +239,14 @@ class _Unexplained:
         return Stage((key,), sums.fitted.unionByName(rest.table)), self._of_sums(left)
 
 
+@dataclass(frozen=True)
+class _RollUp:
+    """What is ``left`` by the first stages, ``applied`` in number, per value of the later keys."""
+
+    applied: int
+    left: _Unexplained
+
+
 def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> PenaltyPath:
     """Fit further keys on what ``path`` leaves unexplained.
 
@@ -212,27 +254,36 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
     than the keys. Once no id is left among the keys, it is rolled up to the few combinations of the
     remaining ones, which are then all fitted without another pass over the data.
     """
+    return _extend(path, totals, keys)
+
+
+def _extend(
+    path: PenaltyPath, totals: DataFrame, keys: Sequence[Key], roll_up: _RollUp | None = None
+) -> PenaltyPath:
     centred = totals.withColumn("residual", _centred(path.mu))
     left = _Unexplained(centred, path.penalties, ["residual"] * len(path.penalties))
-    stages, unapplied, is_rolled_up = list(path.stages), path.stages, False
+    stages, unapplied = list(path.stages), path.stages
+    if roll_up:
+        left, unapplied = roll_up.left, path.stages[roll_up.applied :]
     for index, key in enumerate(keys):
         columns, later = _columns(key), _all_columns(keys[index + 1 :])
-        if len(stages) == 1 and left.suits_one_pass(columns, later):
+        if len(stages) == 1 and left.suits_one_pass(columns, later, path.n):
             stage, left = left.fit_and_roll_up(*stages, *columns, later)
             stages.append(stage)
-            unapplied, is_rolled_up = [], True
+            unapplied, roll_up = [], _RollUp(len(stages), left)
             continue
         left = reduce(_Unexplained.minus, unapplied, left)
-        if later and not is_rolled_up:
+        if later and not roll_up:
             remaining = _all_columns(keys[index:])
             if not _has_id(remaining):
-                left, is_rolled_up = left.rolled_up(remaining), True
+                left = left.rolled_up(remaining)
+                roll_up = _RollUp(len(stages), left)
             elif not all(is_broadcastable(stage.table) for stage in unapplied):
                 # The lookup was a shuffle join, which each later key would otherwise repeat.
                 left = replace(left, cells=materialize(left.cells))
         stages.append(Stage(columns, left.sum_by(columns, totals)))
         unapplied = stages[-1:]
-    return replace(path, stages=tuple(stages))
+    return replace(path, stages=tuple(stages), roll_up=roll_up)
 
 
 def row_totals(train: DataFrame, keys: Sequence[Key]) -> DataFrame:

@@ -149,9 +149,10 @@ def grid_sums(
 
     is_open = (salts > 1) | F.isnull(key) | F.isnull("_first_sum")
     stored = materialize(
-        salt_rows(cells.withColumns({"_first_n": first[0], "_first_sum": first[1]}), salts)
+        salt_rows(cells, salts)
         .repartition(shuffle_partitions(cells.sparkSession), key, SALT)
         .sortWithinPartitions(key)
+        .withColumns({"_first_n": first[0], "_first_sum": first[1]})
         .select(key, *later, *_NUMBERS, is_open.alias("_is_open"))
         .mapInArrow(fit_batches, schema)
     )

@@ -57,3 +57,9 @@ def test_the_tiles_shuffle_is_freed_once_they_are_stored(spark, plans_of, monkey
 def test_rounds_sum_each_user_where_their_ratings_lie(plans_of, name):
     sums = r"HashAggregate\(keys=\[user_id#\d+L, _block#\d+\].*"
     assert re.search(rf"{sums}\n.*{sums}partial_", plans_of(name))
+
+
+def test_leaving_out_a_year_does_not_join_the_ratings_again(plans_of, written_tables):
+    plans_of("effect_ablation")
+    by_year = [plan for plan, _ in written_tables if re.search(r"keys=\[year_eval#\d+\]", plan)]
+    assert by_year and not any("user_id" in plan for plan in by_year)
