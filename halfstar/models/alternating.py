@@ -52,12 +52,13 @@ def reliability(ratings: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     weight = (1 / (1 + F.avg(F.pow(vote - figure, 2)))).alias("figure")
 
     votes = ratings.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("vote"))
-    movie_state, user_state = LoopState(), LoopState()
+    movie_state = LoopState()
     with RatingGraph(votes) as graph:
         weighted = graph.edges.withColumn("figure", F.lit(1.0))
         for _ in range(rounds):
             movies = movie_state.advance(weighted.groupBy("movie_id").agg(n_votes, score))
             scored = graph.attach(movies.drop("n_votes"), "movie_id")
-            users = user_state.advance(scored.groupBy("user_id").agg(n_votes, weight))
+            users = graph.gather(scored, "user_id", n_votes, weight)
             weighted = graph.attach(users.drop("n_votes"), "user_id")
+        users = materialize(users)
     return stack_kinds(movies, users)

@@ -52,6 +52,7 @@ def test_the_tiles_shuffle_is_freed_once_they_are_stored(spark, plans_of, monkey
         "stream_online_factors",
         "factor_model_predictions",
         "factor_movie_neighbours",
+        "rater_reliability",
     ],
 )
 def test_rounds_sum_each_user_where_their_ratings_lie(plans_of, name):
