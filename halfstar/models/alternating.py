@@ -23,19 +23,20 @@ def backfit(ratings: DataFrame, penalty: float, rounds: int = ROUNDS) -> DataFra
         refit = [F.sum("n").alias("n"), (F.sum(residual) / (F.sum("n") + penalty)).alias("effect")]
 
         def movies_given(users: DataFrame) -> DataFrame:
-            return graph.attach(users.drop("n"), "user_id").groupBy("movie_id").agg(*refit)
+            return graph.gather(graph.attach(users.drop("n"), "user_id"), "movie_id", *refit)
 
         def users_given(movies: DataFrame) -> DataFrame:
-            return graph.attach(movies.drop("n"), "movie_id").groupBy("user_id").agg(*refit)
+            return graph.gather(graph.attach(movies.drop("n"), "movie_id"), "user_id", *refit)
 
         unadjusted = graph.edges.withColumn("effect", F.lit(0.0))
         movies = materialize(unadjusted.groupBy("movie_id").agg(*refit))
         users = materialize(users_given(movies))
         first = stack_kinds(movies, users).withColumnRenamed("effect", "first_effect")
-        movie_state, user_state = LoopState(), LoopState()
+        movie_state = LoopState()
         for _ in range(rounds - 1):
             movies = movie_state.advance(movies_given(users))
-            users = user_state.advance(users_given(movies))
+            users = users_given(movies)
+        users = materialize(users)
     return first.join(stack_kinds(movies, users).drop("n"), ["kind", "id"])
 
 

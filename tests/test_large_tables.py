@@ -53,6 +53,7 @@ def test_the_tiles_shuffle_is_freed_once_they_are_stored(spark, plans_of, monkey
         "factor_model_predictions",
         "factor_movie_neighbours",
         "rater_reliability",
+        "backfit_effects",
     ],
 )
 def test_rounds_sum_each_user_where_their_ratings_lie(plans_of, name):
