@@ -15,7 +15,7 @@ from halfstar.models.fitting import Key, fit, fit_path, row_totals
 from halfstar.operators.features import count_and_total
 from halfstar.operators.joins import lookup, matching, not_matching
 from halfstar.operators.ordering import running_sums
-from halfstar.operators.skew import SALT, salt_counts, salt_rows, salt_table
+from halfstar.operators.skew import SALT, bounded_partitions, salt_counts, salt_rows, salt_table
 from halfstar.session import concurrently
 from halfstar.sources.tables import ID_COLUMNS, literal_table
 from halfstar.workspace import materialize
@@ -107,14 +107,15 @@ def _earlier_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return running.selectExpr(*keys, "year_eval", "n_before AS n", "total_before AS total")
 
 
-def _pasts(ratings: DataFrame) -> DataFrame:
+def _pasts(ratings: DataFrame, partitions: int) -> DataFrame:
     """For each year in which a user rates, their earlier ``n`` and ``total`` per movie."""
     salts = salt_counts(ratings, ["user_id"])
     salts = F.lit(1) if salts is None else salts
     years = salt_table(ratings.select("user_id", "year_eval").distinct(), salts)
     return (
         salt_rows(ratings.withColumnRenamed("year_eval", "rated_in"), salts)
-        .join(years, ["user_id", SALT])
+        .repartition(partitions, "user_id", SALT)
+        .join(years.repartition(partitions, "user_id", SALT).hint("merge"), ["user_id", SALT])
         .where(F.col("rated_in") < F.col("year_eval"))
         .groupBy("user_id", SALT, "year_eval", "movie_id")
         .agg(*count_and_total())
@@ -167,14 +168,16 @@ def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
     All years are fitted at once. A user's effect is worked out only for the years in which they
     rate again, and a movie's, from its running sums, only for the years in which it is rated or
     one of its raters returns. So stray years don't multiply the other users and movies, and an
-    account with very many takes the way of :func:`_carried_pasts`.
+    account with very many takes the way of :func:`_carried_pasts`. The joins of ratings and pasts
+    get more tasks as those grow, not larger ones.
     """
     ratings = ratings.select("user_id", "movie_id", "rating", "year_eval")
     totals = materialize(ratings.groupBy("movie_id", "year_eval").agg(*count_and_total()))
     years = _earlier_totals(totals, []).selectExpr("year_eval", "n AS n_train", "total / n AS mu")
     spans = ratings.select("user_id", "year_eval").distinct().groupBy("user_id").count()
     strays = materialize(spans.where(F.col("count") > MOST_ORDINARY_YEARS).select("user_id"))
-    years, pasts = materialize(years), materialize(_pasts(not_matching(ratings, strays)))
+    years, partitions = materialize(years), bounded_partitions(ratings)
+    pasts = materialize(_pasts(not_matching(ratings, strays), partitions))
 
     n, centred = F.col("n"), F.col("total") - F.col("n") * F.col("mu")
     asked = totals.unionByName(pasts.select("movie_id", "year_eval"), allowMissingColumns=True)
@@ -184,13 +187,13 @@ def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
         )
     )
 
-    def with_movie_effect(rows: DataFrame) -> DataFrame:
+    def with_movie_effect(rows: DataFrame, partitions: int) -> DataFrame:
         dated = lookup(rows, years, ["year_eval"]).dropna(subset="n_train")
-        return lookup(dated, movies, ["movie_id", "year_eval"], like=rows)
+        return lookup(dated, movies, ["movie_id", "year_eval"], like=rows, partitions=partitions)
 
     residual = F.sum(centred - n * F.col("b_movie"))
     users = (
-        with_movie_effect(pasts)
+        with_movie_effect(pasts, bounded_partitions(pasts))
         .groupBy("user_id", "year_eval")
         .agg(F.sum(n).alias("n_user"), (residual / (F.sum(n) + penalty)).alias("b_user"))
     )
@@ -202,8 +205,9 @@ def backtest(ratings: DataFrame, penalty: float) -> DataFrame:
     users = materialize(users)
 
     prediction = F.col("mu") + F.zeroifnull("b_movie") + F.zeroifnull("b_user")
+    scored = with_movie_effect(ratings, partitions)
     return (
-        lookup(with_movie_effect(ratings), users, ["user_id", "year_eval"], like=ratings)
+        lookup(scored, users, ["user_id", "year_eval"], like=ratings, partitions=partitions)
         .groupBy("year_eval", "n_train")
         .agg(
             F.count("*").alias("n"),

@@ -65,3 +65,14 @@ def test_leaving_out_a_year_does_not_join_the_ratings_again(plans_of, written_ta
     plans_of("effect_ablation")
     by_year = [plan for plan, _ in written_tables if re.search(r"keys=\[year_eval#\d+\]", plan)]
     assert by_year and not any("user_id" in plan for plan in by_year)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "yearly_backtest",
+    ],
+)
+def test_more_ratings_get_more_tasks(spark, plans_of, name):
+    with settings(spark, {"spark.halfstar.taskRows": str(RATINGS // 12)}):
+        assert re.search(r"Exchange hashpartitioning\(user_id[^)]*, 12\)", plans_of(name))
