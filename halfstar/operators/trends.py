@@ -14,6 +14,7 @@ from halfstar.operators.features import (
     with_single_genres,
 )
 from halfstar.operators.profile import VALUE_COLUMNS
+from halfstar.operators.skew import aggregate_wide, bounded_partitions, hot_keys
 from halfstar.operators.split import TRAIN
 from halfstar.sources.tables import literal_table
 
@@ -44,14 +45,20 @@ def year_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def genre_trends(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per single genre and year: rows, distinct users, mean rating and share of the year's rows."""
     dated = with_rating_year(ratings.where(F.col("ts").isNotNull()))
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        exploded = rows.withColumn("genre", F.explode("single_genres"))
+        return exploded.groupBy("user_id", "genre", "year_eval").agg(*count_and_total())
+
+    # There are more of these groups than ratings, so a task gets a bounded number of whole users.
+    hot, partitions = hot_keys(dated, ["user_id"]), bounded_partitions(dated)
     trends = (
-        with_single_genres(dated, movies)
-        .withColumn("genre", F.explode("single_genres"))
+        aggregate_wide(with_single_genres(dated, movies), ["user_id"], hot, per_user, partitions)
         .groupBy("genre", "year_eval")
         .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.avg("rating").alias("mean_rating"),
+            F.sum("n").alias("n"),
+            F.count("user_id").alias("n_users"),
+            (F.sum("total") / F.sum("n")).alias("mean_rating"),
         )
     )
     years = dated.groupBy("year_eval").agg(F.count("*").alias("n_year"))

@@ -71,6 +71,7 @@ def test_leaving_out_a_year_does_not_join_the_ratings_again(plans_of, written_ta
     "name",
     [
         "yearly_backtest",
+        "single_genre_trends",
     ],
 )
 def test_more_ratings_get_more_tasks(spark, plans_of, name):
