@@ -77,3 +77,15 @@ def test_leaving_out_a_year_does_not_join_the_ratings_again(plans_of, written_ta
 def test_more_ratings_get_more_tasks(spark, plans_of, name):
     with settings(spark, {"spark.halfstar.taskRows": str(RATINGS // 12)}):
         assert re.search(r"Exchange hashpartitioning\(user_id[^)]*, 12\)", plans_of(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rmse",
+    ],
+)
+def test_users_are_fitted_and_taken_off_in_one_shuffle(plans_of, name):
+    plans = plans_of(name)
+    assert "MapInArrow" in plans
+    assert not re.search(r"keys=\[user_id#\d+L\], functions=\[partial_sum.*residual", plans)
