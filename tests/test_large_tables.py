@@ -90,3 +90,15 @@ def test_users_are_fitted_and_taken_off_in_one_shuffle(plans_of, name):
     plans = plans_of(name)
     assert "MapInArrow" in plans
     assert not re.search(r"keys=\[user_id#\d+L\], functions=\[partial_sum.*residual", plans)
+
+
+def test_a_shuffle_carries_one_residual_for_all_earlier_effects(plans_of):
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plans_of("model_time_drift"))
+    assert not any("residual_movie_id#" in row and "day#" in row for row in map(_outputs, shuffled))
+
+
+def _outputs(step):
+    """A step of a plan without the expressions that it computes."""
+    while (shorter := re.sub(r"\([^()]*\)", "", step)) != step:
+        step = shorter
+    return step
