@@ -55,6 +55,9 @@ def fit_liking(train: DataFrame, rating_range: RatingRange = WHOLE_SCALE) -> Lik
     if not baseline.n:
         return LikingModel(baseline, None, [0.0] * len(LIKING_CHAIN))
     features = array_to_vector(F.array(*_effects_without_own_row(baseline))).alias("features")
-    examples = materialize(baseline.attach(train).select("label", features))
+    # Effects and counts repeat, so they take far less space than the features made of them.
+    parts = [f"{part}_{effect.name}" for effect in baseline.effects for part in ("b", "n")]
+    stored = materialize(baseline.attach(train).select("label", "rating", *parts))
+    examples = stored.select("label", features)
     fitted = LogisticRegression(family="binomial", regParam=_RIDGE, tol=1e-4).fit(examples)
     return LikingModel(baseline, fitted.intercept, fitted.coefficients.toArray().tolist())

@@ -102,3 +102,8 @@ def _outputs(step):
     while (shorter := re.sub(r"\([^()]*\)", "", step)) != step:
         step = shorter
     return step
+
+
+def test_no_feature_vector_is_stored_per_rating(plans_of, written_tables):
+    plans_of("liked_probability")
+    assert not any("features" in rows.column_names for _, rows in written_tables)
