@@ -90,6 +90,7 @@ def test_more_ratings_get_more_tasks(spark, plans_of, name):
         "predict_ratings",
         "model_movie_user_release",
         "attach_effects",
+        "model_genre_user_release",
     ],
 )
 def test_users_are_fitted_and_taken_off_in_one_shuffle(plans_of, name):
