@@ -10,6 +10,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.operators.features import with_single_genres
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import with_position
+from halfstar.operators.skew import aggregate_wide, bounded_partitions, hot_keys, task_rows
 from halfstar.workspace import materialize
 
 _KMEANS_ITERATIONS = 30
@@ -47,16 +48,24 @@ def genre_shares(links: DataFrame, movies: DataFrame, min_movies: int) -> DataFr
         F.coalesce("single_genres", F.array().cast("array<string>")), F.lit(None).cast("string")
     )
     counts = F.collect_list(F.when(F.col("genre").isNotNull(), F.struct("genre", "count")))
-    return (
-        with_single_genres(links, movies)
-        .select("user_id", F.explode(genres).alias("genre"))
-        .groupBy("user_id", "genre")
-        .count()
-        .groupBy("user_id")
-        .agg(F.max("count").alias("n_movies"), F.map_from_entries(counts).alias("shares"))
-        .where(F.col("n_movies") >= min_movies)
-        .withColumn("shares", F.transform_values("shares", lambda _, n: n / F.col("n_movies")))
-    )
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("user_id", F.explode(genres).alias("genre"))
+            .groupBy("user_id", "genre")
+            .count()
+            .groupBy("user_id")
+            .agg(F.max("count").alias("n_movies"), F.map_from_entries(counts).alias("shares"))
+            .where(F.col("n_movies") >= min_movies)
+            .withColumn("shares", F.transform_values("shares", lambda _, n: n / F.col("n_movies")))
+        )
+
+    links = materialize(links)
+    if links.count() <= task_rows(links.sparkSession):
+        return per_user(with_single_genres(links, movies))
+    # Each link counts in several groups, so a task gets a bounded number of whole users.
+    hot, partitions = hot_keys(links, ["user_id"]), bounded_partitions(links)
+    return aggregate_wide(with_single_genres(links, movies), ["user_id"], hot, per_user, partitions)
 
 
 def _with_vectors(users: DataFrame, genres: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ def test_leaving_out_a_year_does_not_join_the_ratings_again(plans_of, written_ta
     [
         "yearly_backtest",
         "single_genre_trends",
+        "user_taste_clusters",
     ],
 )
 def test_more_ratings_get_more_tasks(spark, plans_of, name):
