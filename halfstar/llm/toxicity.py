@@ -11,8 +11,10 @@ the label by more than chance, also has a weight of its own. A second, independe
 that an n-gram is telling, or a long text would earn those weights through collisions alone.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -24,10 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from halfstar.llm.arrays import flatten, run_starts, unflatten
+from halfstar.llm.arrays import flatten, run_starts
 from halfstar.llm.scratch import scratch_space
 from halfstar.llm.texts import (
     BREAK,
+    Computation,
     chunks,
     code_points,
     release_memory,
@@ -45,7 +48,8 @@ _BUCKET_BITS = 21
 _BUCKETS = 1 << _BUCKET_BITS
 # Texts are counted by hash, label and bucket.
 _COUNTS_SHAPE = (2, 2, _BUCKETS)
-_COUNTS_PER_ROW = 32_768
+# Counts and ratios travel in slices of so many buckets. Only tasks hold arrays of all buckets.
+_SLICE = 8_192
 _COUNTED_PER_TASK = 5_000
 _FITTED_PER_TASK = 100_000
 # Smaller chunks than usual, since every character has a hash for each size of n-gram.
@@ -102,19 +106,51 @@ class Features:
         return *_distinct(*np.concatenate(found, axis=1)), means
 
 
+def _inflate(slices: Sequence[bytes]) -> np.ndarray:
+    """Every bucket's ratio, from their deflated slices."""
+    ratios = np.empty((len(slices), _SLICE), np.float32)
+    for number, deflated in enumerate(slices):
+        ratios[number] = np.frombuffer(zlib.decompress(deflated), np.float32)
+    return ratios.ravel()
+
+
+@dataclass(frozen=True)
+class PackedFeatures:
+    """Features as they are kept and sent: deflated ratios, and each hash's ``telling`` buckets."""
+
+    sizes: tuple[int, ...]
+    ratios: tuple[bytes, ...]
+    telling: tuple[np.ndarray, ...]
+
+    def unpack(self) -> Features:
+        """The same as arrays of all buckets, which take 12 MB."""
+        is_telling = np.zeros((2, _BUCKETS), bool)
+        for which, buckets in enumerate(self.telling):
+            is_telling[which, buckets] = True
+        return Features(self.sizes, _inflate(self.ratios), is_telling)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The ``weights`` of the telling ``buckets``, and the ``mean_weight`` of the mean ratio."""
 
-    features: Features
+    packed: PackedFeatures
     buckets: np.ndarray
     weights: np.ndarray
     mean_weight: float
     intercept: float
 
-    def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        ratios = self.features.ratios
-        text, buckets, means = self.features.read(texts, ratios)
+    @property
+    def features(self) -> Features:
+        """The features, unpacked anew."""
+        return self.packed.unpack()
+
+    def _scorer(self) -> Computation:
+        return partial(self._score, self.features)
+
+    def _score(self, features: Features, texts: pa.Array) -> list[np.ndarray]:
+        ratios = features.ratios
+        text, buckets, means = features.read(texts, ratios)
         effects = ratios[buckets] * self.weights[np.searchsorted(self.buckets, buckets)]
         margins = self.intercept + self.mean_weight * means + np.bincount(text, effects, len(texts))
         return [np.exp(-np.logaddexp(0, -margins))]
@@ -124,10 +160,10 @@ class ToxicityModel:
 
         Null and empty texts get the intercept's score. Each row is scored alone, however long, so
         repeated rows stay and no rows give no rows. Columns of those two names are replaced. There
-        is no shuffle: the model, of about 12 MB, goes to the texts.
+        is no shuffle: the model, of a few MB, goes to the texts.
         """
         schema = "score DOUBLE"
-        scored = with_computed(docs, valid_text_bytes(), schema, lambda: self._score, _CHUNK_BYTES)
+        scored = with_computed(docs, valid_text_bytes(), schema, self._scorer, _CHUNK_BYTES)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -140,8 +176,12 @@ def _by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
             yield from ((label, texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES))
 
 
-def _count_texts(examples: DataFrame, sizes: Sequence[int]) -> np.ndarray:
-    """How many texts have an n-gram in a bucket, in the ``_COUNTS_SHAPE``."""
+def _count_texts(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """How many texts have an n-gram in a bucket, stored as slices of the ``_COUNTS_SHAPE``.
+
+    A slice has its first bucket ``start``, its deflated ``counts``, and their sums under the first
+    hash as ``clean`` and ``toxic``.
+    """
     schema = "start BIGINT, counts BINARY"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,20 +193,19 @@ def _count_texts(examples: DataFrame, sizes: Sequence[int]) -> np.ndarray:
                 firsts = np.flatnonzero(run_starts(buckets))
                 n_texts = np.diff(firsts, append=len(buckets))
                 counts[which, label, buckets[firsts]] += n_texts.astype(np.uint32)
-        cuts = np.arange(0, counts.size + 1, _COUNTS_PER_ROW)
-        rows = pa.table({"start": cuts[:-1], "counts": unflatten(counts.ravel(), cuts)})
-        yield from rows.to_batches(max_chunksize=16)
+        for starts in np.arange(0, _BUCKETS, _SLICE).reshape(-1, 16):
+            slices = [counts[..., start : start + _SLICE].tobytes() for start in starts]
+            yield pa.record_batch({"start": starts, "counts": slices})
 
     def add_up(rows: pa.Table) -> pa.Table:
         counts = flatten(rows["counts"].combine_chunks())[0].view(np.uint32).reshape(len(rows), -1)
         sums = counts.sum(axis=0, dtype=np.uint32)
-        return pa.table({"start": rows["start"][:1], "counts": [sums.tobytes()]})
+        clean, toxic = sums.reshape(2, 2, _SLICE)[0].sum(axis=1, dtype=np.int64)
+        summed = {"start": rows["start"][:1], "counts": [zlib.compress(sums, 1)]}
+        return pa.table(summed | {"clean": [clean], "toxic": [toxic]})
 
-    summed = examples.mapInArrow(count, schema).groupBy("start").applyInArrow(add_up, schema)
-    totals = np.zeros(_COUNTS_SHAPE, np.uint32)
-    for start, counts in materialize(summed).toLocalIterator():
-        totals.ravel()[start : start + _COUNTS_PER_ROW] = np.frombuffer(counts, np.uint32)
-    return totals
+    slices = examples.mapInArrow(count, schema).groupBy("start")
+    return materialize(slices.applyInArrow(add_up, f"{schema}, clean BIGINT, toxic BIGINT"))
 
 
 def _log_count_ratios(counts: np.ndarray, shares: np.ndarray, smoothing: float) -> np.ndarray:
@@ -183,36 +222,42 @@ def _evidence(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
 
 
 def _features(
-    counts: np.ndarray, sizes: Sequence[int], smoothing: float, min_evidence: float
-) -> tuple[Features, np.ndarray]:
+    slices: DataFrame, sizes: Sequence[int], smoothing: float, min_evidence: float
+) -> tuple[PackedFeatures, list[tuple[bytes, ...]]]:
     """The features, and per label the ratios as they would be without one text of that label."""
-    totals = counts[0].sum(axis=1, keepdims=True) + 1
+    totals = np.array(tuple(slices.agg(F.sum("clean"), F.sum("toxic")).first()))[:, None] + 1
     shares = (totals / totals.sum()).astype(np.float32)
-    is_telling, ratios = np.empty((2, _BUCKETS), bool), np.empty((3, _BUCKETS), np.float32)
     left_out = np.array([[0, 0], [1, 0], [0, 1]], np.uint32)[..., None]
-    # A slice at a time, which keeps the temporary arrays small.
-    for start in range(0, _BUCKETS, _COUNTS_PER_ROW):
-        some = slice(start, start + _COUNTS_PER_ROW)
-        first, second = counts[..., some]
-        is_telling[:, some] = [_evidence(each, shares) >= min_evidence for each in (first, second)]
-        ratios[:, some] = [
-            _log_count_ratios(np.maximum(first, own) - own, shares, smoothing) for own in left_out
+    telling, ratios = {}, {}
+    for start, deflated in slices.select("start", "counts").toLocalIterator():
+        counts = np.frombuffer(zlib.decompress(deflated), np.uint32).reshape(2, 2, _SLICE)
+        telling[start] = [
+            start + np.flatnonzero(_evidence(each, shares) >= min_evidence) for each in counts
+        ]
+        ratios[start] = [
+            zlib.compress(_log_count_ratios(np.maximum(counts[0], own) - own, shares, smoothing), 1)
+            for own in left_out
         ]
-    return Features(tuple(sizes), ratios[0].copy(), is_telling), ratios[1:]
+    buckets = zip(*map(telling.get, sorted(telling)), strict=True)
+    of_all, *without = zip(*map(ratios.get, sorted(ratios)), strict=True)
+    return PackedFeatures(tuple(sizes), of_all, tuple(map(np.concatenate, buckets))), without
 
 
-def _vectors(examples: DataFrame, features: Features, ratios_without: np.ndarray) -> DataFrame:
+def _vectors(
+    examples: DataFrame, packed: PackedFeatures, ratios_without: Sequence[Sequence[bytes]]
+) -> DataFrame:
     """Each example's ``label`` and sparse ``features``: the telling ratios, then the mean of all.
 
     A text's rare n-grams would give away its label, so that mean is of the ``ratios_without`` one
     text of its label, as it will be for a text that wasn't counted.
     """
     schema = StructType().add("label", "integer").add("features", VectorUDT())
-    arrow_schema, telling = to_arrow_schema(schema), np.flatnonzero(features.is_telling[0])
+    arrow_schema, telling = to_arrow_schema(schema), packed.telling[0]
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, mean_of = packed.unpack(), list(map(_inflate, ratios_without))
         for label, texts in _by_label(batches):
-            text, buckets, means = features.read(texts, ratios_without[label])
+            text, buckets, means = features.read(texts, mean_of[label])
             numbers = np.arange(len(texts) + 1)
             offsets = np.searchsorted(text, numbers)
             indices = np.insert(np.searchsorted(telling, buckets), offsets[1:], len(telling))
@@ -274,7 +319,7 @@ def fit_toxicity(
         features, ratios_without = _features(
             _count_texts(examples, sizes), sizes, smoothing, min_evidence
         )
-        buckets = np.flatnonzero(features.is_telling[0])
+        buckets = features.telling[0]
         if not (0 < n_toxic < n and len(buckets)):
             prior = log(min((n_toxic + 0.1) / (n - n_toxic + 0.9), 1 / 9))
             return ToxicityModel(features, buckets, np.zeros(len(buckets)), 0.0, prior)

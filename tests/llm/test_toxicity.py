@@ -1,11 +1,13 @@
 """The classifier learns what marks toxic texts, and scores every text."""
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from halfstar.llm.queries import toxicity_scores
 from halfstar.llm.toxicity import NGRAM_SIZES, fit_toxicity, labelled_texts
@@ -23,6 +25,19 @@ def model(spark):
     return fit_toxicity(documents(spark, rows + odd, LABELLED))
 
 
+def test_only_tasks_hold_arrays_of_all_buckets(spark, model):
+    assert len(cloudpickle.dumps(model)) < 1024**2
+    # "grobnik" is an insult made up for this test.
+    labelled = documents(spark, [("grobnik", 1), ("kind words", 0)] * 30, LABELLED)
+    tracemalloc.start()
+    try:
+        assert len(fit_toxicity(labelled).buckets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * 1024**2
+
+
 def test_odd_labels_are_settled_and_their_number_is_bounded(spark):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (None, "e")])
     labels = [(1, 0), (1, 1), (2, 0), (2, None), (3, None), (None, 1)]
