@@ -2,9 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.sqltext import sql_array, sql_double
+
+# Up to so many unknowns, a system is small enough to be written out as column expressions.
+FEW_UNKNOWNS = 8
+
 
 def solve_ridge(gram: Column | str, moment: Column | str, penalties: list[float]) -> Column:
     """Per row, the ``x`` with ``(G + diag(penalties)) x = moment``, solved in Arrow batches.
@@ -25,3 +30,39 @@ def solve_ridge(gram: Column | str, moment: Column | str, penalties: list[float]
         return pa.ListArray.from_arrays(offsets, solutions.ravel())
 
     return solve(gram, moment)
+
+
+def with_ridge_solution(
+    rows: DataFrame, gram: str, moment: str, penalties: list[float]
+) -> DataFrame:
+    """Add what :func:`solve_ridge` gives as ``solution``, by elimination in column expressions.
+
+    It suits ``FEW_UNKNOWNS``. Unlike after a Python step, Spark still knows how the rows are
+    partitioned. The matrix must be positive definite, since no pivots are chosen.
+    """
+    size, names = len(penalties), rows.columns
+
+    def cell(row: int, column: int) -> str:
+        return f"_cell_{row}_{column}"
+
+    def assign(rows: DataFrame, cells: dict[str, str]) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in cells.items()})
+
+    upper = [(i, j) for i in range(size) for j in range(i, size)]
+    right = [(i, size) for i in range(size)]
+    matrix = {
+        cell(i, j): f"`{gram}`[{slot}]" + (f" + {sql_double(penalties[i])}" if i == j else "")
+        for slot, (i, j) in enumerate(upper)
+    }
+    rows = assign(rows, matrix | {cell(i, j): f"`{moment}`[{i}]" for i, j in right})
+    for k in range(size - 1):
+        below = {
+            cell(i, j): f"{cell(i, j)} - {cell(k, i)} / {cell(k, k)} * {cell(k, j)}"
+            for i, j in upper + right
+            if i > k
+        }
+        rows = assign(rows, below)
+    for i in reversed(range(size)):
+        known = "".join(f" - {cell(i, j)} * {cell(j, size)}" for j in range(i + 1, size))
+        rows = assign(rows, {cell(i, size): f"({cell(i, size)}{known}) / {cell(i, i)}"})
+    return rows.select(*names, sql_array(cell(i, j) for i, j in right).alias("solution"))

@@ -11,13 +11,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.linalg import solve_ridge
+from halfstar.functions.linalg import FEW_UNKNOWNS, solve_ridge, with_ridge_solution
 from halfstar.functions.numeric import double
 from halfstar.functions.sqltext import dot, sql_array, sql_double
 from halfstar.functions.stars import WHOLE_SCALE, RatingRange
 from halfstar.models.fitting import USUAL_PENALTY, fit
-from halfstar.operators.features import pair_totals, within_range
-from halfstar.operators.graph import OTHER_END, RatingGraph
+from halfstar.operators.features import within_range
+from halfstar.operators.graph import WideRatingGraph
 from halfstar.operators.joins import lookup
 from halfstar.workspace import LoopState, materialize
 
@@ -44,8 +44,8 @@ class FactorSettings:
             for slot in range(self.rank)
         )
 
-    def sums(self, mu: float | None) -> list[Column]:
-        """Aggregates of an id's edges: ``n``, and the ``gram`` and ``moment`` of its equations.
+    def _terms(self, mu: float | None) -> tuple[list[Column], list[Column]]:
+        """What one edge adds to the ``gram`` and to the ``moment`` of an id's equations.
 
         An edge has its ratings' ``n`` and ``total``, and the other end's ``bias`` and ``factors``.
         """
@@ -56,11 +56,26 @@ class FactorSettings:
             for x, y in combinations_with_replacement(features, 2)
         ]
         target = F.col("total") - F.col("n") * (double(mu) + F.col("bias"))
-        return [
-            F.sum("n").alias("n"),
-            sql_array(f"sum(n * ({product}))" for product in products).alias("gram"),
-            F.array(*[F.sum(target * F.expr(x)) for x in features]).alias("moment"),
-        ]
+        gram = [F.expr(f"n * ({product})") for product in products]
+        return gram, [target * F.expr(x) for x in features]
+
+    def sums(self, mu: float | None) -> list[Column]:
+        """Aggregates of an id's edges: ``n``, and the ``gram`` and ``moment`` of its equations."""
+        gram, moment = (F.array(*map(F.sum, terms)) for terms in self._terms(mu))
+        return [F.sum("n").alias("n"), gram.alias("gram"), moment.alias("moment")]
+
+    def movie_equations(
+        self, graph: WideRatingGraph, edges: DataFrame, mu: float | None
+    ) -> DataFrame:
+        """Per movie, the :meth:`sums` of the graph's ``edges``."""
+        gram, moment = self._terms(mu)
+        return graph.movie_sums(edges, gram + moment).select(
+            "movie_id",
+            # The bias's feature is 1, so its square counts the ratings.
+            F.col("sums")[0].cast("bigint").alias("n"),
+            F.slice("sums", 1, len(gram)).alias("gram"),
+            F.slice("sums", len(gram) + 1, len(moment)).alias("moment"),
+        )
 
     def equations(self, edges: DataFrame, key: str, mu: float | None) -> DataFrame:
         """Per ``key``, the :meth:`sums` that make up its normal equations."""
@@ -76,12 +91,20 @@ class FactorSettings:
         ]
         return equations.groupBy(key).agg(F.sum("n").alias("n"), *sums)
 
+    @property
+    def solves_in_place(self) -> bool:
+        """Whether :meth:`solve` needs no Python, and so keeps the partitioning of its rows."""
+        return self.rank < FEW_UNKNOWNS and min(self.bias_penalty, self.factor_penalty) > 0
+
     def solve(self, equations: DataFrame) -> DataFrame:
         """Add the ``bias`` and ``factors`` that solve each row's equations."""
         penalties = [self.bias_penalty, *[self.factor_penalty] * self.rank]
+        if self.solves_in_place:
+            solved = with_ridge_solution(equations, "gram", "moment", penalties)
+        else:
+            solved = equations.withColumn("solution", solve_ridge("gram", "moment", penalties))
         return (
-            equations.withColumn("solution", solve_ridge("gram", "moment", penalties))
-            .withColumn("bias", F.col("solution")[0])
+            solved.withColumn("bias", F.col("solution")[0])
             .withColumn("factors", F.slice("solution", 2, self.rank))
             .drop("solution")
         )
@@ -124,17 +147,17 @@ def fit_factors(
     movies = start.table("movie_id").withColumns(
         {"bias": F.col("effect"), "factors": settings.starting_factors("movie_id")}
     )
-    movie_state = LoopState()
-    with RatingGraph(pair_totals(train)) as graph:
+    movie_state, sums = LoopState(), settings.sums(start.mu)
 
-        def refit(key: str, others: DataFrame) -> DataFrame:
-            edges = graph.attach(parameters(others, OTHER_END[key]), OTHER_END[key])
-            return settings.solve(graph.gather(edges, key, *settings.sums(start.mu)))
+    def solve_and_forget(equations: DataFrame) -> DataFrame:
+        return settings.solve(equations).drop("gram", "moment")
 
+    with WideRatingGraph(train) as graph:
         for rounds_left in reversed(range(settings.rounds)):
-            unwanted = [] if keep_equations and not rounds_left else ["gram", "moment"]
-            users = refit("user_id", movies).drop(*unwanted)
+            solve = settings.solve if keep_equations and not rounds_left else solve_and_forget
+            edges = graph.attach(parameters(movies, "movie_id"), "movie_id")
+            users, edges = graph.fit_users(edges, sums, solve, settings.solves_in_place)
             if not rounds_left:
                 users = materialize(users)
-            movies = movie_state.advance(refit("movie_id", users).drop(*unwanted))
+            movies = movie_state.advance(solve(settings.movie_equations(graph, edges, start.mu)))
     return FactorModel(start.mu, settings.rank, users, movies)

@@ -4,11 +4,13 @@ Every round is a join followed by an aggregation, so no node's edges ever meet i
 every round's result is stored, so a lost executor costs at most that round.
 """
 
+from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.features import pair_totals
 from halfstar.operators.joins import (
     BLOCK,
     RepeatedLookup,
@@ -26,6 +28,9 @@ OTHER_END = {"user_id": "movie_id", "movie_id": "user_id"}
 # A movie travels to every block that has one of its edges, so blocks are few and large.
 BLOCK_EDGES = 1 << 24
 
+# So many of a movie's edges take more room than one row of their wide sums.
+_SUMMED_FROM = 4
+
 
 class RatingGraph:
     """``edges``, one per user and movie, to which per-node tables are attached repeatedly.
@@ -39,16 +44,22 @@ class RatingGraph:
     """
 
     def __init__(self, edges: DataFrame, block_edges: int = BLOCK_EDGES):
-        spark, stored = edges.sparkSession, materialize(edges)
+        spark, stored = edges.sparkSession, self._stored(edges)
         busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         self._blocks = max(busy, stored.count() // block_edges + 1)
         salts = salt_counts(stored, ["user_id"])
         self._is_hot = None if salts is None else salts > 1
         self._salts = F.lit(1) if salts is None else F.least(salts, F.lit(self._blocks))
         dealt = stored.withColumn(BLOCK, self._block(F.pmod(F.hash("movie_id"), self._salts)))
-        self.edges = _cached_in_order(dealt.repartitionById(self._blocks, BLOCK), "user_id")
         self._by_movie: DataFrame | None = None
         self._routes: RepeatedLookup | None = None
+        self.edges = self._cached(dealt.repartitionById(self._blocks, BLOCK))
+
+    def _stored(self, edges: DataFrame) -> DataFrame:
+        return materialize(edges)
+
+    def _cached(self, blocks: DataFrame) -> DataFrame:
+        return _cached_in_order(blocks, "user_id")
 
     def _block(self, salt: Column) -> Column:
         return F.pmod(F.hash(F.col("user_id").cast("string")) % self._blocks + salt, self._blocks)
@@ -64,8 +75,9 @@ class RatingGraph:
             return lookup_in_blocks(self.edges, users.drop(SALT).hint("merge"), [key], self._blocks)
         if is_broadcastable(nodes):
             return lookup(self.edges, nodes, [key])
-        if self._routes is None:
+        if self._by_movie is None:
             self._by_movie = _cached_in_order(self.edges, key)
+        if self._routes is None:
             routes = self.edges.select(key, BLOCK).distinct().groupBy(key)
             routes = materialize(routes.agg(F.collect_list(BLOCK).alias(BLOCK)))
             self._routes = RepeatedLookup(routes, key)
@@ -93,6 +105,75 @@ class RatingGraph:
         self.edges.unpersist()
 
 
+class WideRatingGraph(RatingGraph):
+    """The graph of stored ratings, for rounds whose sums are several times as wide as an edge.
+
+    An edge has the ``n`` and ``total`` of its ratings, and a user and a movie may share several.
+    Users stay in their block from one step to the next. A movie's edges in a block leave it as sums
+    or, if they are few, as they are. So however many blocks there are, a round moves no more than
+    about one edge's worth for each rating in either direction.
+    """
+
+    _users: DataFrame | None = None
+
+    def _stored(self, edges: DataFrame) -> DataFrame:
+        # Only a hot user can rate one movie so often that merging the ratings is worth a shuffle.
+        if salt_counts(edges, ["user_id"]) is not None:
+            return materialize(pair_totals(edges))
+        return edges.select(*ID_COLUMNS, F.lit(1).alias("n"), F.col("rating").alias("total"))
+
+    def _cached(self, blocks: DataFrame) -> DataFrame:
+        is_summed = F.count("*").over(Window.partitionBy("movie_id", BLOCK)) >= _SUMMED_FROM
+        self._by_movie = _cached_in_order(blocks.withColumn("_is_summed", is_summed), "movie_id")
+        return super()._cached(self._by_movie)
+
+    def fit_users(
+        self,
+        edges: DataFrame,
+        sums: Sequence[Column],
+        solve: Callable[[DataFrame], DataFrame],
+        in_place: bool,
+    ) -> tuple[DataFrame, DataFrame]:
+        """What ``solve`` makes of each user's ``sums``, and the graph's edges with that attached.
+
+        ``solve`` keeps the columns that it doesn't know, and the edges keep those of their own.
+        Unless it works ``in_place`` and no user is hot, users are sent to their blocks anew. Both
+        results are cached until the next call.
+        """
+        self._release_users()
+        if self._is_hot is None:
+            users = solve(edges.groupBy("user_id", BLOCK).agg(*sums))
+        else:
+            ordinary = solve(edges.where(~self._is_hot).groupBy("user_id", BLOCK).agg(*sums))
+            hot = solve(edges.where(self._is_hot).groupBy("user_id").agg(*sums))
+            hot = salt_table(hot, self._salts).withColumn(BLOCK, self._block(F.col(SALT)))
+            users = ordinary.unionByName(hot.drop(SALT))
+        if self._is_hot is not None or not in_place:
+            users = users.repartitionById(self._blocks, BLOCK)
+        self._users = users = _cached_in_order(users, "user_id")
+        once = users.where(F.col(BLOCK) == self._block(F.lit(0))).drop(BLOCK)
+        keys = ["user_id", BLOCK]
+        own = users.drop(*self.edges.drop(*keys).columns)
+        return once, self.edges.join(own.hint("merge"), keys, "left")
+
+    def movie_sums(self, edges: DataFrame, terms: Sequence[Column]) -> DataFrame:
+        """Per movie, the array ``sums`` of these ``terms`` of its edges."""
+        summed = edges.where("_is_summed").groupBy("movie_id", BLOCK)
+        summed = summed.agg(F.array(*map(F.sum, terms)).alias("sums"))
+        parts = edges.where(~F.col("_is_summed")).unionByName(summed, allowMissingColumns=True)
+        sums = [F.sum(F.coalesce(F.col("sums")[slot], term)) for slot, term in enumerate(terms)]
+        moved = parts.repartition(shuffle_partitions(edges.sparkSession), "movie_id")
+        return moved.groupBy("movie_id").agg(F.array(*sums).alias("sums"))
+
+    def _release_users(self) -> None:
+        if self._users is not None:
+            self._users.unpersist()
+
+    def __exit__(self, *_) -> None:
+        self._release_users()
+        super().__exit__()
+
+
 def _cached_in_order(edges: DataFrame, key: str) -> DataFrame:
     cached = edges.sortWithinPartitions(key, BLOCK).persist()
     # The planner learns a cache's partitioning only once it is filled.

@@ -45,10 +45,10 @@ def factor_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe predictions from learned user and movie factors, or the baseline for unseen ones."""
     train = read_train(spark, data_dir)
     baseline, model = concurrently(spark, lambda: fit_baseline(train), lambda: fit_factors(train))
-    scored = model.predict(read_probe(spark, data_dir), "learned")
+    scored = baseline.predict(read_probe(spark, data_dir), "baseline")
     prediction = F.coalesce("learned", "baseline").alias("prediction")
     return (
-        baseline.predict(scored, "baseline")
+        model.predict(scored, "learned")
         .dropna(subset="baseline")
         .select("probe_id", "rating", "baseline", prediction)
     )
