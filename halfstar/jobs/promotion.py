@@ -78,10 +78,13 @@ class Release:
 def hold_out_newest(feed: DataFrame, share: Fraction = TEST_SHARE) -> tuple[DataFrame, DataFrame]:
     """The distinct events in two parts: the earlier, and the ``share``, rounded up, logged last."""
     events = materialize(feed.dropDuplicates(["event_id"]))
-    placed = materialize(with_position(events, [], [F.desc("logged_at"), F.desc("event_id")]))
+    order = ["logged_at", "event_id"]
+    placed = with_position(events.select(*order), [], [F.desc(name) for name in order])
     n_held = ceil_quotient(F.col("group_size") * share.numerator, share.denominator)
-    is_held = F.col("position") < n_held
-    return tuple(placed.where(part).select(*feed.columns) for part in (~is_held, is_held))
+    oldest_held = materialize(placed.where(F.col("position") == n_held - 1))
+    border = oldest_held.select(F.struct(*order)).scalar()
+    is_held = F.coalesce(F.struct(*order) >= border, F.lit(False))
+    return events.where(~is_held), events.where(is_held)
 
 
 @intermediate_tables()
@@ -122,7 +125,8 @@ def retrain(
         catalogue.apply(updates)
 
     serving, test, _ = concurrently(spark, serve, merge_ratings, merge_movies)
-    retrained = Release.train(versions, materialize(current.read()), catalogue.read(), penalty)
+    merged = materialize(current.read().drop("event_id"))
+    retrained = Release.train(versions, merged, catalogue.read(), penalty)
     old, new = concurrently(spark, lambda: serving.measure(test), lambda: retrained.measure(test))
     wins = None not in (old.rounded, new.rounded) and new.rounded < old.rounded
     rows = [

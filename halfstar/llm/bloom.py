@@ -1,39 +1,5 @@
-"""Turning rows away before a shuffle, by a split-block Bloom filter (Putze et al., 2007).
+"""The Bloom filter with which the corpus operators turn rows away before a shuffle."""
 
-The filter is a table with one row per block of eight 64-bit words, and a key sets one bit in each
-word of its block. Its size has a fixed bound, so it can be broadcast however many keys there are.
-"""
+from halfstar.operators.bloom import FILTER_BYTES, may_match
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from halfstar.workspace import materialize
-
-FILTER_BYTES = 64 * 1024**2
-
-_WORDS = [f"_word_{number}" for number in range(8)]
-# What a block takes in a broadcast table.
-_BLOCK_BYTES = 96
-_KEYS_PER_BLOCK = 12
-
-
-def may_match(
-    rows: DataFrame, keys: DataFrame, key: str, max_bytes: int = FILTER_BYTES
-) -> DataFrame:
-    """All rows whose ``key`` the stored table ``keys`` has, and few others, without a shuffle.
-
-    With eight bytes of filter per key, a few other rows in a million pass; with two, about one in a
-    hundred. More keys than that only let more rows through.
-    """
-    blocks = min(keys.count() // _KEYS_PER_BLOCK, max_bytes // _BLOCK_BYTES) + 1
-    digest = F.xxhash64(key)
-    block = F.pmod(F.xxhash64(digest), F.lit(blocks))
-    bits = {
-        word: F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
-        for number, word in enumerate(_WORDS)
-    }
-    one = F.lit(1).cast("long")
-    words = [F.bit_or(F.call_function("shiftleft", one, bits[word])).alias(word) for word in _WORDS]
-    table = materialize(keys.groupBy(block.alias("_block")).agg(*words))
-    passes = [block == F.col("_block"), *(F.bit_get(word, bits[word]) == 1 for word in _WORDS)]
-    return rows.join(F.broadcast(table), passes, "left_semi")
+__all__ = ["FILTER_BYTES", "may_match"]
