@@ -256,9 +256,46 @@ def extend_path(path: PenaltyPath, totals: DataFrame, keys: Sequence[Key]) -> Pe
     than the keys. Once no id is left among the keys, it is rolled up to the few combinations of the
     remaining ones, which are then all fitted without another pass over the data.
     """
+    chain = [*(stage.columns for stage in path.stages), *map(_columns, keys)]
+    if len(path.penalties) == 1 and _refines_ids(chain):
+        return reduce(lambda path, key: _refine(path, totals, _columns(key)), keys, path)
     return _extend(path, totals, keys)
 
 
+def _refines_ids(chain: Sequence[Sequence[str]]) -> bool:
+    """Whether there are over two keys, each with an id, that all refine the last key but one."""
+    refines = [set(coarse) < set(fine) for coarse, fine in zip(chain, chain[2:], strict=False)]
+    return bool(refines) and all(refines) and all(map(_has_id, chain))
+
+
+def _refine(path: PenaltyPath, totals: DataFrame, columns: tuple[str, ...]) -> PenaltyPath:
+    """Fit the next key of a chain that :func:`_refines_ids`, with one join of the rows.
+
+    The effects of the keys that it refines are the same for all rows of a value, so they come off
+    its sums. The others are added up per value of the last key, and reach the rows as one number.
+    """
+    (penalty,) = path.penalties
+    last, *coarser = path.stages[::-2]
+    refined = path.stages[-2::-2]
+
+    def effects(stages: Sequence[Stage]) -> Column:
+        return sum((F.expr(stage.effect_sql(0, penalty)) for stage in stages), F.lit(0.0))
+
+    others = replace(path, stages=tuple(coarser)).attach(last._renamed())
+    count, effect = f"n_{last.name}", effects([last, *coarser]).alias("_effect")
+    others = others.select(*last.columns, count, effect)
+    cells = lookup_counted(totals, materialize(others) if coarser else others, last.columns, count)
+    left = F.sum(_centred(path.mu) - F.col("n") * F.col("_effect")).alias("residual")
+    # A row with a null id counts, but has no residual.
+    known = F.sum(F.when(F.col("_effect").isNotNull(), F.col("n"))).alias("_known")
+    sums = cells.groupBy(*columns).agg(F.sum("n").alias("n"), known, left)
+    for stage in refined:
+        sums = lookup(sums, stage._renamed(), stage.columns, count=f"n_{stage.name}")
+    residual = F.array(F.col("residual") - F.col("_known") * effects(refined)).alias("residual")
+    stage = Stage(columns, materialize(sums.select(*columns, "n", residual)))
+    return replace(path, stages=(*path.stages, stage))
+
+
 def _extend(
     path: PenaltyPath, totals: DataFrame, keys: Sequence[Key], roll_up: _RollUp | None = None
 ) -> PenaltyPath:

@@ -40,6 +40,7 @@ def test_a_lookup_of_popular_keys_apart_gives_the_same_rows(spark):
     "name",
     [
         "rmse",
+        "model_time_drift",
     ],
 )
 def test_the_ratings_of_popular_movies_are_not_copied(spark, tmp_path, written_tables, name):
