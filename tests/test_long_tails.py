@@ -41,6 +41,7 @@ def test_a_lookup_of_popular_keys_apart_gives_the_same_rows(spark):
     [
         "rmse",
         "model_time_drift",
+        "write_results",
     ],
 )
 def test_the_ratings_of_popular_movies_are_not_copied(spark, tmp_path, written_tables, name):
