@@ -46,6 +46,7 @@ def test_a_lookup_of_popular_keys_apart_gives_the_same_rows(spark):
         "model_genre_user_release_eval",
         "predict_ratings",
         "model_movie_user_release",
+        "attach_effects",
     ],
 )
 def test_the_ratings_of_popular_movies_are_not_copied(spark, tmp_path, written_tables, name):
