@@ -112,11 +112,14 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``users`` and ``movies`` hold each id's ratings ``n``, its ``bias`` and its ``factors``."""
+    """``users`` and ``movies`` hold each id's ratings ``n``, its ``bias`` and its ``factors``.
+
+    A model whose ``users`` weren't kept can't predict.
+    """
 
     mu: float | None
     rank: int
-    users: DataFrame
+    users: DataFrame | None
     movies: DataFrame
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
@@ -136,17 +139,20 @@ def parameters(table: DataFrame, key: str) -> DataFrame:
 
 
 def fit_factors(
-    train: DataFrame, settings: FactorSettings = FactorSettings(), keep_equations: bool = False
+    train: DataFrame,
+    settings: FactorSettings = FactorSettings(),
+    keep_equations: bool = False,
+    keep_users: bool = True,
 ) -> FactorModel:
     """Fit on ratings limited to the settings' range, starting from the plain movie effects.
 
     With ``keep_equations`` the tables also have the last round's ``gram`` and ``moment``.
+    Without ``keep_users`` the users are fitted all the same, but aren't stored.
     """
     train = within_range(train, settings.rating_range)
     start = fit(train, ["movie_id"], settings.bias_penalty)
-    movies = start.table("movie_id").withColumns(
-        {"bias": F.col("effect"), "factors": settings.starting_factors("movie_id")}
-    )
+    noise = {"factors": settings.starting_factors("movie_id")}
+    movies = start.table("movie_id").withColumns({"bias": F.col("effect"), **noise})
     movie_state, sums = LoopState(), settings.sums(start.mu)
 
     def solve_and_forget(equations: DataFrame) -> DataFrame:
@@ -155,9 +161,14 @@ def fit_factors(
     with WideRatingGraph(train) as graph:
         for rounds_left in reversed(range(settings.rounds)):
             solve = settings.solve if keep_equations and not rounds_left else solve_and_forget
-            edges = graph.attach(parameters(movies, "movie_id"), "movie_id")
+            if rounds_left == settings.rounds - 1:
+                # The starting factors follow from the id, so they needn't travel.
+                biases = movies.select("movie_id", "bias")
+                edges = graph.attach(biases, "movie_id").withColumns(noise)
+            else:
+                edges = graph.attach(parameters(movies, "movie_id"), "movie_id")
             users, edges = graph.fit_users(edges, sums, solve, settings.solves_in_place)
             if not rounds_left:
-                users = materialize(users)
+                users = materialize(users) if keep_users else None
             movies = movie_state.advance(solve(settings.movie_equations(graph, edges, start.mu)))
     return FactorModel(start.mu, settings.rank, users, movies)

@@ -3,22 +3,24 @@
 The method is the Voronoi join of Lu, Shen, Chen and Ooi (2012), on several levels. A few pivots
 divide the distinct directions into cells, and each large cell is divided again; the pivots of a
 level are a table. A search in a direction's own cell sets a similarity that its true neighbours
-must reach. It then descends only into the cells whose border lies within that reach.
+must reach; where that cell has too few rows, the cell around it does. It then descends only into
+the cells whose border lies within that reach.
 """
 
 import sys
 from functools import reduce
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.numeric import COMPARED_DECIMALS, comparable
 from halfstar.functions.sqltext import dot
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, matching
 from halfstar.operators.ordering import top_per_group
 from halfstar.session import shuffle_partitions
 from halfstar.workspace import materialize
@@ -30,7 +32,8 @@ CELL_SIZE = 512
 
 _FAN_OUT = 16
 _LEAF = ["level", "cell"]
-_SLACK = 1e-6
+# Similarities are compared, and travel, as whole numbers of ticks.
+_TICKS = 10**COMPARED_DECIMALS
 _SCORES_PER_STEP = 1 << 20
 
 
@@ -44,25 +47,12 @@ def _steps(rows: int, columns: int) -> list[slice]:
     return [slice(start, start + length) for start in range(0, max(rows, 1), length)]
 
 
-def _parts_within(distance: Column, dimensions: int) -> Column:
-    """The ``pivots`` whose part of the cell may hold a point within ``distance`` of ``unit``."""
-
-    @F.arrow_udf("array<bigint>")
-    def parts(units: pa.Array, pivots: pa.Array, distances: pa.Array) -> pa.Array:
-        row = pc.list_parent_indices(pivots).to_numpy()
-        firsts = np.searchsorted(row, np.arange(len(units) + 1))
-        ids, centres = pivots.flatten().flatten()
-        centres = _matrix(centres, dimensions)
-        squares = np.square(centres - _matrix(units, dimensions)[row]).sum(axis=1)
-        excess = squares - np.minimum.reduceat(squares, firsts[:-1])[row]
-        nearest = np.flatnonzero(excess == 0)
-        nearest = nearest[np.searchsorted(nearest, firsts[:-1])]
-        apart = np.linalg.norm(centres - centres[nearest][row], axis=1)
-        # Dividing the excess by twice `apart` gives the distance to the border with each part.
-        near = np.flatnonzero(excess <= 2 * apart * distances.to_numpy()[row])
-        return pa.ListArray.from_arrays(np.searchsorted(near, firsts), ids.take(near))
+def _scores(units: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    return np.rint(units @ candidates.T * _TICKS).astype(np.int32)
+
 
-    return parts("unit", "pivots", distance)
+def _squared_distance(left: str, right: str, dimensions: int) -> str:
+    return " + ".join(f"pow({left}[{slot}] - {right}[{slot}], 2)" for slot in range(dimensions))
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
@@ -70,49 +60,114 @@ def _at_root(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumns({"level": F.lit(0), "cell": F.lit(0).cast("bigint")}))
 
 
-def _divide(rows: DataFrame, dimensions: int, cell_size: int) -> tuple[list[DataFrame], DataFrame]:
-    """Per level, the ``pivots`` of each divided ``cell``; and the rows with their ``_LEAF``."""
-    levels, leaves, rows = [], [], _at_root(rows)
+def _divide(
+    rows: DataFrame, dimensions: int, k: int, cell_size: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """Per level, each divided ``cell``; and the rows with their ``_LEAF`` and its ``parent``.
+
+    A divided cell has some directions ``drawn`` from it, of which the first ``n_pivots`` divide it.
+    """
+    levels, leaves = [], []
+    rows = _at_root(rows.withColumn("parent", F.lit(None).cast("bigint")))
+    drawn = F.sort_array(F.collect_list(F.struct("place", "id", "unit"))).alias("drawn")
+    n_pivots = F.least(F.floor(3 * F.col("count") / cell_size), F.lit(_FAN_OUT)).cast("int")
     while True:
         directions = rows.where(F.col("place") == 1).select("cell", "id", "unit")
         large = directions.groupBy("cell").count().where(F.col("count") > cell_size)
         lot = F.xxhash64("id", F.lit(len(levels)))
-        pivots = materialize(
-            top_per_group(directions, ["cell"], [lot], _FAN_OUT)
+        cells = materialize(
+            top_per_group(directions, ["cell"], [lot], max(_FAN_OUT, k))
             .join(large, "cell")
-            .where(F.col("place") <= 3 * F.col("count") / cell_size)
             .groupBy("cell", "count")
-            .agg(F.sort_array(F.collect_list(F.struct("id", "unit"))).alias("pivots"))
+            .agg(drawn)
+            .withColumn("n_pivots", n_pivots)
         )
-        if pivots.isEmpty():
+        if cells.isEmpty():
             return levels, reduce(DataFrame.unionByName, leaves, rows)
-        levels.append(pivots)
-        rows = _step_down(rows, pivots, F.slice(_parts_within(F.lit(0.0), dimensions), 1, 1))
+        rows = materialize(_step_down(rows, cells, len(levels), dimensions))
+        levels.append(cells)
         leaves.append(rows.where(F.col("level") < len(levels)))
         rows = rows.where(F.col("level") == len(levels))
 
 
-def _step_down(rows: DataFrame, pivots: DataFrame, parts: Column) -> DataFrame:
-    """Move the rows of divided cells into each of their ``parts``, a level further down."""
-    offered = lookup(rows, pivots, ["cell"], count="count")
-    is_divided = F.col("pivots").isNotNull()
-    deeper = (
-        offered.where(is_divided)
-        .withColumn("cell", F.explode_outer(parts))
-        .withColumn("level", F.col("level") + 1)
+def _step_down(
+    rows: DataFrame, cells: DataFrame, level: int, dimensions: int, reach: str | None = None
+) -> DataFrame:
+    """Move the rows of a level's divided ``cells`` into the part of their nearest pivot.
+
+    If ``reach`` names a column, they go into each part that may hold a point within that distance.
+    """
+    to_row = _squared_distance("other.unit", "unit", dimensions)
+    offered = (
+        lookup(rows, cells, ["cell"], count="count")
+        .withColumn("pivots", F.when(F.col("level") == level, F.slice("drawn", 1, "n_pivots")))
+        .withColumn("squares", F.expr(f"transform(pivots, other -> {to_row})"))
+        .withColumn("lowest", F.array_min("squares"))
+        .withColumn("own", F.expr("pivots[array_position(squares, lowest) - 1]"))
     )
-    return materialize(deeper.unionByName(offered.where(~is_divided)).select(*rows.columns))
+    part = F.col("own.id")
+    if reach:
+        apart = f"sqrt({_squared_distance('other.unit', 'own.unit', dimensions)})"
+        # Dividing the excess by twice `apart` gives the distance to the border with each part.
+        is_near = f"squares[slot] - lowest <= 2 * {apart} * {reach}"
+        part = F.explode_outer(F.expr(f"filter(pivots, (other, slot) -> {is_near}).id"))
+    is_moved = F.col("part").isNotNull()
+    moved = {
+        "level": F.col("level") + is_moved.cast("int"),
+        "cell": F.coalesce("part", "cell"),
+        "parent": F.when(is_moved, F.col("cell")).otherwise(F.col("parent")),
+    }
+    return offered.withColumn("part", part).withColumns(moved).select(*rows.columns)
+
+
+def _by_leaf(rows: DataFrame, *columns: str) -> GroupedData:
+    # Naming the columns anew keeps Spark from confusing two sides that derive from one table.
+    rows = rows.select(*_LEAF, *columns).toDF(*_LEAF, *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *_LEAF).groupBy(*_LEAF)
+
+
+def _queries(members: DataFrame, levels: list[DataFrame], dimensions: int, k: int) -> DataFrame:
+    """Each direction at the root, with a ``floor`` in ticks that its ``k`` nearest rows reach."""
+
+    def floors_in_cell(cell: pa.Table) -> pa.Table:
+        asking = cell.filter(pc.equal(cell["place"], 1))
+        floors = pa.nulls(len(asking), pa.int32())
+        if len(cell) >= k:
+            units, candidates = (_matrix(side["unit"], dimensions) for side in (asking, cell))
+            scores = (_scores(units[step], candidates) for step in _steps(len(asking), len(cell)))
+            floors = pa.array(np.concatenate([np.partition(some, -k)[:, -k] for some in scores]))
+        return asking.select(["id", "unit", "depth", "parent"]).append_column("floor", floors)
+
+    homes = members.withColumn("depth", F.col("level"))
+    schema = "id BIGINT, unit ARRAY<DOUBLE>, depth INT, parent BIGINT, floor INT"
+    homes = _by_leaf(homes, "id", "unit", "place", "depth", "parent")
+    queries = _at_root(homes.applyInArrow(floors_in_cell, schema))
+    if levels:
+        # Without a floor, each direction of a nearly empty cell would visit every other cell.
+        deep = [cells.withColumn("depth", F.lit(n)) for n, cells in enumerate(levels, start=1)]
+        parents = reduce(DataFrame.unionByName, deep).withColumnRenamed("cell", "parent")
+        lonely = lookup(queries.where(F.isnull("floor")), parents, ["depth", "parent"], "count")
+        product = " + ".join(f"other[{slot}] * unit[{slot}]" for slot in range(dimensions))
+        score = f"int(rint(({product}) * {_TICKS}))"
+        scores = F.sort_array(F.expr(f"transform(drawn.unit, other -> {score})"), asc=False)
+        lonely = lonely.withColumn("floor", F.get(scores, k - 1)).select(*queries.columns)
+        queries = queries.where(F.isnotnull("floor")).unionByName(lonely)
+    # The same product, summed in another order, may round to the tick below.
+    return queries.withColumn("floor", F.coalesce(F.col("floor") - 1, F.lit(-2 * _TICKS)))
+
+
+def _reach(dimensions: int) -> Column:
+    """The greatest distance of two rounded units whose rounded product reaches ``floor``."""
+    slack = 1 + sqrt(dimensions)
+    return F.sqrt(2 * (_TICKS + slack - F.col("floor")) / _TICKS)
 
 
 def _visit(queries: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """Each query once for every ``_LEAF`` that may hold a direction which reaches its ``floor``."""
-    parts, leaves = _parts_within(F.sqrt(2 - 2 * F.col("floor")), dimensions), []
-    queries = _at_root(queries)
-    for level, pivots in enumerate(levels):
-        queries = _step_down(queries, pivots, parts)
-        leaves.append(queries.where(F.col("level") == level))
-        queries = queries.where(F.col("level") > level)
-    return reduce(DataFrame.unionByName, leaves, queries)
+    queries = queries.withColumn("reach", _reach(dimensions))
+    for level, cells in enumerate(levels):
+        queries = _step_down(queries, cells, level, dimensions, "reach")
+    return queries
 
 
 def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) -> DataFrame:
@@ -120,46 +175,44 @@ def _search(queries: DataFrame, members: DataFrame, dimensions: int, k: int) ->
 
     def best_in_cell(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.sort_by("id")
-        candidates = _matrix(offered["unit"], dimensions).T
+        candidates = _matrix(offered["unit"], dimensions)
         found = []
         for step in _steps(len(asking), len(offered)):
             some = asking[step]
-            scores = (_matrix(some["unit"], dimensions) @ candidates).round(COMPARED_DECIMALS)
+            scores = _scores(_matrix(some["unit"], dimensions), candidates)
             rows, columns = np.nonzero(scores >= some["floor"].to_numpy()[:, None])
             order = np.lexsort((-scores[rows, columns], rows))
             best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
             rows, columns = rows[best], columns[best]
             pairs = [some["id"].take(rows), offered["id"].take(columns), scores[rows, columns]]
-            found.append(pa.table(pairs, names=["id", "neighbour_id", "similarity"]))
+            found.append(pa.table(pairs, names=["id", "neighbour_id", "ticks"]))
         return pa.concat_tables(found)
 
-    partitions = shuffle_partitions(queries.sparkSession)
-    # Naming the columns anew keeps Spark from confusing two sides that derive from one table.
-    asking, offered = (
-        side.toDF(*side.columns).repartition(partitions, *_LEAF).groupBy(*_LEAF)
-        for side in (queries, members)
-    )
-    schema = "id BIGINT, neighbour_id BIGINT, similarity DOUBLE"
+    asking, offered = _by_leaf(queries, "id", "unit", "floor"), _by_leaf(members, "id", "unit")
+    schema = "id BIGINT, neighbour_id BIGINT, ticks INT"
     candidates = asking.cogroup(offered).applyInArrow(best_in_cell, schema)
-    return top_per_group(candidates, ["id"], [F.desc("similarity"), "neighbour_id"], k)
+    return top_per_group(candidates, ["id"], [F.desc("ticks"), "neighbour_id"], k)
 
 
-def _nearest_per_direction(units: DataFrame, dimensions: int, k: int, cell_size: int) -> DataFrame:
-    """For each distinct ``unit``, the array of its ``k`` ``nearest`` rows, its own among them."""
+def _nearest_per_row(units: DataFrame, dimensions: int, k: int, cell_size: int) -> DataFrame:
+    """For each ``id``, the array of the ``k`` rows ``nearest`` to its direction."""
     # Of many rows with one direction, only the first k can be among anyone's nearest.
     members = top_per_group(units, ["unit"], ["id"], k)
-    levels, members = _divide(members, dimensions, cell_size)
-    directions = members.where(F.col("place") == 1).drop("place")
-
-    anything = F.lit(-1.0 - _SLACK)
-    at_home = _search(directions.withColumn("floor", anything), members, dimensions, k)
-    floors = at_home.where(F.col("place") == k).select("id", "similarity")
-    floor = F.coalesce(F.col("similarity") - _SLACK, anything).alias("floor")
-    queries = directions.join(floors, "id", "left").select("id", "unit", floor)
-    queries = _visit(queries, levels, dimensions)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "similarity")))
-    lists = _search(queries, members, dimensions, k).groupBy("id").agg(in_order.alias("nearest"))
-    return directions.join(lists, "id").select("unit", "nearest")
+    levels, members = _divide(members, dimensions, k, cell_size)
+    visits = _visit(_queries(members, levels, dimensions, k), levels, dimensions)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "neighbour_id", "ticks")))
+    best = _search(visits, members, dimensions, k)
+    lists = materialize(best.groupBy("id").agg(in_order.alias("nearest")))
+
+    # A direction's first row has its list already, so only the lists of repeated ones are joined.
+    repeated = materialize(members.where(F.col("place") == 2).select("unit"))
+    if repeated.isEmpty():
+        return lists
+    firsts = members.where(F.col("place") == 1).select("id", "unit")
+    firsts = materialize(matching(firsts, repeated))
+    shared = materialize(lists.join(firsts, "id")).withColumnRenamed("id", "first_id")
+    copies = lookup(units, shared, ["unit"]).where(F.col("id") != F.col("first_id"))
+    return lists.unionByName(copies.select(*lists.columns))
 
 
 def nearest_by_cosine(
@@ -177,11 +230,10 @@ def nearest_by_cosine(
             F.transform(vector, lambda x: comparable(x / F.col("norm"))).alias("unit"),
         )
     )
-    lists = materialize(_nearest_per_direction(units, dimensions, k + 1, cell_size))
     others = F.slice(F.filter("nearest", lambda near: near.neighbour_id != F.col("id")), 1, k)
     return (
-        lookup(units, lists, ["unit"])
+        _nearest_per_row(units, dimensions, k + 1, cell_size)
         .select("id", F.posexplode(others).alias("index", "near"))
-        .select("id", F.col("index") + 1, "near.neighbour_id", "near.similarity")
+        .select("id", F.col("index") + 1, "near.neighbour_id", F.col("near.ticks") / _TICKS)
         .toDF(key, "place", "neighbour_id", "similarity")
     )
