@@ -248,11 +248,14 @@ def write_results(spark: SparkSession, data_dir: str, output: str | None = None)
     results = {
         "effects": model.coefficients(),
         "predictions": scored.select("probe_id", "rating", "prediction"),
-        "error": scored.agg(*metrics.error_figures()),
     }
+    output = output_folder(spark, output)
+    tables = write_tables(results, output)
+    error = tables["predictions"].agg(*metrics.error_figures())
+    tables |= write_tables({"error": error}, output)
     sizes = [
         stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("n"))
-        for name, stored in write_tables(results, output_folder(spark, output)).items()
+        for name, stored in tables.items()
     ]
     return reduce(DataFrame.unionByName, sizes)
 
