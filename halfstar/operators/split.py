@@ -205,12 +205,20 @@ def coverage_split(
 def mark_known(probe: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_known``, ``movie_known`` and the ``dataset`` that follows from them.
 
-    A row is fit for validation if training has its user and its movie, together or not.
+    A row is fit for validation if training has its user and its movie, together or not. The rows
+    are joined to the ids that training lacks, which are usually few enough to broadcast. ``probe``
+    is read several times, so pass a stored table or a cheap view of one.
     """
     flags = {"user_id": "user_known", "movie_id": "movie_known"}
-    counts = [train.groupBy(key).agg(F.count("*").alias(flag)) for key, flag in flags.items()]
-    for (key, flag), seen in zip(flags.items(), materialize_all(counts), strict=True):
-        probe = lookup(probe, seen, [key], count=flag).withColumn(flag, F.col(flag).isNotNull())
+    unseen = [
+        probe.groupBy(key)
+        .agg(F.count("*").alias(flag))
+        .join(train.select(key).distinct(), key, "left_anti")
+        for key, flag in flags.items()
+    ]
+    for (key, flag), table in zip(flags.items(), materialize_all(unseen), strict=True):
+        is_known = F.isnotnull(key) & F.isnull(flag)
+        probe = lookup(probe, table, [key], count=flag).withColumn(flag, is_known)
     return probe.withColumn("dataset", dataset(F.col("user_known") & F.col("movie_known")))
 
 

@@ -2,8 +2,16 @@
 
 import pytest
 
+from halfstar.operators.split import mark_known
 from halfstar.plans.registry import QUERIES
-from tests.support import assert_matches_statement, settings, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    executed_plan,
+    settings,
+    table,
+    write_tables,
+)
 from tests.test_long_tails import MOVIES, PROBE, RATINGS, SMALL_BROADCASTS
 
 
@@ -25,3 +33,14 @@ def test_the_error_is_taken_from_the_stored_predictions(run, written_tables):
     run("write_results")
     (plan,) = [plan for plan, rows in written_tables if "rmse" in rows.column_names]
     assert "Join" not in plan
+
+
+def test_marking_known_ids_does_not_shuffle_the_probe(spark):
+    train = [(i * 7919, i * 104729, 3.0, 0) for i in range(3000)] + [(None, None, 3.0, 0)]
+    pairs = [(0, 0), (0, 0), (1, 0), (0, 1), (None, 0), (0, None)]
+    probe = table(spark, "probe_ratings", [(i, *pair, 3.0, 0) for i, pair in enumerate(pairs)])
+    with settings(spark, SMALL_BROADCASTS):
+        marked = mark_known(probe, table(spark, "ratings", train))
+        assert "hashpartitioning" not in executed_plan(marked)
+        expected = [(i, user == 0, movie == 0) for i, (user, movie) in enumerate(pairs)]
+        assert_same_rows(marked.select("probe_id", "user_known", "movie_known"), expected)
