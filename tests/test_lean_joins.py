@@ -44,3 +44,10 @@ def test_marking_known_ids_does_not_shuffle_the_probe(spark):
         assert "hashpartitioning" not in executed_plan(marked)
         expected = [(i, user == 0, movie == 0) for i, (user, movie) in enumerate(pairs)]
         assert_same_rows(marked.select("probe_id", "user_known", "movie_known"), expected)
+
+
+def test_the_features_of_popular_movies_are_not_shuffled(run, written_tables):
+    run("model_genre_user_release_eval")
+    copies = [(len(rows), plan) for plan, rows in written_tables if "rating" in rows.column_names]
+    _, plan = max(copies)
+    assert plan.count("LeftAnti") == 2
