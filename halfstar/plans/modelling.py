@@ -140,12 +140,16 @@ def model_movie_user_release_eval(spark: SparkSession, data_dir: str) -> DataFra
 def model_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the same four effects when each is shrunk by the usual penalty."""
     model = _movie_chain(spark, data_dir, USUAL_PENALTY)
-    scored = model.transform(read_enriched_probe(spark, data_dir)).where(is_covered())
+    scored = model.transform(_movie_chain_probe(spark, data_dir, "rating")).where(is_covered())
     return scored.agg(*metrics.error_figures())
 
 
 def _movie_chain(spark: SparkSession, data_dir: str, penalty: float = 0.0) -> AdditiveModel:
-    return fit(read_enriched_train(spark, data_dir), MOVIE_CHAIN, penalty)
+    return fit(read_enriched_train(spark, data_dir, ["rating", *MOVIE_CHAIN]), MOVIE_CHAIN, penalty)
+
+
+def _movie_chain_probe(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_enriched_probe(spark, data_dir, [*columns, *MOVIE_CHAIN])
 
 
 def residual_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +183,8 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _movie_chain(spark, data_dir)
     names = ["after_movie", "after_user", "after_release", "prediction"]
     nested = [model.truncated(n).prediction().alias(name) for n, name in enumerate(names, start=1)]
-    return model.attach(read_enriched_probe(spark, data_dir)).select("probe_id", "rating", *nested)
+    probe = _movie_chain_probe(spark, data_dir, "probe_id", "rating")
+    return model.attach(probe).select("probe_id", "rating", *nested)
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,7 +249,8 @@ def write_submission(spark: SparkSession, data_dir: str, output: str | None = No
 def write_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The regularized model's effects, predictions and error as tables; returns their sizes."""
     model = _movie_chain(spark, data_dir, USUAL_PENALTY)
-    scored = model.transform(read_enriched_probe(spark, data_dir)).where(is_covered())
+    probe = _movie_chain_probe(spark, data_dir, "probe_id", "rating")
+    scored = model.transform(probe).where(is_covered())
     results = {
         "effects": model.coefficients(),
         "predictions": scored.select("probe_id", "rating", "prediction"),

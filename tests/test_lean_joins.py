@@ -51,3 +51,12 @@ def test_the_features_of_popular_movies_are_not_shuffled(run, written_tables):
     copies = [(len(rows), plan) for plan, rows in written_tables if "rating" in rows.column_names]
     _, plan = max(copies)
     assert plan.count("LeftAnti") == 2
+
+
+def stored_columns(written_tables):
+    return {name for _, rows in written_tables for name in rows.column_names}
+
+
+def test_predicting_by_movie_stores_no_genres(run, written_tables):
+    run("predict_ratings")
+    assert "genres" not in stored_columns(written_tables)
