@@ -38,7 +38,7 @@ from halfstar.plans.inputs import (
 )
 from halfstar.session import concurrently
 from halfstar.sources.sinks import write_tables
-from halfstar.sources.tables import literal_table, read_table, table_path
+from halfstar.sources.tables import ID_COLUMNS, literal_table, read_table, table_path
 from halfstar.workspace import intermediate_tables, output_folder
 
 
@@ -85,10 +85,11 @@ def model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation_error(spark: SparkSession, data_dir: str, keys: Sequence[str]) -> DataFrame:
+    train, judged = read_train(spark, data_dir), ["rating", *ID_COLUMNS, *keys]
     model, validation = concurrently(
         spark,
-        lambda: fit(read_enriched_train(spark, data_dir), keys),
-        lambda: _validation(read_enriched_probe(spark, data_dir), read_train(spark, data_dir)),
+        lambda: fit(read_enriched_train(spark, data_dir, ["rating", *keys]), keys),
+        lambda: _validation(read_enriched_probe(spark, data_dir, judged), train),
     )
     return model.transform(validation).agg(*metrics.error_figures())
 

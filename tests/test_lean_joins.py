@@ -60,3 +60,8 @@ def stored_columns(written_tables):
 def test_predicting_by_movie_stores_no_genres(run, written_tables):
     run("predict_ratings")
     assert "genres" not in stored_columns(written_tables)
+
+
+def test_judging_a_model_stores_no_column_that_it_does_not_read(run, written_tables):
+    run("model_movie_user_release")
+    assert stored_columns(written_tables).isdisjoint({"genres", "year_eval", "probe_id"})
