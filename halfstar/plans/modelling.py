@@ -175,7 +175,7 @@ def shrunk_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four effects behind each probe row's prediction; null where the history lacks the key."""
-    attached = _movie_chain(spark, data_dir).attach(read_enriched_probe(spark, data_dir))
+    attached = _movie_chain(spark, data_dir).attach(_movie_chain_probe(spark, data_dir, "probe_id"))
     return attached.select("probe_id", *[f"b_{key}" for key in MOVIE_CHAIN])
 
 

@@ -1,5 +1,7 @@
 """Where tables are too large to broadcast, models move only the rows and columns they need."""
 
+import re
+
 import pytest
 
 from halfstar.operators.split import mark_known
@@ -65,3 +67,9 @@ def test_predicting_by_movie_stores_no_genres(run, written_tables):
 def test_judging_a_model_stores_no_column_that_it_does_not_read(run, written_tables):
     run("model_movie_user_release")
     assert stored_columns(written_tables).isdisjoint({"genres", "year_eval", "probe_id"})
+
+
+def test_the_effects_of_popular_movies_are_not_shuffled(run, written_tables):
+    plan = executed_plan(run("attach_effects").select("*"))
+    assert re.search(r"LeftAnti.*\n(.*(Project|Filter).*\n)*.*FileScan.*total#", plan)
+    assert not any({"probe_id", "rating"} <= set(rows.column_names) for _, rows in written_tables)
