@@ -73,3 +73,9 @@ def test_the_effects_of_popular_movies_are_not_shuffled(run, written_tables):
     plan = executed_plan(run("attach_effects").select("*"))
     assert re.search(r"LeftAnti.*\n(.*(Project|Filter).*\n)*.*FileScan.*total#", plan)
     assert not any({"probe_id", "rating"} <= set(rows.column_names) for _, rows in written_tables)
+
+
+def test_a_fit_by_genre_copies_no_movie_ids(run, written_tables):
+    run("model_genre_user_release")
+    copy = max((rows for _, rows in written_tables if "rating" in rows.column_names), key=len)
+    assert sorted(copy.column_names) == ["genres", "rating", "user_id", "year_release"]
